@@ -13,8 +13,8 @@ from pyspark.sql import functions as F
 from wagescope import schemas
 from wagescope.functions import classify, text
 from wagescope.operators import incremental, quality
-from wagescope.plans import history, listings, marts, reports, survey
-from wagescope.sources import published, tables
+from wagescope.plans import build, history, listings, marts, reports, scrape, survey
+from wagescope.sources import loads, published, tables
 
 # Instant at which the registered freshness job grades the sources.
 FRESHNESS_AS_OF = "2027-01-07T00:00:00Z"
@@ -320,3 +320,117 @@ def stale_compensation_rows(spark, data_dir):
         tables.countries(spark, data_dir),
         tables.fx_rates(spark, data_dir),
     )
+
+
+# --------------------------------------------------------------- stored pages
+
+
+def extract_listing_cards(spark, data_dir):
+    """Job cards parsed from every stored search-result page."""
+    return scrape.extract_listing_cards(tables.listing_pages(spark, data_dir))
+
+
+def canonical_listing_url(spark, data_dir):
+    """Each distinct extracted card link with its canonical listing URL."""
+    return scrape.canonical_listing_url(extract_listing_cards(spark, data_dir))
+
+
+def extract_contact_names(spark, data_dir):
+    """Recruiter name from each stored detail page, per batch stamp and URL."""
+    return scrape.extract_contact_names(tables.detail_pages(spark, data_dir))
+
+
+def trim_page_chain(spark, data_dir):
+    """Stored result pages a crawl of each batch would have reached."""
+    return scrape.trim_page_chain(tables.listing_pages(spark, data_dir))
+
+
+def attach_contacts(spark, data_dir):
+    """Cards of the reached pages with the recruiter name of their detail page."""
+    cards = scrape.cards_with_contacts(tables.listing_pages(spark, data_dir), tables.detail_pages(spark, data_dir))
+    return cards.select("_scraped_at", "page_num", "card_pos", "url", "contact_name")
+
+
+def ingest_pages(spark, data_dir, log_path, tag):
+    """Append the rows of the stored pages to the raw listing log at ``log_path``.
+
+    Returns ``(appended_rows, rows_per_batch)``; a tag already in the log is
+    not appended again.
+    """
+    rows = scrape.ingest_rows(tables.listing_pages(spark, data_dir), tables.detail_pages(spark, data_dir))
+    published.append_batch(rows, log_path, tag)
+    appended = published.read_appends(spark, log_path, schemas.LISTING_RAW)
+    per_batch = appended.groupBy("_scraped_at").agg(F.count("*").alias("rows_appended"))
+    return appended, per_batch
+
+
+def scrape_page_ingest(spark, data_dir):
+    """Turn stored pages into raw listing rows appended to the raw listing log."""
+    log = tables.workspace(spark, data_dir, "page_ingest/listing_log")
+    appended, _ = ingest_pages(spark, data_dir, log, "stored-pages")
+    return appended
+
+
+def daily_listing_refresh(spark, data_dir):
+    """Ingest stored pages into the raw log, then refresh the listing fact incrementally."""
+    target = tables.workspace(spark, data_dir, "daily/fact_job_listings")
+    log = tables.workspace(spark, data_dir, "daily/listing_log")
+    base = tables.listing_scrapes(spark, data_dir)
+    build_fact_job_listings(spark, data_dir, full_refresh=True, raw=base, target=target)
+    appended, _ = ingest_pages(spark, data_dir, log, "stored-pages")
+    combined = base.unionByName(appended)
+    return build_fact_job_listings(spark, data_dir, full_refresh=False, raw=combined, target=target)
+
+
+def survey_reload_refresh(spark, data_dir, at=None):
+    """Reload the survey (every row restamped at ``at``) and refresh the fact incrementally.
+
+    ``at`` defaults to one day after the newest load stamp in the table.
+    """
+    raw = tables.survey_responses(spark, data_dir)
+    target = tables.workspace(spark, data_dir, "reload/fact_compensation")
+    rel = survey.survey_pipeline(raw, tables.countries(spark, data_dir), tables.fx_rates(spark, data_dir))
+    incremental.refresh(spark, rel["fact_compensation_source"], target, "response_id", "_bq_loaded_at", True)
+    if at is None:
+        newest = incremental.newest_stamp_micros(raw, "_bq_loaded_at")
+        at_col = F.timestamp_micros(F.lit(newest + 86_400_000_000))
+    else:
+        at_col = F.lit(at).cast("timestamp")
+    reloaded = loads.overwrite_raw(loads.stamp_batch(raw, "_bq_loaded_at", at_col),
+                                   tables.workspace(spark, data_dir, "reload/survey_responses"))
+    rel2 = survey.survey_pipeline(reloaded, tables.countries(spark, data_dir), tables.fx_rates(spark, data_dir))
+    return incremental.refresh(spark, rel2["fact_compensation_source"], target, "response_id", "_bq_loaded_at")
+
+
+# ------------------------------------------------------------------ the build
+
+
+def _build(spark, data_dir, full_refresh):
+    return build.build_models(
+        spark,
+        tables.survey_responses(spark, data_dir),
+        tables.listing_scrapes(spark, data_dir),
+        tables.countries(spark, data_dir),
+        tables.fx_rates(spark, data_dir),
+        lambda name: tables.workspace(spark, data_dir, f"build/{name}"),
+        full_refresh,
+    )
+
+
+def quality_report(spark, data_dir):
+    """Grade every check of the quality suite over a first-run build."""
+    return build.quality_suite(_build(spark, data_dir, full_refresh=True))
+
+
+def full_model_build(spark, data_dir, full_refresh=False, enforce=False):
+    """Build every relation in dependency order, run the quality suite, return row counts.
+
+    With ``enforce`` a failed error-status check raises after the build.
+    """
+    rel = _build(spark, data_dir, full_refresh)
+    report = build.quality_suite(rel)
+    if enforce:
+        build.enforce_quality(report)
+    else:
+        report.collect()
+    return build.row_counts(rel)

@@ -19,6 +19,7 @@ import uuid
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 COMMIT_SCHEMA = "seq long, kind string, dir string, tag string, rows long, committed_at double"
 
@@ -86,9 +87,53 @@ def append_batch(df: DataFrame, path: str, tag: str) -> int:
     return rows
 
 
+def append_batches(df: DataFrame, path: str, batch_col: str, tags) -> dict:
+    """Append several batches at once, one commit row (with its row count) per batch.
+
+    ``df`` carries the batch tag in ``batch_col``; ``tags`` lists every batch
+    of the delivery, empty ones included. Pending batches are written by one
+    job, partitioned by batch, and committed together; committed tags are
+    skipped. Returns ``{tag: rows}`` for all ``tags``.
+    """
+    spark = df.sparkSession
+    log = commits(spark, path)
+    done = {c.tag: c.rows for c in log if c.tag is not None}
+    pending = [t for t in tags if t not in done]
+    counts = {}
+    if pending:
+        data_dir = _new_dir(path, "append")
+        df.where(F.col(batch_col).isin(pending)).write.partitionBy(batch_col).parquet(data_dir)
+        written = spark.read.parquet(data_dir) if _has_rows(spark, data_dir) else None
+        if written is not None:
+            counts = {r[0]: r[1] for r in written.groupBy(batch_col).count().collect()}
+        seq = (log[-1].seq + 1) if log else 1
+        now = time.time()
+        entries = [(seq + i, "append", data_dir if counts.get(t, 0) else None, t, counts.get(t, 0), now)
+                   for i, t in enumerate(pending)]
+        spark.createDataFrame(entries, COMMIT_SCHEMA).coalesce(1).write.mode("append").json(
+            _commit_path(path)
+        )
+    return {t: done.get(t, counts.get(t, 0)) for t in tags}
+
+
+def _has_rows(spark, data_dir):
+    try:
+        return spark.read.parquet(data_dir).limit(1).count() > 0
+    except AnalysisException:
+        return False
+
+
 def read_appends(spark: SparkSession, path: str, schema):
     """All committed appended batches of the table as one DataFrame, or None."""
-    dirs = [c.dir for c in commits(spark, path) if c.kind == "append"]
+    dirs = []
+    for c in commits(spark, path):
+        if c.kind == "append" and c.dir is not None and c.dir not in dirs:
+            dirs.append(c.dir)
     if not dirs:
         return None
-    return spark.read.schema(schema).parquet(*dirs)
+    names = [f.name for f in schema.fields]
+    parts = [spark.read.parquet(d).select(*names) for d in dirs]
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out
