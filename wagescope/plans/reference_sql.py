@@ -1,0 +1,364 @@
+"""Reference SQL for DuckDB stating what each relation holds.
+
+The statements run over the raw tables registered as views under their own
+names (``survey_responses``, ``listing_scrapes``, ``countries``,
+``fx_rates``). They state each relation as plainly as possible (window
+ranks, one CTE per layer) so the distributed plans can be checked against
+them. Ranks are computed explicitly instead of relying on an engine's
+quantile definition.
+"""
+
+from wagescope.functions.rules import (
+    IT_JOB_KEYWORDS,
+    ROLE_FAMILY_RULES,
+    TITLE_SENIORITY_RULES,
+    sql_any_match,
+    sql_first_match,
+)
+
+_ROLE = sql_first_match("lower({})", ROLE_FAMILY_RULES, "Other")
+_TITLE_SENIORITY = sql_first_match("lower({})", TITLE_SENIORITY_RULES, "Mid")
+_IT_JOB = sql_any_match("lower({})", IT_JOB_KEYWORDS)
+_SPACE = r"[\t\n\x0B\f\r\x{85}\p{Z}]"
+
+
+def _role(col):
+    return _ROLE.replace("lower({})", f"lower({col})")
+
+
+def _title_seniority(col):
+    return _TITLE_SENIORITY.replace("lower({})", f"lower({col})")
+
+
+def _it_job(col):
+    return _IT_JOB.replace("lower({})", f"lower({col})")
+
+
+_TIER = (
+    "CASE experience_level_code WHEN 'EN' THEN 'Junior' WHEN 'MI' THEN 'Mid' "
+    "WHEN 'SE' THEN 'Senior' WHEN 'EX' THEN 'Staff / Lead' ELSE 'Unknown' END"
+)
+_EXP_CODE = (
+    "CASE WHEN WorkExp IS NULL OR isnan(WorkExp) THEN NULL WHEN WorkExp < 3 THEN 'EN' "
+    "WHEN WorkExp < 6 THEN 'MI' WHEN WorkExp < 10 THEN 'SE' ELSE 'EX' END"
+)
+_COUNTRY = (
+    "CASE {c} WHEN 'United Kingdom of Great Britain and Northern Ireland' THEN 'United Kingdom' "
+    "WHEN 'Republic of Moldova' THEN 'Moldova' ELSE {c} END"
+)
+
+SURVEY_CTES = f"""
+survey_snapshot AS (
+  SELECT * EXCLUDE (rn) FROM (
+    SELECT *, row_number() OVER (PARTITION BY ResponseId ORDER BY _bq_loaded_at DESC,
+      Country ASC NULLS LAST, DevType ASC NULLS LAST, WorkExp ASC NULLS LAST,
+      ConvertedCompYearly ASC NULLS LAST, Currency ASC NULLS LAST, Employment ASC NULLS LAST,
+      LanguageHaveWorkedWith ASC NULLS LAST) AS rn
+    FROM survey_responses) WHERE rn = 1),
+stg_survey AS (
+  SELECT md5(CAST(ResponseId AS VARCHAR)) AS response_id,
+    {_COUNTRY.format(c='Country')} AS country_name,
+    DevType AS job_title_raw,
+    {_EXP_CODE} AS experience_level_code,
+    ConvertedCompYearly AS comp_yearly_usd, Currency AS currency_raw, Employment AS employment_type_code,
+    CAST(2025 AS BIGINT) AS work_year, _bq_loaded_at
+  FROM survey_snapshot
+  WHERE ConvertedCompYearly IS NOT NULL AND NOT isnan(ConvertedCompYearly)
+    AND ConvertedCompYearly >= 10000 AND ConvertedCompYearly <= 500000 AND DevType IS NOT NULL),
+classified_all AS (
+  SELECT s.response_id, c.country_code, s.country_name, c.eu_region, c.eu_member, s.employment_type_code,
+    s.job_title_raw, s.experience_level_code, s.comp_yearly_usd, s.currency_raw, s.work_year, s._bq_loaded_at,
+    'so_survey' AS source, {_role('s.job_title_raw')} AS role_family, {_TIER} AS seniority_tier
+  FROM stg_survey s JOIN countries c ON s.country_name = c.country_name),
+roles_classified AS (SELECT * FROM classified_all WHERE role_family <> 'Other'),
+country_bounds AS (
+  SELECT country_code, count(*) AS n_rows,
+    quantile_cont(comp_yearly_usd, 0.01) AS pay_p01, quantile_cont(comp_yearly_usd, 0.99) AS pay_p99
+  FROM roles_classified GROUP BY country_code),
+salary_filtered AS (
+  SELECT r.response_id, r.country_code, r.country_name, r.eu_region, r.eu_member, r.employment_type_code,
+    r.job_title_raw, r.role_family, r.seniority_tier, r.experience_level_code, r.comp_yearly_usd,
+    r.currency_raw, r.work_year, r._bq_loaded_at
+  FROM roles_classified r JOIN country_bounds b ON r.country_code = b.country_code
+  WHERE r.comp_yearly_usd >= b.pay_p01 - abs(b.pay_p01) * 1e-9
+    AND r.comp_yearly_usd <= b.pay_p99 + abs(b.pay_p99) * 1e-9),
+fact_compensation AS (
+  SELECT f.response_id, f.country_code, f.country_name, f.eu_region, f.eu_member, f.role_family,
+    f.seniority_tier, f.employment_type_code, f.comp_yearly_usd,
+    round(f.comp_yearly_usd * r.usd_to_eur, 0) AS comp_yearly_eur, f.work_year, f._bq_loaded_at
+  FROM salary_filtered f LEFT JOIN fx_rates r ON f.work_year = r.year)"""
+
+_SEG = "eu_region, country_name, role_family, seniority_tier"
+
+MART_CTES = f"""
+fact_ranked AS (
+  SELECT *,
+    count(*) OVER (PARTITION BY {_SEG}) AS n_usd,
+    row_number() OVER (PARTITION BY {_SEG} ORDER BY comp_yearly_usd) AS rn_usd,
+    count(comp_yearly_eur) OVER (PARTITION BY {_SEG}) AS n_eur,
+    row_number() OVER (PARTITION BY {_SEG} ORDER BY comp_yearly_eur NULLS LAST) AS rn_eur
+  FROM fact_compensation),
+salary_by_region AS (
+  SELECT {_SEG}, CAST(count(*) AS BIGINT) AS respondent_count,
+    round(avg(comp_yearly_usd), 0) AS avg_salary_usd,
+    round(min(comp_yearly_usd), 0) AS min_salary_usd,
+    round(max(CASE WHEN rn_usd = ceil(0.25 * n_usd) THEN comp_yearly_usd END), 0) AS p25_salary_usd,
+    round(max(CASE WHEN rn_usd = ceil(0.5 * n_usd) THEN comp_yearly_usd END), 0) AS median_salary_usd,
+    round(max(CASE WHEN rn_usd = ceil(0.75 * n_usd) THEN comp_yearly_usd END), 0) AS p75_salary_usd,
+    round(max(comp_yearly_usd), 0) AS max_salary_usd,
+    round(avg(comp_yearly_eur), 0) AS avg_salary_eur,
+    round(min(comp_yearly_eur), 0) AS min_salary_eur,
+    round(max(CASE WHEN comp_yearly_eur IS NOT NULL AND rn_eur = ceil(0.25 * n_eur) THEN comp_yearly_eur END), 0) AS p25_salary_eur,
+    round(max(CASE WHEN comp_yearly_eur IS NOT NULL AND rn_eur = ceil(0.5 * n_eur) THEN comp_yearly_eur END), 0) AS median_salary_eur,
+    round(max(CASE WHEN comp_yearly_eur IS NOT NULL AND rn_eur = ceil(0.75 * n_eur) THEN comp_yearly_eur END), 0) AS p75_salary_eur,
+    round(max(comp_yearly_eur), 0) AS max_salary_eur
+  FROM fact_ranked GROUP BY {_SEG} HAVING count(*) >= 5),
+job_market_kpis AS (
+  SELECT role_family, seniority_tier, CAST(sum(respondent_count) AS BIGINT) AS total_respondents,
+    round(sum(avg_salary_usd * respondent_count) / sum(respondent_count), 0) AS weighted_avg_salary_usd,
+    min(median_salary_usd) AS min_country_median_usd, max(median_salary_usd) AS max_country_median_usd,
+    round(max(median_salary_usd) - min(median_salary_usd), 0) AS salary_spread_usd
+  FROM salary_by_region GROUP BY role_family, seniority_tier),
+role_benchmark AS (
+  SELECT role_family,
+    sum(weighted_avg_salary_usd * total_respondents) / nullif(sum(total_respondents), 0) AS avg_salary_usd,
+    min(min_country_median_usd) AS min_country_median_usd,
+    max(max_country_median_usd) AS max_country_median_usd,
+    CAST(sum(total_respondents) AS BIGINT) AS respondent_count
+  FROM job_market_kpis GROUP BY role_family)"""
+
+_CLEAN_PAY = (
+    "regexp_replace(regexp_replace(salary_text, '(\\d)[ \\t\\r\\n](\\d)', '\\1\\2', 'g'), ',\\d+', '', 'g')"
+)
+_PERIOD = (
+    "CASE WHEN strpos(salary_text, 'EUR/mesiac') > 0 THEN 'monthly' "
+    "WHEN strpos(salary_text, 'EUR/hod.') > 0 THEN 'hourly' END"
+)
+_PAY_MIN = f"TRY_CAST(nullif(regexp_extract({_CLEAN_PAY}, '(\\d+)', 1), '') AS BIGINT)"
+_PAY_MAX = f"TRY_CAST(nullif(regexp_extract({_CLEAN_PAY}, '\\d+[ \\t\\r\\n]*-[ \\t\\r\\n]*(\\d+)', 1), '') AS BIGINT)"
+_REMOTE = "coalesce(strpos(lower(location), 'z domu') > 0 OR strpos(lower(location), 'home office') > 0, false)"
+_CITY = f"regexp_replace(split_part(location, ',', 1), '^{_SPACE}+|{_SPACE}+$', '', 'g')"
+
+LISTING_CTES = f"""
+latest_scrape AS (
+  SELECT * EXCLUDE (rn) FROM (
+    SELECT *, row_number() OVER (PARTITION BY offer_id ORDER BY _scraped_at DESC,
+      title ASC NULLS LAST, company ASC NULLS LAST, location ASC NULLS LAST, salary_text ASC NULLS LAST,
+      posted_relative ASC NULLS LAST, url ASC NULLS LAST) AS rn
+    FROM listing_scrapes) WHERE rn = 1),
+stg_listings AS (
+  SELECT md5(offer_id) AS listing_id, TRY_CAST(offer_id AS BIGINT) AS offer_id, url AS listing_url,
+    title AS job_title_raw, company AS company_name, {_REMOTE} AS is_remote, {_CITY} AS location_city,
+    {_PERIOD} AS salary_period, {_PAY_MIN} AS salary_eur_min, {_PAY_MAX} AS salary_eur_max,
+    {_role('title')} AS role_family, {_title_seniority('title')} AS seniority, _scraped_at,
+    CAST(timezone('UTC', _scraped_at) AS DATE) AS scraped_date,
+    CAST(year(timezone('UTC', _scraped_at)) AS BIGINT) AS work_year
+  FROM latest_scrape
+  WHERE offer_id IS NOT NULL AND {_it_job('title')} AND {_role('title')} <> 'Other'),
+fact_job_listings AS (
+  SELECT listing_id, offer_id, listing_url, job_title_raw, role_family, seniority, company_name,
+    location_city, is_remote, salary_period, salary_eur_min, salary_eur_max,
+    CAST(CASE salary_period WHEN 'monthly' THEN salary_eur_min WHEN 'hourly' THEN salary_eur_min * 160 END AS DOUBLE) AS salary_monthly_eur_min,
+    CAST(CASE salary_period WHEN 'monthly' THEN salary_eur_max WHEN 'hourly' THEN salary_eur_max * 160 END AS DOUBLE) AS salary_monthly_eur_max,
+    CAST(CASE salary_period WHEN 'monthly' THEN salary_eur_min * 12 WHEN 'hourly' THEN salary_eur_min * 160 * 12 END AS DOUBLE) AS salary_yearly_eur_min,
+    CAST(CASE salary_period WHEN 'monthly' THEN salary_eur_max * 12 WHEN 'hourly' THEN salary_eur_max * 160 * 12 END AS DOUBLE) AS salary_yearly_eur_max,
+    round(CASE salary_period WHEN 'monthly' THEN salary_eur_min * 12 WHEN 'hourly' THEN salary_eur_min * 160 * 12 END * r.eur_to_usd, 0) AS salary_yearly_usd_min,
+    round(CASE salary_period WHEN 'monthly' THEN salary_eur_max * 12 WHEN 'hourly' THEN salary_eur_max * 160 * 12 END * r.eur_to_usd, 0) AS salary_yearly_usd_max,
+    work_year, scraped_date, _scraped_at
+  FROM stg_listings s LEFT JOIN fx_rates r ON s.work_year = r.year)"""
+
+
+def _with(*ctes):
+    return "WITH " + ",".join(c.strip().rstrip(",") for c in ctes) + "\n"
+
+
+_SURVEY = _with(SURVEY_CTES)
+_MARTS = _with(SURVEY_CTES, MART_CTES)
+_LISTINGS = _with(LISTING_CTES)
+
+SURVEY_SNAPSHOT_SQL = _SURVEY + "SELECT * FROM survey_snapshot"
+
+VALID_RESPONSE_FILTER_SQL = """
+SELECT * FROM survey_responses
+WHERE ConvertedCompYearly IS NOT NULL AND NOT isnan(ConvertedCompYearly)
+  AND ConvertedCompYearly >= 10000 AND ConvertedCompYearly <= 500000 AND DevType IS NOT NULL"""
+
+NORMALIZE_COUNTRY_SQL = f"""
+SELECT Country AS country_raw, {_COUNTRY.format(c='Country')} AS country_name, count(*) AS respondents
+FROM survey_responses GROUP BY Country"""
+
+EXPERIENCE_TIER_SQL = f"""
+SELECT work_exp, experience_level_code, {_TIER} AS seniority_tier FROM (
+  SELECT WorkExp AS work_exp, {_EXP_CODE} AS experience_level_code
+  FROM (SELECT DISTINCT WorkExp FROM survey_responses))"""
+
+JOIN_COUNTRY_SQL = _SURVEY + f"""
+SELECT s.ResponseId, c.country_name, c.country_code, c.eu_region, c.eu_member
+FROM survey_snapshot s JOIN countries c ON {_COUNTRY.format(c='s.Country')} = c.country_name"""
+
+STG_SURVEY_SQL = _SURVEY + "SELECT * FROM stg_survey"
+
+ROLES_CLASSIFIED_SQL = _SURVEY + "SELECT * FROM roles_classified"
+
+COUNTRY_PERCENTILE_BOUNDS_SQL = _SURVEY + "SELECT * FROM country_bounds"
+
+SALARY_FILTERED_SQL = _SURVEY + "SELECT * FROM salary_filtered"
+
+TRIM_OUTLIERS_BY_COUNTRY_ROLE_SQL = _SURVEY + """,
+role_bounds AS (
+  SELECT country_code, role_family, quantile_cont(comp_yearly_usd, 0.01) AS lo,
+    quantile_cont(comp_yearly_usd, 0.99) AS hi
+  FROM roles_classified GROUP BY country_code, role_family)
+SELECT r.response_id, r.country_code, r.country_name, r.eu_region, r.eu_member, r.employment_type_code,
+  r.job_title_raw, r.role_family, r.seniority_tier, r.experience_level_code, r.comp_yearly_usd,
+  r.currency_raw, r.work_year, r._bq_loaded_at
+FROM roles_classified r JOIN role_bounds b ON r.country_code = b.country_code AND r.role_family = b.role_family
+WHERE r.comp_yearly_usd >= b.lo - abs(b.lo) * 1e-9 AND r.comp_yearly_usd <= b.hi + abs(b.hi) * 1e-9"""
+
+CLASSIFY_DEV_TYPES_SQL = f"""
+SELECT DevType AS dev_type, {_role('DevType')} AS role_family, count(*) AS respondents
+FROM survey_responses GROUP BY DevType"""
+
+COUNTRY_FREQUENCY_SQL = _SURVEY + """,
+counted AS (SELECT Country AS country, count(*) AS respondents FROM survey_snapshot
+            WHERE Country IS NOT NULL GROUP BY Country),
+total AS (SELECT CAST(sum(respondents) AS BIGINT) AS t FROM counted)
+SELECT country, respondents, ((respondents * 20000 + t) // (2 * t)) / 100.0 AS pct
+FROM counted, total ORDER BY respondents DESC, country"""
+
+CHECK_UNIQUE_SQL = """
+SELECT ResponseId, count(*) AS occurrences FROM survey_responses
+WHERE ResponseId IS NOT NULL GROUP BY ResponseId HAVING count(*) > 1"""
+
+FACT_COMPENSATION_SQL = _SURVEY + "SELECT * FROM fact_compensation"
+
+SALARY_BY_REGION_SQL = _MARTS + "SELECT * FROM salary_by_region"
+
+JOB_MARKET_KPIS_SQL = _MARTS + """
+SELECT * FROM job_market_kpis ORDER BY role_family,
+  CASE seniority_tier WHEN 'Junior' THEN 1 WHEN 'Mid' THEN 2 WHEN 'Senior' THEN 3
+  WHEN 'Staff / Lead' THEN 4 ELSE 9 END"""
+
+ROLE_BENCHMARK_ROLLUP_SQL = _MARTS + "SELECT * FROM role_benchmark"
+
+CHECK_SALARY_FLOOR_SQL = _MARTS + """
+SELECT country_name, role_family, seniority_tier, median_salary_usd, respondent_count
+FROM salary_by_region WHERE median_salary_usd < 15000"""
+
+SLICE_SEGMENTS_SQL = _MARTS + """
+SELECT * FROM salary_by_region
+WHERE country_name IN (SELECT country_name FROM countries WHERE eu_member)"""
+
+DIM_COUNTRY_SQL = "SELECT country_name, eu_region, eu_member, typical_currency FROM countries"
+
+DIM_ROLE_FAMILY_SQL = _SURVEY + """
+SELECT md5(role_family) AS role_family_id, role_family,
+  CAST(CASE role_family WHEN 'Data Engineering' THEN 1 WHEN 'Data Science' THEN 2
+    WHEN 'Data Analytics' THEN 3 WHEN 'ML / AI Engineering' THEN 4
+    WHEN 'Database Administration' THEN 5 ELSE 9 END AS BIGINT) AS display_order
+FROM (SELECT DISTINCT role_family FROM roles_classified)"""
+
+
+def _median_sql(keys, where="TRUE"):
+    k = ", ".join(keys)
+    return _SURVEY + f""",
+picked AS (SELECT * FROM fact_compensation WHERE {where}),
+ranked AS (SELECT {k}, comp_yearly_usd, count(*) OVER (PARTITION BY {k}) AS n,
+             row_number() OVER (PARTITION BY {k} ORDER BY comp_yearly_usd) AS rn FROM picked)
+SELECT {k}, CAST(count(*) AS BIGINT) AS respondent_count,
+  round(max(CASE WHEN rn = ceil(n / 2.0) THEN comp_yearly_usd END), 0) AS median_salary_usd
+FROM ranked GROUP BY {k} HAVING count(*) >= 5"""
+
+
+SALARY_SCORECARD_SQL = _median_sql(
+    ["role_family", "seniority_tier"], "role_family = 'Data Engineering' AND seniority_tier = 'Senior'"
+)
+MEDIAN_BY_COUNTRY_SQL = _median_sql(["country_name"])
+SALARY_BY_YEAR_SQL = _median_sql(["work_year"])
+
+COUNTRY_ROLE_HEATMAP_SQL = (
+    "WITH cells AS (" + _median_sql(["country_name", "role_family"]) + """)
+SELECT c.country_name,
+  max(CASE WHEN role_family = 'Data Engineering' THEN median_salary_usd END) AS data_engineering,
+  max(CASE WHEN role_family = 'Data Analytics' THEN median_salary_usd END) AS data_analytics,
+  max(CASE WHEN role_family = 'Data Science' THEN median_salary_usd END) AS data_science,
+  max(CASE WHEN role_family = 'ML / AI Engineering' THEN median_salary_usd END) AS ml_ai_engineering,
+  max(CASE WHEN role_family = 'Database Administration' THEN median_salary_usd END) AS database_administration
+FROM (""" + _SURVEY + """SELECT DISTINCT country_name FROM fact_compensation) c
+LEFT JOIN cells m ON c.country_name = m.country_name GROUP BY c.country_name"""
+)
+
+LATEST_SCRAPE_PER_OFFER_SQL = _LISTINGS + "SELECT * FROM latest_scrape"
+
+STG_LISTINGS_SQL = _LISTINGS + "SELECT * FROM stg_listings"
+
+FACT_JOB_LISTINGS_SQL = _LISTINGS + "SELECT * FROM fact_job_listings"
+
+SALARY_TEXT_PARSE_SQL = f"""
+SELECT salary_text, {_PERIOD} AS salary_period, {_PAY_MIN} AS salary_eur_min, {_PAY_MAX} AS salary_eur_max
+FROM (SELECT DISTINCT salary_text FROM listing_scrapes)"""
+
+LOCATION_PARSE_SQL = f"""
+SELECT location, {_REMOTE} AS is_remote, {_CITY} AS location_city
+FROM (SELECT DISTINCT location FROM listing_scrapes)"""
+
+CLASSIFY_LISTING_TITLES_SQL = f"""
+SELECT title, {_it_job('title')} AS is_it_job, {_role('title')} AS role_family,
+  {_title_seniority('title')} AS seniority
+FROM (SELECT DISTINCT title FROM listing_scrapes)"""
+
+LISTING_KEY_COLLISIONS_SQL = """
+WITH per_text AS (
+  SELECT offer_id AS raw_id, TRY_CAST(offer_id AS BIGINT) AS num, count(*) AS n
+  FROM listing_scrapes WHERE offer_id IS NOT NULL GROUP BY offer_id)
+SELECT num AS offer_id, list(raw_id ORDER BY raw_id) AS raw_ids, CAST(sum(n) AS BIGINT) AS n_rows
+FROM per_text WHERE num IS NOT NULL GROUP BY num HAVING count(*) >= 2"""
+
+CHECK_NOT_NULL_SQL = "SELECT * FROM listing_scrapes WHERE offer_id IS NULL"
+
+CHECK_ACCEPTED_VALUES_SQL = _with(SURVEY_CTES, LISTING_CTES) + """
+SELECT 'stg_listings' AS relation, 'salary_period' AS column_name, salary_period AS value, count(*) AS rows
+FROM stg_listings WHERE salary_period IS NOT NULL AND salary_period NOT IN ('monthly', 'hourly')
+GROUP BY salary_period
+UNION ALL
+SELECT 'roles_classified', 'role_family', role_family, count(*) FROM roles_classified
+WHERE role_family NOT IN ('Data Engineering', 'Data Analytics', 'Data Science', 'ML / AI Engineering',
+  'Database Administration') GROUP BY role_family
+UNION ALL
+SELECT 'roles_classified', 'seniority_tier', seniority_tier, count(*) FROM roles_classified
+WHERE seniority_tier NOT IN ('Junior', 'Mid', 'Senior', 'Staff / Lead', 'Unknown') GROUP BY seniority_tier"""
+
+LISTINGS_VS_BENCHMARK_SQL = _with(SURVEY_CTES, MART_CTES, LISTING_CTES) + """
+SELECT l.listing_id, l.offer_id, l.listing_url, l.job_title_raw, l.role_family, l.seniority, l.company_name,
+  l.location_city, l.is_remote, l.salary_yearly_eur_min, l.salary_yearly_eur_max, l.salary_yearly_usd_min,
+  l.salary_yearly_usd_max, l.scraped_date,
+  coalesce(k.weighted_avg_salary_usd, b.avg_salary_usd) AS eu_avg_salary_usd,
+  coalesce(k.min_country_median_usd, b.min_country_median_usd) AS eu_min_country_median_usd,
+  coalesce(k.max_country_median_usd, b.max_country_median_usd) AS eu_max_country_median_usd,
+  coalesce(k.total_respondents, b.respondent_count) AS eu_respondent_count
+FROM fact_job_listings l
+LEFT JOIN job_market_kpis k ON l.role_family = k.role_family AND l.seniority = k.seniority_tier
+LEFT JOIN role_benchmark b ON l.role_family = b.role_family
+WHERE l.role_family <> 'Other' AND l.salary_yearly_eur_min IS NOT NULL
+  AND coalesce(k.total_respondents, b.respondent_count) IS NOT NULL"""
+
+
+def source_freshness_sql(as_of: str) -> str:
+    """Freshness grades at ``as_of`` (ISO text with offset)."""
+    ts = f"TIMESTAMPTZ '{as_of}'"
+    return f"""
+WITH s AS (
+  SELECT 'survey_responses' AS source_name, max(_bq_loaded_at) AS newest_stamp, 400 AS warn_d, 800 AS err_d
+  FROM survey_responses
+  UNION ALL
+  SELECT 'listing_scrapes', max(_scraped_at), 3, 7 FROM listing_scrapes)
+SELECT source_name, newest_stamp,
+  (epoch_us({ts}) - epoch_us(newest_stamp)) / 1e6 AS age_seconds,
+  CASE WHEN newest_stamp IS NULL THEN 'error'
+       WHEN (epoch_us({ts}) - epoch_us(newest_stamp)) / 1e6 > err_d * 86400 THEN 'error'
+       WHEN (epoch_us({ts}) - epoch_us(newest_stamp)) / 1e6 > warn_d * 86400 THEN 'warn'
+       ELSE 'pass' END AS status
+FROM s"""
+
+
+SOURCE_FRESHNESS_SQL = source_freshness_sql("2027-01-07 00:00:00+00")
