@@ -41,7 +41,7 @@ def read_survey_csv(spark: SparkSession, path: str) -> DataFrame:
     """The survey columns of a CSV export, typed, with null tokens mapped.
 
     Columns are picked by header name, so their order in the file and any
-    extra columns do not matter. Multi-line records cannot be split inside a
+    extra columns do not matter; a missing survey column reads as NULL. Multi-line records cannot be split inside a
     file, so each file is read by one task; loading converts it to Parquet
     once so that everything downstream reads splittable columns.
     """
@@ -56,11 +56,13 @@ def read_survey_csv(spark: SparkSession, path: str) -> DataFrame:
         .option("emptyValue", "")
         .csv(path)
     )
+    present = set(raw.columns)
     cols = []
     for field in schemas.SURVEY_RAW.fields:
         if field.name == "_bq_loaded_at":
             continue
-        value = _mapped(field.name)
+        # A column the export lacks reads as NULL rather than failing the load.
+        value = _mapped(field.name) if field.name in present else F.lit(None).cast("string")
         if field.dataType.typeName() != "string":
             value = value.try_cast(field.dataType)
         cols.append(value.alias(field.name))
