@@ -217,10 +217,15 @@ def contact_name(html):
 
 
 def parse_result_batches(batches):
-    """``mapInArrow`` body: one output row per page with its cards, count and next flag."""
+    """``mapInArrow`` body: one output row per page with its cards, count and next flag.
+
+    The ``page_hash`` input column passes through, so stored copies of a page
+    can be told apart after the parse without moving the HTML again.
+    """
     for batch in batches:
         stamps = batch.column("_scraped_at")
         page_nums = batch.column("page_num")
+        hashes = batch.column("page_hash")
         htmls = batch.column("html").to_pylist()
         all_cards, counts, nexts = [], [], []
         for html in htmls:
@@ -232,11 +237,12 @@ def parse_result_batches(batches):
             [
                 stamps,
                 page_nums,
+                hashes,
                 pa.array(counts, pa.int32()),
                 pa.array(nexts, pa.bool_()),
                 pa.array(all_cards, pa.list_(CARD_STRUCT)),
             ],
-            names=["_scraped_at", "page_num", "n_cards", "has_next", "cards"],
+            names=["_scraped_at", "page_num", "page_hash", "n_cards", "has_next", "cards"],
         )
 
 

@@ -21,6 +21,7 @@ _PARSED_PAGE = T.StructType(
     [
         T.StructField("_scraped_at", T.TimestampType()),
         T.StructField("page_num", T.IntegerType()),
+        T.StructField("page_hash", T.LongType()),
         T.StructField("n_cards", T.IntegerType()),
         T.StructField("has_next", T.BooleanType()),
         T.StructField(
@@ -37,14 +38,15 @@ _PARSED_PAGE = T.StructType(
 
 
 def parse_result_pages(result_pages: DataFrame) -> DataFrame:
-    """One row per stored page: ``_scraped_at, page_num, n_cards, has_next, cards``.
+    """One row per stored page: ``_scraped_at, page_num, page_hash, n_cards, has_next, cards``.
 
-    The HTML is parsed once, in Arrow batches on the executors; only the card
-    fields travel on.
+    The HTML is parsed where it is read, in Arrow batches on the executors,
+    before any shuffle; only the card fields and a 64-bit hash of the page
+    travel on.
     """
-    return result_pages.select("_scraped_at", "page_num", "html").mapInArrow(
-        page_parser.parse_result_batches, _PARSED_PAGE
-    )
+    return result_pages.select(
+        "_scraped_at", "page_num", F.xxhash64("html").alias("page_hash"), "html"
+    ).mapInArrow(page_parser.parse_result_batches, _PARSED_PAGE)
 
 
 def explode_cards(parsed: DataFrame) -> DataFrame:
@@ -83,9 +85,13 @@ def extract_contact_names(detail_pages: DataFrame) -> DataFrame:
     return names.groupBy("_scraped_at", "url").agg(F.min("contact_name").alias("contact_name"))
 
 
-def distinct_pages(result_pages: DataFrame) -> DataFrame:
-    """One stored copy per (batch, page number); the tie-break on the HTML keeps it deterministic."""
-    return latest_per_key(result_pages, ["_scraped_at", "page_num"], "_scraped_at", ["html"])
+def distinct_pages(parsed: DataFrame) -> DataFrame:
+    """One parsed copy per (batch, page number) when a page was stored more than once.
+
+    Copies are told apart by their page hash (then card count), which keeps
+    the choice deterministic without shuffling HTML.
+    """
+    return latest_per_key(parsed, ["_scraped_at", "page_num"], "_scraped_at", ["page_hash", "n_cards"])
 
 
 def reached_pages(parsed: DataFrame, max_pages: int = MAX_PAGES) -> DataFrame:
@@ -117,7 +123,7 @@ def reached_pages(parsed: DataFrame, max_pages: int = MAX_PAGES) -> DataFrame:
 
 def trim_page_chain(result_pages: DataFrame, max_pages: int = MAX_PAGES) -> DataFrame:
     """Kept pages of each batch with their card counts and next-link flags."""
-    parsed = parse_result_pages(distinct_pages(result_pages))
+    parsed = distinct_pages(parse_result_pages(result_pages))
     return reached_pages(parsed, max_pages).select("_scraped_at", "page_num", "n_cards", "has_next")
 
 
@@ -131,7 +137,7 @@ def attach_contacts(cards: DataFrame, contacts: DataFrame) -> DataFrame:
 
 def kept_cards(result_pages: DataFrame, base: str = DEFAULT_BASE_URL, max_pages: int = MAX_PAGES) -> DataFrame:
     """Cards of the pages a crawl reached, with canonical URLs."""
-    parsed = parse_result_pages(distinct_pages(result_pages))
+    parsed = distinct_pages(parse_result_pages(result_pages))
     return explode_cards(reached_pages(parsed, max_pages)).withColumn("url", canonical_url("href", base))
 
 
