@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 from tests.compare import rows_equal
 from wagescope import schemas
 from wagescope.operators.incremental import refresh
-from wagescope.plans import history, listings
+from wagescope.plans import history, listings, survey
+from wagescope.sources import tables
 
 T0 = datetime.datetime(2025, 12, 30, 6, 0, tzinfo=datetime.timezone.utc)
 
@@ -71,3 +72,25 @@ def test_stale_rows_show_what_a_rebuild_drops(spark):
         r = stale[key]
         assert (r.in_incremental, r.in_full, r.full_scraped_at) == (True, False, None)
         assert r.incremental_scraped_at.replace(tzinfo=datetime.timezone.utc) == stamp
+
+
+def _replay_waves(spark, raw, countries, rates):
+    """Literal replay: one refresh of the compensation fact per load wave."""
+    path = f"{tempfile.mkdtemp(prefix='wagescope-waves-')}/{uuid.uuid4().hex}"
+    out = None
+    for (stamp,) in raw.select("_bq_loaded_at").distinct().orderBy("_bq_loaded_at").collect():
+        received = raw.where(F.col("_bq_loaded_at") <= F.lit(stamp))
+        source = survey.survey_pipeline(received, countries, rates)["fact_compensation_source"]
+        out = refresh(spark, source, path, "response_id", "_bq_loaded_at")
+    return out
+
+
+def test_wave_replay_in_one_plan_equals_literal_replay(spark, odd):
+    raw, countries, rates = (tables.survey_responses(spark, odd), tables.countries(spark, odd),
+                             tables.fx_rates(spark, odd))
+    replayed = _replay_waves(spark, raw, countries, rates)
+    one_plan = history.incremental_compensation_fact(raw, countries, rates).select(*replayed.columns)
+    ok, why = rows_equal(one_plan.collect(), replayed.collect())
+    assert ok, why
+    stale = history.stale_compensation_rows(raw, countries, rates)
+    assert stale.count() > 0

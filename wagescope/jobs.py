@@ -315,7 +315,6 @@ def stale_fact_rows(spark, data_dir):
 def stale_compensation_rows(spark, data_dir):
     """Compensation fact rows where wave-by-wave maintenance differs from a full rebuild."""
     return history.stale_compensation_rows(
-        spark,
         tables.survey_responses(spark, data_dir),
         tables.countries(spark, data_dir),
         tables.fx_rates(spark, data_dir),

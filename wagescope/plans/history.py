@@ -6,13 +6,11 @@ keeps rows a full rebuild would drop (an offer retitled to a non-data role, a
 respondent trimmed later) and can differ where percentile bounds moved.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from wagescope.operators.dedup import latest_per_key
-from wagescope.operators.incremental import after_mark, merge_upsert, newest_stamp_micros
 from wagescope.plans import listings, survey
-from wagescope.sources.tables import ensure_checkpoint_dir
 
 
 def incremental_listing_fact(raw: DataFrame, rates: DataFrame) -> DataFrame:
@@ -57,34 +55,45 @@ def stale_fact_rows(raw: DataFrame, rates: DataFrame) -> DataFrame:
     return diff_facts(inc, full, "listing_id", "_scraped_at", "incremental_scraped_at", "full_scraped_at")
 
 
-def incremental_compensation_fact(spark: SparkSession, raw: DataFrame, countries: DataFrame, rates: DataFrame) -> DataFrame:
+def incremental_compensation_fact(raw: DataFrame, countries: DataFrame, rates: DataFrame) -> DataFrame:
     """The compensation fact after applying every survey load wave in stamp order.
 
-    Percentile bounds move with every wave, so each run is replayed for real:
-    stage and trim the rows received so far, merge rows newer than the mark.
-    Load waves are few (each is a whole survey delivery); the loop runs over
-    their stamps only, and each run's target is checkpointed to the session's
-    checkpoint folder to cut lineage.
+    Run ``j`` stages and trims the rows of waves 1..j (percentile bounds move
+    with every wave) and merges rows newer than the target's newest stamp.
+    All runs are computed side by side in one plan: every raw row is
+    replayed into each run from its own wave on, and the pipeline is keyed by
+    run. The target's newest stamp before run ``j`` is the greatest newest
+    source stamp of the earlier runs, because a merge only ever adds rows
+    newer than the mark; an empty target has no mark and takes the whole
+    source. Per respondent the row of the last run that applied it wins.
+
+    The replay multiplies the survey by the number of load waves (whole
+    survey deliveries, a handful); the wave and mark tables have one row per
+    wave and are broadcast.
     """
-    ensure_checkpoint_dir(spark)
-    waves = [r[0] for r in raw.select(F.unix_micros("_bq_loaded_at")).distinct().orderBy(1).collect()]
-    target = None
-    for wave in waves:
-        received = raw.where(F.col("_bq_loaded_at") <= F.timestamp_micros(F.lit(wave)))
-        source = survey.survey_pipeline(received, countries, rates)["fact_compensation_source"]
-        mark = None if target is None else newest_stamp_micros(target, "_bq_loaded_at")
-        if mark is None:
-            target = source.checkpoint()
-        else:
-            target = merge_upsert(target, after_mark(source, "_bq_loaded_at", mark), "response_id").checkpoint()
-    if target is None:
-        empty = survey.survey_pipeline(raw, countries, rates)["fact_compensation_source"]
-        return spark.createDataFrame([], empty.schema)
-    return target
-
-
-def stale_compensation_rows(spark: SparkSession, raw: DataFrame, countries: DataFrame, rates: DataFrame) -> DataFrame:
+    stamps = raw.select("_bq_loaded_at").distinct()
+    waves = stamps.select("_bq_loaded_at", F.dense_rank().over(Window.orderBy("_bq_loaded_at")).alias("_wave"))
+    last_wave = waves.agg(F.max("_wave")).scalar()
+    replayed = (
+        raw.join(F.broadcast(waves), "_bq_loaded_at")
+        .withColumn("_run", F.explode(F.sequence(F.col("_wave"), last_wave)))
+        .drop("_wave")
+    )
+    source = survey.survey_pipeline(replayed, countries, rates, by=("_run",))["fact_compensation_source"]
+    earlier = Window.orderBy("_run").rowsBetween(Window.unboundedPreceding, -1)
+    marks = (
+        source.groupBy("_run")
+        .agg(F.max("_bq_loaded_at").alias("_newest"))
+        .select("_run", F.max("_newest").over(earlier).alias("_mark"))
+    )
+    applied = source.join(F.broadcast(marks), "_run").where(
+        F.col("_mark").isNull() | (F.col("_bq_loaded_at") > F.col("_mark"))
+    )
+    return latest_per_key(applied, ["response_id"], "_run", []).drop("_run", "_mark")
+
+
+def stale_compensation_rows(raw: DataFrame, countries: DataFrame, rates: DataFrame) -> DataFrame:
     """Respondent keys where wave-by-wave maintenance and a full rebuild disagree."""
     full = survey.survey_pipeline(raw, countries, rates)["fact_compensation_source"]
-    inc = incremental_compensation_fact(spark, raw, countries, rates)
+    inc = incremental_compensation_fact(raw, countries, rates)
     return diff_facts(inc, full, "response_id", "_bq_loaded_at", "incremental_loaded_at", "full_loaded_at")

@@ -31,10 +31,14 @@ SURVEY_YEAR = 2025
 BOUND_TOLERANCE = 1e-9
 
 
-def survey_snapshot(raw: DataFrame) -> DataFrame:
-    """Current answer per respondent: the newest delivery, ties broken by the other columns."""
-    return latest_per_key(raw, ["ResponseId"], "_bq_loaded_at", SURVEY_TIE_COLUMNS).select(
-        *schemas.SURVEY_RAW.fieldNames()
+def survey_snapshot(raw: DataFrame, by=()) -> DataFrame:
+    """Current answer per respondent: the newest delivery, ties broken by the other columns.
+
+    ``by`` names extra columns that split the log into independent versions
+    (each gets its own snapshot); they are carried through.
+    """
+    return latest_per_key(raw, ["ResponseId", *by], "_bq_loaded_at", SURVEY_TIE_COLUMNS).select(
+        *schemas.SURVEY_RAW.fieldNames(), *by
     )
 
 
@@ -49,10 +53,11 @@ def valid_response_filter(raw: DataFrame, lo=PAY_LO, hi=PAY_HI) -> DataFrame:
     return raw.where(pay_in_band("ConvertedCompYearly", lo, hi) & F.col("DevType").isNotNull())
 
 
-def stg_survey(snapshot: DataFrame, lo=PAY_LO, hi=PAY_HI, year=SURVEY_YEAR) -> DataFrame:
+def stg_survey(snapshot: DataFrame, lo=PAY_LO, hi=PAY_HI, year=SURVEY_YEAR, by=()) -> DataFrame:
     """Stage current answers: band filter, renamed columns, country, experience code and key."""
     kept = valid_response_filter(snapshot, lo, hi)
     return kept.select(
+        *by,
         text.surrogate_key("ResponseId").alias("response_id"),
         text.normalize_country("Country").alias("country_name"),
         F.col("DevType").alias("job_title_raw"),
@@ -87,7 +92,7 @@ def country_join_of_snapshot(snapshot: DataFrame, countries: DataFrame) -> DataF
     )
 
 
-def roles_classified(stg: DataFrame, countries: DataFrame) -> DataFrame:
+def roles_classified(stg: DataFrame, countries: DataFrame, by=()) -> DataFrame:
     """European data-role answers with role family and seniority tier."""
     joined = join_country(stg, countries)
     classified = joined.select(
@@ -100,7 +105,7 @@ def roles_classified(stg: DataFrame, countries: DataFrame) -> DataFrame:
         classify.tier_from_code("experience_level_code").alias("seniority_tier"),
     )
     return classified.where(F.col("role_family") != OTHER_ROLE).select(
-        *schemas.ROLES_CLASSIFIED_COLUMNS
+        *by, *schemas.ROLES_CLASSIFIED_COLUMNS
     )
 
 
@@ -123,10 +128,10 @@ def trim_outliers(df: DataFrame, keys, p_lo=0.01, p_hi=0.99, value="comp_yearly_
     return df.join(bounds, list(keys)).where(inside).drop("pay_p01", "pay_p99")
 
 
-def salary_filtered(classified: DataFrame, p_lo=0.01, p_hi=0.99) -> DataFrame:
+def salary_filtered(classified: DataFrame, p_lo=0.01, p_hi=0.99, by=()) -> DataFrame:
     """Drop each country's pay outliers (bounds over all roles and tiers of the country)."""
-    return trim_outliers(classified, ["country_code"], p_lo, p_hi).select(
-        *schemas.SALARY_FILTERED_COLUMNS
+    return trim_outliers(classified, ["country_code", *by], p_lo, p_hi).select(
+        *by, *schemas.SALARY_FILTERED_COLUMNS
     )
 
 
@@ -137,25 +142,30 @@ def trim_outliers_by_country_role(classified: DataFrame, p_lo=0.01, p_hi=0.99) -
     )
 
 
-def fact_compensation_source(filtered: DataFrame, rates: DataFrame) -> DataFrame:
+def fact_compensation_source(filtered: DataFrame, rates: DataFrame, by=()) -> DataFrame:
     """Trimmed answers with pay in EUR at their year's rate; no rate gives NULL."""
     fx = sized_lookup(rates.select(F.col("year").alias("work_year"), "usd_to_eur"))
     return filtered.join(fx, "work_year", "left").select(
+        *by,
         *[F.col(c) for c in schemas.FACT_COMPENSATION_COLUMNS if c not in ("comp_yearly_eur",)],
         F.round(F.col("comp_yearly_usd") * F.col("usd_to_eur"), 0).alias("comp_yearly_eur"),
-    ).select(*schemas.FACT_COMPENSATION_COLUMNS)
+    ).select(*by, *schemas.FACT_COMPENSATION_COLUMNS)
 
 
-def survey_pipeline(raw: DataFrame, countries: DataFrame, rates: DataFrame, year=SURVEY_YEAR) -> dict:
-    """All survey relations from the raw log, as lazy DataFrames keyed by name."""
-    snap = survey_snapshot(raw)
-    stg = stg_survey(snap, year=year)
-    classified = roles_classified(stg, countries)
-    filtered = salary_filtered(classified)
+def survey_pipeline(raw: DataFrame, countries: DataFrame, rates: DataFrame, year=SURVEY_YEAR, by=()) -> dict:
+    """All survey relations from the raw log, as lazy DataFrames keyed by name.
+
+    With ``by``, each value of those columns is an independent version of the
+    log, processed side by side in the same plan.
+    """
+    snap = survey_snapshot(raw, by)
+    stg = stg_survey(snap, year=year, by=by)
+    classified = roles_classified(stg, countries, by)
+    filtered = salary_filtered(classified, by=by)
     return {
         "survey_snapshot": snap,
         "stg_survey": stg,
         "roles_classified": classified,
         "salary_filtered": filtered,
-        "fact_compensation_source": fact_compensation_source(filtered, rates),
+        "fact_compensation_source": fact_compensation_source(filtered, rates, by),
     }
