@@ -67,3 +67,6 @@ def refresh(
     if changes.isEmpty():
         return current
     return publish_snapshot(merge_upsert(current, changes, key), target_path)
+
+
+refresh_fact = refresh

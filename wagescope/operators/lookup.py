@@ -17,3 +17,9 @@ def sized_lookup(lookup: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataF
     if lookup.count() <= max_rows:
         return F.broadcast(lookup)
     return lookup
+
+
+def join_fx(df: DataFrame, rates: DataFrame, rate: str, year_col: str = "work_year") -> DataFrame:
+    """Left-join the year's exchange rate column ``rate``; a year without a rate keeps its rows."""
+    fx = sized_lookup(rates.select(F.col("year").alias(year_col), rate))
+    return df.join(fx, year_col, "left")

@@ -4,17 +4,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wagescope import schemas
-from wagescope.functions import classify, text
+from wagescope.functions import classify, pay, text
 from wagescope.functions.rules import OTHER_ROLE
 from wagescope.operators.dedup import latest_per_key
-from wagescope.operators.lookup import sized_lookup
+from wagescope.operators.lookup import join_fx
 
 # Tie-break among scrapes of one offer sharing a stamp: the other non-personal columns.
 LISTING_TIE_COLUMNS = ["title", "company", "location", "salary_text", "posted_relative", "url"]
 
-HOURS_PER_MONTH = 160
-MONTHS_PER_YEAR = 12
-
 
 def latest_scrape_per_offer(raw: DataFrame) -> DataFrame:
     """Newest scrape of every raw offer id text (NULL ids form one group), before any filter."""
@@ -23,22 +20,49 @@ def latest_scrape_per_offer(raw: DataFrame) -> DataFrame:
     )
 
 
+def valid_offer_filter(df: DataFrame, offer: str = "offer_id") -> DataFrame:
+    """Drop rows without a raw offer id; a non-numeric id stays (its number reads as NULL later)."""
+    return df.where(F.col(offer).isNotNull())
+
+
+def it_job_filter(df: DataFrame, title: str = "title") -> DataFrame:
+    """Keep rows whose lower-cased title contains an IT keyword; NULL titles drop out."""
+    return df.where(classify.is_it_job(title))
+
+
+def data_role_filter(df: DataFrame, role=None, title: str = "title") -> DataFrame:
+    """Drop rows of role family Other (from ``role`` or, without it, classified from ``title``)."""
+    family = F.col(role) if role else classify.role_family(title)
+    return df.where(family != OTHER_ROLE)
+
+
 def staging_keep(df: DataFrame, title: str = "title", offer: str = "offer_id") -> DataFrame:
     """Staging filters: a raw id present, an IT title and a data role family."""
-    return df.where(
-        F.col(offer).isNotNull()
-        & classify.is_it_job(title)
-        & (classify.role_family(title) != OTHER_ROLE)
+    return data_role_filter(it_job_filter(valid_offer_filter(df, offer), title), title=title)
+
+
+def salary_range(df: DataFrame, text_col: str = "salary_text") -> DataFrame:
+    """Add the pay period and the integer minimum and maximum parsed from free pay text."""
+    return (
+        df.withColumn("salary_period", text.salary_period(text_col))
+        .withColumn("salary_eur_min", text.salary_min(text_col))
+        .withColumn("salary_eur_max", text.salary_max(text_col))
     )
 
 
+def scrape_calendar(df: DataFrame, ts: str = "_scraped_at") -> DataFrame:
+    """Add the UTC date and year of the scrape stamp."""
+    return df.withColumn("scraped_date", text.utc_date(ts)).withColumn("work_year", text.utc_year(ts))
+
+
 def stage_rows(latest: DataFrame) -> DataFrame:
     """Parse and project already-filtered newest scrapes into the staged schema.
 
     ``contact_name`` is left out here, so personal data never reaches a staged
     relation.
     """
-    return latest.select(
+    parsed = scrape_calendar(salary_range(latest))
+    return parsed.select(
         text.surrogate_key("offer_id").alias("listing_id"),
         text.offer_number("offer_id").alias("offer_id"),
         F.col("url").alias("listing_url"),
@@ -46,14 +70,14 @@ def stage_rows(latest: DataFrame) -> DataFrame:
         F.col("company").alias("company_name"),
         text.remote_flag("location").alias("is_remote"),
         text.location_city("location").alias("location_city"),
-        text.salary_period("salary_text").alias("salary_period"),
-        text.salary_min("salary_text").alias("salary_eur_min"),
-        text.salary_max("salary_text").alias("salary_eur_max"),
+        "salary_period",
+        "salary_eur_min",
+        "salary_eur_max",
         classify.role_family("title").alias("role_family"),
         classify.seniority_from_title("title").alias("seniority"),
         F.col("_scraped_at"),
-        text.utc_date("_scraped_at").alias("scraped_date"),
-        text.utc_year("_scraped_at").alias("work_year"),
+        "scraped_date",
+        "work_year",
     )
 
 
@@ -66,51 +90,27 @@ def stg_listings(raw: DataFrame) -> DataFrame:
     return stage_rows(staging_keep(latest_scrape_per_offer(raw)))
 
 
-def _pay(amount, period, rate):
-    monthly = (
-        F.when(period == "monthly", amount)
-        .when(period == "hourly", amount * HOURS_PER_MONTH)
-        .cast("double")
-    )
-    yearly = (
-        F.when(period == "monthly", amount * MONTHS_PER_YEAR)
-        .when(period == "hourly", amount * HOURS_PER_MONTH * MONTHS_PER_YEAR)
-    )
-    # Integers are multiplied first and the rate last, then rounded half away from zero.
-    usd = F.round(yearly * rate, 0)
-    return monthly, yearly.cast("double"), usd
+def normalize_pay(df: DataFrame, hours: int = pay.HOURS_PER_MONTH, months: int = pay.MONTHS_PER_YEAR) -> DataFrame:
+    """Add monthly and yearly EUR pay for both bounds; a NULL period gives NULL amounts."""
+    period = F.col("salary_period")
+    out = df
+    for side in ("min", "max"):
+        amount = F.col(f"salary_eur_{side}")
+        out = out.withColumn(f"salary_monthly_eur_{side}", pay.monthly_pay(amount, period, hours)).withColumn(
+            f"salary_yearly_eur_{side}", pay.yearly_pay(amount, period, hours, months)
+        )
+    return out
 
 
 def fact_job_listings_source(stg: DataFrame, rates: DataFrame) -> DataFrame:
     """Staged listings with monthly and yearly EUR pay and yearly USD at the year's rate."""
-    fx = sized_lookup(rates.select(F.col("year").alias("work_year"), "eur_to_usd"))
-    joined = stg.join(fx, "work_year", "left")
+    joined = normalize_pay(join_fx(stg, rates, "eur_to_usd"))
     period, rate = F.col("salary_period"), F.col("eur_to_usd")
-    m_min, y_min, u_min = _pay(F.col("salary_eur_min"), period, rate)
-    m_max, y_max, u_max = _pay(F.col("salary_eur_max"), period, rate)
     return joined.select(
-        "listing_id",
-        "offer_id",
-        "listing_url",
-        "job_title_raw",
-        "role_family",
-        "seniority",
-        "company_name",
-        "location_city",
-        "is_remote",
-        "salary_period",
-        "salary_eur_min",
-        "salary_eur_max",
-        m_min.alias("salary_monthly_eur_min"),
-        m_max.alias("salary_monthly_eur_max"),
-        y_min.alias("salary_yearly_eur_min"),
-        y_max.alias("salary_yearly_eur_max"),
-        u_min.alias("salary_yearly_usd_min"),
-        u_max.alias("salary_yearly_usd_max"),
-        "work_year",
-        "scraped_date",
-        "_scraped_at",
-    )
+        *[c for c in schemas.FACT_JOB_LISTINGS_COLUMNS if c not in ("salary_yearly_usd_min", "salary_yearly_usd_max")],
+        pay.convert_currency(pay.yearly_pay_exact(F.col("salary_eur_min"), period), rate).alias("salary_yearly_usd_min"),
+        pay.convert_currency(pay.yearly_pay_exact(F.col("salary_eur_max"), period), rate).alias("salary_yearly_usd_max"),
+    ).select(*schemas.FACT_JOB_LISTINGS_COLUMNS)
 
 
 def salary_text_parse(raw: DataFrame) -> DataFrame:

@@ -17,9 +17,57 @@ QUARTILES = {"p25": 0.25, "median": 0.5, "p75": 0.75}
 APPROX_ACCURACY = 10_000
 
 
-def _quartiles(fact: DataFrame, value: str, suffix: str) -> DataFrame:
-    names = {f"{k}_salary_{suffix}": q for k, q in QUARTILES.items()}
-    return discrete_quantiles(fact, schemas.SEGMENT_KEYS, value, names).drop("_count")
+# Segment measures and the suffix of their published columns.
+SEGMENT_MEASURES = {"comp_yearly_usd": "usd", "comp_yearly_eur": "eur"}
+
+
+def segment_stats(fact: DataFrame, keys=schemas.SEGMENT_KEYS, measures=SEGMENT_MEASURES) -> DataFrame:
+    """Row count and unrounded mean, minimum and maximum of each measure per segment.
+
+    One partial aggregation; NULL measure values are ignored by the means and
+    extremes but counted as respondents.
+    """
+    aggs = [F.count("*").cast("long").alias("respondent_count")]
+    for col, suffix in measures.items():
+        aggs += [
+            F.avg(col).alias(f"avg_salary_{suffix}"),
+            F.min(col).cast("double").alias(f"min_salary_{suffix}"),
+            F.max(col).cast("double").alias(f"max_salary_{suffix}"),
+        ]
+    return fact.groupBy(*keys).agg(*aggs)
+
+
+def segment_quantiles(fact: DataFrame, keys=schemas.SEGMENT_KEYS, measures=SEGMENT_MEASURES,
+                      quantiles=QUARTILES, exact: bool = True, accuracy: int = None) -> DataFrame:
+    """Quartiles of each measure per segment: the value at one-based rank ``ceil(q * n)``.
+
+    Exact mode stacks all measures into one long column and selects ranks in
+    one pass (``operators.ranks``); approximate mode uses a mergeable sketch
+    whose rank error is at most ``n / accuracy``. NULL values are skipped.
+    """
+    keys = list(keys)
+    if not exact:
+        acc = accuracy or APPROX_ACCURACY
+        aggs = []
+        for col, suffix in measures.items():
+            sketch = F.percentile_approx(col, list(quantiles.values()), acc)
+            aggs += [sketch[i].alias(f"{name}_salary_{suffix}") for i, name in enumerate(quantiles)]
+        return fact.groupBy(*keys).agg(*aggs)
+    long = fact.select(
+        *keys,
+        F.explode(F.array(*[F.struct(F.lit(suffix).alias("_measure"), F.col(col).cast("double").alias("_value"))
+                            for col, suffix in measures.items()])).alias("_m"),
+    ).select(*keys, "_m._measure", "_m._value")
+    ranked = discrete_quantiles(long, keys + ["_measure"], "_value", quantiles)
+    return ranked.groupBy(*keys).agg(
+        *[F.max(F.when(F.col("_measure") == suffix, F.col(name))).alias(f"{name}_salary_{suffix}")
+          for suffix in measures.values() for name in quantiles]
+    )
+
+
+def suppress_small_segments(segments: DataFrame, k: int = MIN_SEGMENT_SIZE) -> DataFrame:
+    """Drop segments with fewer than ``k`` respondents."""
+    return segments.where(F.col("respondent_count") >= k)
 
 
 def salary_by_region(fact: DataFrame, k: int = MIN_SEGMENT_SIZE) -> DataFrame:
@@ -29,28 +77,12 @@ def salary_by_region(fact: DataFrame, k: int = MIN_SEGMENT_SIZE) -> DataFrame:
     ignore NULL EUR pay. Every figure is rounded half away from zero.
     """
     keys = schemas.SEGMENT_KEYS
-    usd, eur = F.col("comp_yearly_usd"), F.col("comp_yearly_eur")
-    stats = (
-        fact.groupBy(*keys)
-        .agg(
-            F.count("*").alias("respondent_count"),
-            F.avg(usd).alias("avg_salary_usd"),
-            F.min(usd).alias("min_salary_usd"),
-            F.max(usd).alias("max_salary_usd"),
-            F.avg(eur).alias("avg_salary_eur"),
-            F.min(eur).alias("min_salary_eur"),
-            F.max(eur).alias("max_salary_eur"),
-        )
-        .where(F.col("respondent_count") >= k)
-    )
-    joined = (
-        stats.join(_quartiles(fact, "comp_yearly_usd", "usd"), keys, "left")
-        .join(_quartiles(fact, "comp_yearly_eur", "eur"), keys, "left")
-    )
+    stats = suppress_small_segments(segment_stats(fact), k)
+    joined = stats.join(segment_quantiles(fact), keys, "left")
     figures = [c for c in schemas.SALARY_BY_REGION_COLUMNS if c not in keys + ["respondent_count"]]
     return joined.select(
         *keys,
-        F.col("respondent_count").cast("long").alias("respondent_count"),
+        "respondent_count",
         *[F.round(F.col(c).cast("double"), 0).alias(c) for c in figures],
     )
 
@@ -63,49 +95,58 @@ def segment_quantiles_approx(fact: DataFrame, k: int = MIN_SEGMENT_SIZE, accurac
     segment stays bounded however large the segment grows.
     """
     keys = schemas.SEGMENT_KEYS
-    qs = F.percentile_approx("comp_yearly_usd", list(QUARTILES.values()), accuracy)
-    return (
-        fact.groupBy(*keys)
-        .agg(F.count("*").alias("respondent_count"), qs.alias("_q"))
-        .where(F.col("respondent_count") >= k)
-        .select(
-            *keys,
-            F.col("respondent_count").cast("long").alias("respondent_count"),
-            F.round(F.col("_q")[0], 0).alias("p25_salary_usd"),
-            F.round(F.col("_q")[1], 0).alias("median_salary_usd"),
-            F.round(F.col("_q")[2], 0).alias("p75_salary_usd"),
-        )
+    usd = {"comp_yearly_usd": "usd"}
+    stats = suppress_small_segments(segment_stats(fact, keys, usd), k).select(*keys, "respondent_count")
+    quartiles = segment_quantiles(fact, keys, usd, exact=False, accuracy=accuracy)
+    return stats.join(quartiles, keys).select(
+        *keys,
+        "respondent_count",
+        *[F.round(F.col(f"{name}_salary_usd"), 0).alias(f"{name}_salary_usd") for name in QUARTILES],
     )
 
 
+KPI_KEYS = ["role_family", "seniority_tier"]
+
+
+def _weighted_kpi_aggs():
+    n, avg = F.col("respondent_count"), F.col("avg_salary_usd")
+    return [
+        F.sum(n).cast("long").alias("total_respondents"),
+        F.round(F.try_divide(F.sum(avg * n), F.sum(n)), 0).cast("double").alias("weighted_avg_salary_usd"),
+    ]
+
+
+def _median_spread_aggs():
+    med = F.col("median_salary_usd")
+    return [
+        F.min(med).alias("min_country_median_usd"),
+        F.max(med).alias("max_country_median_usd"),
+        F.round(F.max(med) - F.min(med), 0).alias("salary_spread_usd"),
+    ]
+
+
+def weighted_kpi_rollup(segments: DataFrame) -> DataFrame:
+    """Per role and tier: total respondents and the count-weighted mean of segment means, rounded."""
+    return segments.groupBy(*KPI_KEYS).agg(*_weighted_kpi_aggs())
+
+
+def median_spread(segments: DataFrame) -> DataFrame:
+    """Per role and tier: lowest and highest country median and their rounded difference."""
+    return segments.groupBy(*KPI_KEYS).agg(*_median_spread_aggs())
+
+
+def order_by_tier(df: DataFrame) -> DataFrame:
+    """Sort by role family, then tier: Junior, Mid, Senior, Staff / Lead, anything else."""
+    return df.orderBy("role_family", classify.tier_order("seniority_tier"))
+
+
 def job_market_kpis(segments: DataFrame) -> DataFrame:
     """Per role and tier: respondents, count-weighted mean of segment means and median spread.
 
     Works on published (rounded, suppressed) segments, so respondents of
-    suppressed segments count nowhere. Sorted by role, then tier order.
+    suppressed segments count nowhere. Both roll-ups run in one aggregation.
     """
-    n, avg, med = F.col("respondent_count"), F.col("avg_salary_usd"), F.col("median_salary_usd")
-    return (
-        segments.groupBy("role_family", "seniority_tier")
-        .agg(
-            F.sum(n).cast("long").alias("total_respondents"),
-            F.round(F.try_divide(F.sum(avg * n), F.sum(n)), 0).alias("weighted_avg_salary_usd"),
-            F.min(med).alias("min_country_median_usd"),
-            F.max(med).alias("max_country_median_usd"),
-        )
-        .select(
-            "role_family",
-            "seniority_tier",
-            "total_respondents",
-            F.col("weighted_avg_salary_usd").cast("double").alias("weighted_avg_salary_usd"),
-            "min_country_median_usd",
-            "max_country_median_usd",
-            F.round(F.col("max_country_median_usd") - F.col("min_country_median_usd"), 0).alias(
-                "salary_spread_usd"
-            ),
-        )
-        .orderBy("role_family", classify.tier_order("seniority_tier"))
-    )
+    return order_by_tier(segments.groupBy(*KPI_KEYS).agg(*_weighted_kpi_aggs(), *_median_spread_aggs()))
 
 
 def role_benchmark_rollup(kpis: DataFrame) -> DataFrame:
@@ -119,17 +160,13 @@ def role_benchmark_rollup(kpis: DataFrame) -> DataFrame:
     )
 
 
-def listings_vs_benchmark(fact_listings: DataFrame, kpis: DataFrame) -> DataFrame:
-    """Data-role listings with yearly EUR pay beside the European benchmark.
+def benchmark_fallback_join(listings: DataFrame, kpis: DataFrame) -> DataFrame:
+    """Attach the European benchmark of each listing's role and seniority, else of its role.
 
-    The benchmark comes from the (role, tier) KPI row, else from the role's
-    roll-up, column by column; listings with neither are dropped. The KPI
-    table has at most one row per role family and tier (five families, five
-    tiers), so both benchmark sides are broadcast.
+    Each of the four benchmark columns falls back separately; listings with
+    neither benchmark are dropped. The KPI table has at most one row per role
+    family and tier (five families, five tiers), so both sides are broadcast.
     """
-    listings = fact_listings.where(
-        (F.col("role_family") != OTHER_ROLE) & F.col("salary_yearly_eur_min").isNotNull()
-    )
     by_tier = kpis.select(
         "role_family",
         F.col("seniority_tier").alias("seniority"),
@@ -148,7 +185,22 @@ def listings_vs_benchmark(fact_listings: DataFrame, kpis: DataFrame) -> DataFram
     joined = listings.join(F.broadcast(by_tier), ["role_family", "seniority"], "left").join(
         F.broadcast(by_role), "role_family", "left"
     )
-    return joined.select(
+    return (
+        joined.withColumn("eu_avg_salary_usd", F.coalesce("_t_avg", "_r_avg"))
+        .withColumn("eu_min_country_median_usd", F.coalesce("_t_min", "_r_min"))
+        .withColumn("eu_max_country_median_usd", F.coalesce("_t_max", "_r_max"))
+        .withColumn("eu_respondent_count", F.coalesce("_t_n", "_r_n"))
+        .where(F.col("eu_respondent_count").isNotNull())
+        .drop("_t_avg", "_t_min", "_t_max", "_t_n", "_r_avg", "_r_min", "_r_max", "_r_n")
+    )
+
+
+def listings_vs_benchmark(fact_listings: DataFrame, kpis: DataFrame) -> DataFrame:
+    """Data-role listings with yearly EUR pay beside the European benchmark; no gap is computed."""
+    listings = fact_listings.where(
+        (F.col("role_family") != OTHER_ROLE) & F.col("salary_yearly_eur_min").isNotNull()
+    )
+    return benchmark_fallback_join(listings, kpis).select(
         "listing_id",
         "offer_id",
         "listing_url",
@@ -163,11 +215,11 @@ def listings_vs_benchmark(fact_listings: DataFrame, kpis: DataFrame) -> DataFram
         "salary_yearly_usd_min",
         "salary_yearly_usd_max",
         "scraped_date",
-        F.coalesce("_t_avg", "_r_avg").alias("eu_avg_salary_usd"),
-        F.coalesce("_t_min", "_r_min").alias("eu_min_country_median_usd"),
-        F.coalesce("_t_max", "_r_max").alias("eu_max_country_median_usd"),
-        F.coalesce("_t_n", "_r_n").alias("eu_respondent_count"),
-    ).where(F.col("eu_respondent_count").isNotNull())
+        "eu_avg_salary_usd",
+        "eu_min_country_median_usd",
+        "eu_max_country_median_usd",
+        "eu_respondent_count",
+    )
 
 
 def dim_country(countries: DataFrame) -> DataFrame:

@@ -11,7 +11,8 @@ from wagescope import schemas
 from wagescope.functions import classify, text
 from wagescope.functions.rules import OTHER_ROLE
 from wagescope.operators.dedup import latest_per_key
-from wagescope.operators.lookup import sized_lookup
+from wagescope.functions.pay import convert_currency
+from wagescope.operators.lookup import join_fx, sized_lookup
 from wagescope.operators.ranks import continuous_percentiles
 
 SURVEY_TIE_COLUMNS = [
@@ -144,11 +145,10 @@ def trim_outliers_by_country_role(classified: DataFrame, p_lo=0.01, p_hi=0.99) -
 
 def fact_compensation_source(filtered: DataFrame, rates: DataFrame, by=()) -> DataFrame:
     """Trimmed answers with pay in EUR at their year's rate; no rate gives NULL."""
-    fx = sized_lookup(rates.select(F.col("year").alias("work_year"), "usd_to_eur"))
-    return filtered.join(fx, "work_year", "left").select(
+    return join_fx(filtered, rates, "usd_to_eur").select(
         *by,
         *[F.col(c) for c in schemas.FACT_COMPENSATION_COLUMNS if c not in ("comp_yearly_eur",)],
-        F.round(F.col("comp_yearly_usd") * F.col("usd_to_eur"), 0).alias("comp_yearly_eur"),
+        convert_currency("comp_yearly_usd", "usd_to_eur").alias("comp_yearly_eur"),
     ).select(*by, *schemas.FACT_COMPENSATION_COLUMNS)
 
 

@@ -116,3 +116,13 @@ def load_countries(spark: SparkSession, path: str) -> DataFrame:
 def load_rates(spark: SparkSession, path: str) -> DataFrame:
     """The exchange-rate lookup from a CSV with a header line, typed by an explicit schema."""
     return spark.read.schema(schemas.FX_RATES).option("header", True).csv(path)
+
+
+def seed_scan(spark: SparkSession, path: str, name: str) -> DataFrame:
+    """Load lookup ``name`` (``countries`` or ``fx_rates``) from its CSV under an explicit schema."""
+    readers = {"countries": load_countries, "fx_rates": load_rates}
+    return readers[name](spark, path)
+
+
+survey_csv_scan = read_survey_csv
+listing_json_scan = read_listing_json

@@ -1,0 +1,34 @@
+"""Writing relations: replace, append, or expose under a name.
+
+``overwrite_sink`` and ``append_sink`` report the rows they wrote;
+``materialize`` publishes a relation as a temporary view (lazy, recomputed on
+use) or as a written table read back from storage, and returns it by name.
+"""
+
+from pyspark.sql import DataFrame
+
+from wagescope.sources.published import append_batch, publish_snapshot
+
+
+def overwrite_sink(df: DataFrame, target: str) -> int:
+    """Replace the table at ``target`` with ``df``; returns the row count written."""
+    return publish_snapshot(df, target).count()
+
+
+def append_sink(df: DataFrame, target: str, tag: str) -> int:
+    """Append ``df`` to the table at ``target`` once per ``tag``; an empty batch changes nothing."""
+    return append_batch(df, target, tag)
+
+
+def materialize(df: DataFrame, name: str, kind: str = "view", location: str = None) -> DataFrame:
+    """Expose ``df`` as ``name``: a temporary view, or a table written to ``location`` first."""
+    spark = df.sparkSession
+    if kind == "view":
+        df.createOrReplaceTempView(name)
+    elif kind == "table":
+        if location is None:
+            raise ValueError("a table needs a location")
+        publish_snapshot(df, location).createOrReplaceTempView(name)
+    else:
+        raise ValueError(f"unknown kind {kind!r}")
+    return spark.table(name)
