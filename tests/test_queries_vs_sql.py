@@ -4,7 +4,7 @@ import pytest
 
 from tests.compare import check_against_sql
 from wagescope import jobs
-from wagescope.plans import reference_sql as ref
+from wagescope.plans import expected_sql as ref
 
 CASES = {
     "survey_current_snapshot": (jobs.survey_current_snapshot, ref.SURVEY_SNAPSHOT_SQL),
@@ -43,6 +43,8 @@ CASES = {
     "check_not_null": (jobs.check_not_null, ref.CHECK_NOT_NULL_SQL),
     "check_accepted_values": (jobs.check_accepted_values, ref.CHECK_ACCEPTED_VALUES_SQL),
     "source_freshness": (jobs.source_freshness, ref.SOURCE_FRESHNESS_SQL),
+    "listing_pay_by_city": (jobs.listing_pay_by_city, ref.LISTING_PAY_BY_CITY_SQL),
+    "remote_share_by_role": (jobs.remote_share_by_role, ref.REMOTE_SHARE_BY_ROLE_SQL),
 }
 
 

@@ -65,3 +65,9 @@ def test_result_does_not_depend_on_partitioning(spark):
     a = sorted(discrete_quantiles(df, ["g"], "v", {"m": 0.5}).collect())
     b = sorted(discrete_quantiles(df.repartition(13), ["g"], "v", {"m": 0.5}).collect())
     assert a == b
+
+
+def test_null_group_keys_form_their_own_group(spark):
+    df = spark.createDataFrame([(None, 1.0), (None, 3.0), (None, 2.0), ("a", 5.0)], "g string, v double")
+    got = {r.g: r.m for r in discrete_quantiles(df, ["g"], "v", {"m": 0.5}).collect()}
+    assert got == {None: 2.0, "a": 5.0}

@@ -234,6 +234,16 @@ def salary_by_year(spark, data_dir):
     return reports.salary_by_year(build_fact_compensation(spark, data_dir))
 
 
+def listing_pay_by_city(spark, data_dir):
+    """Median advertised yearly EUR pay per city and role family (5+ paid listings)."""
+    return reports.listing_pay_by_city(build_fact_job_listings(spark, data_dir))
+
+
+def remote_share_by_role(spark, data_dir):
+    """Share of remote listings per role family and seniority."""
+    return reports.remote_share_by_role(build_fact_job_listings(spark, data_dir))
+
+
 # ------------------------------------------------------------------- listings
 
 

@@ -17,7 +17,8 @@ and over the distinct values of a single bin. The small per-group tables are
 joined back with Spark's adaptive execution, which broadcasts them after
 measuring their size.
 
-Values must not be NaN; NULL values are ignored and not counted.
+Values must not be NaN; NULL values are ignored and not counted. NULL group keys
+form groups of their own.
 """
 
 from pyspark.sql import DataFrame, Window
@@ -26,6 +27,21 @@ from pyspark.sql import functions as F
 DEFAULT_BINS = 4096
 
 
+def join_on_keys(left: DataFrame, right: DataFrame, keys, how: str = "inner") -> DataFrame:
+    """Join on ``keys`` treating NULL as a value, so NULL groups match themselves.
+
+    Catalyst plans null-safe equality as an ordinary equi-join; the left
+    side's key columns are kept.
+    """
+    keys = list(keys)
+    renamed = right.select(
+        *[F.col(k).alias(f"_rk_{k}") for k in keys], *[c for c in right.columns if c not in keys]
+    )
+    cond = [left[k].eqNullSafe(renamed[f"_rk_{k}"]) for k in keys]
+    out = left.join(renamed, cond, how)
+    return out if how in ("left_semi", "left_anti") else out.drop(*[f"_rk_{k}" for k in keys])
+
+
 def rank_values(df: DataFrame, keys, value: str, ranks, bins: int = DEFAULT_BINS) -> DataFrame:
     """Values at chosen one-based ranks of ``value`` within each ``keys`` group.
 
@@ -45,7 +61,7 @@ def rank_values(df: DataFrame, keys, value: str, ranks, bins: int = DEFAULT_BINS
         width > 0,
         F.least(F.floor((F.col("_v") - F.col("_lo")) / width * bins), F.lit(bins - 1)),
     ).otherwise(F.lit(0)).cast("long")
-    binned = vals.join(span.select(*keys, "_lo", "_hi"), keys).select(
+    binned = join_on_keys(vals, span.select(*keys, "_lo", "_hi"), keys).select(
         *keys, "_v", bin_of.alias("_bin")
     )
 
@@ -66,7 +82,7 @@ def rank_values(df: DataFrame, keys, value: str, ranks, bins: int = DEFAULT_BINS
         .withColumn("_cum", F.sum("_c").over(running))
     )
     hits = (
-        hist.join(wanted, keys)
+        join_on_keys(hist, wanted, keys)
         .where((F.col("_cum") - F.col("_c") < F.col("_rank")) & (F.col("_rank") <= F.col("_cum")))
         .select(*keys, "_n", "_label", "_bin", (F.col("_rank") - (F.col("_cum") - F.col("_c"))).alias("_r"))
     )
@@ -74,13 +90,13 @@ def rank_values(df: DataFrame, keys, value: str, ranks, bins: int = DEFAULT_BINS
     # Pass 2: exact value inside the bin, counting only rows of hit bins.
     in_bin = Window.partitionBy(*keys, "_bin").orderBy("_v").rowsBetween(Window.unboundedPreceding, 0)
     counted = (
-        binned.join(hits.select(*keys, "_bin").distinct(), keys + ["_bin"], "left_semi")
+        join_on_keys(binned, hits.select(*keys, "_bin").distinct(), keys + ["_bin"], "left_semi")
         .groupBy(*keys, "_bin", "_v")
         .agg(F.count("*").alias("_c"))
         .withColumn("_cum", F.sum("_c").over(in_bin))
     )
     found = (
-        counted.join(hits, keys + ["_bin"])
+        join_on_keys(counted, hits, keys + ["_bin"])
         .where((F.col("_cum") - F.col("_c") < F.col("_r")) & (F.col("_r") <= F.col("_cum")))
         .select(*keys, "_n", "_label", "_v")
     )

@@ -1,4 +1,4 @@
-"""Reference SQL for DuckDB stating what each relation holds.
+"""SQL statements, for DuckDB, of what each relation holds.
 
 The statements run over the raw tables registered as views under their own
 names (``survey_responses``, ``listing_scrapes``, ``countries``,
@@ -362,3 +362,20 @@ FROM s"""
 
 
 SOURCE_FRESHNESS_SQL = source_freshness_sql("2027-01-07 00:00:00+00")
+
+
+LISTING_PAY_BY_CITY_SQL = _LISTINGS + """,
+ranked AS (
+  SELECT location_city, role_family, salary_yearly_eur_min,
+    count(salary_yearly_eur_min) OVER (PARTITION BY location_city, role_family) AS n,
+    row_number() OVER (PARTITION BY location_city, role_family ORDER BY salary_yearly_eur_min NULLS LAST) AS rn
+  FROM fact_job_listings)
+SELECT location_city, role_family, count(*) AS listings, count(salary_yearly_eur_min) AS paid_listings,
+  round(max(CASE WHEN salary_yearly_eur_min IS NOT NULL AND rn = ceil(n / 2.0) THEN salary_yearly_eur_min END), 0)
+    AS median_yearly_eur_min
+FROM ranked GROUP BY location_city, role_family HAVING count(salary_yearly_eur_min) >= 5"""
+
+REMOTE_SHARE_BY_ROLE_SQL = _LISTINGS + """
+SELECT role_family, seniority, count(*) AS listings, count(*) FILTER (WHERE is_remote) AS remote_listings,
+  ((count(*) FILTER (WHERE is_remote) * 20000 + count(*)) // (2 * count(*))) / 100.0 AS remote_pct
+FROM fact_job_listings GROUP BY role_family, seniority"""

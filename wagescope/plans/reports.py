@@ -15,7 +15,7 @@ from wagescope.functions.rules import (
     DATABASE_ADMINISTRATION,
     ML_AI_ENGINEERING,
 )
-from wagescope.operators.ranks import discrete_quantiles
+from wagescope.operators.ranks import discrete_quantiles, join_on_keys
 
 MIN_GROUP_SIZE = 5
 
@@ -93,3 +93,43 @@ def country_frequency(snapshot: DataFrame) -> DataFrame:
         F.col("respondents").cast("long").alias("respondents"),
         (scaled.cast("double") / 100).alias("pct"),
     ).orderBy(F.col("respondents").desc(), F.col("country").asc())
+
+
+def listing_pay_by_city(fact_listings: DataFrame, min_rows: int = MIN_GROUP_SIZE) -> DataFrame:
+    """Advertised pay per city and role family from the listing fact.
+
+    Per (location_city, role_family): listings, listings that state a yearly
+    EUR minimum, and the median of that minimum (value at rank ``ceil(n / 2)``,
+    rounded). Groups with fewer than ``min_rows`` paid listings are left out.
+    """
+    keys = ["location_city", "role_family"]
+    counts = fact_listings.groupBy(*keys).agg(
+        F.count("*").alias("listings"), F.count("salary_yearly_eur_min").alias("paid_listings")
+    )
+    med = discrete_quantiles(fact_listings, keys, "salary_yearly_eur_min", {"median_yearly_eur_min": 0.5})
+    paid = counts.where(F.col("paid_listings") >= min_rows)
+    return join_on_keys(paid, med.drop("_count"), keys).select(
+        *keys,
+        F.col("listings").cast("long").alias("listings"),
+        F.col("paid_listings").cast("long").alias("paid_listings"),
+        F.round("median_yearly_eur_min", 0).alias("median_yearly_eur_min"),
+    )
+
+
+def remote_share_by_role(fact_listings: DataFrame) -> DataFrame:
+    """Listings, remote listings and their share in percent per role family and seniority.
+
+    The share is rounded half away from zero to two decimals with integer
+    arithmetic.
+    """
+    counts = fact_listings.groupBy("role_family", "seniority").agg(
+        F.count("*").alias("listings"), F.count_if(F.col("is_remote")).alias("remote_listings")
+    )
+    scaled = F.expr("(remote_listings * 20000 + listings) div (listings * 2)")
+    return counts.select(
+        "role_family",
+        "seniority",
+        F.col("listings").cast("long").alias("listings"),
+        F.col("remote_listings").cast("long").alias("remote_listings"),
+        (scaled.cast("double") / 100).alias("remote_pct"),
+    )
