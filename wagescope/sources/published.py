@@ -41,8 +41,14 @@ def _new_dir(path: str, kind: str) -> str:
     return f"{path.rstrip('/')}/{kind}-{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
 
 
+def _next_seq(log) -> int:
+    """Commit sequence number: the clock in nanoseconds, kept above the last commit."""
+    now = time.time_ns()
+    return max(now, log[-1].seq + 1) if log else now
+
+
 def _commit(spark, path, kind, data_dir, tag, rows, log):
-    seq = (log[-1].seq + 1) if log else 1
+    seq = _next_seq(log)
     entry = [(seq, kind, data_dir, tag, rows, time.time())]
     spark.createDataFrame(entry, COMMIT_SCHEMA).coalesce(1).write.mode("append").json(
         _commit_path(path)
@@ -52,11 +58,11 @@ def _commit(spark, path, kind, data_dir, tag, rows, log):
 def publish_snapshot(df: DataFrame, path: str, tag: str = None) -> DataFrame:
     """Write ``df`` as the new complete content of the table and return it read back."""
     spark = df.sparkSession
-    log = commits(spark, path)
     data_dir = _new_dir(path, "snapshot")
     df.write.parquet(data_dir)
     written = spark.read.schema(df.schema).parquet(data_dir)
-    _commit(spark, path, "snapshot", data_dir, tag, None, log)
+    # A snapshot replaces everything before it, so the log need not be read first.
+    _commit(spark, path, "snapshot", data_dir, tag, None, [])
     return written
 
 
@@ -106,7 +112,7 @@ def append_batches(df: DataFrame, path: str, batch_col: str, tags) -> dict:
         written = spark.read.parquet(data_dir) if _has_rows(spark, data_dir) else None
         if written is not None:
             counts = {r[0]: r[1] for r in written.groupBy(batch_col).count().collect()}
-        seq = (log[-1].seq + 1) if log else 1
+        seq = _next_seq(log)
         now = time.time()
         entries = [(seq + i, "append", data_dir if counts.get(t, 0) else None, t, counts.get(t, 0), now)
                    for i, t in enumerate(pending)]
