@@ -71,3 +71,6 @@ def start_listing_upsert(
 def read_listing_fact(spark: SparkSession, target_path: str):
     """The fact as last committed by the stream, or None before the first batch."""
     return read_snapshot(spark, target_path)
+
+
+stream_listing_upsert = start_listing_upsert
