@@ -1,0 +1,31 @@
+"""Sinks report what they wrote; materialize exposes relations by name."""
+
+import tempfile
+import uuid
+
+from wagescope.sources import published, sinks
+
+
+def _path():
+    return f"{tempfile.mkdtemp(prefix='wagescope-sink-')}/{uuid.uuid4().hex}"
+
+
+def test_overwrite_and_append(spark):
+    df = spark.createDataFrame([(1, "a"), (2, "b")], "k long, v string")
+    path = _path()
+    assert sinks.overwrite_sink(df, path) == 2
+    assert sinks.overwrite_sink(df.limit(1), path) == 1
+    assert published.read_snapshot(spark, path).count() == 1
+    log = _path()
+    assert sinks.append_sink(df, log, "b1") == 2
+    assert sinks.append_sink(df, log, "b1") == 2
+    assert sinks.append_sink(df.where("k > 5"), log, "b2") == 0
+    assert published.read_appends(spark, log, df.schema).count() == 2
+
+
+def test_materialize(spark):
+    df = spark.createDataFrame([(1, "a")], "k long, v string")
+    assert sinks.materialize(df, "wagescope_view_test").count() == 1
+    table = sinks.materialize(df, "wagescope_table_test", "table", _path())
+    assert table.collect()[0].v == "a"
+    assert spark.table("wagescope_table_test").count() == 1

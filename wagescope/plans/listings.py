@@ -163,8 +163,3 @@ def listing_key_collisions(raw: DataFrame) -> DataFrame:
         )
         .where(F.size("raw_ids") >= 2)
     )
-
-
-def listings_pipeline(raw: DataFrame, rates: DataFrame) -> dict:
-    stg = stg_listings(raw)
-    return {"stg_listings": stg, "fact_job_listings_source": fact_job_listings_source(stg, rates)}

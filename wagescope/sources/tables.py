@@ -60,18 +60,6 @@ def warehouse_dir(spark: SparkSession) -> str:
     return spark.conf.get("spark.sql.warehouse.dir").rstrip("/")
 
 
-def ensure_checkpoint_dir(spark: SparkSession) -> str:
-    """The session's checkpoint folder; a folder under the warehouse when none is set."""
-    sc = spark.sparkContext
-    current = sc.getCheckpointDir()
-    if current:
-        return current
-    configured = spark.conf.get("spark.checkpoint.dir", None)
-    target = configured or f"{warehouse_dir(spark)}/_checkpoints"
-    sc.setCheckpointDir(target)
-    return sc.getCheckpointDir() or target
-
-
 def workspace(spark: SparkSession, data_dir: str, name: str) -> str:
     """Location of a published relation built from the tables in ``data_dir``.
 
