@@ -13,9 +13,10 @@ in two aggregation passes instead:
 
 Each pass is a partial (map-side) aggregation, so a hot group is combined
 before the shuffle. Windows run over at most ``bins`` histogram rows per group
-and over the distinct values of a single bin. The small per-group tables are
-joined back with Spark's adaptive execution, which broadcasts them after
-measuring their size.
+and over the distinct values of a single bin. A group's wanted ranks travel as
+one small array, so no join pairs every bin or value with every rank. The
+small per-group tables are joined back with Spark's adaptive execution, which
+broadcasts them after measuring their size.
 
 Values must not be NaN; NULL values are ignored and not counted. NULL group keys
 form groups of their own.
@@ -65,14 +66,15 @@ def rank_values(df: DataFrame, keys, value: str, ranks, bins: int = DEFAULT_BINS
         *keys, "_v", bin_of.alias("_bin")
     )
 
+    # The few wanted ranks of each group travel as one array, so joining them to
+    # the histogram adds no rows; each rank is then unpacked only in the one bin
+    # whose running count covers it.
     wanted = span.select(
         *keys,
         "_n",
-        F.explode(
-            F.array(*[F.struct(F.lit(lbl).alias("_label"), fn(F.col("_n")).cast("long").alias("_rank"))
-                      for lbl, fn in ranks])
-        ).alias("_w"),
-    ).select(*keys, "_n", "_w._label", "_w._rank")
+        F.array(*[F.struct(F.lit(lbl).alias("_label"), fn(F.col("_n")).cast("long").alias("_rank"))
+                  for lbl, fn in ranks]).alias("_wanted"),
+    )
 
     # Pass 1: which bin holds each wanted rank.
     running = Window.partitionBy(*keys).orderBy("_bin").rowsBetween(Window.unboundedPreceding, 0)
@@ -81,24 +83,34 @@ def rank_values(df: DataFrame, keys, value: str, ranks, bins: int = DEFAULT_BINS
         .agg(F.count("*").alias("_c"))
         .withColumn("_cum", F.sum("_c").over(running))
     )
+    below = F.col("_cum") - F.col("_c")
     hits = (
         join_on_keys(hist, wanted, keys)
-        .where((F.col("_cum") - F.col("_c") < F.col("_rank")) & (F.col("_rank") <= F.col("_cum")))
-        .select(*keys, "_n", "_label", "_bin", (F.col("_rank") - (F.col("_cum") - F.col("_c"))).alias("_r"))
+        .select(*keys, "_n", "_bin", below.alias("_below"),
+                F.explode(F.filter("_wanted", lambda w: (below < w["_rank"]) & (w["_rank"] <= F.col("_cum"))))
+                .alias("_w"))
+        .select(*keys, "_n", "_bin", F.col("_w._label").alias("_label"),
+                (F.col("_w._rank") - F.col("_below")).alias("_r"))
+    )
+    # Wanted ranks inside each hit bin, again as one array per bin.
+    per_bin = hits.groupBy(*keys, "_bin").agg(
+        F.first("_n").alias("_n"), F.collect_list(F.struct("_label", "_r")).alias("_in_bin")
     )
 
     # Pass 2: exact value inside the bin, counting only rows of hit bins.
     in_bin = Window.partitionBy(*keys, "_bin").orderBy("_v").rowsBetween(Window.unboundedPreceding, 0)
     counted = (
-        join_on_keys(binned, hits.select(*keys, "_bin").distinct(), keys + ["_bin"], "left_semi")
+        join_on_keys(binned, per_bin.select(*keys, "_bin"), keys + ["_bin"], "left_semi")
         .groupBy(*keys, "_bin", "_v")
         .agg(F.count("*").alias("_c"))
         .withColumn("_cum", F.sum("_c").over(in_bin))
     )
+    seen = F.col("_cum") - F.col("_c")
     found = (
-        join_on_keys(counted, hits, keys + ["_bin"])
-        .where((F.col("_cum") - F.col("_c") < F.col("_r")) & (F.col("_r") <= F.col("_cum")))
-        .select(*keys, "_n", "_label", "_v")
+        join_on_keys(counted, per_bin, keys + ["_bin"])
+        .select(*keys, "_n", "_v",
+                F.explode(F.filter("_in_bin", lambda w: (seen < w["_r"]) & (w["_r"] <= F.col("_cum")))).alias("_w"))
+        .select(*keys, "_n", F.col("_w._label").alias("_label"), "_v")
     )
     labels = [lbl for lbl, _ in ranks]
     return found.groupBy(*keys).agg(
