@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from wagescope.operators.dedup import latest_per_key
+from wagescope.operators.lookup import sized_lookup
 from wagescope.plans import listings, survey
 
 
@@ -69,13 +70,13 @@ def incremental_compensation_fact(raw: DataFrame, countries: DataFrame, rates: D
 
     The replay multiplies the survey by the number of load waves (whole
     survey deliveries, a handful); the wave and mark tables have one row per
-    wave and are broadcast.
+    wave and are broadcast behind the lookup size check.
     """
     stamps = raw.select("_bq_loaded_at").distinct()
     waves = stamps.select("_bq_loaded_at", F.dense_rank().over(Window.orderBy("_bq_loaded_at")).alias("_wave"))
     last_wave = waves.agg(F.max("_wave")).scalar()
     replayed = (
-        raw.join(F.broadcast(waves), "_bq_loaded_at")
+        raw.join(sized_lookup(waves), "_bq_loaded_at")
         .withColumn("_run", F.explode(F.sequence(F.col("_wave"), last_wave)))
         .drop("_wave")
     )
@@ -86,7 +87,7 @@ def incremental_compensation_fact(raw: DataFrame, countries: DataFrame, rates: D
         .agg(F.max("_bq_loaded_at").alias("_newest"))
         .select("_run", F.max("_newest").over(earlier).alias("_mark"))
     )
-    applied = source.join(F.broadcast(marks), "_run").where(
+    applied = source.join(sized_lookup(marks), "_run").where(
         F.col("_mark").isNull() | (F.col("_bq_loaded_at") > F.col("_mark"))
     )
     return latest_per_key(applied, ["response_id"], "_run", []).drop("_run", "_mark")

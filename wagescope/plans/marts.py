@@ -7,6 +7,7 @@ from wagescope import schemas
 from wagescope.functions import classify
 from wagescope.functions.rules import OTHER_ROLE, SENIORITY_DIMENSION
 from wagescope.functions.text import surrogate_key
+from wagescope.operators.lookup import sized_lookup
 from wagescope.operators.ranks import discrete_quantiles
 
 MIN_SEGMENT_SIZE = 5
@@ -276,5 +277,5 @@ def slice_segments(
             out = out.where(F.col(col).isin(list(values)))
     if eu_member is not None:
         members = countries_dim.where(F.col("eu_member") == F.lit(bool(eu_member))).select("country_name")
-        out = out.join(F.broadcast(members), "country_name", "left_semi")
+        out = out.join(sized_lookup(members), "country_name", "left_semi")
     return out.select(*schemas.SALARY_BY_REGION_COLUMNS)
