@@ -73,3 +73,20 @@ def test_watermark_filter_and_merge(spark):
     assert _rows(merged) == [("A", 1, 1), ("B", 9, 2), ("C", 3, 2)]
     twice = merge_upsert(merged, _df(spark, [("B", 9, 2), ("C", 3, 2)]), "k")
     assert _rows(twice) == _rows(merged)
+
+
+def test_listing_refresh_reading_only_new_rows_equals_full_staging(spark, odd):
+    from wagescope.plans import listings
+    from wagescope.sources import tables
+    from tests.compare import rows_equal
+
+    raw, rates = tables.listing_scrapes(spark, odd), tables.fx_rates(spark, odd)
+    before = raw.where(F.col("_scraped_at") < F.lit("2026-03-01T00:00:00Z").cast("timestamp"))
+    narrow, wide = _target(), _target()
+    for path in (narrow, wide):
+        refresh(spark, listings.fact_job_listings_since(before, rates), path, "listing_id", "_scraped_at")
+    a = refresh(spark, listings.fact_job_listings_since(raw, rates), narrow, "listing_id", "_scraped_at")
+    b = refresh(spark, listings.fact_job_listings_source(listings.stg_listings(raw), rates), wide,
+                "listing_id", "_scraped_at")
+    ok, why = rows_equal(a.collect(), b.collect())
+    assert ok, why

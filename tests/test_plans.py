@@ -56,3 +56,11 @@ def test_watermark_reaches_the_scan(spark, sf001):
     target = source.where(F.col("_scraped_at") < F.lit("2026-01-01T00:00:00Z").cast("timestamp"))
     text = plan(watermark_filter(source, target, "_scraped_at"))
     assert re.search(r"PushedFilters: \[[^\]]*GreaterThan\(_scraped_at", text)
+
+
+def test_incremental_listing_source_reads_only_new_scrapes(spark, sf001):
+    from wagescope.plans import listings
+
+    build = listings.fact_job_listings_since(tables.listing_scrapes(spark, sf001), tables.fx_rates(spark, sf001))
+    text = plan(build(1_767_225_600_000_000))
+    assert re.search(r"PushedFilters: \[[^\]]*GreaterThan\(_scraped_at", text)

@@ -131,7 +131,7 @@ def build_fact_compensation(spark, data_dir, full_refresh=True, raw=None) -> Dat
 def build_fact_job_listings(spark, data_dir, full_refresh=True, raw=None, target=None) -> DataFrame:
     """Refresh the listing fact of ``data_dir`` and return it as written."""
     raw = raw if raw is not None else tables.listing_scrapes(spark, data_dir)
-    source = listings.fact_job_listings_source(listings.stg_listings(raw), tables.fx_rates(spark, data_dir))
+    source = listings.fact_job_listings_since(raw, tables.fx_rates(spark, data_dir))
     target = target or tables.workspace(spark, data_dir, "fact_job_listings")
     return incremental.refresh(spark, source, target, "listing_id", "_scraped_at", full_refresh)
 

@@ -47,7 +47,7 @@ def merge_upsert(target: DataFrame, changes: DataFrame, key: str) -> DataFrame:
 
 def refresh(
     spark: SparkSession,
-    source: DataFrame,
+    source,
     target_path: str,
     key: str,
     ts: str,
@@ -55,15 +55,19 @@ def refresh(
 ) -> DataFrame:
     """Bring the table at ``target_path`` up to date with ``source`` and return it.
 
+    ``source`` is a DataFrame, or a function of the target's mark (newest
+    stamp in microseconds, None for a rebuild) returning one; a function may
+    read only what can be newer than the mark, when that gives the same rows.
     A missing or empty target, or ``full_refresh``, makes the target exactly
     the source. Otherwise source rows newer than the target's newest stamp are
     merged on ``key``. A run that has nothing to apply writes nothing.
     """
-    current = read_snapshot(spark, target_path, source.schema)
+    build = source if callable(source) else (lambda _mark: source)
+    current = read_snapshot(spark, target_path)
     mark = None if current is None else newest_stamp_micros(current, ts)
     if full_refresh or mark is None:
-        return publish_snapshot(source, target_path)
-    changes = after_mark(source, ts, mark)
+        return publish_snapshot(build(None), target_path)
+    changes = after_mark(build(mark), ts, mark)
     if changes.isEmpty():
         return current
     return publish_snapshot(merge_upsert(current, changes, key), target_path)

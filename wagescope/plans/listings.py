@@ -7,6 +7,7 @@ from wagescope import schemas
 from wagescope.functions import classify, pay, text
 from wagescope.functions.rules import OTHER_ROLE
 from wagescope.operators.dedup import latest_per_key
+from wagescope.operators.incremental import after_mark
 from wagescope.operators.lookup import join_fx
 
 # Tie-break among scrapes of one offer sharing a stamp: the other non-personal columns.
@@ -163,3 +164,19 @@ def listing_key_collisions(raw: DataFrame) -> DataFrame:
         )
         .where(F.size("raw_ids") >= 2)
     )
+
+
+def fact_job_listings_since(raw: DataFrame, rates: DataFrame):
+    """Source of the listing fact as a function of the target's mark, for ``refresh``.
+
+    With a mark, only raw rows stamped after it are staged. That is exact for
+    the strict watermark: an offer with a scrape after the mark has its newest
+    scrape (and every scrape tied with it) after the mark, and an offer
+    without one contributes no row newer than the mark. So a daily run reads
+    the new part of the raw log, and the stamp predicate reaches the scan,
+    instead of re-staging the whole history.
+    """
+    def build(mark):
+        return fact_job_listings_source(stg_listings(after_mark(raw, "_scraped_at", mark)), rates)
+
+    return build
