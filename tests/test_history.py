@@ -94,3 +94,11 @@ def test_wave_replay_in_one_plan_equals_literal_replay(spark, odd):
     assert ok, why
     stale = history.stale_compensation_rows(raw, countries, rates)
     assert stale.count() > 0
+
+
+def test_key_collisions_on_made_up_ids(spark):
+    rows = [("003000417",), ("3000417",), ("3000417",), ("+3000417",), ("ext-9f",), ("12",), (None,), ("012",)]
+    raw = spark.createDataFrame(
+        [(o, "t", None, None, None, None, None, None, T0) for (o,) in rows], schemas.LISTING_RAW)
+    got = sorted((r.offer_id, tuple(r.raw_ids), r.n_rows) for r in listings.listing_key_collisions(raw).collect())
+    assert got == [(12, ("012", "12"), 2), (3000417, ("+3000417", "003000417", "3000417"), 4)]
