@@ -125,3 +125,14 @@ def test_utc_calendar_ignores_session_zone(spark):
         assert (str(r.d), r.y) == ("2025-01-01", 2025)
     finally:
         spark.conf.set("spark.sql.session.timeZone", "UTC")
+
+
+def test_pay_normalisation_never_overflows(spark):
+    from wagescope.functions import pay
+
+    df = spark.createDataFrame([(900_000_000_000_000_000, "hourly"), (20, "hourly"), (2500, "monthly"), (7, None)],
+                               "a long, p string")
+    out = df.select(pay.monthly_pay("a", "p").alias("m"), pay.yearly_pay("a", "p").alias("y"),
+                    pay.convert_currency(pay.yearly_pay_exact("a", "p"), F.lit(1.1126)).alias("usd")).collect()
+    assert [(r.m, r.y, r.usd) for r in out] == [
+        (None, None, None), (3200.0, 38400.0, 42724.0), (2500.0, 30000.0, 33378.0), (None, None, None)]

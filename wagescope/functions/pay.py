@@ -19,16 +19,21 @@ def convert_currency(amount, rate) -> Column:
     return F.round(_col(amount) * _col(rate), 0)
 
 
+def _times(a, k: int) -> Column:
+    # An amount too large for a long gives NULL instead of failing the job.
+    return F.try_multiply(a, F.lit(k))
+
+
 def monthly_pay(amount, period, hours: int = HOURS_PER_MONTH) -> Column:
     """Monthly amount of a monthly or hourly figure; any other period gives NULL."""
     a, p = _col(amount), _col(period)
-    return F.when(p == "monthly", a).when(p == "hourly", a * hours).cast("double")
+    return F.when(p == "monthly", a).when(p == "hourly", _times(a, hours)).cast("double")
 
 
 def yearly_pay_exact(amount, period, hours: int = HOURS_PER_MONTH, months: int = MONTHS_PER_YEAR) -> Column:
     """Yearly amount kept in the amount's own type, so integers stay exact before conversion."""
     a, p = _col(amount), _col(period)
-    return F.when(p == "monthly", a * months).when(p == "hourly", a * hours * months)
+    return F.when(p == "monthly", _times(a, months)).when(p == "hourly", _times(a, hours * months))
 
 
 def yearly_pay(amount, period, hours: int = HOURS_PER_MONTH, months: int = MONTHS_PER_YEAR) -> Column:
