@@ -5,6 +5,13 @@ import pytest
 from tests.compare import check_against_sql
 from wagescope import jobs
 from wagescope.plans import expected_sql as ref
+from wagescope.plans import history
+from wagescope.sources import tables
+
+
+def _incremental_listing_fact(spark, data_dir):
+    return history.incremental_listing_fact(tables.listing_scrapes(spark, data_dir), tables.fx_rates(spark, data_dir))
+
 
 CASES = {
     "survey_current_snapshot": (jobs.survey_current_snapshot, ref.SURVEY_SNAPSHOT_SQL),
@@ -45,6 +52,8 @@ CASES = {
     "source_freshness": (jobs.source_freshness, ref.SOURCE_FRESHNESS_SQL),
     "listing_pay_by_city": (jobs.listing_pay_by_city, ref.LISTING_PAY_BY_CITY_SQL),
     "remote_share_by_role": (jobs.remote_share_by_role, ref.REMOTE_SHARE_BY_ROLE_SQL),
+    "stale_fact_rows": (jobs.stale_fact_rows, ref.STALE_FACT_ROWS_SQL),
+    "incremental_listing_fact": (_incremental_listing_fact, ref.LISTING_STREAM_UPSERT_SQL),
 }
 
 

@@ -139,7 +139,8 @@ _PAY_MAX = f"TRY_CAST(nullif(regexp_extract({_CLEAN_PAY}, '\\d+[ \\t\\r\\n]*-[ \
 _REMOTE = "coalesce(strpos(lower(location), 'z domu') > 0 OR strpos(lower(location), 'home office') > 0, false)"
 _CITY = f"regexp_replace(split_part(location, ',', 1), '^{_SPACE}+|{_SPACE}+$', '', 'g')"
 
-LISTING_CTES = f"""
+def _listing_ctes(source="latest_scrape"):
+    return f"""
 latest_scrape AS (
   SELECT * EXCLUDE (rn) FROM (
     SELECT *, row_number() OVER (PARTITION BY offer_id ORDER BY _scraped_at DESC,
@@ -153,7 +154,7 @@ stg_listings AS (
     {_role('title')} AS role_family, {_title_seniority('title')} AS seniority, _scraped_at,
     CAST(timezone('UTC', _scraped_at) AS DATE) AS scraped_date,
     CAST(year(timezone('UTC', _scraped_at)) AS BIGINT) AS work_year
-  FROM latest_scrape
+  FROM {source}
   WHERE offer_id IS NOT NULL AND {_it_job('title')} AND {_role('title')} <> 'Other'),
 fact_job_listings AS (
   SELECT listing_id, offer_id, listing_url, job_title_raw, role_family, seniority, company_name,
@@ -168,6 +169,27 @@ fact_job_listings AS (
   FROM stg_listings s LEFT JOIN fx_rates r ON s.work_year = r.year)"""
 
 
+LISTING_CTES = _listing_ctes()
+
+# Batch-by-batch maintenance: per offer and batch the tie-broken newest scrape, kept
+# when it passes staging; per offer the last batch that passed.
+INCREMENTAL_LISTING_CTES = f"""
+per_batch AS (
+  SELECT * EXCLUDE (rn) FROM (
+    SELECT *, row_number() OVER (PARTITION BY offer_id, _scraped_at ORDER BY
+      title ASC NULLS LAST, company ASC NULLS LAST, location ASC NULLS LAST, salary_text ASC NULLS LAST,
+      posted_relative ASC NULLS LAST, url ASC NULLS LAST) AS rn
+    FROM listing_scrapes WHERE offer_id IS NOT NULL) WHERE rn = 1),
+passing AS (SELECT * FROM per_batch WHERE {_it_job('title')} AND {_role('title')} <> 'Other'),
+newest_passing AS (
+  SELECT * EXCLUDE (rk) FROM (
+    SELECT *, row_number() OVER (PARTITION BY offer_id ORDER BY _scraped_at DESC) AS rk FROM passing)
+  WHERE rk = 1),
+""" + _listing_ctes("newest_passing").replace("stg_listings AS", "inc_stg AS").replace(
+    "FROM stg_listings s", "FROM inc_stg s").replace("fact_job_listings AS", "incremental_fact AS").replace(
+    "latest_scrape AS (", "unused_latest AS (")
+
+
 def _with(*ctes):
     return "WITH " + ",".join(c.strip().rstrip(",") for c in ctes) + "\n"
 
@@ -379,3 +401,17 @@ REMOTE_SHARE_BY_ROLE_SQL = _LISTINGS + """
 SELECT role_family, seniority, count(*) AS listings, count(*) FILTER (WHERE is_remote) AS remote_listings,
   ((count(*) FILTER (WHERE is_remote) * 20000 + count(*)) // (2 * count(*))) / 100.0 AS remote_pct
 FROM fact_job_listings GROUP BY role_family, seniority"""
+
+
+LISTING_STREAM_UPSERT_SQL = _with(INCREMENTAL_LISTING_CTES) + "SELECT * FROM incremental_fact"
+
+_FACT_COLS = ["listing_id", "offer_id", "listing_url", "job_title_raw", "role_family", "seniority", "company_name",
+              "location_city", "is_remote", "salary_period", "salary_eur_min", "salary_eur_max",
+              "salary_monthly_eur_min", "salary_monthly_eur_max", "salary_yearly_eur_min", "salary_yearly_eur_max",
+              "salary_yearly_usd_min", "salary_yearly_usd_max", "work_year", "scraped_date", "_scraped_at"]
+
+STALE_FACT_ROWS_SQL = _with(LISTING_CTES, INCREMENTAL_LISTING_CTES) + f"""
+SELECT coalesce(i.listing_id, f.listing_id) AS listing_id, i.listing_id IS NOT NULL AS in_incremental,
+  f.listing_id IS NOT NULL AS in_full, i._scraped_at AS incremental_scraped_at, f._scraped_at AS full_scraped_at
+FROM incremental_fact i FULL OUTER JOIN fact_job_listings f ON i.listing_id = f.listing_id
+WHERE {" OR ".join(f"i.{c} IS DISTINCT FROM f.{c}" for c in _FACT_COLS)}"""
