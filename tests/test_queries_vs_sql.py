@@ -54,6 +54,8 @@ CASES = {
     "remote_share_by_role": (jobs.remote_share_by_role, ref.REMOTE_SHARE_BY_ROLE_SQL),
     "stale_fact_rows": (jobs.stale_fact_rows, ref.STALE_FACT_ROWS_SQL),
     "incremental_listing_fact": (_incremental_listing_fact, ref.LISTING_STREAM_UPSERT_SQL),
+    "quality_report": (jobs.quality_report, ref.QUALITY_REPORT_SQL),
+    "full_model_build": (jobs.full_model_build, ref.FULL_MODEL_BUILD_SQL),
 }
 
 

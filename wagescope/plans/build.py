@@ -94,47 +94,63 @@ def build_models(
     return out
 
 
-def quality_suite(rel: dict) -> DataFrame:
-    """The default checks over raw, staged, fact and published relations, one row each."""
-    u, n, a = quality.unique_check, quality.not_null_check, quality.accepted_values_check
-    checks = [
-        u("survey_responses", rel["survey_responses"], "ResponseId"),
-        n("survey_responses", rel["survey_responses"], "ResponseId"),
-        n("survey_responses", rel["survey_responses"], "Country", warn=True),
-        n("listing_scrapes", rel["listing_scrapes"], "offer_id"),
-        u("stg_survey", rel["stg_survey"], "response_id"),
-        n("stg_survey", rel["stg_survey"], "response_id"),
-        n("stg_survey", rel["stg_survey"], "country_name"),
-        n("stg_survey", rel["stg_survey"], "comp_yearly_usd"),
-        n("stg_survey", rel["stg_survey"], "job_title_raw"),
-        u("stg_listings", rel["stg_listings"], "listing_id"),
-        n("stg_listings", rel["stg_listings"], "listing_id"),
-        n("stg_listings", rel["stg_listings"], "offer_id"),
-        a("stg_listings", rel["stg_listings"], "salary_period", ACCEPTED_SALARY_PERIODS, warn=True),
-        u("roles_classified", rel["roles_classified"], "response_id"),
-        n("roles_classified", rel["roles_classified"], "response_id"),
-        n("roles_classified", rel["roles_classified"], "role_family"),
-        a("roles_classified", rel["roles_classified"], "role_family", ROLE_FAMILY_ORDER),
-        n("roles_classified", rel["roles_classified"], "seniority_tier"),
-        a("roles_classified", rel["roles_classified"], "seniority_tier", ACCEPTED_TIERS),
-        u("salary_filtered", rel["salary_filtered"], "response_id"),
-        n("salary_filtered", rel["salary_filtered"], "response_id"),
-        u("dim_country", rel["dim_country"], "country_name"),
-        n("dim_country", rel["dim_country"], "country_name"),
-        u("dim_role_family", rel["dim_role_family"], "role_family_id"),
-        n("dim_role_family", rel["dim_role_family"], "role_family_id"),
-        u("dim_role_family", rel["dim_role_family"], "role_family"),
-        n("dim_role_family", rel["dim_role_family"], "role_family"),
-        u("dim_seniority", rel["dim_seniority"], "seniority_tier"),
-        n("dim_seniority", rel["dim_seniority"], "seniority_tier"),
-        u("fact_compensation", rel["fact_compensation"], "response_id"),
-        n("fact_compensation", rel["fact_compensation"], "response_id"),
-        n("fact_compensation", rel["fact_compensation"], "comp_yearly_usd"),
-        u("fact_job_listings", rel["fact_job_listings"], "listing_id"),
-        n("fact_job_listings", rel["fact_job_listings"], "listing_id"),
-        quality.rows_check("salary_by_region", "salary_floor", marts.check_salary_floor(rel["salary_by_region"])),
-    ]
-    return quality.quality_report(checks)
+# The default suite: (relation, check, column, accepted values, warn only).
+# "unique" and "not_null" take no values; "salary_floor" checks published segments.
+DEFAULT_CHECKS = [
+    ("survey_responses", "unique", "ResponseId", None, False),
+    ("survey_responses", "not_null", "ResponseId", None, False),
+    ("survey_responses", "not_null", "Country", None, True),
+    ("listing_scrapes", "not_null", "offer_id", None, False),
+    ("stg_survey", "unique", "response_id", None, False),
+    ("stg_survey", "not_null", "response_id", None, False),
+    ("stg_survey", "not_null", "country_name", None, False),
+    ("stg_survey", "not_null", "comp_yearly_usd", None, False),
+    ("stg_survey", "not_null", "job_title_raw", None, False),
+    ("stg_listings", "unique", "listing_id", None, False),
+    ("stg_listings", "not_null", "listing_id", None, False),
+    ("stg_listings", "not_null", "offer_id", None, False),
+    ("stg_listings", "accepted_values", "salary_period", ACCEPTED_SALARY_PERIODS, True),
+    ("roles_classified", "unique", "response_id", None, False),
+    ("roles_classified", "not_null", "response_id", None, False),
+    ("roles_classified", "not_null", "role_family", None, False),
+    ("roles_classified", "accepted_values", "role_family", ROLE_FAMILY_ORDER, False),
+    ("roles_classified", "not_null", "seniority_tier", None, False),
+    ("roles_classified", "accepted_values", "seniority_tier", ACCEPTED_TIERS, False),
+    ("salary_filtered", "unique", "response_id", None, False),
+    ("salary_filtered", "not_null", "response_id", None, False),
+    ("dim_country", "unique", "country_name", None, False),
+    ("dim_country", "not_null", "country_name", None, False),
+    ("dim_role_family", "unique", "role_family_id", None, False),
+    ("dim_role_family", "not_null", "role_family_id", None, False),
+    ("dim_role_family", "unique", "role_family", None, False),
+    ("dim_role_family", "not_null", "role_family", None, False),
+    ("dim_seniority", "unique", "seniority_tier", None, False),
+    ("dim_seniority", "not_null", "seniority_tier", None, False),
+    ("fact_compensation", "unique", "response_id", None, False),
+    ("fact_compensation", "not_null", "response_id", None, False),
+    ("fact_compensation", "not_null", "comp_yearly_usd", None, False),
+    ("fact_job_listings", "unique", "listing_id", None, False),
+    ("fact_job_listings", "not_null", "listing_id", None, False),
+    ("salary_by_region", "salary_floor", None, None, False),
+]
+
+
+def quality_suite(rel: dict, checks=DEFAULT_CHECKS) -> DataFrame:
+    """Run ``checks`` over the relations in ``rel``, one report row each."""
+    rows = []
+    for relation, check, column, values, warn in checks:
+        df = rel[relation]
+        if check == "unique":
+            rows.append(quality.unique_check(relation, df, column, warn))
+        elif check == "not_null":
+            rows.append(quality.not_null_check(relation, df, column, warn))
+        elif check == "accepted_values":
+            rows.append(quality.accepted_values_check(relation, df, column, values, warn))
+        elif check == "salary_floor":
+            rows.append(quality.rows_check(relation, check, marts.check_salary_floor(df), warn))
+        else:
+            raise ValueError(f"unknown check {check!r}")
+    return quality.quality_report(rows)
 
 
 def enforce_quality(report: DataFrame) -> None:

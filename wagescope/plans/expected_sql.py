@@ -11,10 +11,13 @@ quantile definition.
 from wagescope.functions.rules import (
     IT_JOB_KEYWORDS,
     ROLE_FAMILY_RULES,
+    SENIORITY_DIMENSION,
     TITLE_SENIORITY_RULES,
     sql_any_match,
     sql_first_match,
+    sql_literal,
 )
+from wagescope.plans.build import BUILD_ORDER, DEFAULT_CHECKS
 
 _ROLE = sql_first_match("lower({})", ROLE_FAMILY_RULES, "Other")
 _TITLE_SENIORITY = sql_first_match("lower({})", TITLE_SENIORITY_RULES, "Mid")
@@ -273,13 +276,15 @@ WHERE country_name IN (SELECT country_name FROM countries WHERE eu_member)"""
 
 DIM_COUNTRY_SQL = "SELECT country_name, eu_region, eu_member, typical_currency FROM countries"
 
-DIM_ROLE_FAMILY_SQL = _SURVEY + """
+_DIM_ROLE_FAMILY_SELECT = """
 SELECT md5(role_family) AS role_family_id, role_family,
   CAST(CASE role_family WHEN 'Data Engineering' THEN 1 WHEN 'Data Science' THEN 2
     WHEN 'Data Analytics' THEN 3 WHEN 'ML / AI Engineering' THEN 4
     WHEN 'Database Administration' THEN 5 ELSE 9 END AS BIGINT) AS display_order
 FROM (SELECT DISTINCT role_family FROM roles_classified)"""
 
+DIM_ROLE_FAMILY_SQL = _SURVEY + _DIM_ROLE_FAMILY_SELECT
+
 
 def _median_sql(keys, where="TRUE"):
     k = ", ".join(keys)
@@ -350,7 +355,7 @@ UNION ALL
 SELECT 'roles_classified', 'seniority_tier', seniority_tier, count(*) FROM roles_classified
 WHERE seniority_tier NOT IN ('Junior', 'Mid', 'Senior', 'Staff / Lead', 'Unknown') GROUP BY seniority_tier"""
 
-LISTINGS_VS_BENCHMARK_SQL = _with(SURVEY_CTES, MART_CTES, LISTING_CTES) + """
+_LISTINGS_VS_BENCHMARK_SELECT = """
 SELECT l.listing_id, l.offer_id, l.listing_url, l.job_title_raw, l.role_family, l.seniority, l.company_name,
   l.location_city, l.is_remote, l.salary_yearly_eur_min, l.salary_yearly_eur_max, l.salary_yearly_usd_min,
   l.salary_yearly_usd_max, l.scraped_date,
@@ -364,6 +369,8 @@ LEFT JOIN role_benchmark b ON l.role_family = b.role_family
 WHERE l.role_family <> 'Other' AND l.salary_yearly_eur_min IS NOT NULL
   AND coalesce(k.total_respondents, b.respondent_count) IS NOT NULL"""
 
+LISTINGS_VS_BENCHMARK_SQL = _with(SURVEY_CTES, MART_CTES, LISTING_CTES) + _LISTINGS_VS_BENCHMARK_SELECT
+
 
 def source_freshness_sql(as_of: str) -> str:
     """Freshness grades at ``as_of`` (ISO text with offset)."""
@@ -415,3 +422,42 @@ SELECT coalesce(i.listing_id, f.listing_id) AS listing_id, i.listing_id IS NOT N
   f.listing_id IS NOT NULL AS in_full, i._scraped_at AS incremental_scraped_at, f._scraped_at AS full_scraped_at
 FROM incremental_fact i FULL OUTER JOIN fact_job_listings f ON i.listing_id = f.listing_id
 WHERE {" OR ".join(f"i.{c} IS DISTINCT FROM f.{c}" for c in _FACT_COLS)}"""
+
+
+def _dim_ctes():
+    seniority = ", ".join(f"('{t}', {o}, '{y}')" for t, o, y in SENIORITY_DIMENSION)
+    return f"""
+dim_country AS (SELECT country_name, eu_region, eu_member, typical_currency FROM countries),
+dim_role_family AS (""" + _DIM_ROLE_FAMILY_SELECT + f"""),
+dim_seniority AS (
+  SELECT * FROM (VALUES {seniority}) AS t(seniority_tier, display_order, years_range)),
+listings_vs_benchmark AS ({_LISTINGS_VS_BENCHMARK_SELECT})"""
+
+
+_BUILD = _with(SURVEY_CTES, MART_CTES, LISTING_CTES, _dim_ctes())
+
+
+def _check_sql(relation, check, column, values, warn):
+    if check == "unique":
+        failures = (f"(SELECT count(*) FROM (SELECT {column} FROM {relation} WHERE {column} IS NOT NULL "
+                    f"GROUP BY {column} HAVING count(*) > 1))")
+    elif check == "not_null":
+        failures = f"(SELECT count(*) FROM {relation} WHERE {column} IS NULL)"
+    elif check == "accepted_values":
+        allowed = ", ".join(sql_literal(v) for v in values)
+        failures = (f"(SELECT count(DISTINCT {column}) FROM {relation} "
+                    f"WHERE {column} IS NOT NULL AND {column} NOT IN ({allowed}))")
+    else:
+        failures = "(SELECT count(*) FROM salary_by_region WHERE median_salary_usd < 15000)"
+    column_sql = sql_literal(column) if column else "CAST(NULL AS VARCHAR)"
+    failing = "'warn'" if warn else "'error'"
+    return (f"SELECT '{relation}' AS relation, '{check}' AS check_name, {column_sql} AS column_name, "
+            f"CAST({failures} AS BIGINT) AS failures, "
+            f"CASE WHEN {failures} = 0 THEN 'pass' ELSE {failing} END AS status")
+
+
+QUALITY_REPORT_SQL = _BUILD + "\nUNION ALL\n".join(_check_sql(*c) for c in DEFAULT_CHECKS)
+
+FULL_MODEL_BUILD_SQL = _BUILD + "\nUNION ALL\n".join(
+    f"SELECT '{name}' AS relation, CAST(count(*) AS BIGINT) AS row_count FROM {name}" for name in BUILD_ORDER
+)
