@@ -56,6 +56,7 @@ CASES = {
     "incremental_listing_fact": (_incremental_listing_fact, ref.LISTING_STREAM_UPSERT_SQL),
     "quality_report": (jobs.quality_report, ref.QUALITY_REPORT_SQL),
     "full_model_build": (jobs.full_model_build, ref.FULL_MODEL_BUILD_SQL),
+    "survey_reload_refresh": (jobs.survey_reload_refresh, ref.SURVEY_RELOAD_REFRESH_SQL),
 }
 
 

@@ -8,6 +8,8 @@ them. Ranks are computed explicitly instead of relying on an engine's
 quantile definition.
 """
 
+import re
+
 from wagescope.functions.rules import (
     IT_JOB_KEYWORDS,
     ROLE_FAMILY_RULES,
@@ -193,13 +195,13 @@ newest_passing AS (
     "latest_scrape AS (", "unused_latest AS (")
 
 
-def _with(*ctes):
+def with_ctes(*ctes):
     return "WITH " + ",".join(c.strip().rstrip(",") for c in ctes) + "\n"
 
 
-_SURVEY = _with(SURVEY_CTES)
-_MARTS = _with(SURVEY_CTES, MART_CTES)
-_LISTINGS = _with(LISTING_CTES)
+_SURVEY = with_ctes(SURVEY_CTES)
+_MARTS = with_ctes(SURVEY_CTES, MART_CTES)
+_LISTINGS = with_ctes(LISTING_CTES)
 
 SURVEY_SNAPSHOT_SQL = _SURVEY + "SELECT * FROM survey_snapshot"
 
@@ -343,7 +345,7 @@ FROM per_text WHERE num IS NOT NULL GROUP BY num HAVING count(*) >= 2"""
 
 CHECK_NOT_NULL_SQL = "SELECT * FROM listing_scrapes WHERE offer_id IS NULL"
 
-CHECK_ACCEPTED_VALUES_SQL = _with(SURVEY_CTES, LISTING_CTES) + """
+CHECK_ACCEPTED_VALUES_SQL = with_ctes(SURVEY_CTES, LISTING_CTES) + """
 SELECT 'stg_listings' AS relation, 'salary_period' AS column_name, salary_period AS value, count(*) AS rows
 FROM stg_listings WHERE salary_period IS NOT NULL AND salary_period NOT IN ('monthly', 'hourly')
 GROUP BY salary_period
@@ -369,7 +371,7 @@ LEFT JOIN role_benchmark b ON l.role_family = b.role_family
 WHERE l.role_family <> 'Other' AND l.salary_yearly_eur_min IS NOT NULL
   AND coalesce(k.total_respondents, b.respondent_count) IS NOT NULL"""
 
-LISTINGS_VS_BENCHMARK_SQL = _with(SURVEY_CTES, MART_CTES, LISTING_CTES) + _LISTINGS_VS_BENCHMARK_SELECT
+LISTINGS_VS_BENCHMARK_SQL = with_ctes(SURVEY_CTES, MART_CTES, LISTING_CTES) + _LISTINGS_VS_BENCHMARK_SELECT
 
 
 def source_freshness_sql(as_of: str) -> str:
@@ -410,14 +412,14 @@ SELECT role_family, seniority, count(*) AS listings, count(*) FILTER (WHERE is_r
 FROM fact_job_listings GROUP BY role_family, seniority"""
 
 
-LISTING_STREAM_UPSERT_SQL = _with(INCREMENTAL_LISTING_CTES) + "SELECT * FROM incremental_fact"
+LISTING_STREAM_UPSERT_SQL = with_ctes(INCREMENTAL_LISTING_CTES) + "SELECT * FROM incremental_fact"
 
 _FACT_COLS = ["listing_id", "offer_id", "listing_url", "job_title_raw", "role_family", "seniority", "company_name",
               "location_city", "is_remote", "salary_period", "salary_eur_min", "salary_eur_max",
               "salary_monthly_eur_min", "salary_monthly_eur_max", "salary_yearly_eur_min", "salary_yearly_eur_max",
               "salary_yearly_usd_min", "salary_yearly_usd_max", "work_year", "scraped_date", "_scraped_at"]
 
-STALE_FACT_ROWS_SQL = _with(LISTING_CTES, INCREMENTAL_LISTING_CTES) + f"""
+STALE_FACT_ROWS_SQL = with_ctes(LISTING_CTES, INCREMENTAL_LISTING_CTES) + f"""
 SELECT coalesce(i.listing_id, f.listing_id) AS listing_id, i.listing_id IS NOT NULL AS in_incremental,
   f.listing_id IS NOT NULL AS in_full, i._scraped_at AS incremental_scraped_at, f._scraped_at AS full_scraped_at
 FROM incremental_fact i FULL OUTER JOIN fact_job_listings f ON i.listing_id = f.listing_id
@@ -434,7 +436,7 @@ dim_seniority AS (
 listings_vs_benchmark AS ({_LISTINGS_VS_BENCHMARK_SELECT})"""
 
 
-_BUILD = _with(SURVEY_CTES, MART_CTES, LISTING_CTES, _dim_ctes())
+_BUILD = with_ctes(SURVEY_CTES, MART_CTES, LISTING_CTES, _dim_ctes())
 
 
 def _check_sql(relation, check, column, values, warn):
@@ -461,3 +463,29 @@ QUALITY_REPORT_SQL = _BUILD + "\nUNION ALL\n".join(_check_sql(*c) for c in DEFAU
 FULL_MODEL_BUILD_SQL = _BUILD + "\nUNION ALL\n".join(
     f"SELECT '{name}' AS relation, CAST(count(*) AS BIGINT) AS row_count FROM {name}" for name in BUILD_ORDER
 )
+
+
+def suffixed(ctes, names, suffix, source=None, replacement=None):
+    """A copy of a CTE chain with its relation names suffixed and, optionally, another input."""
+    out = ctes
+    if source is not None:
+        out = out.replace(source, replacement)
+    for name in names:
+        out = re.sub(rf"\b{name}\b", f"{name}{suffix}", out)
+    return out
+
+
+_SURVEY_NAMES = ["survey_snapshot", "stg_survey", "classified_all", "roles_classified", "country_bounds",
+                 "salary_filtered", "fact_compensation"]
+LISTING_NAMES = ["latest_scrape", "stg_listings", "fact_job_listings"]
+
+# A first-run fact, then every answer reloaded one day after the newest stamp and merged again.
+SURVEY_RELOAD_REFRESH_SQL = with_ctes(
+    SURVEY_CTES,
+    """reloaded AS (SELECT * REPLACE (
+      (SELECT max(_bq_loaded_at) FROM survey_responses) + INTERVAL 1 DAY AS _bq_loaded_at) FROM survey_responses)""",
+    suffixed(SURVEY_CTES, _SURVEY_NAMES, "_r", "FROM survey_responses)", "FROM reloaded)"),
+) + """
+SELECT * FROM fact_compensation_r
+UNION ALL
+SELECT * FROM fact_compensation WHERE response_id NOT IN (SELECT response_id FROM fact_compensation_r)"""
