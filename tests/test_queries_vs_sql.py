@@ -70,3 +70,29 @@ def test_sf001(spark, sf001, name):
 def test_odd_rows(spark, odd, name):
     fn, sql = CASES[name]
     check_against_sql(fn(spark, odd), sql, odd)
+
+
+def test_daily_listing_refresh_against_sql(spark, sf001):
+    """The daily run equals: first-run fact, then staged rows of the combined log newer than its mark merged."""
+    from tests.compare import duck, rows_equal
+
+    result = jobs.daily_listing_refresh(spark, sf001)
+    ingested = jobs.scrape_page_ingest(spark, sf001).toPandas()
+    con = duck(sf001)
+    con.register("ingested_rows", ingested)
+    con.execute("DROP VIEW listing_scrapes")
+    con.execute(f"CREATE VIEW original_scrapes AS SELECT * FROM read_parquet('{sf001}/listing_scrapes.parquet')")
+    con.execute("CREATE VIEW listing_scrapes AS SELECT * FROM original_scrapes UNION ALL "
+                "SELECT offer_id, title, company, location, salary_text, posted_relative, url, contact_name, "
+                "CAST(_scraped_at AS TIMESTAMPTZ) FROM ingested_rows")
+    first = ref.with_ctes(ref.suffixed(ref.LISTING_CTES, ref.LISTING_NAMES, "_0", "FROM listing_scrapes)",
+                                       "FROM original_scrapes)"))
+    combined = ref.suffixed(ref.LISTING_CTES, ref.LISTING_NAMES, "_1")
+    sql = first.rstrip() + "," + combined.strip() + """,
+mark AS (SELECT max(_scraped_at) AS m FROM fact_job_listings_0),
+changes AS (SELECT * FROM fact_job_listings_1 WHERE _scraped_at > (SELECT m FROM mark))
+SELECT * FROM changes
+UNION ALL
+SELECT * FROM fact_job_listings_0 WHERE listing_id NOT IN (SELECT listing_id FROM changes)"""
+    ok, why = rows_equal([tuple(r) for r in result.collect()], con.execute(sql).fetchall())
+    assert ok, why
