@@ -433,12 +433,13 @@ def quality_report(spark, data_dir):
 def full_model_build(spark, data_dir, full_refresh=False, enforce=False):
     """Build every relation in dependency order, run the quality suite, return row counts.
 
-    With ``enforce`` a failed error-status check raises after the build.
+    The graded report is published beside the relations. With ``enforce`` a
+    failed error-status check raises after the build.
     """
     rel = _build(spark, data_dir, full_refresh)
-    report = build.quality_suite(rel)
+    report = published.publish_snapshot(
+        build.quality_suite(rel), tables.workspace(spark, data_dir, "build/quality_report")
+    )
     if enforce:
         build.enforce_quality(report)
-    else:
-        report.collect()
     return build.row_counts(rel)
