@@ -67,3 +67,12 @@ def test_quality_suite_finds_planted_faults(spark, sf0001):
     assert dirty[("fact_compensation", "unique", "response_id")].failures == 1
     assert dirty[("fact_compensation", "unique", "response_id")].status == "error"
     assert dirty[("roles_classified", "accepted_values", "seniority_tier")].failures == 1
+
+
+def test_enforced_build_fails_on_error_checks(spark, sf0001):
+    import pytest
+
+    from wagescope.plans.build import DataQualityError
+
+    with pytest.raises(DataQualityError, match="stg_survey.country_name not_null"):
+        jobs.full_model_build(spark, sf0001, full_refresh=True, enforce=True)
