@@ -1,28 +1,66 @@
 """Stream stored result pages into the raw listing log as scrape batches complete.
 
-A scrape batch is delivered as one file of result pages, after its detail
-pages have been stored. Structured Streaming picks up new page files; each
-micro-batch parses the pages, keeps those a crawl reached, joins the
-recruiter names from the detail pages of the same batches and appends the
-rows to the log in one commit tagged with the micro-batch id. Progress lives
-in the checkpoint folder; a replayed micro-batch finds its tag committed and
-appends nothing, so stops and restarts lose and duplicate nothing.
+Scrape batches are stored in stamp order, each batch's detail pages before
+its result pages, and a batch's result pages may arrive over several files
+and micro-batches. A batch is therefore complete once a page of a newer batch
+has arrived (or the crawl is declared finished): then every one of its pages
+and detail pages is in place.
+
+Each micro-batch adds its pages to the pages still waiting, ingests the
+complete batches (parse, keep the pages a crawl reached, attach recruiter
+names from the detail pages, append the rows to the log in one commit) and
+keeps the newest batch waiting in a small pending table. Both writes carry the
+micro-batch id as their tag; a micro-batch replayed after a failure finds its
+tags committed and changes nothing, so stops and restarts lose and duplicate
+nothing. Progress lives in the stream's checkpoint folder.
 """
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from wagescope import schemas
 from wagescope.plans.scrape import ingest_rows
-from wagescope.sources.published import append_batch, read_appends
+from wagescope.sources.published import (
+    append_batch,
+    committed_tags,
+    publish_snapshot,
+    read_appends,
+    read_snapshot,
+)
 
 
 def apply_page_batch(pages: DataFrame, details: DataFrame, log_path: str, tag: str) -> int:
-    """Append the listing rows of one micro-batch of result pages; returns rows appended."""
+    """Append the listing rows of complete scrape batches; returns rows appended."""
     stamps = pages.select("_scraped_at").distinct()
     batch_details = details.join(stamps, "_scraped_at", "left_semi")
     return append_batch(ingest_rows(pages, batch_details), log_path, tag)
 
 
+def _waiting(spark: SparkSession, pending_path: str) -> DataFrame:
+    current = read_snapshot(spark, pending_path, schemas.LISTING_PAGES)
+    return current if current is not None else spark.createDataFrame([], schemas.LISTING_PAGES)
+
+
+def advance(pages: DataFrame, details: DataFrame, log_path: str, pending_path: str, tag: str,
+            finished: bool = False) -> None:
+    """Ingest every complete batch among the waiting and new pages; keep the rest waiting.
+
+    With ``finished`` the crawl is over and every waiting batch is complete.
+    """
+    spark = pages.sparkSession
+    arrived = _waiting(spark, pending_path).unionByName(pages.select(*schemas.LISTING_PAGES.fieldNames()))
+    newest = arrived.agg(F.max(F.unix_micros("_scraped_at"))).first()[0]
+    if newest is None:
+        return
+    newest_col = F.timestamp_micros(F.lit(newest))
+    complete = arrived if finished else arrived.where(F.col("_scraped_at") < newest_col)
+    if tag not in committed_tags(spark, log_path):
+        apply_page_batch(complete, details, log_path, tag)
+    if tag not in committed_tags(spark, pending_path):
+        still = arrived.where(F.lit(False)) if finished else arrived.where(F.col("_scraped_at") >= newest_col)
+        publish_snapshot(still, pending_path, tag=tag)
+
+
 def start_page_ingest(
     spark: SparkSession,
     pages_dir: str,
@@ -31,7 +69,11 @@ def start_page_ingest(
     checkpoint_path: str,
     max_files_per_trigger: int = None,
 ):
-    """Start the stream over result-page files in ``pages_dir``; returns the running query."""
+    """Start the stream over result-page files in ``pages_dir``; returns the running query.
+
+    ``log_path`` names the raw listing log; waiting pages are kept in a table
+    beside it. Call ``finish_page_ingest`` when the crawl is over.
+    """
     reader = spark.readStream.schema(schemas.LISTING_PAGES)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
@@ -40,7 +82,7 @@ def start_page_ingest(
     def each(batch: DataFrame, batch_id: int) -> None:
         # Listed afresh per micro-batch, so detail pages stored since the last one are seen.
         details = spark.read.schema(schemas.DETAIL_PAGES).parquet(details_dir)
-        apply_page_batch(batch, details, log_path, f"stream-batch-{batch_id}")
+        advance(batch, details, log_path, pending_path(log_path), f"stream-batch-{batch_id}")
 
     return (
         stream.writeStream.foreachBatch(each)
@@ -50,6 +92,17 @@ def start_page_ingest(
     )
 
 
+def finish_page_ingest(spark: SparkSession, details_dir: str, log_path: str, tag: str = "crawl-finished") -> None:
+    """Ingest the batches still waiting once no further pages will arrive."""
+    details = spark.read.schema(schemas.DETAIL_PAGES).parquet(details_dir)
+    empty = spark.createDataFrame([], schemas.LISTING_PAGES)
+    advance(empty, details, log_path, pending_path(log_path), tag, finished=True)
+
+
+def pending_path(log_path: str) -> str:
+    return f"{log_path.rstrip('/')}_pending_pages"
+
+
 def read_log(spark: SparkSession, log_path: str):
     """Every row appended to the log so far, or None when nothing was appended."""
     return read_appends(spark, log_path, schemas.LISTING_RAW)
