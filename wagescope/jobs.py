@@ -7,6 +7,8 @@ session's warehouse folder, in a sub-folder tied to ``data_dir``, and return
 the table read back from what was written.
 """
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -372,17 +374,21 @@ def ingest_pages(spark, data_dir, log_path, tag):
     return appended, per_batch
 
 
+def _new_log(spark, data_dir, name):
+    # Each run appends to a log of its own, so its result reflects this run only.
+    return tables.workspace(spark, data_dir, f"{name}/log-{uuid.uuid4().hex[:12]}")
+
+
 def scrape_page_ingest(spark, data_dir):
-    """Turn stored pages into raw listing rows appended to the raw listing log."""
-    log = tables.workspace(spark, data_dir, "page_ingest/listing_log")
-    appended, _ = ingest_pages(spark, data_dir, log, "stored-pages")
+    """Turn stored pages into raw listing rows appended to a raw listing log."""
+    appended, _ = ingest_pages(spark, data_dir, _new_log(spark, data_dir, "page_ingest"), "stored-pages")
     return appended
 
 
 def daily_listing_refresh(spark, data_dir):
     """Ingest stored pages into the raw log, then refresh the listing fact incrementally."""
     target = tables.workspace(spark, data_dir, "daily/fact_job_listings")
-    log = tables.workspace(spark, data_dir, "daily/listing_log")
+    log = _new_log(spark, data_dir, "daily")
     base = tables.listing_scrapes(spark, data_dir)
     build_fact_job_listings(spark, data_dir, full_refresh=True, raw=base, target=target)
     appended, _ = ingest_pages(spark, data_dir, log, "stored-pages")
@@ -430,9 +436,13 @@ def quality_report(spark, data_dir):
     return build.quality_suite(_build(spark, data_dir, full_refresh=True))
 
 
-def full_model_build(spark, data_dir, full_refresh=False, enforce=False):
+def full_model_build(spark, data_dir, full_refresh=True, enforce=False):
     """Build every relation in dependency order, run the quality suite, return row counts.
 
+    By default both facts are rebuilt, so the counts are those of a first run;
+    with ``full_refresh=False`` they are refreshed incrementally from what an
+    earlier build wrote.
+
     The graded report is published beside the relations. With ``enforce`` a
     failed error-status check raises after the build.
     """
