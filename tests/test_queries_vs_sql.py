@@ -57,6 +57,7 @@ CASES = {
     "quality_report": (jobs.quality_report, ref.QUALITY_REPORT_SQL),
     "full_model_build": (jobs.full_model_build, ref.FULL_MODEL_BUILD_SQL),
     "survey_reload_refresh": (jobs.survey_reload_refresh, ref.SURVEY_RELOAD_REFRESH_SQL),
+    "stale_compensation_rows": (jobs.stale_compensation_rows, ref.STALE_COMPENSATION_ROWS_SQL),
 }
 
 

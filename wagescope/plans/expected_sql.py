@@ -489,3 +489,59 @@ SURVEY_RELOAD_REFRESH_SQL = with_ctes(
 SELECT * FROM fact_compensation_r
 UNION ALL
 SELECT * FROM fact_compensation WHERE response_id NOT IN (SELECT response_id FROM fact_compensation_r)"""
+
+# Every load wave replayed: run r sees the answers loaded up to r, trims with its own
+# bounds and merges rows newer than the newest stamp of the earlier runs.
+_FACT_COMP_COLS = ["response_id", "country_code", "country_name", "eu_region", "eu_member", "role_family",
+                   "seniority_tier", "employment_type_code", "comp_yearly_usd", "comp_yearly_eur", "work_year",
+                   "_bq_loaded_at"]
+
+STALE_COMPENSATION_ROWS_SQL = with_ctes(SURVEY_CTES, f"""
+runs AS (SELECT DISTINCT _bq_loaded_at AS run FROM survey_responses),
+replayed AS (SELECT r.run, s.* FROM survey_responses s JOIN runs r ON s._bq_loaded_at <= r.run),
+run_snapshot AS (
+  SELECT * EXCLUDE (rn) FROM (
+    SELECT *, row_number() OVER (PARTITION BY run, ResponseId ORDER BY _bq_loaded_at DESC,
+      Country ASC NULLS LAST, DevType ASC NULLS LAST, WorkExp ASC NULLS LAST,
+      ConvertedCompYearly ASC NULLS LAST, Currency ASC NULLS LAST, Employment ASC NULLS LAST,
+      LanguageHaveWorkedWith ASC NULLS LAST) AS rn
+    FROM replayed) WHERE rn = 1),
+run_stg AS (
+  SELECT run, md5(CAST(ResponseId AS VARCHAR)) AS response_id, {_COUNTRY.format(c='Country')} AS country_name,
+    DevType AS job_title_raw, {_EXP_CODE} AS experience_level_code, ConvertedCompYearly AS comp_yearly_usd,
+    Employment AS employment_type_code, CAST(2025 AS BIGINT) AS work_year, _bq_loaded_at
+  FROM run_snapshot
+  WHERE ConvertedCompYearly IS NOT NULL AND NOT isnan(ConvertedCompYearly)
+    AND ConvertedCompYearly >= 10000 AND ConvertedCompYearly <= 500000 AND DevType IS NOT NULL),
+run_classified AS (
+  SELECT * FROM (
+    SELECT s.run, s.response_id, c.country_code, s.country_name, c.eu_region, c.eu_member,
+      {_role('s.job_title_raw')} AS role_family, {_TIER} AS seniority_tier, s.employment_type_code,
+      s.comp_yearly_usd, s.work_year, s._bq_loaded_at
+    FROM run_stg s JOIN countries c ON s.country_name = c.country_name)
+  WHERE role_family <> 'Other'),
+run_bounds AS (
+  SELECT run, country_code, quantile_cont(comp_yearly_usd, 0.01) AS lo, quantile_cont(comp_yearly_usd, 0.99) AS hi
+  FROM run_classified GROUP BY run, country_code),
+run_fact AS (
+  SELECT c.run, c.response_id, c.country_code, c.country_name, c.eu_region, c.eu_member, c.role_family,
+    c.seniority_tier, c.employment_type_code, c.comp_yearly_usd,
+    round(c.comp_yearly_usd * x.usd_to_eur, 0) AS comp_yearly_eur, c.work_year, c._bq_loaded_at
+  FROM run_classified c JOIN run_bounds b ON c.run = b.run AND c.country_code = b.country_code
+  LEFT JOIN fx_rates x ON c.work_year = x.year
+  WHERE c.comp_yearly_usd >= b.lo - abs(b.lo) * 1e-9 AND c.comp_yearly_usd <= b.hi + abs(b.hi) * 1e-9),
+run_newest AS (SELECT run, max(_bq_loaded_at) AS newest FROM run_fact GROUP BY run),
+run_marks AS (
+  SELECT run, max(newest) OVER (ORDER BY run ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS mark
+  FROM run_newest),
+applied AS (
+  SELECT f.* FROM run_fact f JOIN run_marks m ON f.run = m.run
+  WHERE m.mark IS NULL OR f._bq_loaded_at > m.mark),
+incremental_fact AS (
+  SELECT * EXCLUDE (run, rk) FROM (
+    SELECT *, row_number() OVER (PARTITION BY response_id ORDER BY run DESC) AS rk FROM applied)
+  WHERE rk = 1)""") + f"""
+SELECT coalesce(i.response_id, f.response_id) AS response_id, i.response_id IS NOT NULL AS in_incremental,
+  f.response_id IS NOT NULL AS in_full, i._bq_loaded_at AS incremental_loaded_at, f._bq_loaded_at AS full_loaded_at
+FROM incremental_fact i FULL OUTER JOIN fact_compensation f ON i.response_id = f.response_id
+WHERE {" OR ".join(f"i.{c} IS DISTINCT FROM f.{c}" for c in _FACT_COMP_COLS)}"""
