@@ -58,6 +58,7 @@ CASES = {
     "full_model_build": (jobs.full_model_build, ref.FULL_MODEL_BUILD_SQL),
     "survey_reload_refresh": (jobs.survey_reload_refresh, ref.SURVEY_RELOAD_REFRESH_SQL),
     "stale_compensation_rows": (jobs.stale_compensation_rows, ref.STALE_COMPENSATION_ROWS_SQL),
+    "currency_mismatch_by_country": (jobs.currency_mismatch_by_country, ref.CURRENCY_MISMATCH_BY_COUNTRY_SQL),
 }
 
 

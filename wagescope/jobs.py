@@ -112,6 +112,13 @@ def country_frequency(spark, data_dir):
     return reports.country_frequency(survey_current_snapshot(spark, data_dir))
 
 
+def currency_mismatch_by_country(spark, data_dir):
+    """Per European country, current answers stating a currency other than the country's usual one."""
+    return reports.currency_mismatch_by_country(
+        survey_current_snapshot(spark, data_dir), tables.countries(spark, data_dir)
+    )
+
+
 def check_unique(spark, data_dir):
     """Respondent ids delivered more than once in the raw survey table."""
     return quality.check_unique(tables.survey_responses(spark, data_dir), "ResponseId")

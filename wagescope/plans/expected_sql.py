@@ -545,3 +545,13 @@ SELECT coalesce(i.response_id, f.response_id) AS response_id, i.response_id IS N
   f.response_id IS NOT NULL AS in_full, i._bq_loaded_at AS incremental_loaded_at, f._bq_loaded_at AS full_loaded_at
 FROM incremental_fact i FULL OUTER JOIN fact_compensation f ON i.response_id = f.response_id
 WHERE {" OR ".join(f"i.{c} IS DISTINCT FROM f.{c}" for c in _FACT_COMP_COLS)}"""
+
+
+CURRENCY_MISMATCH_BY_COUNTRY_SQL = with_ctes(SURVEY_CTES) + f"""
+SELECT c.country_name, c.typical_currency, count(*) AS respondents,
+  count(*) FILTER (WHERE split_part(s.Currency, chr(9), 1) <> c.typical_currency) AS other_currency,
+  ((count(*) FILTER (WHERE split_part(s.Currency, chr(9), 1) <> c.typical_currency) * 20000 + count(*))
+    // (2 * count(*))) / 100.0 AS other_currency_pct
+FROM survey_snapshot s JOIN countries c ON {_COUNTRY.format(c='s.Country')} = c.country_name
+WHERE s.Currency IS NOT NULL
+GROUP BY c.country_name, c.typical_currency"""

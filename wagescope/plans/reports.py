@@ -15,7 +15,9 @@ from wagescope.functions.rules import (
     DATABASE_ADMINISTRATION,
     ML_AI_ENGINEERING,
 )
+from wagescope.operators.lookup import sized_lookup
 from wagescope.operators.ranks import discrete_quantiles, join_on_keys
+from wagescope.functions.text import normalize_country
 
 MIN_GROUP_SIZE = 5
 
@@ -133,3 +135,30 @@ def remote_share_by_role(fact_listings: DataFrame) -> DataFrame:
         F.col("remote_listings").cast("long").alias("remote_listings"),
         (scaled.cast("double") / 100).alias("remote_pct"),
     )
+
+
+def currency_mismatch_by_country(snapshot: DataFrame, countries: DataFrame) -> DataFrame:
+    """Per European country: current answers stating a currency, and how many name another one.
+
+    The stated currency is the code before the tab in the survey's currency
+    answer; answers without a currency are not counted. The share is in
+    percent, rounded half away from zero to two decimals with integer
+    arithmetic.
+    """
+    stated = snapshot.where(F.col("Currency").isNotNull()).select(
+        normalize_country("Country").alias("country_name"),
+        F.substring_index("Currency", "\t", 1).alias("code"),
+    )
+    typical = sized_lookup(countries.select("country_name", "typical_currency"))
+    counts = stated.join(typical, "country_name").groupBy("country_name", "typical_currency").agg(
+        F.count("*").alias("respondents"),
+        F.count_if(F.col("code") != F.col("typical_currency")).alias("other_currency"),
+    )
+    scaled = F.expr("(other_currency * 20000 + respondents) div (respondents * 2)")
+    return counts.select(
+        "country_name",
+        "typical_currency",
+        F.col("respondents").cast("long").alias("respondents"),
+        F.col("other_currency").cast("long").alias("other_currency"),
+        (scaled.cast("double") / 100).alias("other_currency_pct"),
+    )
