@@ -51,15 +51,13 @@ def build_models(
     published, so the marts of the previous build stay as they were.
     """
     out = {"survey_responses": raw_survey, "listing_scrapes": raw_listings}
-    rel = survey.survey_pipeline(raw_survey, countries, rates)
-    stg_l = listings.stg_listings(raw_listings)
-    for name, df in (
-        ("stg_survey", rel["stg_survey"]),
-        ("stg_listings", stg_l),
-        ("roles_classified", rel["roles_classified"]),
-        ("salary_filtered", rel["salary_filtered"]),
-    ):
-        out[name] = publish_snapshot(df, location(name))
+    # Each layer is computed once and read back from its written table by the next.
+    out["stg_survey"] = publish_snapshot(survey.stg_survey(survey.survey_snapshot(raw_survey)), location("stg_survey"))
+    out["stg_listings"] = publish_snapshot(listings.stg_listings(raw_listings), location("stg_listings"))
+    out["roles_classified"] = publish_snapshot(
+        survey.roles_classified(out["stg_survey"], countries), location("roles_classified")
+    )
+    out["salary_filtered"] = publish_snapshot(survey.salary_filtered(out["roles_classified"]), location("salary_filtered"))
     out["fact_compensation"] = incremental.refresh(
         spark,
         survey.fact_compensation_source(out["salary_filtered"], rates),
