@@ -61,26 +61,38 @@ def incremental_compensation_fact(raw: DataFrame, countries: DataFrame, rates: D
 
     Run ``j`` stages and trims the rows of waves 1..j (percentile bounds move
     with every wave) and merges rows newer than the target's newest stamp.
-    All runs are computed side by side in one plan: every raw row is
-    replayed into each run from its own wave on, and the pipeline is keyed by
-    run. The target's newest stamp before run ``j`` is the greatest newest
-    source stamp of the earlier runs, because a merge only ever adds rows
-    newer than the mark; an empty target has no mark and takes the whole
-    source. Per respondent the row of the last run that applied it wins.
-
-    The replay multiplies the survey by the number of load waves (whole
+    All runs are computed side by side in one plan:
+
+    * per respondent and load instant the tie-broken delivery is taken once;
+      it is the respondent's current answer from its own wave until the wave
+      of the respondent's next delivery, so it is replayed into those runs
+      only (a window over one respondent's few load instants finds the end);
+    * staging and trimming are keyed by run;
+    * the target's newest stamp before run ``j`` is the greatest newest source
+      stamp of the earlier runs, because a merge only ever adds rows newer
+      than the mark; an empty target has no mark and takes the whole source;
+    * per respondent the row of the last run that applied it wins.
+
+    The replay holds one row per respondent and run (load waves are whole
     survey deliveries, a handful); the wave and mark tables have one row per
     wave and are broadcast behind the lookup size check.
     """
     stamps = raw.select("_bq_loaded_at").distinct()
     waves = stamps.select("_bq_loaded_at", F.dense_rank().over(Window.orderBy("_bq_loaded_at")).alias("_wave"))
     last_wave = waves.agg(F.max("_wave")).scalar()
-    replayed = (
-        raw.join(sized_lookup(waves), "_bq_loaded_at")
-        .withColumn("_run", F.explode(F.sequence(F.col("_wave"), last_wave)))
-        .drop("_wave")
+    per_load = latest_per_key(
+        raw, ["ResponseId", "_bq_loaded_at"], "_bq_loaded_at", survey.SURVEY_TIE_COLUMNS
+    ).join(sized_lookup(waves), "_bq_loaded_at")
+    next_wave = F.lead("_wave").over(Window.partitionBy("ResponseId").orderBy("_wave"))
+    current = (
+        per_load.withColumn("_until", F.coalesce(next_wave - 1, last_wave))
+        .withColumn("_run", F.explode(F.sequence(F.col("_wave"), F.col("_until"))))
+        .drop("_wave", "_until")
     )
-    source = survey.survey_pipeline(replayed, countries, rates, by=("_run",))["fact_compensation_source"]
+    by = ("_run",)
+    staged = survey.stg_survey(current, by=by)
+    filtered = survey.salary_filtered(survey.roles_classified(staged, countries, by), by=by)
+    source = survey.fact_compensation_source(filtered, rates, by)
     earlier = Window.orderBy("_run").rowsBetween(Window.unboundedPreceding, -1)
     marks = (
         source.groupBy("_run")
