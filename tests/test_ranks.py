@@ -15,6 +15,8 @@ def _rows(seed=7):
         n = rnd.randint(1, 80)
         rows += [(f"g{g}", rnd.choice([float(rnd.randint(0, 50)), rnd.uniform(1e4, 5e5)])) for _ in range(n)]
     rows += [("single", 42.0), ("pair", 1.0), ("pair", 2.0), ("nulls", None), ("nulls", 5.0)]
+    # Signs, zeros, tiny and huge magnitudes share one group.
+    rows += [("signed", v) for v in (-5.0, -0.5, 0.0, 0.0, 1e-300, 3.0, -1e300, 1e300, 7.25, -7.25, 2.0, 2.0)]
     return rows
 
 
@@ -29,7 +31,7 @@ def _groups(rows):
 def test_discrete_quantiles_match_sorted_ranks(spark):
     rows = _rows()
     df = spark.createDataFrame(rows, "g string, v double")
-    got = {r.g: r for r in discrete_quantiles(df, ["g"], "v", {"q25": 0.25, "q50": 0.5, "q75": 0.75}, bins=16).collect()}
+    got = {r.g: r for r in discrete_quantiles(df, ["g"], "v", {"q25": 0.25, "q50": 0.5, "q75": 0.75}).collect()}
     for g, vals in _groups(rows).items():
         n = len(vals)
         for name, q in (("q25", 0.25), ("q50", 0.5), ("q75", 0.75)):
@@ -40,7 +42,7 @@ def test_discrete_quantiles_match_sorted_ranks(spark):
 def test_continuous_percentiles_interpolate(spark):
     rows = _rows(11)
     df = spark.createDataFrame(rows, "g string, v double")
-    got = {r.g: r for r in continuous_percentiles(df, ["g"], "v", {"lo": 0.01, "hi": 0.99}, bins=8).collect()}
+    got = {r.g: r for r in continuous_percentiles(df, ["g"], "v", {"lo": 0.01, "hi": 0.99}).collect()}
     for g, vals in _groups(rows).items():
         n = len(vals)
         for name, p in (("lo", 0.01), ("hi", 0.99)):
@@ -71,3 +73,13 @@ def test_null_group_keys_form_their_own_group(spark):
     df = spark.createDataFrame([(None, 1.0), (None, 3.0), (None, 2.0), ("a", 5.0)], "g string, v double")
     got = {r.g: r.m for r in discrete_quantiles(df, ["g"], "v", {"m": 0.5}).collect()}
     assert got == {None: 2.0, "a": 5.0}
+
+
+def test_value_bins_never_reorder_values(spark):
+    from wagescope.operators.ranks import value_bin
+
+    rnd = random.Random(9)
+    vals = sorted({rnd.choice([-1, 1]) * rnd.random() * 10 ** rnd.randint(-8, 12) for _ in range(2000)} | {0.0})
+    df = spark.createDataFrame([(v,) for v in vals], "v double")
+    bins = [r.b for r in df.select("v", value_bin("v").alias("b")).orderBy("v").collect()]
+    assert all(a <= b for a, b in zip(bins, bins[1:]))

@@ -5,27 +5,30 @@ and a window over a whole group sorts it in one task. Both break when one
 group holds a large share of the rows. Here a value at a given rank is found
 in two aggregation passes instead:
 
-1. per group: count, minimum and maximum, and from the count the wanted
-   ranks; then a histogram of ``bins`` equal-width bins, whose running counts
-   tell which bin holds each wanted rank;
+1. every value gets an order-preserving bin computed from the value alone
+   (about one percent wide); a histogram per group, with running counts,
+   tells the group's size and which bin holds each wanted rank;
 2. only rows of those bins are counted per distinct value, and a running
    count inside each bin picks the exact value.
 
 Each pass is a partial (map-side) aggregation, so a hot group is combined
-before the shuffle. Windows run over at most ``bins`` histogram rows per group
-and over the distinct values of a single bin. A group's wanted ranks travel as
-one small array, so no join pairs every bin or value with every rank. The
-small per-group tables are joined back with Spark's adaptive execution, which
-broadcasts them after measuring their size.
+before the shuffle. Windows run over one group's histogram (a few hundred
+bins per thousandfold range of values) and over the distinct values of a
+single bin. A group's wanted ranks travel as one small array, so no join pairs
+every bin or value with every rank. The small per-bin table is joined back
+with Spark's adaptive execution, which broadcasts it after measuring its size.
 
 Values must not be NaN; NULL values are ignored and not counted. NULL group keys
 form groups of their own.
 """
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-DEFAULT_BINS = 4096
+# Histogram resolution: bins per doubling of the value.
+BINS_PER_OCTAVE = 64
+_BIN_LIMIT = 1_000_000.0
+_BIN_OFFSET = 10_000_000
 
 
 def join_on_keys(left: DataFrame, right: DataFrame, keys, how: str = "inner") -> DataFrame:
@@ -43,7 +46,26 @@ def join_on_keys(left: DataFrame, right: DataFrame, keys, how: str = "inner") ->
     return out if how in ("left_semi", "left_anti") else out.drop(*[f"_rk_{k}" for k in keys])
 
 
-def rank_values(df: DataFrame, keys, value: str, ranks, bins: int = DEFAULT_BINS) -> DataFrame:
+def value_bin(value) -> Column:
+    """An order-preserving bin of a non-NaN double: 1/``BINS_PER_OCTAVE`` octave wide.
+
+    Positive values get bins above zero, negative ones below, zero bin 0; a
+    larger value never gets a smaller bin. Bins hold values within about one
+    percent of each other, and a group spans at most a few hundred bins per
+    thousandfold range of its values.
+    """
+    v = F.col(value) if isinstance(value, str) else value
+    scaled = F.log2(F.abs(v)) * F.lit(float(BINS_PER_OCTAVE))
+    mag = F.floor(F.least(F.greatest(scaled, F.lit(-_BIN_LIMIT)), F.lit(_BIN_LIMIT)))
+    return (
+        F.when(v > 0, F.lit(_BIN_OFFSET) + mag)
+        .when(v < 0, -(F.lit(_BIN_OFFSET) + mag))
+        .otherwise(F.lit(0))
+        .cast("long")
+    )
+
+
+def rank_values(df: DataFrame, keys, value: str, ranks) -> DataFrame:
     """Values at chosen one-based ranks of ``value`` within each ``keys`` group.
 
     ``ranks`` is a list of ``(label, fn)`` where ``fn(n)`` builds the wanted
@@ -52,52 +74,35 @@ def rank_values(df: DataFrame, keys, value: str, ranks, bins: int = DEFAULT_BINS
     label holding the value at that rank.
     """
     keys = list(keys)
-    vals = df.select(*keys, F.col(value).cast("double").alias("_v")).where(F.col("_v").isNotNull())
-
-    span = vals.groupBy(*keys).agg(
-        F.count("*").alias("_n"), F.min("_v").alias("_lo"), F.max("_v").alias("_hi")
-    )
-    width = F.col("_hi") - F.col("_lo")
-    bin_of = F.when(
-        width > 0,
-        F.least(F.floor((F.col("_v") - F.col("_lo")) / width * bins), F.lit(bins - 1)),
-    ).otherwise(F.lit(0)).cast("long")
-    binned = join_on_keys(vals, span.select(*keys, "_lo", "_hi"), keys).select(
-        *keys, "_v", bin_of.alias("_bin")
+    binned = df.select(*keys, F.col(value).cast("double").alias("_v")).where(F.col("_v").isNotNull()).select(
+        *keys, "_v", value_bin("_v").alias("_bin")
     )
 
-    # The few wanted ranks of each group travel as one array, so joining them to
-    # the histogram adds no rows; each rank is then unpacked only in the one bin
-    # whose running count covers it.
-    wanted = span.select(
-        *keys,
-        "_n",
-        F.array(*[F.struct(F.lit(lbl).alias("_label"), fn(F.col("_n")).cast("long").alias("_rank"))
-                  for lbl, fn in ranks]).alias("_wanted"),
-    )
-
-    # Pass 1: which bin holds each wanted rank.
+    # Pass 1: a histogram per group; its running count tells which bin holds
+    # each wanted rank, and its total is the group's count.
     running = Window.partitionBy(*keys).orderBy("_bin").rowsBetween(Window.unboundedPreceding, 0)
+    whole = Window.partitionBy(*keys)
     hist = (
         binned.groupBy(*keys, "_bin")
         .agg(F.count("*").alias("_c"))
         .withColumn("_cum", F.sum("_c").over(running))
+        .withColumn("_n", F.sum("_c").over(whole))
     )
     below = F.col("_cum") - F.col("_c")
-    hits = (
-        join_on_keys(hist, wanted, keys)
-        .select(*keys, "_n", "_bin", below.alias("_below"),
-                F.explode(F.filter("_wanted", lambda w: (below < w["_rank"]) & (w["_rank"] <= F.col("_cum"))))
-                .alias("_w"))
-        .select(*keys, "_n", "_bin", F.col("_w._label").alias("_label"),
-                (F.col("_w._rank") - F.col("_below")).alias("_r"))
-    )
-    # Wanted ranks inside each hit bin, again as one array per bin.
+    # The few wanted ranks travel as one array per histogram row, so no join
+    # pairs bins with ranks; each rank is unpacked only in the bin covering it.
+    wanted = F.array(*[F.struct(F.lit(lbl).alias("_label"), fn(F.col("_n")).cast("long").alias("_rank"))
+                       for lbl, fn in ranks])
+    hits = hist.select(
+        *keys, "_n", "_bin", below.alias("_below"),
+        F.explode(F.filter(wanted, lambda w: (below < w["_rank"]) & (w["_rank"] <= F.col("_cum")))).alias("_w"),
+    ).select(*keys, "_n", "_bin", F.col("_w._label").alias("_label"),
+             (F.col("_w._rank") - F.col("_below")).alias("_r"))
     per_bin = hits.groupBy(*keys, "_bin").agg(
         F.first("_n").alias("_n"), F.collect_list(F.struct("_label", "_r")).alias("_in_bin")
     )
 
-    # Pass 2: exact value inside the bin, counting only rows of hit bins.
+    # Pass 2: exact value inside each hit bin, counting only rows of those bins.
     in_bin = Window.partitionBy(*keys, "_bin").orderBy("_v").rowsBetween(Window.unboundedPreceding, 0)
     counted = (
         join_on_keys(binned, per_bin.select(*keys, "_bin"), keys + ["_bin"], "left_semi")
@@ -119,7 +124,7 @@ def rank_values(df: DataFrame, keys, value: str, ranks, bins: int = DEFAULT_BINS
     )
 
 
-def discrete_quantiles(df: DataFrame, keys, value: str, quantiles: dict, bins: int = DEFAULT_BINS) -> DataFrame:
+def discrete_quantiles(df: DataFrame, keys, value: str, quantiles: dict) -> DataFrame:
     """Per group, the value at one-based rank ``ceil(q * n)`` for each ``{name: q}``.
 
     Duplicates count; NULLs are skipped. For 10000..60000 in steps of 10000 the
@@ -127,10 +132,10 @@ def discrete_quantiles(df: DataFrame, keys, value: str, quantiles: dict, bins: i
     """
     ranks = [(name, (lambda q: lambda n: F.greatest(F.ceil(n * F.lit(q)), F.lit(1)))(q))
              for name, q in quantiles.items()]
-    return rank_values(df, keys, value, ranks, bins).withColumnRenamed("_n", "_count")
+    return rank_values(df, keys, value, ranks).withColumnRenamed("_n", "_count")
 
 
-def continuous_percentiles(df: DataFrame, keys, value: str, percentiles: dict, bins: int = DEFAULT_BINS) -> DataFrame:
+def continuous_percentiles(df: DataFrame, keys, value: str, percentiles: dict) -> DataFrame:
     """Per group, linear interpolation at zero-based position ``p * (n - 1)``.
 
     Returns ``keys + ["n_rows", name...]``. One row gives its value for every p.
@@ -140,7 +145,7 @@ def continuous_percentiles(df: DataFrame, keys, value: str, percentiles: dict, b
         pos = (lambda p: lambda n: (n - 1) * F.lit(p))(p)
         ranks.append((f"{name}__lo", (lambda pos: lambda n: F.floor(pos(n)) + 1)(pos)))
         ranks.append((f"{name}__hi", (lambda pos: lambda n: F.least(F.floor(pos(n)) + 2, n))(pos)))
-    picked = rank_values(df, keys, value, ranks, bins)
+    picked = rank_values(df, keys, value, ranks)
     out = [*keys, F.col("_n").alias("n_rows")]
     for name, p in percentiles.items():
         pos = (F.col("_n") - 1) * F.lit(p)
