@@ -26,9 +26,12 @@ FRESHNESS_AS_OF = "2027-01-07T00:00:00Z"
 # ---------------------------------------------------------------- survey side
 
 
-def _survey_rel(spark, data_dir):
-    raw = tables.survey_responses(spark, data_dir)
-    return survey.survey_pipeline(raw, tables.countries(spark, data_dir), tables.fx_rates(spark, data_dir))
+def _stg(spark, data_dir):
+    return survey.stg_survey(survey.survey_snapshot(tables.survey_responses(spark, data_dir)))
+
+
+def _classified(spark, data_dir):
+    return survey.roles_classified(_stg(spark, data_dir), tables.countries(spark, data_dir))
 
 
 def survey_current_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -72,29 +75,27 @@ def join_country(spark, data_dir):
 
 def stg_survey(spark, data_dir):
     """Staged survey answers: band filter, renamed columns, country, experience code, key."""
-    return _survey_rel(spark, data_dir)["stg_survey"]
+    return _stg(spark, data_dir)
 
 
 def roles_classified(spark, data_dir):
     """European data-role answers with role family and seniority tier."""
-    return _survey_rel(spark, data_dir)["roles_classified"]
+    return _classified(spark, data_dir)
 
 
 def country_percentile_bounds(spark, data_dir):
     """Each country's exact continuous 1st and 99th pay percentiles."""
-    classified = _survey_rel(spark, data_dir)["roles_classified"]
-    return survey.percentile_bounds(classified, ["country_code"])
+    return survey.percentile_bounds(_classified(spark, data_dir), ["country_code"])
 
 
 def salary_filtered(spark, data_dir):
     """Classified answers inside their country's 1st..99th percentile pay band."""
-    return _survey_rel(spark, data_dir)["salary_filtered"]
+    return survey.salary_filtered(_classified(spark, data_dir))
 
 
 def trim_outliers_by_country_role(spark, data_dir):
     """Classified answers inside the percentile band of their country and role family."""
-    classified = _survey_rel(spark, data_dir)["roles_classified"]
-    return survey.trim_outliers_by_country_role(classified)
+    return survey.trim_outliers_by_country_role(_classified(spark, data_dir))
 
 
 def classify_dev_types(spark, data_dir):
@@ -206,8 +207,7 @@ def dim_country(spark, data_dir):
 
 def dim_role_family(spark, data_dir):
     """Publish the role family dimension from classified (untrimmed) answers."""
-    classified = _survey_rel(spark, data_dir)["roles_classified"]
-    return _publish(spark, data_dir, "dim_role_family", marts.dim_role_family(classified))
+    return _publish(spark, data_dir, "dim_role_family", marts.dim_role_family(_classified(spark, data_dir)))
 
 
 def check_salary_floor(spark, data_dir):
@@ -295,7 +295,7 @@ def check_not_null(spark, data_dir):
 def check_accepted_values(spark, data_dir):
     """Staged and classified values outside their allowed lists."""
     stg = listings.stg_listings(tables.listing_scrapes(spark, data_dir))
-    classified = _survey_rel(spark, data_dir)["roles_classified"]
+    classified = _classified(spark, data_dir)
     parts = [
         ("stg_listings", stg, "salary_period", ACCEPTED_SALARY_PERIODS),
         ("roles_classified", classified, "role_family", ROLE_FAMILY_ORDER),
