@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wagescope import schemas
-from wagescope.plans.scrape import ingest_rows
+from wagescope.plans.scrape import DEFAULT_BASE_URL, MAX_PAGES, ingest_rows
 from wagescope.sources.published import (
     append_batch,
     committed_tags,
@@ -29,11 +29,12 @@ from wagescope.sources.published import (
 )
 
 
-def apply_page_batch(pages: DataFrame, details: DataFrame, log_path: str, tag: str) -> int:
+def apply_page_batch(pages: DataFrame, details: DataFrame, log_path: str, tag: str,
+                     base: str = DEFAULT_BASE_URL, max_pages: int = MAX_PAGES) -> int:
     """Append the listing rows of complete scrape batches; returns rows appended."""
     stamps = pages.select("_scraped_at").distinct()
     batch_details = details.join(stamps, "_scraped_at", "left_semi")
-    return append_batch(ingest_rows(pages, batch_details), log_path, tag)
+    return append_batch(ingest_rows(pages, batch_details, base, max_pages), log_path, tag)
 
 
 def _waiting(spark: SparkSession, pending_path: str) -> DataFrame:
@@ -42,7 +43,7 @@ def _waiting(spark: SparkSession, pending_path: str) -> DataFrame:
 
 
 def advance(pages: DataFrame, details: DataFrame, log_path: str, pending_path: str, tag: str,
-            finished: bool = False) -> None:
+            finished: bool = False, base: str = DEFAULT_BASE_URL, max_pages: int = MAX_PAGES) -> None:
     """Ingest every complete batch among the waiting and new pages; keep the rest waiting.
 
     With ``finished`` the crawl is over and every waiting batch is complete.
@@ -55,7 +56,7 @@ def advance(pages: DataFrame, details: DataFrame, log_path: str, pending_path: s
     newest_col = F.timestamp_micros(F.lit(newest))
     complete = arrived if finished else arrived.where(F.col("_scraped_at") < newest_col)
     if tag not in committed_tags(spark, log_path):
-        apply_page_batch(complete, details, log_path, tag)
+        apply_page_batch(complete, details, log_path, tag, base, max_pages)
     if tag not in committed_tags(spark, pending_path):
         still = arrived.where(F.lit(False)) if finished else arrived.where(F.col("_scraped_at") >= newest_col)
         publish_snapshot(still, pending_path, tag=tag)
@@ -68,6 +69,8 @@ def start_page_ingest(
     log_path: str,
     checkpoint_path: str,
     max_files_per_trigger: int = None,
+    base: str = DEFAULT_BASE_URL,
+    max_pages: int = MAX_PAGES,
 ):
     """Start the stream over result-page files in ``pages_dir``; returns the running query.
 
@@ -82,7 +85,8 @@ def start_page_ingest(
     def each(batch: DataFrame, batch_id: int) -> None:
         # Listed afresh per micro-batch, so detail pages stored since the last one are seen.
         details = spark.read.schema(schemas.DETAIL_PAGES).parquet(details_dir)
-        advance(batch, details, log_path, pending_path(log_path), f"stream-batch-{batch_id}")
+        advance(batch, details, log_path, pending_path(log_path), f"stream-batch-{batch_id}",
+                base=base, max_pages=max_pages)
 
     return (
         stream.writeStream.foreachBatch(each)
@@ -92,11 +96,12 @@ def start_page_ingest(
     )
 
 
-def finish_page_ingest(spark: SparkSession, details_dir: str, log_path: str, tag: str = "crawl-finished") -> None:
+def finish_page_ingest(spark: SparkSession, details_dir: str, log_path: str, tag: str = "crawl-finished",
+                       base: str = DEFAULT_BASE_URL, max_pages: int = MAX_PAGES) -> None:
     """Ingest the batches still waiting once no further pages will arrive."""
     details = spark.read.schema(schemas.DETAIL_PAGES).parquet(details_dir)
     empty = spark.createDataFrame([], schemas.LISTING_PAGES)
-    advance(empty, details, log_path, pending_path(log_path), tag, finished=True)
+    advance(empty, details, log_path, pending_path(log_path), tag, finished=True, base=base, max_pages=max_pages)
 
 
 def pending_path(log_path: str) -> str:
