@@ -138,3 +138,21 @@ def test_contacts_join_never_multiplies(spark):
     cards = spark.createDataFrame([(STAMP, "u1"), (STAMP, "u3"), (STAMP, None)], "_scraped_at timestamp, url string")
     out = scrape.attach_contacts(cards, contacts).collect()
     assert sorted((r.url or "", r.contact_name or "") for r in out) == [("", ""), ("u1", "Ann A"), ("u3", "")]
+
+
+def test_parser_survives_tag_soup():
+    import random
+
+    rnd = random.Random(1)
+    # Made-up fragments of broken markup.
+    pieces = ['<li class="list-row">', '</li>', '<h2>', '</h2>', '<a href="/o/1?x=&amp;y">', '</a>',
+              '<span class="title">', '<span class="employer">', '<span class="label label-bordered green">',
+              '<span class="info">', '<strong>', '</strong>', '</span>', '<a class="star" data-offer-id="9">', '<br>',
+              '<b>', '</b>', 'text', ' &amp; ', '&nbsp;', '<ul class="pagination">', '<li class="active">', '<li>',
+              '</ul>', '<p>', '<!-- c -->', '<script>x<y</script>', '<', '>', '"', '<a/>', '\n', 'Kontaktná osoba: ',
+              '&bogus;', '<![CDATA[x]]>']
+    for _ in range(2000):
+        html = "".join(rnd.choice(pieces) for _ in range(rnd.randint(0, 60)))
+        cards, _ = parse_result_page(html)
+        assert all(c["title"] is not None and c["href"] is not None for c in cards)
+        contact_name(html)
