@@ -59,6 +59,7 @@ CASES = {
     "survey_reload_refresh": (jobs.survey_reload_refresh, ref.SURVEY_RELOAD_REFRESH_SQL),
     "stale_compensation_rows": (jobs.stale_compensation_rows, ref.STALE_COMPENSATION_ROWS_SQL),
     "currency_mismatch_by_country": (jobs.currency_mismatch_by_country, ref.CURRENCY_MISMATCH_BY_COUNTRY_SQL),
+    "survey_load_waves": (jobs.survey_load_waves, ref.SURVEY_LOAD_WAVES_SQL),
 }
 
 

@@ -120,6 +120,11 @@ def currency_mismatch_by_country(spark, data_dir):
     )
 
 
+def survey_load_waves(spark, data_dir):
+    """Per survey load instant: rows, respondents, re-delivered respondents and exact repeats."""
+    return reports.survey_load_waves(tables.survey_responses(spark, data_dir))
+
+
 def check_unique(spark, data_dir):
     """Respondent ids delivered more than once in the raw survey table."""
     return quality.check_unique(tables.survey_responses(spark, data_dir), "ResponseId")

@@ -555,3 +555,21 @@ SELECT c.country_name, c.typical_currency, count(*) AS respondents,
 FROM survey_snapshot s JOIN countries c ON {_COUNTRY.format(c='s.Country')} = c.country_name
 WHERE s.Currency IS NOT NULL
 GROUP BY c.country_name, c.typical_currency"""
+
+
+SURVEY_LOAD_WAVES_SQL = """
+WITH per_respondent AS (
+  SELECT _bq_loaded_at, ResponseId, count(*) AS n FROM survey_responses GROUP BY _bq_loaded_at, ResponseId),
+first_wave AS (SELECT ResponseId, min(_bq_loaded_at) AS first FROM per_respondent GROUP BY ResponseId),
+waves AS (
+  SELECT p._bq_loaded_at, CAST(sum(p.n) AS BIGINT) AS rows, count(*) AS respondents,
+    count(*) FILTER (WHERE f.first < p._bq_loaded_at) AS redelivered
+  FROM per_respondent p JOIN first_wave f ON p.ResponseId = f.ResponseId GROUP BY p._bq_loaded_at),
+copies AS (
+  SELECT _bq_loaded_at, CAST(sum(n - 1) AS BIGINT) AS repeated_rows FROM (
+    SELECT _bq_loaded_at, count(*) AS n FROM survey_responses
+    GROUP BY ResponseId, Country, DevType, WorkExp, ConvertedCompYearly, Currency, Employment,
+      LanguageHaveWorkedWith, _bq_loaded_at)
+  GROUP BY _bq_loaded_at)
+SELECT w._bq_loaded_at AS loaded_at, w.rows, w.respondents, w.redelivered, c.repeated_rows
+FROM waves w JOIN copies c ON w._bq_loaded_at = c._bq_loaded_at"""

@@ -162,3 +162,33 @@ def currency_mismatch_by_country(snapshot: DataFrame, countries: DataFrame) -> D
         F.col("other_currency").cast("long").alias("other_currency"),
         (scaled.cast("double") / 100).alias("other_currency_pct"),
     )
+
+
+def survey_load_waves(raw: DataFrame) -> DataFrame:
+    """Per load instant of the survey log: rows, respondents, re-deliveries and exact repeats.
+
+    ``redelivered`` counts respondents of the wave already delivered in an
+    earlier wave; ``repeated_rows`` counts rows that exactly copy another row
+    of the same wave. Every step is a map-side combining aggregation on the
+    delivery log, joined on the (few) load instants.
+    """
+    per_respondent = raw.groupBy("_bq_loaded_at", "ResponseId").agg(F.count("*").alias("_rows"))
+    first_wave = per_respondent.groupBy("ResponseId").agg(F.min("_bq_loaded_at").alias("_first"))
+    waves = (
+        per_respondent.join(first_wave, "ResponseId")
+        .groupBy("_bq_loaded_at")
+        .agg(
+            F.sum("_rows").cast("long").alias("rows"),
+            F.count("*").cast("long").alias("respondents"),
+            F.count_if(F.col("_first") < F.col("_bq_loaded_at")).cast("long").alias("redelivered"),
+        )
+    )
+    copies = (
+        raw.groupBy(*raw.columns)
+        .agg(F.count("*").alias("_n"))
+        .groupBy("_bq_loaded_at")
+        .agg(F.sum(F.col("_n") - 1).cast("long").alias("repeated_rows"))
+    )
+    return waves.join(copies, "_bq_loaded_at").select(
+        F.col("_bq_loaded_at").alias("loaded_at"), "rows", "respondents", "redelivered", "repeated_rows"
+    )
