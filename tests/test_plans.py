@@ -64,3 +64,14 @@ def test_incremental_listing_source_reads_only_new_scrapes(spark, sf001):
     build = listings.fact_job_listings_since(tables.listing_scrapes(spark, sf001), tables.fx_rates(spark, sf001))
     text = plan(build(1_767_225_600_000_000))
     assert re.search(r"PushedFilters: \[[^\]]*GreaterThan\(_scraped_at", text)
+
+
+def test_classification_stays_in_generated_code(spark, sf001):
+    df = jobs.stg_listings(spark, sf001)
+    df.collect()
+    buf = io.StringIO()
+    with contextlib.redirect_stdout(buf):
+        df.explain()
+    text = buf.getvalue()
+    assert "isFinalPlan=true" in text
+    assert re.search(r"\*\(\d+\) Project", text) and re.search(r"\*\(\d+\) Filter", text)
