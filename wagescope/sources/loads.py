@@ -84,11 +84,13 @@ def read_listing_json(spark: SparkSession, paths) -> DataFrame:
     """Listing records from JSON-lines files under the fixed raw schema.
 
     Unknown fields are ignored and missing ones read as NULL; the stamp is
-    ISO-8601 text with an offset and is cast to an instant.
+    ISO-8601 text with an offset and is cast to an instant. ``_file`` names
+    the file each record came from.
     """
     text_schema = ", ".join(f"`{f.name}` string" for f in schemas.LISTING_RAW.fields)
     df = spark.read.schema(text_schema).json(paths)
     return df.select(
+        F.col("_metadata.file_name").alias("_file"),
         *[F.col(f.name) for f in schemas.LISTING_RAW.fields if f.name != "_scraped_at"],
         F.col("_scraped_at").cast("timestamp").alias("_scraped_at"),
     )
@@ -103,8 +105,7 @@ def load_listing_json(spark: SparkSession, paths, target: str) -> dict:
     ``{file name: rows appended}``.
     """
     paths = list(paths)
-    file_name = F.element_at(F.split(F.input_file_name(), "/"), -1)
-    rows = read_listing_json(spark, paths).withColumn("_batch", file_name)
+    rows = read_listing_json(spark, paths).withColumnRenamed("_file", "_batch")
     return append_batches(rows, target, "_batch", [os.path.basename(p) for p in paths])
 
 
