@@ -81,3 +81,46 @@ def test_approximate_quartiles_within_rank_error(spark, sf001):
             target = math.ceil(q * n)
             ok = [i + 1 for i, v in enumerate(vals) if round(v) == got]
             assert any(abs(i - target) <= 0.01 * n + 1 for i in ok), (key, q)
+
+
+def _full_segments(spark):
+    cols = schemas.SALARY_BY_REGION_COLUMNS
+    base = [5, 1.0, 1.0, 1.0, 1.0, 1.0, 1.0, 1.0, 1.0, 1.0, 1.0, 1.0, 1.0]
+    rows = [("Western Europe", "Germany", "Data Engineering", "Senior", *base),
+            ("Western Europe", "Switzerland", "Data Science", "Mid", *base),
+            ("Eastern Europe", "Poland", "Data Engineering", "Junior", *base),
+            ("Northern Europe", "Atlantis", "Data Engineering", "Senior", *base)]  # made-up country
+    schema = ", ".join(f"{c} {'string' if i < 4 else ('long' if c == 'respondent_count' else 'double')}"
+                       for i, c in enumerate(cols))
+    return spark.createDataFrame(rows, schema)
+
+
+def test_slice_segments_filters(spark):
+    seg = _full_segments(spark)
+    dim = spark.createDataFrame([("Germany", "Western Europe", True, "EUR"), ("Switzerland", "Western Europe", False, "CHF"),
+                                 ("Poland", "Eastern Europe", True, "PLN")],
+                                "country_name string, eu_region string, eu_member boolean, typical_currency string")
+    names = lambda df: sorted(r.country_name for r in df.collect())
+    assert names(marts.slice_segments(seg, dim)) == ["Germany", "Poland"]
+    assert names(marts.slice_segments(seg, dim, eu_member=False)) == ["Switzerland"]
+    assert names(marts.slice_segments(seg, dim, eu_member=None)) == ["Atlantis", "Germany", "Poland", "Switzerland"]
+    assert names(marts.slice_segments(seg, dim, regions=["Western Europe"], roles=["Data Engineering"],
+                                      tiers=["Senior"], eu_member=None)) == ["Germany"]
+
+
+def test_median_by_country_restrictions(spark):
+    from wagescope.plans import reports
+
+    rows = [("DE", "Data Engineering", "Senior", float(v)) for v in (1, 2, 3, 4, 5, 6)] + \
+           [("DE", "Data Science", "Mid", float(v)) for v in (100, 200, 300, 400, 500)] + \
+           [("FR", "Data Engineering", "Senior", float(v)) for v in (7, 8, 9, 10)]
+    fact = spark.createDataFrame(rows, "country_name string, role_family string, seniority_tier string, "
+                                       "comp_yearly_usd double")
+    got = lambda df: sorted((r.country_name, r.respondent_count, r.median_salary_usd) for r in df.collect())
+    assert got(reports.median_by_country(fact)) == [("DE", 11, 6.0)]
+    assert got(reports.median_by_country(fact, role="Data Engineering")) == [("DE", 6, 3.0)]
+    assert got(reports.median_by_country(fact, tier="Mid")) == [("DE", 5, 300.0)]
+    card = [(r.role_family, r.seniority_tier, r.respondent_count, r.median_salary_usd)
+            for r in reports.salary_scorecard(fact).collect()]
+    assert card == [("Data Engineering", "Senior", 10, 5.0)]
+    assert reports.salary_scorecard(fact, tier="Junior").count() == 0
