@@ -60,6 +60,7 @@ CASES = {
     "stale_compensation_rows": (jobs.stale_compensation_rows, ref.STALE_COMPENSATION_ROWS_SQL),
     "currency_mismatch_by_country": (jobs.currency_mismatch_by_country, ref.CURRENCY_MISMATCH_BY_COUNTRY_SQL),
     "survey_load_waves": (jobs.survey_load_waves, ref.SURVEY_LOAD_WAVES_SQL),
+    "listing_pay_trend": (jobs.listing_pay_trend, ref.LISTING_PAY_TREND_SQL),
 }
 
 

@@ -254,6 +254,11 @@ def listing_pay_by_city(spark, data_dir):
     return reports.listing_pay_by_city(build_fact_job_listings(spark, data_dir))
 
 
+def listing_pay_trend(spark, data_dir):
+    """Monthly median advertised yearly EUR pay per role family over every scrape."""
+    return reports.listing_pay_trend(tables.listing_scrapes(spark, data_dir), tables.fx_rates(spark, data_dir))
+
+
 def remote_share_by_role(spark, data_dir):
     """Share of remote listings per role family and seniority."""
     return reports.remote_share_by_role(build_fact_job_listings(spark, data_dir))

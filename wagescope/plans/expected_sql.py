@@ -573,3 +573,25 @@ copies AS (
   GROUP BY _bq_loaded_at)
 SELECT w._bq_loaded_at AS loaded_at, w.rows, w.respondents, w.redelivered, c.repeated_rows
 FROM waves w JOIN copies c ON w._bq_loaded_at = c._bq_loaded_at"""
+
+
+# Every staged scrape, each offer once per month (its newest scrape), then medians per month and role.
+_TREND_TIES = ", ".join(f"{c} ASC NULLS LAST" for c in [
+    "job_title_raw", "company_name", "location_city", "is_remote", "salary_period", "salary_eur_min",
+    "salary_eur_max", "listing_url"])
+
+LISTING_PAY_TREND_SQL = with_ctes(_listing_ctes("listing_scrapes")) + f""",
+monthly AS (SELECT *, CAST(date_trunc('month', scraped_date) AS DATE) AS month FROM fact_job_listings),
+newest AS (
+  SELECT * EXCLUDE (rn) FROM (
+    SELECT *, row_number() OVER (PARTITION BY listing_id, month ORDER BY _scraped_at DESC, {_TREND_TIES}) AS rn
+    FROM monthly) WHERE rn = 1),
+ranked AS (
+  SELECT month, role_family, salary_yearly_eur_min,
+    count(salary_yearly_eur_min) OVER (PARTITION BY month, role_family) AS n,
+    row_number() OVER (PARTITION BY month, role_family ORDER BY salary_yearly_eur_min NULLS LAST) AS rn
+  FROM newest)
+SELECT month, role_family, count(*) AS offers, count(salary_yearly_eur_min) AS paid_offers,
+  round(max(CASE WHEN salary_yearly_eur_min IS NOT NULL AND rn = ceil(n / 2.0) THEN salary_yearly_eur_min END), 0)
+    AS median_yearly_eur_min
+FROM ranked GROUP BY month, role_family HAVING count(salary_yearly_eur_min) >= 5"""

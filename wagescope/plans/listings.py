@@ -12,6 +12,9 @@ from wagescope.operators.lookup import join_fx
 
 # Tie-break among scrapes of one offer sharing a stamp: the other non-personal columns.
 LISTING_TIE_COLUMNS = ["title", "company", "location", "salary_text", "posted_relative", "url"]
+# Tie-break on staged rows: every staged column that can differ between scrapes of one offer.
+STAGED_TIE_COLUMNS = ["job_title_raw", "company_name", "location_city", "is_remote", "salary_period",
+                      "salary_eur_min", "salary_eur_max", "listing_url"]
 
 
 def latest_scrape_per_offer(raw: DataFrame) -> DataFrame:

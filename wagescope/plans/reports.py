@@ -15,6 +15,7 @@ from wagescope.functions.rules import (
     DATABASE_ADMINISTRATION,
     ML_AI_ENGINEERING,
 )
+from wagescope.operators.dedup import latest_per_key
 from wagescope.operators.lookup import sized_lookup
 from wagescope.operators.ranks import discrete_quantiles, join_on_keys
 from wagescope.functions.text import normalize_country
@@ -192,3 +193,30 @@ def survey_load_waves(raw: DataFrame) -> DataFrame:
     return waves.join(copies, "_bq_loaded_at").select(
         F.col("_bq_loaded_at").alias("loaded_at"), "rows", "respondents", "redelivered", "repeated_rows"
     )
+
+
+def listing_pay_trend(raw: DataFrame, rates: DataFrame, min_rows: int = MIN_GROUP_SIZE) -> DataFrame:
+    """Monthly advertised pay per role family over the whole scrape log.
+
+    Every scrape that passes staging counts, but each offer once per calendar
+    month (UTC): its newest scrape of that month. Per month and role family:
+    offers seen, offers stating a yearly EUR minimum, and the median of that
+    minimum (rank ``ceil(n / 2)``, rounded); months with fewer than
+    ``min_rows`` paid offers are left out.
+    """
+    from wagescope.plans import listings
+
+    scrapes = listings.fact_job_listings_source(listings.stage_rows(listings.staging_keep(raw)), rates)
+    monthly = scrapes.withColumn("month", F.trunc("scraped_date", "month"))
+    newest = latest_per_key(monthly, ["listing_id", "month"], "_scraped_at", listings.STAGED_TIE_COLUMNS)
+    keys = ["month", "role_family"]
+    counts = newest.groupBy(*keys).agg(
+        F.count("*").alias("offers"), F.count("salary_yearly_eur_min").alias("paid_offers")
+    )
+    med = discrete_quantiles(newest, keys, "salary_yearly_eur_min", {"median_yearly_eur_min": 0.5})
+    return join_on_keys(counts.where(F.col("paid_offers") >= min_rows), med.drop("_count"), keys).select(
+        *keys,
+        F.col("offers").cast("long").alias("offers"),
+        F.col("paid_offers").cast("long").alias("paid_offers"),
+        F.round("median_yearly_eur_min", 0).alias("median_yearly_eur_min"),
+    )
