@@ -75,3 +75,8 @@ def test_classification_stays_in_generated_code(spark, sf001):
     text = buf.getvalue()
     assert "isFinalPlan=true" in text
     assert re.search(r"\*\(\d+\) Project", text) and re.search(r"\*\(\d+\) Filter", text)
+
+
+def test_pages_past_the_cap_are_not_read_for_ingestion(spark, sf001):
+    text = plan(scrape.ingest_rows(tables.listing_pages(spark, sf001), tables.detail_pages(spark, sf001)))
+    assert re.search(r"PushedFilters: \[[^\]]*LessThanOrEqual\(page_num,10\)", text)

@@ -85,6 +85,14 @@ def extract_contact_names(detail_pages: DataFrame) -> DataFrame:
     return names.groupBy("_scraped_at", "url").agg(F.min("contact_name").alias("contact_name"))
 
 
+def within_cap(result_pages: DataFrame, max_pages: int = MAX_PAGES) -> DataFrame:
+    """Stored pages a crawl could reach at all; pages past the cap are never parsed.
+
+    The predicate on the page number reaches the Parquet scan.
+    """
+    return result_pages.where(F.col("page_num") <= max_pages)
+
+
 def distinct_pages(parsed: DataFrame) -> DataFrame:
     """One parsed copy per (batch, page number) when a page was stored more than once.
 
@@ -123,7 +131,7 @@ def reached_pages(parsed: DataFrame, max_pages: int = MAX_PAGES) -> DataFrame:
 
 def trim_page_chain(result_pages: DataFrame, max_pages: int = MAX_PAGES) -> DataFrame:
     """Kept pages of each batch with their card counts and next-link flags."""
-    parsed = distinct_pages(parse_result_pages(result_pages))
+    parsed = distinct_pages(parse_result_pages(within_cap(result_pages, max_pages)))
     return reached_pages(parsed, max_pages).select("_scraped_at", "page_num", "n_cards", "has_next")
 
 
@@ -137,7 +145,7 @@ def attach_contacts(cards: DataFrame, contacts: DataFrame) -> DataFrame:
 
 def kept_cards(result_pages: DataFrame, base: str = DEFAULT_BASE_URL, max_pages: int = MAX_PAGES) -> DataFrame:
     """Cards of the pages a crawl reached, with canonical URLs."""
-    parsed = distinct_pages(parse_result_pages(result_pages))
+    parsed = distinct_pages(parse_result_pages(within_cap(result_pages, max_pages)))
     return explode_cards(reached_pages(parsed, max_pages)).withColumn("url", canonical_url("href", base))
 
 
