@@ -82,3 +82,12 @@ def test_incremental_build_after_a_first_run_changes_no_counts(spark, sf0001):
     first = {r.relation: r.row_count for r in jobs.full_model_build(spark, sf0001).collect()}
     again = {r.relation: r.row_count for r in jobs.full_model_build(spark, sf0001, full_refresh=False).collect()}
     assert first == again
+
+
+def test_repeating_a_reload_changes_nothing(spark, sf0001):
+    at = "2027-02-01T00:00:00Z"
+    first = jobs.survey_reload_refresh(spark, sf0001, at=at).collect()
+    again = jobs.survey_reload_refresh(spark, sf0001, at=at).collect()
+    ok, why = rows_equal(first, again)
+    assert ok, why
+    assert {r._bq_loaded_at.isoformat()[:10] for r in first} >= {"2027-02-01"}
