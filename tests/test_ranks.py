@@ -79,7 +79,8 @@ def test_value_bins_never_reorder_values(spark):
     from wagescope.operators.ranks import value_bin
 
     rnd = random.Random(9)
-    vals = sorted({rnd.choice([-1, 1]) * rnd.random() * 10 ** rnd.randint(-8, 12) for _ in range(2000)} | {0.0})
+    vals = sorted({rnd.choice([-1, 1]) * rnd.random() * 10 ** rnd.randint(-8, 12) for _ in range(2000)}
+                  | {0.0, float("inf"), float("-inf"), 5e-324, -5e-324, 1.7976931348623157e308})
     df = spark.createDataFrame([(v,) for v in vals], "v double")
     bins = [r.b for r in df.select("v", value_bin("v").alias("b")).orderBy("v").collect()]
     assert all(a <= b for a, b in zip(bins, bins[1:]))
