@@ -453,17 +453,21 @@ def quality_report(spark, data_dir):
     return build.quality_suite(_build(spark, data_dir, full_refresh=True))
 
 
-def full_model_build(spark, data_dir, full_refresh=True, enforce=False):
+def full_model_build(spark, data_dir, full_refresh=True, enforce=False, as_of=FRESHNESS_AS_OF):
     """Build every relation in dependency order, run the quality suite, return row counts.
 
     By default both facts are rebuilt, so the counts are those of a first run;
     with ``full_refresh=False`` they are refreshed incrementally from what an
     earlier build wrote.
 
-    The graded report is published beside the relations. With ``enforce`` a
-    failed error-status check raises after the build.
+    The graded quality report, and the sources' freshness at ``as_of``, are
+    published beside the relations. With ``enforce`` a failed error-status
+    check raises after the build.
     """
     rel = _build(spark, data_dir, full_refresh)
+    published.publish_snapshot(
+        source_freshness(spark, data_dir, as_of), tables.workspace(spark, data_dir, "build/source_freshness")
+    )
     report = published.publish_snapshot(
         build.quality_suite(rel), tables.workspace(spark, data_dir, "build/quality_report")
     )
