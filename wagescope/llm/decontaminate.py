@@ -51,7 +51,8 @@ def find_passages(docs: DataFrame, benchmark: DataFrame, window: int) -> DataFra
         passages = passages.groupBy("fingerprint", "passage").agg(F.collect_set("item_id").alias("items"))
         blocks = -(-passages.count() // WINDOWS_AT_ONCE) or 1
         windows = with_windows(hashed_words(docs, "doc_id"), span)
-        same = F.slice("words", F.col("start") + 1, span) == F.col("passage")
+        # a range of one value: unlike an equality, it is no join key, so only windows with a known fingerprint are cut out
+        same = F.slice("words", F.col("start") + 1, span).between(F.col("passage"), F.col("passage"))
         for block in range(blocks):
             some = passages.where(F.pmod("fingerprint", F.lit(blocks)) == block).withColumnRenamed("fingerprint", "known")
             met = windows.join(F.broadcast(some), (F.col("fingerprint") == F.col("known")) & same)
