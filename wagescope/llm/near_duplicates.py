@@ -18,6 +18,9 @@ PERMUTATIONS = 64
 #: A pair of the wanted similarity shares no band with at most this probability.
 MISSED = 1e-6
 
+#: Documents of a bucket that are compared together, and shingles per matrix product.
+BLOCK, SHINGLES_AT_ONCE = 256, 4096
+
 MULTIPLIERS = mixed(np.arange(1, PERMUTATIONS + 1, dtype=np.uint64)) | np.uint64(1)
 OFFSETS = mixed(np.arange(1001, PERMUTATIONS + 1001, dtype=np.uint64))
 
@@ -128,39 +131,82 @@ def similar_pairs(pairs: DataFrame, percent: int) -> DataFrame:
 def linked_sets(docs: DataFrame, distinct: DataFrame, size: int, percent: int) -> DataFrame:
     """node and the smallest node `low` of its component, over documents with different sets (`distinct`).
 
-    Documents that share a band lie in one bucket, in the order of their ids. The first round compares neighbours in
-    each bucket, later rounds pairs that lie ever further apart, and only pairs not yet in one component. So a group of
-    many copies costs about one comparison for each, while every pair of a bucket is either linked or compared.
+    Documents that share a band lie in one bucket. First each is compared with the one before it in every bucket, by
+    doc_id, which joins most groups of copies at about one comparison for each copy. Buckets that still hold several
+    components are then compared in full, block by block inside tasks, so that no link is lost and no pairs are listed.
     """
     keyed = distinct.select("doc_id", F.posexplode("bands").alias("band", "key"))
     shared = keyed.groupBy("band", "key").agg(F.count("*").alias("members")).where("members > 1")
-    in_order = F.row_number().over(Window.partitionBy("band", "key").orderBy("doc_id"))
-    members = stored(keyed.join(shared, ["band", "key"]).withColumn("place", in_order))
-    widest = members.agg(F.max("members")).first()[0] or 0
+    before = F.lag("doc_id").over(Window.partitionBy("band", "key").orderBy("doc_id"))
+    members = stored(keyed.join(shared, ["band", "key"]).withColumn("before", before))
     wanted = members.select("doc_id").distinct()
-    sets = stored(whole_sets(docs.join(wanted, "doc_id", "left_semi"), size).dropDuplicates(["doc_id"])) if widest else None
+    sets = stored(whole_sets(docs.join(wanted, "doc_id", "left_semi"), size).dropDuplicates(["doc_id"]))
+    pairs = members.where("before IS NOT NULL").select(F.col("doc_id").alias("node"), F.col("before").alias("low")).distinct()
     signed = distinct.select("doc_id", "signature")
+    for end in ("node", "low"):
+        pairs = pairs.join(signed.select(F.col("doc_id").alias(end), F.col("signature").alias(f"{end}_signature")), end)
     least_alike = int(2 * PERMUTATIONS * percent / 100 - 6.5 * (2 * PERMUTATIONS * percent * (100 - percent)) ** 0.5 / 100)
-    links = roots = docs.sparkSession.createDataFrame([], "node bigint, low bigint")
-    near, far = 1, 1
-    while near < widest:
-        labelled = members.join(roots, members.doc_id == roots.node, "left")
-        labelled = labelled.select("band", "key", "place", "doc_id", F.coalesce("low", "doc_id").alias("root"))
-        later = labelled.select("band", "key", *(F.col(c).alias(f"later_{c}") for c in ("place", "doc_id", "root")))
-        apart = F.col("later_place") - F.col("place")
-        pairs = labelled.join(later, ["band", "key"]).where(apart.between(near, far) & (F.col("root") != F.col("later_root")))
-        pairs = pairs.select(F.col("later_doc_id").alias("node"), F.col("doc_id").alias("low")).distinct()
-        for end in ("node", "low"):
-            pairs = pairs.join(signed.select(F.col("doc_id").alias(end), F.col("signature").alias(f"{end}_signature")), end)
-        pairs = stored(alike(pairs, least_alike))
-        for end in ("node", "low"):
-            pairs = pairs.join(sets.select(F.col("doc_id").alias(end), F.col("shingles").alias(f"{end}_shingles")), end)
-        found = stored(similar_pairs(pairs.select("node", "low", "node_shingles", "low_shingles"), percent))
-        if not found.isEmpty():
-            links = links.unionByName(found)
-            roots = components(links)
-        near, far = far + 1, far * 8
-    return roots
+    pairs = stored(alike(pairs, least_alike))
+    for end in ("node", "low"):
+        pairs = pairs.join(sets.select(F.col("doc_id").alias(end), F.col("shingles").alias(f"{end}_shingles")), end)
+    links = stored(similar_pairs(pairs.select("node", "low", "node_shingles", "low_shingles"), percent))
+    more = stored(links_in_open_buckets(members, components(links), sets, percent))
+    return components(links.unionByName(more))
+
+
+def links_in_open_buckets(members: DataFrame, roots: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """Links (node, low) that join the components inside each bucket of three or more members, as far as they do."""
+    rooted = members.where("members > 2").join(roots, members.doc_id == roots.node, "left")
+    rooted = rooted.select("band", "key", "doc_id", F.coalesce("low", "doc_id").alias("root"))
+    named = F.sum(F.xxhash64("doc_id") % 1_000_000_007), F.sum(F.xxhash64("doc_id", F.lit(1)) % 1_000_000_007)
+    buckets = rooted.groupBy("band", "key").agg(
+        F.count("*").alias("members"), *(name.alias(f"name_{i}") for i, name in enumerate(named)), F.min("root").alias("least"), F.max("root").alias("most")
+    )
+    buckets = buckets.where("least < most").dropDuplicates(["members", "name_0", "name_1"])  # one of those with equal members
+    buckets = buckets.select("band", "key", F.ceil(F.col("members") / BLOCK).alias("blocks"))
+    block = F.pmod(F.xxhash64("doc_id", F.lit(2)), "blocks").alias("block")
+    dealt = rooted.join(buckets, ["band", "key"]).select("band", "key", block, "doc_id", "root").join(sets, "doc_id")
+    blocks = stored(dealt.groupBy("band", "key", "block").agg(F.collect_list(F.struct("doc_id", "root", "shingles")).alias("docs")))
+    others = blocks.select("band", "key", F.col("block").alias("other_block"), F.col("docs").alias("other_docs"))
+    met = blocks.join(others, ["band", "key"]).where("block <= other_block").select("docs", "other_docs")
+
+    def link(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for row in range(batch.num_rows):
+                nodes, lows = links_between(*(read_block(column[row].values) for column in batch.columns), percent)
+                yield pa.RecordBatch.from_arrays([pa.array(nodes, pa.int64()), pa.array(lows, pa.int64())], ["node", "low"])
+
+    return met.mapInArrow(link, "node bigint, low bigint")
+
+
+def read_block(docs: pa.StructArray) -> tuple[np.ndarray, np.ndarray, list[np.ndarray]]:
+    """Ids, roots and shingles of a block's documents."""
+    ids, roots, shingles = docs.flatten()
+    return ids.to_numpy(), roots.to_numpy(), [np.frombuffer(s.as_buffer(), np.uint64) for s in shingles]
+
+
+def links_between(one: tuple, other: tuple, percent: int) -> tuple[list[int], list[int]]:
+    """One link for each two components that any similar pair between two blocks joins.
+
+    The sizes of all intersections come from products of 0/1 matrices over the shingles that both blocks hold.
+    """
+    (ids, roots, sets), (other_ids, other_roots, other_sets) = one, other
+    both = np.intersect1d(np.concatenate(sets), np.concatenate(other_sets))
+    places = [[np.searchsorted(both, s[np.isin(s, both, assume_unique=True)]) for s in block] for block in (sets, other_sets)]
+    shared = np.zeros((len(sets), len(other_sets)))
+    for start in range(0, len(both), SHINGLES_AT_ONCE):
+        held = [np.zeros((len(block), SHINGLES_AT_ONCE), np.float32) for block in places]
+        for matrix, block in zip(held, places, strict=True):
+            for row, place in enumerate(block):
+                first, last = np.searchsorted(place, [start, start + SHINGLES_AT_ONCE])
+                matrix[row, place[first:last] - start] = 1
+        shared += held[0] @ held[1].T
+    sizes, other_sizes = np.array([len(s) for s in sets]), np.array([len(s) for s in other_sets])
+    similar = 100 * shared >= percent * (sizes[:, None] + other_sizes - shared)
+    a, b = np.nonzero(similar & (roots[:, None] != other_roots))
+    _, firsts = np.unique(np.column_stack([roots[a], other_roots[b]]), axis=0, return_index=True)
+    ends = np.sort(np.column_stack([ids[a[firsts]], other_ids[b[firsts]]]), axis=1)
+    return ends[:, 1].tolist(), ends[:, 0].tolist()
 
 
 def alike(pairs: DataFrame, least: int) -> DataFrame:
