@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from wagescope.llm.pretokens import PieceMemory, split_pieces
 
 #: Texts encoded together, pieces merged by one query, and bytes from which a piece counts as long.
-TEXTS_AT_ONCE, PIECES_AT_ONCE, LONG_PIECE = 128, 50_000, 200
+TEXTS_AT_ONCE, PIECES_AT_ONCE, LONG_PIECE = 512, 50_000, 200
 
 #: `symbols` holds each piece's tokens with their position and the token after them, -1 at the end. Each step finds
 #: every piece's leftmost pair of lowest rank (`spot`), drops its left token and turns the right one into the joined

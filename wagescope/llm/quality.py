@@ -56,7 +56,9 @@ def context_sums(texts: Iterator[pa.Array]) -> np.ndarray:
                 pairs, counts = np.unique(np.concatenate([one * BUCKETS + other, other * BUCKETS + one]), return_counts=True)
                 for start in range(0, len(pairs), WORDS_AT_ONCE):
                     some = slice(start, start + WORDS_AT_ONCE)
-                    np.add.at(sums, pairs[some] // BUCKETS, index[pairs[some] % BUCKETS] * counts[some, None])
+                    word, near_word = np.divmod(pairs[some], BUCKETS)
+                    firsts = np.flatnonzero(np.diff(word, prepend=-1))
+                    sums[word[firsts]] += np.add.reduceat(index[near_word] * counts[some, None].astype(np.float32), firsts)
     return sums
 
 
@@ -145,7 +147,7 @@ def quality_scorer(docs: DataFrame, labels: DataFrame, label: str, rows: int) ->
         yield pa.RecordBatch.from_arrays([pa.array([context_sums(b.column(0) for b in batches).tobytes()])], ["sums"])
 
     vectors = np.zeros((BUCKETS, DIMENSIONS), np.float32)
-    for part in sample.select("text").coalesce(8).mapInArrow(sum_contexts, "sums binary").toLocalIterator():
+    for part in sample.select("text").coalesce(8).mapInArrow(sum_contexts, "sums binary").collect():
         vectors += np.frombuffer(part.sums, np.float32).reshape(vectors.shape)
     lengths = np.linalg.norm(vectors, axis=1, keepdims=True)
     vectors = np.where(lengths > 0, vectors / np.maximum(lengths, 1e-9), 0).astype(np.float32) + index_vectors() / ENTRIES
