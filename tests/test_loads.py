@@ -4,14 +4,17 @@ import os
 import tempfile
 import uuid
 
+import pytest
+
 from wagescope import schemas
 from wagescope.sources import loads, published
 
 # A made-up two-record export: a two-line note with quotes and NA pay, then a stray quote and a comma.
-CSV = ('\ufeff"ResponseId","Note","ConvertedCompYearly","Country"\n'
-       '1,"first line\nsecond ""quoted"" line",NA,"N/A"\n'
-       '2,"a ""stray"" quote, then a comma",50000,"Slovakia\tSK"\n'
-       '3,"",NaN,""\n')
+CSV = ('\ufeff"ResponseId","Note","ConvertedCompYearly","Country",'
+       '"DevType","WorkExp","Currency","Employment","LanguageHaveWorkedWith"\n'
+       '1,"first line\nsecond ""quoted"" line",NA,"N/A",a,5d,,,\n'
+       '2,"a ""stray"" quote, then a comma",50000,"Slovakia\tSK",b,5.5,,,\n'
+       '3,"",1e5,"",c, 7 ,,,\n')
 
 
 def _dir():
@@ -28,10 +31,32 @@ def test_survey_csv(spark):
     assert [r.ResponseId for r in rows] == [1, 2, 3]
     assert rows[0].ConvertedCompYearly is None and rows[0].Country is None
     assert rows[1].ConvertedCompYearly == 50000.0 and rows[1].Country == "Slovakia\tSK"
-    assert rows[2].ConvertedCompYearly != rows[2].ConvertedCompYearly and rows[2].Country is None
+    assert rows[2].ConvertedCompYearly == 100000.0 and rows[2].Country is None
+    assert [r.WorkExp for r in rows] == [None, 5.5, 7.0]
     assert table.columns == schemas.SURVEY_RAW.fieldNames()
 
 
+def test_survey_export_without_its_id_column_is_refused(spark):
+    d = _dir()
+    with open(os.path.join(d, "export.csv"), "w", encoding="utf-8") as f:
+        f.write(CSV.replace("ResponseId", "Id"))
+    with pytest.raises(ValueError, match="ResponseId"):
+        loads.read_survey_csv(spark, d)
+
+
+def test_files_of_one_name_in_two_folders_both_load(spark):
+    d = _dir()
+    files = []
+    for day in ("2026-01-01", "2026-01-02"):
+        os.makedirs(f"{d}/{day}")
+        files.append(f"{d}/{day}/day 1+é%.json")
+        with open(files[-1], "w", encoding="utf-8") as f:
+            f.write('{"offer_id": "%s", "_scraped_at": "2026-01-02T06:00:00Z"}\n' % day)
+    assert loads.load_listing_json(spark, files[:1], f"{d}/log") == {files[0]: 1}
+    assert loads.load_listing_json(spark, files, f"{d}/log") == {files[0]: 1, files[1]: 1}
+    assert published.read_appends(spark, f"{d}/log", schemas.LISTING_RAW).count() == 2
+
+
 def test_listing_json_batches(spark):
     d = _dir()
     files = []
@@ -47,7 +72,7 @@ def test_listing_json_batches(spark):
         files.append(path)
     target = f"{d}/log"
     counts = loads.load_listing_json(spark, files, target)
-    assert counts == {"b1.json": 2, "b2.json": 0, "b3.json": 1}
+    assert counts == dict(zip(files, [2, 0, 1], strict=True))
     again = loads.load_listing_json(spark, files, target)
     assert again == counts
     rows = sorted(published.read_appends(spark, target, schemas.LISTING_RAW).collect(), key=lambda r: str(r.offer_id))

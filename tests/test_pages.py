@@ -156,3 +156,9 @@ def test_parser_survives_tag_soup():
         cards, _ = parse_result_page(html)
         assert all(c["title"] is not None and c["href"] is not None for c in cards)
         contact_name(html)
+
+
+def test_a_bare_angle_bracket_stays_inside_its_text():
+    card = {"title": "Analytik, prax < 3 roky", "href": "/o/1?q=1", "company": "C", "location": "L", "pay": None, "age": "dnes", "id": "1"}
+    cards, _ = parse_result_page(render([card], False))
+    assert cards[0]["title"] == "Analytik, prax < 3 roky"

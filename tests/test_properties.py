@@ -33,10 +33,10 @@ def test_replayed_stream_batch_changes_nothing(spark, sf0001):
     raw = tables.listing_scrapes(spark, sf0001)
     rates = tables.fx_rates(spark, sf0001)
     target = f"{tempfile.mkdtemp(prefix='wagescope-stream-')}/{uuid.uuid4().hex}"
-    apply_listing_batch(raw, rates, target, "batch-0")
+    apply_listing_batch(raw, rates, target)
     first = published.read_snapshot(spark, target).collect()
     versions = len(published.commits(spark, target))
-    apply_listing_batch(raw, rates, target, "batch-0")
+    apply_listing_batch(raw, rates, target)
     assert len(published.commits(spark, target)) == versions
     ok, why = rows_equal(published.read_snapshot(spark, target).collect(), first)
     assert ok, why

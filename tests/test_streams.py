@@ -8,6 +8,7 @@ from tests.compare import rows_equal
 from tests.test_pages import render
 from wagescope import schemas
 from wagescope.plans import history, scrape
+from wagescope.sources import published
 from wagescope.streaming import listing_upsert, page_ingest
 
 T0 = datetime.datetime(2026, 2, 1, 6, 0, tzinfo=datetime.timezone.utc)
@@ -46,6 +47,14 @@ def test_page_stream_handles_batches_split_over_files_and_restarts(spark):
     ok, why = rows_equal(streamed, batch.collect())
     assert ok, why
     assert len(streamed) == 27
+    # A second crawl ends too, and a new checkpoint that delivers every page again adds nothing.
+    later = T0 + datetime.timedelta(days=9)
+    new_page = [(later, 1, render([_card(9, 1)], False))]
+    spark.createDataFrame(new_page, schemas.LISTING_PAGES).coalesce(1).write.mode("append").parquet(pages_dir)
+    page_ingest.start_page_ingest(spark, pages_dir, details_dir, log, f"{run}/new", base="https://jobs.example").awaitTermination()
+    page_ingest.finish_page_ingest(spark, details_dir, log, base="https://jobs.example")
+    assert page_ingest.read_log(spark, log).count() == 28
+    assert sorted(published.appended_rows(spark, log).values()) == [1, 9, 9, 9]
 
 
 def test_listing_stream_equals_batch_by_batch_maintenance(spark):
@@ -67,3 +76,8 @@ def test_listing_stream_equals_batch_by_batch_maintenance(spark):
     ok, why = rows_equal(got.collect(), want.collect())
     assert ok, why
     assert got.count() == 3
+    # A new checkpoint on the same fact applies what is new.
+    new = [("4", "Data Engineer", "Firma", "Bratislava", None, "dnes", "https://x/o/4", None, T0 + datetime.timedelta(days=5))]
+    spark.createDataFrame(new, schemas.LISTING_RAW).coalesce(1).write.parquet(f"{run}/next")
+    listing_upsert.start_listing_upsert(spark, f"{run}/next", rates, target, f"{run}/new").awaitTermination()
+    assert listing_upsert.read_listing_fact(spark, target).count() == 4

@@ -18,6 +18,7 @@ from wagescope.functions.rules import ACCEPTED_SALARY_PERIODS, ACCEPTED_TIERS, R
 from wagescope.operators import incremental, quality
 from wagescope.plans import build, history, listings, marts, reports, scrape, survey
 from wagescope.sources import loads, published, tables
+from wagescope.streaming import page_ingest
 
 # Instant at which the registered freshness job grades the sources.
 FRESHNESS_AS_OF = "2027-01-07T00:00:00Z"
@@ -143,6 +144,18 @@ def build_fact_compensation(spark, data_dir, full_refresh=True, raw=None) -> Dat
     )
 
 
+def compensation(spark, data_dir) -> DataFrame:
+    """The rows of the compensation fact, computed from the raw tables without writing anything."""
+    raw, countries = tables.survey_responses(spark, data_dir), tables.countries(spark, data_dir)
+    return survey.survey_pipeline(raw, countries, tables.fx_rates(spark, data_dir))["fact_compensation_source"]
+
+
+def job_listings(spark, data_dir) -> DataFrame:
+    """The rows of the listing fact, computed from the raw tables without writing anything."""
+    raw = tables.listing_scrapes(spark, data_dir)
+    return listings.fact_job_listings_since(raw, tables.fx_rates(spark, data_dir))(None)
+
+
 def build_fact_job_listings(spark, data_dir, full_refresh=True, raw=None, target=None) -> DataFrame:
     """Refresh the listing fact of ``data_dir`` and return it as written."""
     raw = raw if raw is not None else tables.listing_scrapes(spark, data_dir)
@@ -175,7 +188,8 @@ def build_salary_by_region(spark, data_dir, fact=None):
 
 def build_job_market_kpis(spark, data_dir, segments=None):
     segments = segments if segments is not None else build_salary_by_region(spark, data_dir)
-    return _publish(spark, data_dir, "job_market_kpis", marts.job_market_kpis(segments))
+    # Reading a table back loses its order.
+    return marts.order_by_tier(_publish(spark, data_dir, "job_market_kpis", marts.job_market_kpis(segments)))
 
 
 def salary_by_region(spark, data_dir):
@@ -185,7 +199,7 @@ def salary_by_region(spark, data_dir):
 
 def segment_quantiles_approx(spark, data_dir):
     """Per-segment USD quartiles from a bounded-memory sketch, exact counts."""
-    return marts.segment_quantiles_approx(build_fact_compensation(spark, data_dir))
+    return marts.segment_quantiles_approx(compensation(spark, data_dir))
 
 
 def job_market_kpis(spark, data_dir):
@@ -195,7 +209,7 @@ def job_market_kpis(spark, data_dir):
 
 def role_benchmark_rollup(spark, data_dir):
     """Per role family: weighted mean pay, extreme country medians, respondents."""
-    return marts.role_benchmark_rollup(build_job_market_kpis(spark, data_dir))
+    return marts.role_benchmark_rollup(marts.job_market_kpis(marts.salary_by_region(compensation(spark, data_dir))))
 
 
 def listings_vs_benchmark(spark, data_dir):
@@ -217,41 +231,45 @@ def dim_role_family(spark, data_dir):
 
 def check_salary_floor(spark, data_dir):
     """Published segments whose USD median is under 15,000."""
-    return marts.check_salary_floor(build_salary_by_region(spark, data_dir))
+    return marts.check_salary_floor(marts.salary_by_region(compensation(spark, data_dir)))
 
 
-def slice_segments(spark, data_dir):
-    """Published segments of EU member countries (all regions, roles and tiers)."""
-    segments = build_salary_by_region(spark, data_dir)
-    return marts.slice_segments(segments, marts.dim_country(tables.countries(spark, data_dir)))
+def slice_segments(spark, data_dir, fact=None, regions=None, roles=None, tiers=None, eu_member=True):
+    """Segments by region, role, tier and EU membership; by default all of EU member countries."""
+    segments = marts.salary_by_region(fact if fact is not None else compensation(spark, data_dir))
+    dimension = marts.dim_country(tables.countries(spark, data_dir))
+    return marts.slice_segments(segments, dimension, regions, roles, tiers, eu_member)
 
 
 # -------------------------------------------------------------------- reports
 
 
-def salary_scorecard(spark, data_dir):
-    """Europe-wide median pay of senior data engineers."""
-    return reports.salary_scorecard(build_fact_compensation(spark, data_dir))
+# Reports write nothing. They read `fact`, such as a published one, or else compute its rows.
+
+
+def salary_scorecard(spark, data_dir, fact=None, role=reports.DATA_ENGINEERING, tier="Senior"):
+    """Europe-wide median pay of one role and tier, by default of senior data engineers."""
+    return reports.salary_scorecard(fact if fact is not None else compensation(spark, data_dir), role, tier)
 
 
-def median_by_country(spark, data_dir):
-    """Median pay per country, all roles and tiers."""
-    return reports.median_by_country(build_fact_compensation(spark, data_dir))
+def median_by_country(spark, data_dir, fact=None, role=None, tier=None):
+    """Median pay per country, by default of all roles and tiers."""
+    return reports.median_by_country(fact if fact is not None else compensation(spark, data_dir), role, tier)
 
 
 def country_role_heatmap(spark, data_dir):
     """Median pay per country and data role family, one column per family."""
-    return reports.country_role_heatmap(build_fact_compensation(spark, data_dir))
+    return reports.country_role_heatmap(compensation(spark, data_dir))
 
 
 def salary_by_year(spark, data_dir):
     """Median pay per survey year."""
-    return reports.salary_by_year(build_fact_compensation(spark, data_dir))
+    return reports.salary_by_year(compensation(spark, data_dir))
 
 
 def listing_pay_by_city(spark, data_dir):
     """Median advertised yearly EUR pay per city and role family (5+ paid listings)."""
-    return reports.listing_pay_by_city(build_fact_job_listings(spark, data_dir))
+    return reports.listing_pay_by_city(job_listings(spark, data_dir))
 
 
 def listing_pay_trend(spark, data_dir):
@@ -261,7 +279,7 @@ def listing_pay_trend(spark, data_dir):
 
 def remote_share_by_role(spark, data_dir):
     """Share of remote listings per role family and seniority."""
-    return reports.remote_share_by_role(build_fact_job_listings(spark, data_dir))
+    return reports.remote_share_by_role(job_listings(spark, data_dir))
 
 
 # ------------------------------------------------------------------- listings
@@ -378,17 +396,14 @@ def attach_contacts(spark, data_dir):
     return cards.select("_scraped_at", "page_num", "card_pos", "url", "contact_name")
 
 
-def ingest_pages(spark, data_dir, log_path, tag):
-    """Append the rows of the stored pages to the raw listing log at ``log_path``.
+def ingest_pages(spark, data_dir, log_path):
+    """Append the rows of the stored pages to the raw listing log at ``log_path`` and return the log.
 
-    Returns ``(appended_rows, rows_per_batch)``; a tag already in the log is
-    not appended again.
+    A scrape batch already in the log is not appended again. The commit log
+    keeps the number of rows of each batch; ``published.appended_rows`` reads it.
     """
-    rows = scrape.ingest_rows(tables.listing_pages(spark, data_dir), tables.detail_pages(spark, data_dir))
-    published.append_batch(rows, log_path, tag)
-    appended = published.read_appends(spark, log_path, schemas.LISTING_RAW)
-    per_batch = appended.groupBy("_scraped_at").agg(F.count("*").alias("rows_appended"))
-    return appended, per_batch
+    page_ingest.apply_page_batch(tables.listing_pages(spark, data_dir), tables.detail_pages(spark, data_dir), log_path)
+    return published.read_appends(spark, log_path, schemas.LISTING_RAW)
 
 
 def _new_log(spark, data_dir, name):
@@ -398,8 +413,7 @@ def _new_log(spark, data_dir, name):
 
 def scrape_page_ingest(spark, data_dir):
     """Turn stored pages into raw listing rows appended to a raw listing log."""
-    appended, _ = ingest_pages(spark, data_dir, _new_log(spark, data_dir, "page_ingest"), "stored-pages")
-    return appended
+    return ingest_pages(spark, data_dir, _new_log(spark, data_dir, "page_ingest"))
 
 
 def daily_listing_refresh(spark, data_dir):
@@ -408,7 +422,7 @@ def daily_listing_refresh(spark, data_dir):
     log = _new_log(spark, data_dir, "daily")
     base = tables.listing_scrapes(spark, data_dir)
     build_fact_job_listings(spark, data_dir, full_refresh=True, raw=base, target=target)
-    appended, _ = ingest_pages(spark, data_dir, log, "stored-pages")
+    appended = ingest_pages(spark, data_dir, log)
     combined = base.unionByName(appended)
     return build_fact_job_listings(spark, data_dir, full_refresh=False, raw=combined, target=target)
 

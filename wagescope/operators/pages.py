@@ -56,6 +56,7 @@ class _ResultPage(HTMLParser):
 
     def __init__(self):
         super().__init__(convert_charrefs=True)
+        self.text = ""
         self.stack = []  # open elements: [tag, classes]
         self.cards = []
         self.card = None
@@ -83,6 +84,7 @@ class _ResultPage(HTMLParser):
         self.captures.append([field, len(self.stack), [], joiner])
 
     def handle_starttag(self, tag, attrs):
+        self._end_text()
         classes = _classes(attrs)
         if tag == "li" and "list-row" in classes:
             if self.card is not None:
@@ -131,6 +133,7 @@ class _ResultPage(HTMLParser):
             self.stack.append([tag, classes])
 
     def handle_startendtag(self, tag, attrs):
+        self._end_text()
         self.handle_starttag(tag, attrs)
         if tag not in VOID_TAGS and self.stack and self.stack[-1][0] == tag:
             self._pop_to(len(self.stack) - 1)
@@ -160,20 +163,24 @@ class _ResultPage(HTMLParser):
             self.prev_li_active = False
 
     def handle_endtag(self, tag):
+        self._end_text()
         for i in range(len(self.stack) - 1, -1, -1):
             if self.stack[i][0] == tag:
                 self._pop_to(i)
                 return
 
     def handle_data(self, data):
-        if not self.captures:
-            return
-        piece = data.strip()
+        self.text += data
+
+    def _end_text(self):
+        """Take the text since the last tag as one piece; the parser hands a bare `<` over on its own."""
+        piece, self.text = self.text.strip(), ""
         if piece:
             for cap in self.captures:
                 cap[2].append(piece)
 
     def result(self):
+        self._end_text()
         self._pop_to(0)
         return [c for c in self.cards if c["_title_seen"] and c["_link_seen"]]
 

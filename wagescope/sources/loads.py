@@ -9,7 +9,7 @@
 * ``stamp_batch``, ``overwrite_raw``: stamp a load and replace a raw table.
 """
 
-import os
+import re
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -20,6 +20,9 @@ from wagescope.sources.published import append_batches, publish_snapshot
 # Field texts that stand for a missing value in a survey export.
 NULL_TOKENS = ["NA", "N/A", "null", "NULL", ""]
 
+# Texts that are numbers. A cast alone also takes type suffixes, as in 5d.
+NUMBER = r"^\s*[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?\s*$"
+
 
 def stamp_batch(df: DataFrame, column: str, at) -> DataFrame:
     """Give every row of a load the same instant ``at`` (a Column, string or datetime)."""
@@ -41,7 +44,7 @@ def read_survey_csv(spark: SparkSession, path: str) -> DataFrame:
     """The survey columns of a CSV export, typed, with null tokens mapped.
 
     Columns are picked by header name, so their order in the file and any
-    extra columns do not matter; a missing survey column reads as NULL. Multi-line records cannot be split inside a
+    extra columns do not matter; an export without one of them is refused. Multi-line records cannot be split inside a
     file, so each file is read by one task; loading converts it to Parquet
     once so that everything downstream reads splittable columns.
     """
@@ -56,15 +59,17 @@ def read_survey_csv(spark: SparkSession, path: str) -> DataFrame:
         .option("emptyValue", "")
         .csv(path)
     )
-    present = set(raw.columns)
+    wanted = [name for name in schemas.SURVEY_RAW.fieldNames() if name != "_bq_loaded_at"]
+    missing = [name for name in wanted if name not in raw.columns]
+    if missing:
+        raise ValueError(f"the survey export {path} lacks the columns {', '.join(missing)}")
     cols = []
     for field in schemas.SURVEY_RAW.fields:
         if field.name == "_bq_loaded_at":
             continue
-        # A column the export lacks reads as NULL rather than failing the load.
-        value = _mapped(field.name) if field.name in present else F.lit(None).cast("string")
+        value = _mapped(field.name)
         if field.dataType.typeName() != "string":
-            value = value.try_cast(field.dataType)
+            value = F.when(value.rlike(NUMBER), value).try_cast(field.dataType)
         cols.append(value.alias(field.name))
     return raw.select(*cols)
 
@@ -90,7 +95,7 @@ def read_listing_json(spark: SparkSession, paths) -> DataFrame:
     text_schema = ", ".join(f"`{f.name}` string" for f in schemas.LISTING_RAW.fields)
     df = spark.read.schema(text_schema).json(paths)
     return df.select(
-        F.col("_metadata.file_name").alias("_file"),
+        F.regexp_replace("_metadata.file_path", "^file:/+", "file:/").alias("_file"),
         *[F.col(f.name) for f in schemas.LISTING_RAW.fields if f.name != "_scraped_at"],
         F.col("_scraped_at").cast("timestamp").alias("_scraped_at"),
     )
@@ -99,14 +104,25 @@ def read_listing_json(spark: SparkSession, paths) -> DataFrame:
 def load_listing_json(spark: SparkSession, paths, target: str) -> dict:
     """Append each delivered JSON-lines file to the raw listing folder ``target``.
 
-    All pending files are written by one Spark job, one partition per file,
-    and committed together with one row count per file; a file already
-    committed is skipped and an empty file adds nothing. Returns
-    ``{file name: rows appended}``.
+    Files are known by their full path. All pending files are read and written
+    by one Spark job and committed together with one row count per file; a file
+    already committed is not read again and an empty file adds nothing. Returns
+    ``{path: rows appended}``.
     """
-    paths = list(paths)
-    rows = read_listing_json(spark, paths).withColumnRenamed("_file", "_batch")
-    return append_batches(rows, target, "_batch", [os.path.basename(p) for p in paths])
+    by_name = {_full_name(spark, path): path for path in paths}
+
+    def read(names):
+        return read_listing_json(spark, [by_name[name] for name in names])
+
+    counts = append_batches(spark, read, target, "_file", list(by_name))
+    return {path: counts[name] for name, path in by_name.items()}
+
+
+def _full_name(spark: SparkSession, path: str) -> str:
+    """The name that Spark's file metadata gives the file at ``path``."""
+    file = spark._jvm.org.apache.hadoop.fs.Path(path)
+    name = file.getFileSystem(spark._jsc.hadoopConfiguration()).makeQualified(file).toUri().toString()
+    return re.sub("^file:/+", "file:/", name)
 
 
 def load_countries(spark: SparkSession, path: str) -> DataFrame:

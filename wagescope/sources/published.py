@@ -1,16 +1,17 @@
 """Publishing tables so that readers never see a partial result.
 
 A published table is a folder holding complete Parquet versions in their own
-sub-folders plus a small append-only commit log (``commit_log``, JSON lines).
-A write goes to a fresh sub-folder first; only after Spark's job commit has
-succeeded does one commit row make it visible. Readers follow the log:
+sub-folders plus a small append-only commit log (``commit_log``, one folder of
+JSON lines per commit, so that writers never share a folder). A write goes to a
+fresh sub-folder first; only after Spark's job commit has succeeded does one
+commit row make it visible. Readers follow the log:
 
 * a *snapshot* commit replaces the table (facts, marts, dimensions);
 * an *append* commit adds a batch (raw logs). An append carries a tag, and a
   tag that is already committed is skipped, so a replayed batch never lands
   twice.
 
-There is one writer per table. Old versions stay on disk for readers that
+Every commit ranks above the ones before it, whatever the clock says. Old versions stay on disk for readers that
 still hold them; removing them is left to the storage's retention policy.
 """
 
@@ -19,7 +20,6 @@ import uuid
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 COMMIT_SCHEMA = "seq long, kind string, dir string, tag string, rows long, committed_at double"
 
@@ -31,7 +31,7 @@ def _commit_path(path: str) -> str:
 def commits(spark: SparkSession, path: str) -> list:
     """Commit rows of the table at ``path``, oldest first; empty when it does not exist."""
     try:
-        rows = spark.read.schema(COMMIT_SCHEMA).json(_commit_path(path)).collect()
+        rows = spark.read.schema(COMMIT_SCHEMA).json(f"{_commit_path(path)}/*").collect()
     except AnalysisException:
         return []
     return sorted(rows, key=lambda r: r.seq)
@@ -47,12 +47,14 @@ def _next_seq(log) -> int:
     return max(now, log[-1].seq + 1) if log else now
 
 
+def _write_entries(spark, path, entries):
+    """Add commit rows ``(seq, kind, dir, tag, rows, committed_at)`` in a folder of their own."""
+    folder = f"{_commit_path(path)}/{entries[0][0]:020d}-{uuid.uuid4().hex[:8]}"
+    spark.createDataFrame(entries, COMMIT_SCHEMA).coalesce(1).write.json(folder)
+
+
 def _commit(spark, path, kind, data_dir, tag, rows, log):
-    seq = _next_seq(log)
-    entry = [(seq, kind, data_dir, tag, rows, time.time())]
-    spark.createDataFrame(entry, COMMIT_SCHEMA).coalesce(1).write.mode("append").json(
-        _commit_path(path)
-    )
+    _write_entries(spark, path, [(_next_seq(log), kind, data_dir, tag, rows, time.time())])
 
 
 def publish_snapshot(df: DataFrame, path: str, tag: str = None) -> DataFrame:
@@ -61,8 +63,7 @@ def publish_snapshot(df: DataFrame, path: str, tag: str = None) -> DataFrame:
     data_dir = _new_dir(path, "snapshot")
     df.write.parquet(data_dir)
     written = spark.read.schema(df.schema).parquet(data_dir)
-    # A snapshot replaces everything before it, so the log need not be read first.
-    _commit(spark, path, "snapshot", data_dir, tag, None, [])
+    _commit(spark, path, "snapshot", data_dir, tag, None, commits(spark, path))
     return written
 
 
@@ -75,50 +76,36 @@ def read_snapshot(spark: SparkSession, path: str, schema=None):
     return reader.parquet(snaps[-1].dir)
 
 
-def committed_tags(spark: SparkSession, path: str) -> set:
-    return {c.tag for c in commits(spark, path) if c.tag is not None}
-
-
-def append_batch(df: DataFrame, path: str, tag: str) -> int:
-    """Append ``df`` to the table once per ``tag``; returns the rows the tag added."""
-    spark = df.sparkSession
-    log = commits(spark, path)
-    for c in log:
-        if c.tag == tag:
-            return c.rows
-    data_dir = _new_dir(path, "append")
-    df.write.parquet(data_dir)
-    rows = spark.read.parquet(data_dir).count()
-    _commit(spark, path, "append", data_dir, tag, rows, log)
-    return rows
+def appended_rows(spark: SparkSession, path: str) -> dict:
+    """How many rows each committed tag appended to the table at ``path``."""
+    return {c.tag: c.rows for c in commits(spark, path) if c.kind == "append"}
 
 
-def append_batches(df: DataFrame, path: str, batch_col: str, tags) -> dict:
+def append_batches(spark: SparkSession, read, path: str, batch_col: str, tags) -> dict:
     """Append several batches at once, one commit row (with its row count) per batch.
 
-    ``df`` carries the batch tag in ``batch_col``; ``tags`` lists every batch
-    of the delivery, empty ones included. Pending batches are written by one
-    job, partitioned by batch, and committed together; committed tags are
-    skipped. Returns ``{tag: rows}`` for all ``tags``.
+    ``tags`` lists every batch of the delivery, empty ones included. ``read``
+    takes the tags that are not committed yet and returns exactly their rows,
+    with the tag in ``batch_col``. They are written by one job and committed
+    together. Returns ``{tag: rows}`` for all ``tags``.
     """
-    spark = df.sparkSession
     log = commits(spark, path)
     done = {c.tag: c.rows for c in log if c.tag is not None}
     pending = [t for t in tags if t not in done]
     counts = {}
     if pending:
         data_dir = _new_dir(path, "append")
-        df.where(F.col(batch_col).isin(pending)).write.partitionBy(batch_col).parquet(data_dir)
+        read(pending).write.parquet(data_dir)
         written = spark.read.parquet(data_dir) if _has_rows(spark, data_dir) else None
         if written is not None:
             counts = {r[0]: r[1] for r in written.groupBy(batch_col).count().collect()}
+        if not counts.keys() <= set(pending):
+            raise ValueError(f"rows of unknown batches: {sorted(counts.keys() - set(pending))[:3]}")
         seq = _next_seq(log)
         now = time.time()
         entries = [(seq + i, "append", data_dir if counts.get(t, 0) else None, t, counts.get(t, 0), now)
                    for i, t in enumerate(pending)]
-        spark.createDataFrame(entries, COMMIT_SCHEMA).coalesce(1).write.mode("append").json(
-            _commit_path(path)
-        )
+        _write_entries(spark, path, entries)
     return {t: done.get(t, counts.get(t, 0)) for t in tags}
 
 
@@ -137,9 +124,4 @@ def read_appends(spark: SparkSession, path: str, schema):
             dirs.append(c.dir)
     if not dirs:
         return None
-    names = [f.name for f in schema.fields]
-    parts = [spark.read.parquet(d).select(*names) for d in dirs]
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    return spark.read.schema(schema).parquet(*dirs)

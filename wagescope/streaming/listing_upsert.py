@@ -2,10 +2,9 @@
 
 New raw listing files are read with Structured Streaming; each micro-batch
 is applied to the fact table as an incremental refresh and published as a
-new version in one commit, tagged with the micro-batch id. Progress lives in
-the stream's checkpoint folder, and a micro-batch replayed after a failure
-finds its tag already committed and is skipped, so no batch is applied twice
-or lost.
+new version in one commit. Progress lives in the stream's checkpoint folder.
+Only rows stamped after the fact's newest stamp are merged, so a micro-batch
+replayed after a failure, or by a new checkpoint, changes nothing.
 
 Each micro-batch may hold several whole scrape batches. Per offer and scrape
 batch the tie-broken newest row is taken; when it passes the staging filters
@@ -21,22 +20,21 @@ from pyspark.sql import DataFrame, SparkSession
 from wagescope import schemas
 from wagescope.operators.incremental import after_mark, merge_upsert, newest_stamp_micros
 from wagescope.plans.history import incremental_listing_fact
-from wagescope.sources.published import committed_tags, publish_snapshot, read_snapshot
+from wagescope.sources.published import publish_snapshot, read_snapshot
 
 
-def apply_listing_batch(batch: DataFrame, rates: DataFrame, target_path: str, tag: str) -> None:
+def apply_listing_batch(batch: DataFrame, rates: DataFrame, target_path: str) -> None:
     """Merge one micro-batch of raw listing rows into the fact at ``target_path``."""
     spark = batch.sparkSession
-    if tag in committed_tags(spark, target_path):
-        return
     changes = incremental_listing_fact(batch, rates)
     current = read_snapshot(spark, target_path, changes.schema)
     mark = None if current is None else newest_stamp_micros(current, "_scraped_at")
     if mark is None:
-        merged = changes
-    else:
-        merged = merge_upsert(current, after_mark(changes, "_scraped_at", mark), "listing_id")
-    publish_snapshot(merged, target_path, tag=tag)
+        publish_snapshot(changes, target_path)
+        return
+    changes = after_mark(changes, "_scraped_at", mark)
+    if not changes.isEmpty():
+        publish_snapshot(merge_upsert(current, changes, "listing_id"), target_path)
 
 
 def start_listing_upsert(
@@ -58,7 +56,7 @@ def start_listing_upsert(
     stream = reader.parquet(source_dir)
 
     def each(batch: DataFrame, batch_id: int) -> None:
-        apply_listing_batch(batch, rates, target_path, f"stream-batch-{batch_id}")
+        apply_listing_batch(batch, rates, target_path)
 
     return (
         stream.writeStream.foreachBatch(each)

@@ -8,11 +8,10 @@ and detail pages is in place.
 
 Each micro-batch adds its pages to the pages still waiting, ingests the
 complete batches (parse, keep the pages a crawl reached, attach recruiter
-names from the detail pages, append the rows to the log in one commit) and
-keeps the newest batch waiting in a small pending table. Both writes carry the
-micro-batch id as their tag; a micro-batch replayed after a failure finds its
-tags committed and changes nothing, so stops and restarts lose and duplicate
-nothing. Progress lives in the stream's checkpoint folder.
+names from the detail pages, append the rows to the log) and keeps the newest
+batch waiting in a small pending table. The log knows each scrape batch by its
+stamp, so pages replayed after a failure, or by a new checkpoint, add nothing.
+Progress lives in the stream's checkpoint folder.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -20,21 +19,27 @@ from pyspark.sql import functions as F
 
 from wagescope import schemas
 from wagescope.plans.scrape import DEFAULT_BASE_URL, MAX_PAGES, ingest_rows
-from wagescope.sources.published import (
-    append_batch,
-    committed_tags,
-    publish_snapshot,
-    read_appends,
-    read_snapshot,
-)
+from wagescope.sources.published import append_batches, publish_snapshot, read_appends, read_snapshot
 
 
-def apply_page_batch(pages: DataFrame, details: DataFrame, log_path: str, tag: str,
-                     base: str = DEFAULT_BASE_URL, max_pages: int = MAX_PAGES) -> int:
-    """Append the listing rows of complete scrape batches; returns rows appended."""
-    stamps = pages.select("_scraped_at").distinct()
-    batch_details = details.join(stamps, "_scraped_at", "left_semi")
-    return append_batch(ingest_rows(pages, batch_details, base, max_pages), log_path, tag)
+def apply_page_batch(pages: DataFrame, details: DataFrame, log_path: str,
+                     base: str = DEFAULT_BASE_URL, max_pages: int = MAX_PAGES) -> dict:
+    """Append the listing rows of complete scrape batches, each once.
+
+    Returns the rows appended per batch, by stamp in microseconds.
+    """
+    stamp = F.unix_micros("_scraped_at")
+    stamps = {str(row[0]): row[0] for row in pages.select(stamp).distinct().collect()}
+
+    def read(tags):
+        wanted = [stamps[tag] for tag in tags]
+        # Literal bounds reach the scan, so only the detail pages of these batches are read.
+        bounds = [F.timestamp_micros(F.lit(bound)) for bound in (min(wanted), max(wanted))]
+        wanted = F.col("_scraped_at").between(*bounds) & stamp.isin(wanted)
+        rows = ingest_rows(pages.where(wanted), details.where(wanted), base, max_pages)
+        return rows.withColumn("_batch", stamp.cast("string"))
+
+    return append_batches(pages.sparkSession, read, log_path, "_batch", sorted(stamps))
 
 
 def _waiting(spark: SparkSession, pending_path: str) -> DataFrame:
@@ -42,24 +47,22 @@ def _waiting(spark: SparkSession, pending_path: str) -> DataFrame:
     return current if current is not None else spark.createDataFrame([], schemas.LISTING_PAGES)
 
 
-def advance(pages: DataFrame, details: DataFrame, log_path: str, pending_path: str, tag: str,
+def advance(pages: DataFrame, details: DataFrame, log_path: str, pending_path: str,
             finished: bool = False, base: str = DEFAULT_BASE_URL, max_pages: int = MAX_PAGES) -> None:
     """Ingest every complete batch among the waiting and new pages; keep the rest waiting.
 
     With ``finished`` the crawl is over and every waiting batch is complete.
     """
     spark = pages.sparkSession
-    arrived = _waiting(spark, pending_path).unionByName(pages.select(*schemas.LISTING_PAGES.fieldNames()))
+    arrived = _waiting(spark, pending_path).unionByName(pages.select(*schemas.LISTING_PAGES.fieldNames())).distinct()
     newest = arrived.agg(F.max(F.unix_micros("_scraped_at"))).first()[0]
     if newest is None:
         return
     newest_col = F.timestamp_micros(F.lit(newest))
     complete = arrived if finished else arrived.where(F.col("_scraped_at") < newest_col)
-    if tag not in committed_tags(spark, log_path):
-        apply_page_batch(complete, details, log_path, tag, base, max_pages)
-    if tag not in committed_tags(spark, pending_path):
-        still = arrived.where(F.lit(False)) if finished else arrived.where(F.col("_scraped_at") >= newest_col)
-        publish_snapshot(still, pending_path, tag=tag)
+    apply_page_batch(complete, details, log_path, base, max_pages)
+    still = arrived.where(F.lit(False)) if finished else arrived.where(F.col("_scraped_at") >= newest_col)
+    publish_snapshot(still, pending_path)
 
 
 def start_page_ingest(
@@ -85,8 +88,7 @@ def start_page_ingest(
     def each(batch: DataFrame, batch_id: int) -> None:
         # Listed afresh per micro-batch, so detail pages stored since the last one are seen.
         details = spark.read.schema(schemas.DETAIL_PAGES).parquet(details_dir)
-        advance(batch, details, log_path, pending_path(log_path), f"stream-batch-{batch_id}",
-                base=base, max_pages=max_pages)
+        advance(batch, details, log_path, pending_path(log_path), base=base, max_pages=max_pages)
 
     return (
         stream.writeStream.foreachBatch(each)
@@ -96,12 +98,11 @@ def start_page_ingest(
     )
 
 
-def finish_page_ingest(spark: SparkSession, details_dir: str, log_path: str, tag: str = "crawl-finished",
-                       base: str = DEFAULT_BASE_URL, max_pages: int = MAX_PAGES) -> None:
+def finish_page_ingest(spark: SparkSession, details_dir: str, log_path: str, base: str = DEFAULT_BASE_URL, max_pages: int = MAX_PAGES) -> None:
     """Ingest the batches still waiting once no further pages will arrive."""
     details = spark.read.schema(schemas.DETAIL_PAGES).parquet(details_dir)
     empty = spark.createDataFrame([], schemas.LISTING_PAGES)
-    advance(empty, details, log_path, pending_path(log_path), tag, finished=True, base=base, max_pages=max_pages)
+    advance(empty, details, log_path, pending_path(log_path), finished=True, base=base, max_pages=max_pages)
 
 
 def pending_path(log_path: str) -> str:
