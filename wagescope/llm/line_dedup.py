@@ -30,6 +30,12 @@ def rarity_table(docs: DataFrame) -> Column:
     return F.split(F.lit(",".join(map(str, levels))), ",").cast("array<bigint>")
 
 
+def bits(half: int) -> Column:
+    """One half of a 128-bit map of the words in `ranked`."""
+    bit = f"if(word & 64 = {half}, shiftleft(1L, cast(word & 63 AS int)), 0L)"
+    return F.expr(f"aggregate(ranked, 0L, (bits, word) -> bits | {bit})")
+
+
 def outlines(docs: DataFrame, similarity: float) -> DataFrame:
     """Every line that has words: its size, rarest words, a bitmap of all words, and two hashes that name its word set.
 
@@ -43,7 +49,8 @@ def outlines(docs: DataFrame, similarity: float) -> DataFrame:
     return lines.select(
         *KEY,
         size.alias("size"),
-        F.expr("aggregate(ranked, 0L, (bits, word) -> bits | shiftleft(1L, cast(word & 63 AS int)))").alias("bitmap"),
+        bits(0).alias("low_bits"),
+        bits(64).alias("high_bits"),
         F.slice("ranked", F.lit(1), (size - F.ceil(size * similarity - 1e-9) + 1).cast("int")).alias("rarest"),
         F.xxhash64("ranked").alias("set_a"),
         F.xxhash64(F.lit(1), "ranked").alias("set_b"),
@@ -52,7 +59,7 @@ def outlines(docs: DataFrame, similarity: float) -> DataFrame:
 
 def rare_words(lines: DataFrame) -> DataFrame:
     """One row per line and rare word: the word's place in the order of rarity, and what the filters need."""
-    return lines.select(*KEY, "size", "bitmap", F.posexplode("rarest").alias("place", "word"))
+    return lines.select(*KEY, "size", "low_bits", "high_bits", F.posexplode("rarest").alias("place", "word"))
 
 
 def may_repeat(similarity: float) -> Column:
@@ -64,7 +71,7 @@ def may_repeat(similarity: float) -> Column:
     shared = F.ceil((size + other) * (similarity / (1 + similarity)) - 1e-9)
     possible = F.least(place, other_place) + F.least(size - place, other - other_place)
     earlier = F.struct("early.doc_id", "early.line") < F.struct("late.doc_id", "late.line")
-    differing = F.bit_count(F.col("late.bitmap").bitwiseXOR(F.col("early.bitmap")))
+    differing = sum(F.bit_count(F.col(f"late.{half}").bitwiseXOR(F.col(f"early.{half}"))) for half in ("low_bits", "high_bits"))
     return (F.col("late.word") == F.col("early.word")) & earlier & (possible >= shared) & (differing <= size + other - 2 * shared)
 
 
@@ -90,7 +97,7 @@ def first_lines(docs: DataFrame, lines: DataFrame, similarity: float) -> DataFra
     with the few first ones and not with all others.
     """
     in_order = F.row_number().over(Window.partitionBy("set_a", "set_b").orderBy(*KEY))
-    firsts = stored(lines.withColumn("place", in_order).where("place = 1").select(*KEY, "size", "bitmap", "rarest"))
+    firsts = stored(lines.withColumn("place", in_order).where("place = 1").select(*KEY, "size", "low_bits", "high_bits", "rarest"))
     late, early = rare_words(firsts).alias("late"), rare_words(firsts).alias("early")
     found = stored(late.join(early, may_repeat(similarity), "left_semi").select(*KEY).distinct())
     doubtful = stored(firsts.join(found, KEY, "left_semi"))
