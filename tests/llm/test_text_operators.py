@@ -102,6 +102,20 @@ def test_line_dedup_equals_brute_force(docs):
     assert 1 not in cut and 4 in cut and 6 in cut
 
 
+@pytest.mark.parametrize("size", [20, 260])
+def test_line_dedup_of_lines_that_drift_apart(spark, size):
+    # Made-up lines: each changes a few words of the one before, so that late ones resemble each other but not the first.
+    lines = [[f"w{n}" for n in range(size)]]
+    for step in range(1, 30):
+        changed = {(step * 7 + k) % size for k in range(size // 12 + size // 8 * (step % 3 == 0))}
+        lines.append([f"s{step}x{n}" if n in changed else word for n, word in enumerate(lines[-1])])
+    docs = spark.createDataFrame([(i, " ".join(line)) for i, line in enumerate(lines)], "doc_id long, text string")
+    sets = [set(line) for line in lines]
+    expected = {i for i, one in enumerate(sets) if any(len(one & other) >= 0.8 * len(one | other) for other in sets[:i])}
+    assert 0 < len(expected) < len(lines) - 1
+    assert {row.doc_id for row in line_dedup.repeated_lines(docs).where("n_removed > 0").collect()} == expected
+
+
 def test_benchmark_passages_are_found(spark, docs):
     items = [(1, SENTENCE), (2, "Lazy, DOG"), (3, None), (4, ""), (10, SENTENCE + " and more")]
     found = by_id(decontaminate.benchmark_overlap(docs, spark.createDataFrame(items, "item_id bigint, text string")))

@@ -11,6 +11,8 @@ from wagescope.llm.stored import stored
 
 #: Words share this many hashed counters, which order them by rarity.
 COUNTERS = 1 << 16
+#: Lines of up to this many distinct words carry their words into a join; for longer ones, that would cost too much.
+SHORT_LINE = 200
 KEY = ["doc_id", "line"]
 
 
@@ -57,9 +59,9 @@ def outlines(docs: DataFrame, similarity: float) -> DataFrame:
     )
 
 
-def rare_words(lines: DataFrame) -> DataFrame:
+def rare_words(lines: DataFrame, *more: str) -> DataFrame:
     """One row per line and rare word: the word's place in the order of rarity, and what the filters need."""
-    return lines.select(*KEY, "size", "low_bits", "high_bits", F.posexplode("rarest").alias("place", "word"))
+    return lines.select(*KEY, "size", "low_bits", "high_bits", *more, F.posexplode("rarest").alias("place", "word"))
 
 
 def may_repeat(similarity: float) -> Column:
@@ -75,39 +77,54 @@ def may_repeat(similarity: float) -> Column:
     return (F.col("late.word") == F.col("early.word")) & earlier & (possible >= shared) & (differing <= size + other - 2 * shared)
 
 
-def confirmed(pairs: DataFrame, docs: DataFrame, similarity: float) -> DataFrame:
-    """The late lines of those pairs whose words really are similar."""
-    ends = [pairs.select(F.col(f"{end}_doc_id").alias("doc_id"), F.col(f"{end}_line").alias("line")) for end in ("late", "early")]
-    wanted = stored(ends[0].union(ends[1]).distinct())
+def word_sets(docs: DataFrame, wanted: DataFrame) -> DataFrame:
+    """The distinct words of the `wanted` lines, as 64-bit hashes."""
     texts = docs.join(wanted.select("doc_id").distinct(), "doc_id", "left_semi")
-    words = stored(numbered_lines(texts).join(wanted, KEY).select(*KEY, F.array_distinct("words").alias("words")))
+    words = F.array_distinct(F.transform("words", lambda word: F.xxhash64(word)))
+    return numbered_lines(texts).join(wanted, KEY, "left_semi").select(*KEY, words.alias("words"))
+
+
+def alike(similarity: float) -> Column:
+    """Whether the words of `late` and `early` really are similar."""
+    shared = F.size(F.array_intersect("late.words", "early.words"))
+    return shared >= (F.size("late.words") + F.size("early.words") - shared) * similarity - 1e-9
+
+
+def candidates(late: DataFrame, early: DataFrame, similarity: float) -> DataFrame:
+    """Pairs of a late and an early line that may be similar, as two columns of doc_id and line."""
+    ends = [F.struct(*(f"{end}.{c}" for c in KEY)).alias(end) for end in ("late", "early")]
+    return rare_words(late).alias("late").join(rare_words(early).alias("early"), may_repeat(similarity)).select(*ends).distinct()
+
+
+def confirmed(pairs: DataFrame, words: DataFrame, similarity: float) -> DataFrame:
+    """The late lines of those pairs whose words really are similar."""
     for end in ("late", "early"):
-        pairs = pairs.join(words.select(*(F.col(c).alias(f"{end}_{c}") for c in words.columns)), [f"{end}_doc_id", f"{end}_line"])
-    shared = F.size(F.array_intersect("late_words", "early_words"))
-    union = F.size("late_words") + F.size("early_words") - shared
-    found = pairs.where(shared >= union * similarity - 1e-9)
-    return found.select(F.col("late_doc_id").alias("doc_id"), F.col("late_line").alias("line")).distinct()
+        pairs = pairs.join(words.select(F.struct(*KEY).alias(end), F.col("words").alias(f"{end}_words")), end)
+    ends = [F.struct(f"{end}.*", F.col(f"{end}_words").alias("words")).alias(end) for end in ("late", "early")]
+    return pairs.select(*ends).where(alike(similarity)).select("late.doc_id", "late.line").distinct()
 
 
 def first_lines(docs: DataFrame, lines: DataFrame, similarity: float) -> DataFrame:
     """The (doc_id, line) of every line without an equal or similar earlier one.
 
     A semi-join finds the doubtful lines, those with any possible earlier match. They are compared with the lines that
-    have none, and only what is left over with other doubtful lines. So in a group of near copies, each is compared
-    with the few first ones and not with all others.
+    have none. What is left over is compared with all doubtful lines: short lines in a semi-join that ends at a line's
+    first match, so a large group of near copies makes no more rows than it has lines; long lines pair by pair.
     """
     in_order = F.row_number().over(Window.partitionBy("set_a", "set_b").orderBy(*KEY))
     firsts = stored(lines.withColumn("place", in_order).where("place = 1").select(*KEY, "size", "low_bits", "high_bits", "rarest"))
     late, early = rare_words(firsts).alias("late"), rare_words(firsts).alias("early")
     found = stored(late.join(early, may_repeat(similarity), "left_semi").select(*KEY).distinct())
     doubtful = stored(firsts.join(found, KEY, "left_semi"))
-    left, ends = doubtful, [F.col(f"{end}.{c}").alias(f"{end}_{c}") for end in ("late", "early") for c in KEY]
-    for others in (firsts.join(found, KEY, "left_anti"), doubtful):
-        late, early = rare_words(left).alias("late"), rare_words(others).alias("early")
-        pairs = stored(late.join(early, may_repeat(similarity)).select(*ends).distinct())
-        repeats = stored(confirmed(pairs, docs, similarity))
-        left, firsts = left.join(repeats, KEY, "left_anti"), firsts.join(repeats, KEY, "left_anti")
-    return firsts.select(*KEY)
+    pairs = stored(candidates(doubtful, firsts.join(found, KEY, "left_anti"), similarity))
+    words = stored(word_sets(docs, found.union(pairs.select("early.*")).distinct()))
+    repeats = stored(confirmed(pairs, words, similarity))
+    left = stored(doubtful.join(repeats, KEY, "left_anti"))
+    long = candidates(left.where(F.col("size") > SHORT_LINE), doubtful, similarity)
+    late = rare_words(left.where(F.col("size") <= SHORT_LINE).join(words, KEY), "words").alias("late")
+    early = rare_words(doubtful.where(F.col("size") * similarity <= SHORT_LINE + 1e-6).join(words, KEY), "words").alias("early")
+    short = late.join(early, may_repeat(similarity) & alike(similarity), "left_semi").select(*KEY)
+    return firsts.join(repeats.union(short).union(confirmed(long, words, similarity)), KEY, "left_anti").select(*KEY)
 
 
 def repeated_lines(docs: DataFrame, similarity: float = 0.8) -> DataFrame:
