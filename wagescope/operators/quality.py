@@ -2,8 +2,9 @@
 
 ``unique`` and ``accepted_values`` ignore NULL and count offending values;
 ``not_null`` counts rows. A check fails with status ``error`` unless it is
-marked as a warning. Each check in a report is one aggregate, and the report
-unions them so that the whole suite runs as one Spark job.
+marked as a warning. The ``not_null`` and ``accepted_values`` checks of a table
+share one aggregate and so one scan; the other checks are one aggregate each.
+A report unions them all into one Spark job.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -58,14 +59,31 @@ def unique_check(relation: str, df: DataFrame, col: str, warn: bool = False) ->
     return _row(relation, "unique", col, failures, warn)
 
 
-def not_null_check(relation: str, df: DataFrame, col: str, warn: bool = False) -> DataFrame:
-    failures = df.agg(F.count_if(F.col(col).isNull()).alias("_f"))
-    return _row(relation, "not_null", col, failures, warn)
+def column_checks(relation: str, df: DataFrame, checks) -> DataFrame:
+    """``not_null`` and ``accepted_values`` checks of one table, graded in a single pass over it.
 
-
-def accepted_values_check(relation: str, df: DataFrame, col: str, values, warn: bool = False) -> DataFrame:
-    failures = check_accepted_values(df, col, values).agg(F.count("*").alias("_f"))
-    return _row(relation, "accepted_values", col, failures, warn)
+    ``checks`` holds ``(check, column, values, warn)``; the report has a row for each.
+    """
+    failures, rows = [], []
+    for n, (check, column, values, warn) in enumerate(checks):
+        col = F.col(column)
+        if check == "not_null":
+            failures.append(F.count_if(col.isNull()).alias(f"_f{n}"))
+        elif check == "accepted_values":
+            failures.append(F.count_distinct(F.when(~col.isin(list(values)), col)).alias(f"_f{n}"))
+        else:
+            raise ValueError(f"unknown check {check!r}")
+        found = F.col(f"_f{n}")
+        rows.append(
+            F.struct(
+                F.lit(relation).alias("relation"),
+                F.lit(check).alias("check_name"),
+                F.lit(column).alias("column_name"),
+                found.alias("failures"),
+                _status(found, warn).alias("status"),
+            )
+        )
+    return df.agg(*failures).select(F.inline(F.array(*rows)))
 
 
 def rows_check(relation: str, check: str, violations: DataFrame, warn: bool = False) -> DataFrame:

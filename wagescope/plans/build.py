@@ -135,19 +135,15 @@ DEFAULT_CHECKS = [
 
 def quality_suite(rel: dict, checks=DEFAULT_CHECKS) -> DataFrame:
     """Run ``checks`` over the relations in ``rel``, one report row each."""
-    rows = []
+    rows, by_column = [], {}
     for relation, check, column, values, warn in checks:
-        df = rel[relation]
         if check == "unique":
-            rows.append(quality.unique_check(relation, df, column, warn))
-        elif check == "not_null":
-            rows.append(quality.not_null_check(relation, df, column, warn))
-        elif check == "accepted_values":
-            rows.append(quality.accepted_values_check(relation, df, column, values, warn))
+            rows.append(quality.unique_check(relation, rel[relation], column, warn))
         elif check == "salary_floor":
-            rows.append(quality.rows_check(relation, check, marts.check_salary_floor(df), warn))
+            rows.append(quality.rows_check(relation, check, marts.check_salary_floor(rel[relation]), warn))
         else:
-            raise ValueError(f"unknown check {check!r}")
+            by_column.setdefault(relation, []).append((check, column, values, warn))
+    rows += [quality.column_checks(relation, rel[relation], of_table) for relation, of_table in by_column.items()]
     return quality.quality_report(rows)
 
 
