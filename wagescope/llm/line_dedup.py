@@ -143,16 +143,17 @@ def repeated_lines(docs: DataFrame, similarity: float = 0.8) -> DataFrame:
     return counted.select("doc_id", "n_lines", F.size(removed).cast("long").alias("n_removed"), removed.alias("removed"))
 
 
-def without_repeated_lines(docs: DataFrame, similarity: float = 0.8) -> DataFrame:
+def without_repeated_lines(docs: DataFrame, similarity: float = 0.8, key: str = "doc_id") -> DataFrame:
     """`docs` with the repeated lines cut from its texts; documents left without any line go.
 
-    Keeps every column of `docs`. Documents that had no words before stay as they are.
+    Keeps every column of `docs`. Documents that had no words before stay as they are. `key` is the column that tells
+    documents apart and gives their order.
     """
-    repeated = repeated_lines(docs, similarity).where("n_removed > 0").select("doc_id", "n_lines", "removed")
+    repeated = repeated_lines(docs.select(F.col(key).alias("doc_id"), "text"), similarity).where("n_removed > 0").select("doc_id", "n_lines", "removed")
     repeated = repeated.select(F.col("doc_id").alias("repeated_id"), "n_lines", "removed").dropDuplicates(["repeated_id"])
     staying = F.array_except(F.sequence(F.lit(0), F.size(F.split("text", "\n")) - 1), "removed")
     cut = F.array_join(F.transform(staying, lambda line: F.get(F.split("text", "\n"), line)), "\n")
-    joined = docs.join(repeated, docs.doc_id == repeated.repeated_id, "left")
+    joined = docs.join(repeated, docs[key] == repeated.repeated_id, "left")
     text = F.when(F.col("removed").isNull(), F.col("text")).otherwise(cut)
     joined = joined.withColumn("text", text).where(F.col("removed").isNull() | (F.trim("text") != ""))
     return joined.select(*docs.columns)

@@ -19,6 +19,8 @@ BUCKETS, DIMENSIONS, ENTRIES, CONTEXT = 8192, 64, 6, 2
 WORDS_AT_ONCE = 20_000
 #: Hidden units, passes over the sample, and rows per step.
 HIDDEN, EPOCHS, STEP_ROWS = 32, 40, 128
+#: Score from which on a text counts as good.
+ACCEPT = 0.3
 
 CAPITAL = (BYTES >= 65) & (BYTES <= 90)
 SIGN = ~WHITE & (BYTES < 128) & ~np.array([chr(b).isalnum() for b in range(256)])
@@ -168,7 +170,7 @@ def quality_scorer(docs: DataFrame, labels: DataFrame, label: str, rows: int) ->
 
 
 def quality_scores(
-    docs: DataFrame, labels: DataFrame, label: str = "quality", accept: float = 0.3, rows: int = SAMPLE_ROWS
+    docs: DataFrame, labels: DataFrame, label: str = "quality", accept: float = ACCEPT, rows: int = SAMPLE_ROWS
 ) -> DataFrame:
     """doc_id, held_out, score and predicted (1 from a score of `accept` on) of every document in `docs`.
 
@@ -187,3 +189,20 @@ def quality_scores(
 
     scored = docs.select("doc_id", "text").mapInArrow(score, "doc_id bigint, score double")
     return scored.select("doc_id", held_out(scored.doc_id).alias("held_out"), "score", (scored.score >= accept).cast("int").alias("predicted"))
+
+
+def good_texts(
+    texts: DataFrame, docs: DataFrame, labels: DataFrame, label: str = "quality", accept: float = ACCEPT, rows: int = SAMPLE_ROWS
+) -> DataFrame:
+    """The rows of `texts` whose text scores `accept` or more, with all their columns.
+
+    Scores are those of `quality_scores(docs, labels)`. Each row is judged by its own text, so rows need no id.
+    """
+    scorer = quality_scorer(docs, labels, label, rows)
+
+    def choose(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for part in slices(batch.column("text")):
+                yield batch.slice(part.first, len(part)).filter(pa.array(scorer(part) >= accept))
+
+    return texts.mapInArrow(choose, texts.schema)
