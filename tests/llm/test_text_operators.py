@@ -167,6 +167,19 @@ def test_classifiers_are_right_on_held_out_labels(spark, sf001, score, label, le
     assert found.agg(F.avg((F.col("predicted") == F.col(label)).cast("double"))).first()[0] >= least
 
 
+def test_rare_toxic_labels_are_learned_from(spark):
+    # Made-up texts: one in a hundred insults the reader. Most labels belong to documents that are not in the table.
+    random = np.random.RandomState(9)
+    insults = ["stupid", "idiot", "filthy", "worthless", "moron"]
+    texts = []
+    for i in range(4000):
+        words = [f"word{n}" for n in random.randint(0, 300, 25)]
+        texts.append((i, " ".join(words if i % 100 else [w for pair in zip(words[:12], ["you", *insults] * 2) for w in pair])))
+    labels = spark.range(40_000).select(F.col("id").alias("doc_id"), (F.col("id") % 100 == 0).cast("int").alias("toxic"))
+    found = toxicity.toxicity_scores(spark.createDataFrame(texts, "doc_id bigint, text string"), labels, rows=400)
+    assert {row.doc_id for row in found.where("predicted = 1").collect()} == set(range(0, 4000, 100))
+
+
 def test_empty_tables(spark, docs):
     none = docs.limit(0)
     labels = spark.createDataFrame([], "doc_id bigint, quality int, toxic int")

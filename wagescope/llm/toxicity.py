@@ -12,7 +12,7 @@ from pyspark.ml.regression import IsotonicRegression
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wagescope.llm.labelled import SAMPLE_ROWS, held_out, labelled_sample
+from wagescope.llm.labelled import SAMPLE_ROWS, divided_sample, held_out
 from wagescope.llm.stored import stored
 from wagescope.llm.text_bytes import BYTES, LOWER, WHITE, Slice, mixed, slices
 
@@ -27,6 +27,10 @@ FEATURES = [
     "capitals", "punctuation", "obfuscation", "length",
 ]
 
+#: Parts of the labelled sample, and how each eight documents of a label are dealt to them.
+LEXICON, TREES, CALIBRATION = range(3)
+DEAL = [LEXICON, TREES, CALIBRATION, LEXICON, TREES, LEXICON, TREES, LEXICON]
+
 WORD = (BYTES >= 128) | np.array([chr(b).isalnum() for b in range(256)])
 LETTER = (BYTES >= 128) | np.array([chr(b).isalpha() for b in range(256)])
 CAPITAL = (BYTES >= 65) & (BYTES <= 90)
@@ -130,23 +134,24 @@ def toxicity_scores(
     """doc_id, held_out, score and predicted (1 from a score of `accept` on) of every document in `docs`.
 
     The score is the calibrated probability that the text has label 1. Only texts are scored; labels come from at most
-    `rows` documents of `labels` (doc_id and the label column), never from held-out ones. Half of the sample yields the
-    lexicon, three eighths the trees and one eighth the calibration. Null, empty and blank texts all get the score of a
-    text without words; repeated rows are scored each; other columns are ignored; without labels of both kinds in each
-    part of the sample, every score is the share of label 1, or 0 if there are no labels.
+    `rows` documents of `labels` (doc_id and the label column), never from held-out ones. Half of each label's documents
+    yield the lexicon, three eighths the trees and one eighth the calibration, which weighs them by the labels' true
+    shares. Null, empty and blank texts all get the score of a
+    text without words; repeated rows are scored each; other columns are ignored; without labels of both kinds,
+    every score is the share of label 1, or 0 if there are no labels.
     """
-    sample = labelled_sample(docs, labels, label, rows).withColumn("part", F.pmod(F.xxhash64("doc_id", F.lit(1)), F.lit(8)))
-    kinds = sample.groupBy(F.expr("CASE WHEN part < 4 THEN 0 WHEN part < 7 THEN 1 ELSE 2 END")).agg(F.countDistinct("label").alias("kinds")).collect()
-    if [row.kinds for row in kinds] != [2, 2, 2]:
-        share = sample.agg(F.avg("label")).first()[0] or 0.0
+    sample = divided_sample(docs, labels, label, DEAL, rows)
+    kinds, share = sample.agg(F.countDistinct("label"), F.avg("label")).first()
+    if kinds < 2:
+        share = share or 0.0
         scored = docs.select("doc_id", F.lit(share).alias("score"))
     else:
-        terms, weights = learn_lexicon(sample.where("part < 4"))
-        known = stored(with_features(sample.where("part >= 4").withColumn("known", F.struct("label", "part")), terms, weights, "known"))
+        terms, weights = learn_lexicon(sample.where(F.col("part") == LEXICON))
+        known = stored(with_features(sample.where(F.col("part") != LEXICON).withColumn("known", F.struct("label", "part", "weight")), terms, weights, "known"))
         known = known.select("known.*", "features")
-        trees = GBTClassifier(maxIter=20, maxDepth=4, stepSize=0.2, seed=5).fit(known.where("part < 7"))
+        trees = GBTClassifier(maxIter=20, maxDepth=4, stepSize=0.2, seed=5).fit(known.where(F.col("part") == TREES))
         raw = vector_to_array("probability")[1]
-        calibration = trees.transform(known.where("part = 7")).select("label", raw.alias("raw"))
-        curve = IsotonicRegression(featuresCol="raw", predictionCol="score").fit(calibration)
+        calibration = trees.transform(known.where(F.col("part") == CALIBRATION)).select("label", "weight", raw.alias("raw"))
+        curve = IsotonicRegression(featuresCol="raw", predictionCol="score", weightCol="weight").fit(calibration)
         scored = curve.transform(trees.transform(with_features(docs, terms, weights, "doc_id")).select("doc_id", raw.alias("raw")))
     return scored.select("doc_id", held_out(F.col("doc_id")).alias("held_out"), "score", (F.col("score") >= accept).cast("int").alias("predicted"))
