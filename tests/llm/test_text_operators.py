@@ -102,6 +102,12 @@ def test_line_dedup_equals_brute_force(docs):
     assert 1 not in cut and 4 in cut and 6 in cut
 
 
+def test_copies_with_blank_lines_leave_no_empty_documents(spark):
+    text = "one two three\n\n\t\r\n \nfour five six"
+    docs = spark.createDataFrame([(1, text), (2, text), (3, "\n\n")], "doc_id bigint, text string")
+    assert {i: row.text for i, row in by_id(line_dedup.without_repeated_lines(docs)).items()} == {1: text, 3: "\n\n"}
+
+
 @pytest.mark.parametrize("size", [20, 260])
 def test_line_dedup_of_lines_that_drift_apart(spark, size):
     # Made-up lines: each changes a few words of the one before, so that late ones resemble each other but not the first.

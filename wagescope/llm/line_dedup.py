@@ -144,7 +144,7 @@ def repeated_lines(docs: DataFrame, similarity: float = 0.8) -> DataFrame:
 
 
 def without_repeated_lines(docs: DataFrame, similarity: float = 0.8, key: str = "doc_id") -> DataFrame:
-    """`docs` with the repeated lines cut from its texts; documents left without any line go.
+    """`docs` with the repeated lines cut from its texts; documents left without any word go.
 
     Keeps every column of `docs`. Documents that had no words before stay as they are. `key` is the column that tells
     documents apart and gives their order.
@@ -155,5 +155,5 @@ def without_repeated_lines(docs: DataFrame, similarity: float = 0.8, key: str =
     cut = F.array_join(F.transform(staying, lambda line: F.get(F.split("text", "\n"), line)), "\n")
     joined = docs.join(repeated, docs[key] == repeated.repeated_id, "left")
     text = F.when(F.col("removed").isNull(), F.col("text")).otherwise(cut)
-    joined = joined.withColumn("text", text).where(F.col("removed").isNull() | (F.trim("text") != ""))
+    joined = joined.withColumn("text", text).where(F.col("removed").isNull() | F.col("text").rlike(r"[^\x20\x09-\x0D]"))
     return joined.select(*docs.columns)
