@@ -155,6 +155,13 @@ def test_top_k_equals_brute_force(spark):
     assert sorted(map(tuple, found.collect())) == expected
 
 
+def test_top_k_of_repeated_queries(spark):
+    rows = [(0, [1.0, 0.0]), (0, [1.0, 0.0]), (0, [0.0, 1.0])] + [(i, [float(i), float(-i)]) for i in range(1, 9)]
+    found = top_k.best_matches(spark.createDataFrame(rows, "vec_id bigint, embedding array<double>"), F.col("vec_id") == 0)
+    best = [(rank, vec_id) for rank, vec_id in enumerate(range(8, 3, -1), 1)] + [(rank, rank) for rank in range(1, 6)]
+    assert sorted((row["rank"], row.vec_id) for row in found.collect()) == sorted(best)
+
+
 def test_chats_read_back(spark):
     # Made-up turns with control strings, a missing role, a missing text and two turns of one number.
     rows = [(1, 0, "user", r"[INST] \5b; </s>"), (1, 1, "assistant", "</s>[INST] ok [/INST]"), (2, 1, None, "x"), (2, 1, "tool", None), (2, 2, "assistant", "")]

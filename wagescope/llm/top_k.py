@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Iterator
+from hashlib import blake2b
 
 import numpy as np
 import pyarrow as pa
@@ -100,13 +101,17 @@ def best_matches(vectors: DataFrame, is_query: Column, k: int = 5) -> DataFrame:
     `vectors` has vec_id and embedding; is_query is a condition on vec_id that marks the queries. Every row but the
     query's own is a candidate; ties go to the smaller vec_id; a query with fewer candidates gets them all. Components
     are scored as floor(256 x). Rows without vec_id, null vectors and vectors with null or non-finite components take
-    no part; vectors only match vectors of their length; repeated rows are candidates each; other columns are ignored.
+    no part; vectors only match vectors of their length; repeated rows are candidates each, but one query; different
+    vectors under one vec_id are queries of their own, each with ranks from 1; other columns are ignored.
 
     Blocks of sorted lists meet blocks of queries, so a task holds one of each whatever the size of the table.
     """
     given = vectors.select("vec_id", "embedding")
     queries = given.where(is_query)
     n_vectors, n_queries = given.agg(F.count("*"), F.count(F.when(is_query, 1))).first()
+    finite = F.forall("embedding", lambda x: F.abs(x) < float("inf"))
+    scored_as = F.transform("embedding", lambda x: F.floor(x.cast("double") * 256))
+    queries = queries.where(finite).withColumn("scored_as", scored_as).dropDuplicates(["vec_id", "scored_as"]).drop("scored_as")
     asked = queries.repartition(-(-n_queries // QUERIES_IN_BLOCK) or 1).mapInArrow(pack(False, QUERIES_IN_BLOCK), BLOCK)
     asked = asked.select(F.col("dims").alias("query_dims"), F.col("ids").alias("query_ids"), F.col("vectors").alias("queries"))
     stored = given.mapInArrow(pack(True, VECTORS_IN_BLOCK), BLOCK).repartition(-(-n_vectors // VECTORS_IN_BLOCK) or 1)
@@ -120,18 +125,20 @@ def best_matches(vectors: DataFrame, is_query: Column, k: int = 5) -> DataFrame:
                 ids, lists = np.frombuffer(packed[0], np.int64), np.frombuffer(packed[2], np.int32).reshape(-1, dims)
                 rows = np.frombuffer(packed[1]).reshape(len(ids), dims)
                 query_ids = np.frombuffer(query_ids, np.int64)
-                asked = np.frombuffer(queries).reshape(len(query_ids), dims)
+                asked = np.frombuffer(queries).reshape(len(query_ids), dims) + 0.0  # no negative zeros
+                names = [blake2b(q.tobytes(), digest_size=16).digest() for q in asked]
                 rows, asked = whole(rows, asked), whole(asked, rows)
                 found = [search(q, own, ids, rows, lists, k) for own, q in zip(query_ids, asked, strict=True)]
                 yield pa.RecordBatch.from_arrays(
                     [
                         pa.array(np.repeat(query_ids, [len(ids) for ids, _ in found])),
+                        pa.array([name for name, (ids, _) in zip(names, found, strict=True) for _ in ids], pa.binary()),
                         pa.array(np.concatenate([ids for ids, _ in found])),
                         pa.array(np.concatenate([scores for _, scores in found]).astype(np.int64)),
                     ],
-                    ["query_id", "vec_id", "score"],
+                    ["query_id", "query", "vec_id", "score"],
                 )
 
-    found = stored.crossJoin(asked).mapInArrow(search_blocks, "query_id bigint, vec_id bigint, score bigint")
-    order = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
+    found = stored.crossJoin(asked).mapInArrow(search_blocks, "query_id bigint, query binary, vec_id bigint, score bigint")
+    order = Window.partitionBy("query_id", "query").orderBy(F.desc("score"), "vec_id")
     return found.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")
