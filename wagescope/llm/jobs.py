@@ -7,7 +7,19 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wagescope.llm import byte_bpe, decontaminate, line_dedup, near_duplicates, personal_data, quality, token_counts, top_k, toxicity
+from wagescope.llm import (
+    byte_bpe,
+    clusters,
+    decontaminate,
+    line_dedup,
+    near_duplicates,
+    packing,
+    personal_data,
+    quality,
+    token_counts,
+    top_k,
+    toxicity,
+)
 
 
 def table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -63,3 +75,16 @@ def encoded_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per document, the personal data and credentials in its text."""
     return personal_data.personal_data(table(spark, data_dir, "documents"))
+
+
+def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per piece of a document, its place in a sequence of 1,024 tokens, and a checksum of its tokens."""
+    pieces = packing.packed(spark, table(spark, data_dir, "documents"), tokenizer_file("byte_bpe_50k.json"))
+    return pieces.withColumn("ids_crc32", F.crc32("tokens")).select(
+        "doc_id", "start", "length", "ids_crc32", "doc_tokens", "sequence_id", "offset"
+    )
+
+
+def vector_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per embedding, its cluster after three rounds of k-means with 16 centroids."""
+    return clusters.clustered(table(spark, data_dir, "embeddings"))
