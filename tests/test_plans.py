@@ -80,3 +80,22 @@ def test_classification_stays_in_generated_code(spark, sf001):
 def test_pages_past_the_cap_are_not_read_for_ingestion(spark, sf001):
     text = plan(scrape.ingest_rows(tables.listing_pages(spark, sf001), tables.detail_pages(spark, sf001)))
     assert re.search(r"PushedFilters: \[[^\]]*LessThanOrEqual\(page_num,10\)", text)
+
+
+def test_outliers_are_trimmed_without_shuffling_answers_by_country(spark, sf001):
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        df = jobs.salary_filtered(spark, sf001)
+        df.collect()
+        text = plan(df)
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    by_country = 0
+    for block in re.split(r"\n\(\d+\) ", text):
+        if block.startswith("Exchange") and "hashpartitioning(country_code" in block:
+            by_country += 1
+            inputs = next(line for line in block.splitlines() if line.startswith("Input"))
+            assert "response_id" not in inputs and "ResponseId" not in inputs, block[:300]
+    assert by_country > 0
+    # The histogram and the exact values share the counts of one shuffle.
+    assert "ReusedExchange" in text

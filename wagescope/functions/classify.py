@@ -99,6 +99,3 @@ def role_display_order(role) -> Column:
 
 
 # Shorter names for the same builders.
-bucket_experience = experience_code
-seniority_from_code = tier_from_code
-classify_role_family = role_family

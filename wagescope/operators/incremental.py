@@ -3,15 +3,15 @@
 A refresh either rebuilds the target from its source (first run, empty
 target or full refresh) or applies only source rows stamped strictly later
 than the newest stamp already in the target, replacing rows with the same key
-and adding the rest. Nothing is ever deleted. The result is written as a new
-version of the target, so readers keep seeing the previous one until the
-write has committed.
+and adding the rest. Nothing is ever deleted. Only the applied rows are
+written, as a new version of the target, so readers keep seeing the previous
+one until the write has committed.
 """
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wagescope.sources.published import publish_snapshot, read_snapshot
+from wagescope.sources.published import publish_changes, publish_snapshot, read_snapshot
 
 
 def newest_stamp_micros(df: DataFrame, ts: str):
@@ -70,7 +70,4 @@ def refresh(
     changes = after_mark(build(mark), ts, mark)
     if changes.isEmpty():
         return current
-    return publish_snapshot(merge_upsert(current, changes, key), target_path)
-
-
-refresh_fact = refresh
+    return publish_changes(changes.select(*current.columns), target_path, key)

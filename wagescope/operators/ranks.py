@@ -2,21 +2,21 @@
 
 Spark's ``percentile`` keeps every distinct value of a group in one buffer,
 and a window over a whole group sorts it in one task. Both break when one
-group holds a large share of the rows. Here a value at a given rank is found
-in two aggregation passes instead:
+group holds a large share of the rows. Here the rows are read and counted per
+group and value once, combined before the shuffle, and all else works on the
+counts:
 
-1. every value gets an order-preserving bin computed from the value alone
+1. every value has an order-preserving bin computed from the value alone
    (about one percent wide); a histogram per group, with running counts,
    tells the group's size and which bin holds each wanted rank;
-2. only rows of those bins are counted per distinct value, and a running
-   count inside each bin picks the exact value.
+2. a running count inside each of those bins picks the exact value.
 
-Each pass is a partial (map-side) aggregation, so a hot group is combined
-before the shuffle. Windows run over one group's histogram (a few hundred
-bins per thousandfold range of values) and over the distinct values of a
-single bin. A group's wanted ranks travel as one small array, so no join pairs
-every bin or value with every rank. The small per-bin table is joined back
-with Spark's adaptive execution, which broadcasts it after measuring its size.
+Windows run over one group's histogram (a few hundred bins per thousandfold
+range of values) and over the distinct values of a single bin. A group's
+wanted ranks travel as one small array, so no join pairs every bin or value
+with every rank. Both steps share the shuffled counts; the small table of bins
+is joined back with Spark's adaptive execution, which broadcasts it after
+measuring its size.
 
 Values must not be NaN; NULL values are ignored and not counted. NULL group keys
 form groups of their own.
@@ -74,17 +74,21 @@ def rank_values(df: DataFrame, keys, value: str, ranks) -> DataFrame:
     label holding the value at that rank.
     """
     keys = list(keys)
-    binned = df.select(*keys, F.col(value).cast("double").alias("_v")).where(F.col("_v").isNotNull()).select(
-        *keys, "_v", value_bin("_v").alias("_bin")
+    counted = (
+        df.select(*keys, F.col(value).cast("double").alias("_v"))
+        .where(F.col("_v").isNotNull())
+        .groupBy(*keys, "_v")
+        .agg(F.count("*").alias("_c"))
+        .withColumn("_bin", value_bin("_v"))
     )
 
-    # Pass 1: a histogram per group; its running count tells which bin holds
-    # each wanted rank, and its total is the group's count.
+    # A histogram per group; its running count tells which bin holds each
+    # wanted rank, and its total is the group's count.
     running = Window.partitionBy(*keys).orderBy("_bin").rowsBetween(Window.unboundedPreceding, 0)
     whole = Window.partitionBy(*keys)
     hist = (
-        binned.groupBy(*keys, "_bin")
-        .agg(F.count("*").alias("_c"))
+        counted.groupBy(*keys, "_bin")
+        .agg(F.sum("_c").alias("_c"))
         .withColumn("_cum", F.sum("_c").over(running))
         .withColumn("_n", F.sum("_c").over(whole))
     )
@@ -93,28 +97,17 @@ def rank_values(df: DataFrame, keys, value: str, ranks) -> DataFrame:
     # pairs bins with ranks; each rank is unpacked only in the bin covering it.
     wanted = F.array(*[F.struct(F.lit(lbl).alias("_label"), fn(F.col("_n")).cast("long").alias("_rank"))
                        for lbl, fn in ranks])
-    hits = hist.select(
-        *keys, "_n", "_bin", below.alias("_below"),
-        F.explode(F.filter(wanted, lambda w: (below < w["_rank"]) & (w["_rank"] <= F.col("_cum")))).alias("_w"),
-    ).select(*keys, "_n", "_bin", F.col("_w._label").alias("_label"),
-             (F.col("_w._rank") - F.col("_below")).alias("_r"))
-    per_bin = hits.groupBy(*keys, "_bin").agg(
-        F.first("_n").alias("_n"), F.collect_list(F.struct("_label", "_r")).alias("_in_bin")
-    )
+    in_bin = F.filter(wanted, lambda w: (below < w["_rank"]) & (w["_rank"] <= F.col("_cum")))
+    hits = hist.select(*keys, "_bin", "_n", below.alias("_below"), in_bin.alias("_in_bin")).where(F.size("_in_bin") > 0)
 
-    # Pass 2: exact value inside each hit bin, counting only rows of those bins.
-    in_bin = Window.partitionBy(*keys, "_bin").orderBy("_v").rowsBetween(Window.unboundedPreceding, 0)
-    counted = (
-        join_on_keys(binned, per_bin.select(*keys, "_bin"), keys + ["_bin"], "left_semi")
-        .groupBy(*keys, "_bin", "_v")
-        .agg(F.count("*").alias("_c"))
-        .withColumn("_cum", F.sum("_c").over(in_bin))
-    )
+    # The exact value inside each of those bins.
+    upto = Window.partitionBy(*keys, "_bin").orderBy("_v").rowsBetween(Window.unboundedPreceding, 0)
     seen = F.col("_cum") - F.col("_c")
     found = (
-        join_on_keys(counted, per_bin, keys + ["_bin"])
+        join_on_keys(counted, hits, keys + ["_bin"])
+        .withColumn("_cum", F.col("_below") + F.sum("_c").over(upto))
         .select(*keys, "_n", "_v",
-                F.explode(F.filter("_in_bin", lambda w: (seen < w["_r"]) & (w["_r"] <= F.col("_cum")))).alias("_w"))
+                F.explode(F.filter("_in_bin", lambda w: (seen < w["_rank"]) & (w["_rank"] <= F.col("_cum")))).alias("_w"))
         .select(*keys, "_n", F.col("_w._label").alias("_label"), "_v")
     )
     labels = [lbl for lbl, _ in ranks]

@@ -121,8 +121,11 @@ def trim_outliers(df: DataFrame, keys, p_lo=0.01, p_hi=0.99, value="comp_yearly_
     Bounds are computed over all rows of a group. A value within
     ``BOUND_TOLERANCE`` (relative) of a bound counts as inside, so tied values
     sitting on a bound stay whatever the interpolation's last bit.
+
+    The bounds are broadcast, so ``keys`` must have few values: countries of
+    the lookup, whose size was checked, role families and load waves do.
     """
-    bounds = percentile_bounds(df, keys, p_lo, p_hi, value).select(*keys, "pay_p01", "pay_p99")
+    bounds = F.broadcast(percentile_bounds(df, keys, p_lo, p_hi, value).select(*keys, "pay_p01", "pay_p99"))
     v = F.col(value)
     lo, hi = F.col("pay_p01"), F.col("pay_p99")
     inside = (v >= lo - F.abs(lo) * BOUND_TOLERANCE) & (v <= hi + F.abs(hi) * BOUND_TOLERANCE)

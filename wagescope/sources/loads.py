@@ -20,8 +20,8 @@ from wagescope.sources.published import append_batches, publish_snapshot
 # Field texts that stand for a missing value in a survey export.
 NULL_TOKENS = ["NA", "N/A", "null", "NULL", ""]
 
-# Texts that are numbers. A cast alone also takes type suffixes, as in 5d.
-NUMBER = r"^\s*[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?\s*$"
+# Texts that are numbers, NaN included. A cast alone also takes type suffixes, as in 5d.
+NUMBER = r"^\s*(NaN|[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?)\s*$"
 
 
 def stamp_batch(df: DataFrame, column: str, at) -> DataFrame:
@@ -139,7 +139,3 @@ def seed_scan(spark: SparkSession, path: str, name: str) -> DataFrame:
     """Load lookup ``name`` (``countries`` or ``fx_rates``) from its CSV under an explicit schema."""
     readers = {"countries": load_countries, "fx_rates": load_rates}
     return readers[name](spark, path)
-
-
-survey_csv_scan = read_survey_csv
-listing_json_scan = read_listing_json

@@ -1,8 +1,8 @@
 """Keep the listing fact current as scrape batches arrive on a file stream.
 
 New raw listing files are read with Structured Streaming; each micro-batch
-is applied to the fact table as an incremental refresh and published as a
-new version in one commit. Progress lives in the stream's checkpoint folder.
+is applied to the fact table as an incremental refresh, which writes only the
+rows that change, and published as a new version in one commit. Progress lives in the stream's checkpoint folder.
 Only rows stamped after the fact's newest stamp are merged, so a micro-batch
 replayed after a failure, or by a new checkpoint, changes nothing.
 
@@ -18,9 +18,9 @@ inside ``foreachBatch``; the target table is the only state.
 from pyspark.sql import DataFrame, SparkSession
 
 from wagescope import schemas
-from wagescope.operators.incremental import after_mark, merge_upsert, newest_stamp_micros
+from wagescope.operators.incremental import after_mark, newest_stamp_micros
 from wagescope.plans.history import incremental_listing_fact
-from wagescope.sources.published import publish_snapshot, read_snapshot
+from wagescope.sources.published import publish_changes, publish_snapshot, read_snapshot
 
 
 def apply_listing_batch(batch: DataFrame, rates: DataFrame, target_path: str) -> None:
@@ -34,7 +34,7 @@ def apply_listing_batch(batch: DataFrame, rates: DataFrame, target_path: str) ->
         return
     changes = after_mark(changes, "_scraped_at", mark)
     if not changes.isEmpty():
-        publish_snapshot(merge_upsert(current, changes, "listing_id"), target_path)
+        publish_changes(changes, target_path, "listing_id")
 
 
 def start_listing_upsert(
@@ -70,5 +70,3 @@ def read_listing_fact(spark: SparkSession, target_path: str):
     """The fact as last committed by the stream, or None before the first batch."""
     return read_snapshot(spark, target_path)
 
-
-stream_listing_upsert = start_listing_upsert
