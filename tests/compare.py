@@ -6,7 +6,7 @@ from collections import Counter
 
 import duckdb
 
-RAW_TABLES = ["survey_responses", "listing_scrapes", "countries", "fx_rates", "listing_pages", "detail_pages"]
+RAW_TABLES = ["survey_responses", "survey_archive", "listing_scrapes", "countries", "fx_rates", "listing_pages", "detail_pages"]
 
 
 def duck(data_dir):

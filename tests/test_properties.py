@@ -75,12 +75,12 @@ def test_enforced_build_fails_on_error_checks(spark, sf0001):
     from wagescope.plans.build import DataQualityError
 
     with pytest.raises(DataQualityError, match="stg_survey.country_name not_null"):
-        jobs.full_model_build(spark, sf0001, full_refresh=True, enforce=True)
+        jobs.full_model_build(spark, sf0001)
 
 
 def test_incremental_build_after_a_first_run_changes_no_counts(spark, sf0001):
-    first = {r.relation: r.row_count for r in jobs.full_model_build(spark, sf0001).collect()}
-    again = {r.relation: r.row_count for r in jobs.full_model_build(spark, sf0001, full_refresh=False).collect()}
+    first = {r.relation: r.row_count for r in jobs.built_row_counts(spark, sf0001).collect()}
+    again = {r.relation: r.row_count for r in jobs.full_model_build(spark, sf0001, full_refresh=False, enforce=False).collect()}
     assert first == again
 
 

@@ -9,6 +9,11 @@ from wagescope.plans import history
 from wagescope.sources import tables
 
 
+def _dashboard(spark, data_dir):
+    jobs.build_fact_compensation(spark, data_dir)
+    return jobs.dashboard_extract(spark, data_dir)
+
+
 def _incremental_listing_fact(spark, data_dir):
     return history.incremental_listing_fact(tables.listing_scrapes(spark, data_dir), tables.fx_rates(spark, data_dir))
 
@@ -54,12 +59,17 @@ CASES = {
     "remote_share_by_role": (jobs.remote_share_by_role, ref.REMOTE_SHARE_BY_ROLE_SQL),
     "stale_fact_rows": (jobs.stale_fact_rows, ref.STALE_FACT_ROWS_SQL),
     "incremental_listing_fact": (_incremental_listing_fact, ref.LISTING_STREAM_UPSERT_SQL),
-    "quality_report": (jobs.quality_report, ref.QUALITY_REPORT_SQL),
-    "full_model_build": (jobs.full_model_build, ref.FULL_MODEL_BUILD_SQL),
+    "quality_report": (jobs.quality_grades, ref.QUALITY_REPORT_SQL),
+    "full_model_build": (jobs.built_row_counts, ref.FULL_MODEL_BUILD_SQL),
     "survey_reload_refresh": (jobs.survey_reload_refresh, ref.SURVEY_RELOAD_REFRESH_SQL),
     "stale_compensation_rows": (jobs.stale_compensation_rows, ref.STALE_COMPENSATION_ROWS_SQL),
     "currency_mismatch_by_country": (jobs.currency_mismatch_by_country, ref.CURRENCY_MISMATCH_BY_COUNTRY_SQL),
     "survey_load_waves": (jobs.survey_load_waves, ref.SURVEY_LOAD_WAVES_SQL),
+    "dashboard_extract": (_dashboard, ref.DASHBOARD_EXTRACT_SQL),
+    "multi_year_pay_trend": (jobs.multi_year_pay_trend, ref.MULTI_YEAR_PAY_TREND_SQL),
+    "listing_history": (jobs.listing_history, ref.LISTING_HISTORY_SQL),
+    "listing_time_online": (jobs.listing_time_online, ref.LISTING_TIME_ONLINE_SQL),
+    "language_pay_premium": (jobs.language_pay_premium, ref.LANGUAGE_PAY_PREMIUM_SQL),
     "listing_pay_trend": (jobs.listing_pay_trend, ref.LISTING_PAY_TREND_SQL),
 }
 

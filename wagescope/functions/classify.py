@@ -96,6 +96,3 @@ def role_display_order(role) -> Column:
     for pos, name in enumerate(ROLE_FAMILY_ORDER, start=1):
         expr = F.when(r == name, pos) if expr is None else expr.when(r == name, pos)
     return expr.otherwise(9).cast("long")
-
-
-# Shorter names for the same builders.

@@ -16,7 +16,9 @@ from wagescope import schemas
 from wagescope.functions import classify, text
 from wagescope.functions.rules import ACCEPTED_SALARY_PERIODS, ACCEPTED_TIERS, ROLE_FAMILY_ORDER
 from wagescope.operators import incremental, quality
-from wagescope.plans import build, history, listings, marts, reports, scrape, survey
+from wagescope.plans import (
+    build, history, listing_history as offers, listings, marts, pay_estimates, reports, scrape, survey, survey_years,
+)
 from wagescope.sources import loads, published, tables
 from wagescope.streaming import page_ingest
 
@@ -244,27 +246,67 @@ def slice_segments(spark, data_dir, fact=None, regions=None, roles=None, tiers=N
 # -------------------------------------------------------------------- reports
 
 
-# Reports write nothing. They read `fact`, such as a published one, or else compute its rows.
+# Reports write nothing. They read `fact`, such as a published one, or else compute its rows. `filters` are those of
+# `reports.matching`: regions, roles, tiers and eu_member.
 
 
-def salary_scorecard(spark, data_dir, fact=None, role=reports.DATA_ENGINEERING, tier="Senior"):
+def _fact(spark, data_dir, fact, filters):
+    return reports.matching(fact if fact is not None else compensation(spark, data_dir), **filters)
+
+
+def salary_scorecard(spark, data_dir, fact=None, role=reports.DATA_ENGINEERING, tier="Senior", **filters):
     """Europe-wide median pay of one role and tier, by default of senior data engineers."""
-    return reports.salary_scorecard(fact if fact is not None else compensation(spark, data_dir), role, tier)
+    return reports.salary_scorecard(_fact(spark, data_dir, fact, filters), role, tier)
 
 
-def median_by_country(spark, data_dir, fact=None, role=None, tier=None):
+def median_by_country(spark, data_dir, fact=None, role=None, tier=None, **filters):
     """Median pay per country, by default of all roles and tiers."""
-    return reports.median_by_country(fact if fact is not None else compensation(spark, data_dir), role, tier)
+    return reports.median_by_country(_fact(spark, data_dir, fact, filters), role, tier)
 
 
-def country_role_heatmap(spark, data_dir):
+def country_role_heatmap(spark, data_dir, fact=None, **filters):
     """Median pay per country and data role family, one column per family."""
-    return reports.country_role_heatmap(compensation(spark, data_dir))
+    return reports.country_role_heatmap(_fact(spark, data_dir, fact, filters))
 
 
-def salary_by_year(spark, data_dir):
+def salary_by_year(spark, data_dir, fact=None, **filters):
     """Median pay per survey year."""
-    return reports.salary_by_year(compensation(spark, data_dir))
+    return reports.salary_by_year(_fact(spark, data_dir, fact, filters))
+
+
+def published_compensation(spark, data_dir) -> DataFrame:
+    """The compensation fact as last published, read without computing it anew."""
+    fact = published.read_snapshot(spark, tables.workspace(spark, data_dir, "fact_compensation"))
+    if fact is None:
+        raise LookupError(f"no compensation fact is published for {data_dir}; run fact_compensation_refresh first")
+    return fact
+
+
+def dashboard_extract(spark, data_dir, regions=None, roles=None, tiers=None, eu_member=True):
+    """All dashboard charts for one choice of filters, from one read of the published fact."""
+    fact = reports.matching(published_compensation(spark, data_dir), regions, roles, tiers, eu_member)
+    return reports.dashboard_extract(fact)
+
+
+def language_pay_premium(spark, data_dir):
+    """Median pay by programming language beside that of the role family."""
+    return reports.language_pay_premium(compensation(spark, data_dir), survey_current_snapshot(spark, data_dir))
+
+
+def multi_year_pay_trend(spark, data_dir, years=None):
+    """Rebuild the fact of all survey years, or of some, and return how median pay moves between years."""
+    answers = survey_years.answers_of_all_years(tables.survey_responses(spark, data_dir), tables.survey_archive(spark, data_dir))
+    countries, rates = tables.countries(spark, data_dir), tables.fx_rates(spark, data_dir)
+    target = tables.workspace(spark, data_dir, "fact_compensation_years")
+    return survey_years.pay_trend(survey_years.refresh_years(spark, answers, countries, rates, target, years))
+
+
+def segment_pay_estimates(spark, data_dir):
+    """Estimated median pay of every country, role family and tier; publishes how far the estimates are off."""
+    fact = build_fact_compensation(spark, data_dir)
+    _publish(spark, data_dir, "segment_pay_errors", pay_estimates.estimate_errors(spark, fact))
+    roles = marts.dim_role_family(_classified(spark, data_dir))
+    return pay_estimates.segment_pay_estimates(spark, fact, marts.dim_country(tables.countries(spark, data_dir)), roles)
 
 
 def listing_pay_by_city(spark, data_dir):
@@ -285,6 +327,18 @@ def remote_share_by_role(spark, data_dir):
 # ------------------------------------------------------------------- listings
 
 
+def listing_history(spark, data_dir, full_refresh=True):
+    """Publish each offer's content versions with the span in which each was shown."""
+    target = tables.workspace(spark, data_dir, "listing_history")
+    return offers.refresh_history(spark, tables.listing_scrapes(spark, data_dir), target, full_refresh)
+
+
+def listing_time_online(spark, data_dir):
+    """Days that offers stay listed per role family and seniority, beside the European benchmark."""
+    kpis = marts.job_market_kpis(marts.salary_by_region(compensation(spark, data_dir)))
+    return offers.time_online(tables.listing_scrapes(spark, data_dir), kpis)
+
+
 def latest_scrape_per_offer(spark, data_dir):
     """Newest scrape of every raw offer id, before any filter."""
     return listings.latest_scrape_per_offer(tables.listing_scrapes(spark, data_dir))
@@ -390,6 +444,11 @@ def trim_page_chain(spark, data_dir):
     return scrape.trim_page_chain(tables.listing_pages(spark, data_dir))
 
 
+def scrape_batch_report(spark, data_dir):
+    """Per stored scrape batch: listing rows, missing detail pages and why the crawl ended."""
+    return scrape.scrape_batch_report(tables.listing_pages(spark, data_dir), tables.detail_pages(spark, data_dir))
+
+
 def attach_contacts(spark, data_dir):
     """Cards of the reached pages with the recruiter name of their detail page."""
     cards = scrape.cards_with_contacts(tables.listing_pages(spark, data_dir), tables.detail_pages(spark, data_dir))
@@ -462,12 +521,15 @@ def _build(spark, data_dir, full_refresh):
     )
 
 
-def quality_report(spark, data_dir):
-    """Grade every check of the quality suite over a first-run build."""
-    return build.quality_suite(_build(spark, data_dir, full_refresh=True))
+def quality_report(spark, data_dir, enforce=True):
+    """Grade every check of the quality suite over a first-run build; with ``enforce`` a failed one raises."""
+    report = _publish(spark, data_dir, "build/quality_report", build.quality_suite(_build(spark, data_dir, True)))
+    if enforce:
+        build.enforce_quality(report)
+    return report
 
 
-def full_model_build(spark, data_dir, full_refresh=True, enforce=False, as_of=FRESHNESS_AS_OF):
+def full_model_build(spark, data_dir, full_refresh=True, enforce=True, as_of=FRESHNESS_AS_OF):
     """Build every relation in dependency order, run the quality suite, return row counts.
 
     By default both facts are rebuilt, so the counts are those of a first run;
@@ -475,16 +537,22 @@ def full_model_build(spark, data_dir, full_refresh=True, enforce=False, as_of=FR
     earlier build wrote.
 
     The graded quality report, and the sources' freshness at ``as_of``, are
-    published beside the relations. With ``enforce`` a failed error-status
-    check raises after the build.
+    published beside the relations. A failed error-status check then raises,
+    unless ``enforce`` is off.
     """
     rel = _build(spark, data_dir, full_refresh)
-    published.publish_snapshot(
-        source_freshness(spark, data_dir, as_of), tables.workspace(spark, data_dir, "build/source_freshness")
-    )
-    report = published.publish_snapshot(
-        build.quality_suite(rel), tables.workspace(spark, data_dir, "build/quality_report")
-    )
+    _publish(spark, data_dir, "build/source_freshness", source_freshness(spark, data_dir, as_of))
+    report = _publish(spark, data_dir, "build/quality_report", build.quality_suite(rel))
     if enforce:
         build.enforce_quality(report)
     return build.row_counts(rel)
+
+
+def quality_grades(spark, data_dir):
+    """The graded quality report, whatever it says."""
+    return quality_report(spark, data_dir, enforce=False)
+
+
+def built_row_counts(spark, data_dir):
+    """Row counts of a first-run build, whatever its quality report says."""
+    return full_model_build(spark, data_dir, enforce=False)

@@ -595,3 +595,113 @@ SELECT month, role_family, count(*) AS offers, count(salary_yearly_eur_min) AS p
   round(max(CASE WHEN salary_yearly_eur_min IS NOT NULL AND rn = ceil(n / 2.0) THEN salary_yearly_eur_min END), 0)
     AS median_yearly_eur_min
 FROM ranked GROUP BY month, role_family HAVING count(salary_yearly_eur_min) >= 5"""
+
+
+def _rank_median(value, rank, n):
+    return f"round(max(CASE WHEN {rank} = ceil({n} / 2.0) THEN {value} END), 0)"
+
+
+# Every chart's groups over the fact's rows in EU member countries, one row per row and chart.
+DASHBOARD_EXTRACT_SQL = _SURVEY + f""",
+charts AS (
+  SELECT 'scorecard' AS chart, NULL AS country_name, role_family, seniority_tier, NULL AS work_year, comp_yearly_usd
+  FROM fact_compensation WHERE eu_member
+  UNION ALL SELECT 'country', country_name, NULL, NULL, NULL, comp_yearly_usd FROM fact_compensation WHERE eu_member
+  UNION ALL SELECT 'heatmap', country_name, role_family, NULL, NULL, comp_yearly_usd FROM fact_compensation WHERE eu_member
+  UNION ALL SELECT 'year', NULL, NULL, NULL, work_year, comp_yearly_usd FROM fact_compensation WHERE eu_member),
+ranked AS (
+  SELECT *, count(*) OVER same AS n, row_number() OVER (same ORDER BY comp_yearly_usd) AS rn FROM charts
+  WINDOW same AS (PARTITION BY chart, country_name, role_family, seniority_tier, work_year))
+SELECT chart, country_name, role_family, seniority_tier, work_year, count(*) AS respondent_count,
+  {_rank_median("comp_yearly_usd", "rn", "n")} AS median_salary_usd
+FROM ranked GROUP BY ALL HAVING count(*) >= 5"""
+
+
+def _one_year(year):
+    deliveries = f"""FROM (
+      SELECT * EXCLUDE (SurveyYear, RemoteWork) FROM survey_archive WHERE SurveyYear = {year}
+      {"UNION ALL BY NAME SELECT * FROM survey_responses" if year == 2025 else ""})) WHERE rn = 1)"""
+    ctes = SURVEY_CTES.replace("CAST(2025 AS BIGINT)", f"CAST({year} AS BIGINT)")
+    return suffixed(ctes, _SURVEY_NAMES, f"_{year}", "FROM survey_responses) WHERE rn = 1)", deliveries)
+
+
+# The fact of each survey year by itself, then medians per year and role family, and their change.
+_YEARS = [2022, 2023, 2024, 2025]
+MULTI_YEAR_PAY_TREND_SQL = with_ctes(*map(_one_year, _YEARS)) + f""",
+fact AS ({" UNION ALL ".join(f"SELECT * FROM fact_compensation_{year}" for year in _YEARS)}),
+ranked AS (
+  SELECT *, count(*) OVER same AS n, count(comp_yearly_eur) OVER same AS n_eur,
+    row_number() OVER (same ORDER BY comp_yearly_usd) AS rn,
+    row_number() OVER (same ORDER BY comp_yearly_eur NULLS LAST) AS rn_eur
+  FROM fact WINDOW same AS (PARTITION BY work_year, role_family)),
+medians AS (
+  SELECT work_year, role_family, count(*) AS respondent_count,
+    {_rank_median("comp_yearly_usd", "rn", "n")} AS median_salary_usd,
+    {_rank_median("comp_yearly_eur", "rn_eur", "n_eur")} AS median_salary_eur
+  FROM ranked GROUP BY work_year, role_family HAVING count(*) >= 5)
+SELECT m.*, 100 * (m.median_salary_usd / b.median_salary_usd - 1) AS usd_change_pct
+FROM medians m LEFT JOIN medians b ON b.role_family = m.role_family AND b.work_year = m.work_year - 1"""
+
+
+# One scrape per offer and stamp; a version starts at the first and where any shown text differs from the one before.
+LISTING_HISTORY_SQL = """
+WITH scrapes AS (
+  SELECT * FROM (
+    SELECT *, row_number() OVER (PARTITION BY offer_id, _scraped_at ORDER BY title ASC NULLS LAST,
+      company ASC NULLS LAST, location ASC NULLS LAST, salary_text ASC NULLS LAST, posted_relative ASC NULLS LAST,
+      url ASC NULLS LAST) AS rn FROM listing_scrapes WHERE offer_id IS NOT NULL)
+  WHERE rn = 1),
+compared AS (
+  SELECT *, row_number() OVER o AS place, lag(title) OVER o AS title_0, lag(company) OVER o AS company_0,
+    lag(location) OVER o AS location_0, lag(salary_text) OVER o AS salary_0, lag(url) OVER o AS url_0
+  FROM scrapes WINDOW o AS (PARTITION BY offer_id ORDER BY _scraped_at)),
+numbered AS (
+  SELECT *, sum(CASE WHEN place = 1 OR title IS DISTINCT FROM title_0 OR company IS DISTINCT FROM company_0
+      OR location IS DISTINCT FROM location_0 OR salary_text IS DISTINCT FROM salary_0 OR url IS DISTINCT FROM url_0
+      THEN 1 ELSE 0 END) OVER (PARTITION BY offer_id ORDER BY _scraped_at) AS version
+  FROM compared),
+spans AS (
+  SELECT offer_id, CAST(version AS BIGINT) AS version, any_value(title) AS title, any_value(company) AS company,
+    any_value(location) AS location, any_value(salary_text) AS salary_text, any_value(url) AS url,
+    min(_scraped_at) AS valid_from, count(*) AS n_scrapes
+  FROM numbered GROUP BY offer_id, version)
+SELECT offer_id, version, title, company, location, salary_text, url, valid_from,
+  lead(valid_from) OVER (PARTITION BY offer_id ORDER BY version) AS valid_to, n_scrapes
+FROM spans"""
+
+
+LISTING_TIME_ONLINE_SQL = with_ctes(SURVEY_CTES, MART_CTES, LISTING_CTES) + """,
+spans AS (
+  SELECT md5(offer_id) AS listing_id, (epoch_us(max(_scraped_at)) - epoch_us(min(_scraped_at))) / 86400000000.0 AS days,
+    max(_scraped_at) = (SELECT max(_scraped_at) FROM listing_scrapes) AS still
+  FROM listing_scrapes WHERE offer_id IS NOT NULL GROUP BY offer_id),
+online AS (
+  SELECT s.role_family, s.seniority, days, still, count(*) OVER (PARTITION BY s.role_family, s.seniority) AS n,
+    row_number() OVER (PARTITION BY s.role_family, s.seniority ORDER BY days) AS rn
+  FROM stg_listings s JOIN spans USING (listing_id)),
+groups AS (
+  SELECT role_family, seniority, count(*) AS offers, count(*) FILTER (WHERE still) AS still_listed,
+    avg(days) AS avg_days_online, max(CASE WHEN rn = ceil(n / 2.0) THEN days END) AS median_days_online
+  FROM online GROUP BY role_family, seniority)
+SELECT g.*, coalesce(k.weighted_avg_salary_usd, r.avg_salary_usd) AS eu_avg_salary_usd
+FROM groups g LEFT JOIN job_market_kpis k ON k.role_family = g.role_family AND k.seniority_tier = g.seniority
+LEFT JOIN role_benchmark r ON r.role_family = g.role_family"""
+
+
+LANGUAGE_PAY_PREMIUM_SQL = _SURVEY + f""",
+named AS (
+  SELECT DISTINCT f.response_id, f.role_family, f.comp_yearly_usd, regexp_replace(l.name, '^{_SPACE}+|{_SPACE}+$', '', 'g') AS language
+  FROM fact_compensation f JOIN survey_snapshot s ON f.response_id = md5(CAST(s.ResponseId AS VARCHAR)),
+    unnest(string_split(s.LanguageHaveWorkedWith, ';')) AS l(name)),
+ranked AS (
+  SELECT *, count(*) OVER same AS n, row_number() OVER (same ORDER BY comp_yearly_usd) AS rn
+  FROM named WHERE language <> '' WINDOW same AS (PARTITION BY language, role_family)),
+family_ranked AS (
+  SELECT role_family, comp_yearly_usd, count(*) OVER same AS n, row_number() OVER (same ORDER BY comp_yearly_usd) AS rn
+  FROM fact_compensation WINDOW same AS (PARTITION BY role_family)),
+families AS (
+  SELECT role_family, {_rank_median("comp_yearly_usd", "rn", "n")} AS family_median FROM family_ranked GROUP BY role_family),
+medians AS (
+  SELECT language, role_family, count(*) AS respondent_count, {_rank_median("comp_yearly_usd", "rn", "n")} AS median_salary_usd
+  FROM ranked GROUP BY language, role_family HAVING count(*) >= 5)
+SELECT m.*, 100 * (median_salary_usd / family_median - 1) AS premium_pct FROM medians m JOIN families USING (role_family)"""

@@ -161,11 +161,10 @@ def role_benchmark_rollup(kpis: DataFrame) -> DataFrame:
     )
 
 
-def benchmark_fallback_join(listings: DataFrame, kpis: DataFrame) -> DataFrame:
-    """Attach the European benchmark of each listing's role and seniority, else of its role.
+def with_benchmark(listings: DataFrame, kpis: DataFrame) -> DataFrame:
+    """Attach the European benchmark of each row's role and seniority, else of its role, else NULL.
 
-    Each of the four benchmark columns falls back separately; listings with
-    neither benchmark are dropped. The KPI table has at most one row per role
+    Each of the four benchmark columns falls back separately. The KPI table has at most one row per role
     family and tier (five families, five tiers), so both sides are broadcast.
     """
     by_tier = kpis.select(
@@ -191,11 +190,15 @@ def benchmark_fallback_join(listings: DataFrame, kpis: DataFrame) -> DataFrame:
         .withColumn("eu_min_country_median_usd", F.coalesce("_t_min", "_r_min"))
         .withColumn("eu_max_country_median_usd", F.coalesce("_t_max", "_r_max"))
         .withColumn("eu_respondent_count", F.coalesce("_t_n", "_r_n"))
-        .where(F.col("eu_respondent_count").isNotNull())
         .drop("_t_avg", "_t_min", "_t_max", "_t_n", "_r_avg", "_r_min", "_r_max", "_r_n")
     )
 
 
+def benchmark_fallback_join(listings: DataFrame, kpis: DataFrame) -> DataFrame:
+    """Listings with their European benchmark; those without any are dropped."""
+    return with_benchmark(listings, kpis).where(F.col("eu_respondent_count").isNotNull())
+
+
 def listings_vs_benchmark(fact_listings: DataFrame, kpis: DataFrame) -> DataFrame:
     """Data-role listings with yearly EUR pay beside the European benchmark; no gap is computed."""
     listings = fact_listings.where(

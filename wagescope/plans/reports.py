@@ -18,7 +18,7 @@ from wagescope.functions.rules import (
 from wagescope.operators.dedup import latest_per_key
 from wagescope.operators.lookup import sized_lookup
 from wagescope.operators.ranks import discrete_quantiles, join_on_keys
-from wagescope.functions.text import normalize_country
+from wagescope.functions.text import normalize_country, surrogate_key, unicode_trim
 
 MIN_GROUP_SIZE = 5
 
@@ -32,6 +32,24 @@ HEATMAP_COLUMNS = [
 ]
 
 
+# The columns that each dashboard chart groups by.
+CHARTS = {
+    "scorecard": ["role_family", "seniority_tier"],
+    "country": ["country_name"],
+    "heatmap": ["country_name", "role_family"],
+    "year": ["work_year"],
+}
+CHART_COLUMNS = ["country_name", "role_family", "seniority_tier", "work_year"]
+
+
+def matching(fact: DataFrame, regions=None, roles=None, tiers=None, eu_member=None) -> DataFrame:
+    """The fact's rows under the dashboard's filters: lists of exact values, and EU membership; None for all."""
+    for column, values in (("eu_region", regions), ("role_family", roles), ("seniority_tier", tiers)):
+        if values is not None:
+            fact = fact.where(F.col(column).isin(list(values)))
+    return fact if eu_member is None else fact.where(F.col("eu_member") == F.lit(bool(eu_member)))
+
+
 def median_pay(fact: DataFrame, keys, min_rows: int = MIN_GROUP_SIZE) -> DataFrame:
     """``keys + [respondent_count, median_salary_usd]`` for groups of at least ``min_rows``."""
     med = discrete_quantiles(fact, keys, "comp_yearly_usd", {"median_salary_usd": 0.5})
@@ -76,6 +94,39 @@ def salary_by_year(fact: DataFrame) -> DataFrame:
     return median_pay(fact, ["work_year"])
 
 
+def dashboard_extract(fact: DataFrame) -> DataFrame:
+    """Every chart's groups with their respondents and median pay, from one read of the fact.
+
+    Each row counts once in each chart, under the columns that chart groups by
+    (the others are NULL); counts per group and pay value are combined before
+    the shuffle.
+    """
+    def in_chart(chart, keys):
+        values = [(F.col(c) if c in keys else F.lit(None).cast(fact.schema[c].dataType)).alias(c) for c in CHART_COLUMNS]
+        return F.struct(F.lit(chart).alias("chart"), *values)
+
+    charts = F.explode(F.array(*[in_chart(chart, keys) for chart, keys in CHARTS.items()]))
+    rows = fact.select(charts.alias("c"), "comp_yearly_usd").select("c.*", "comp_yearly_usd")
+    return median_pay(rows, ["chart", *CHART_COLUMNS])
+
+
+def language_pay_premium(fact: DataFrame, snapshot: DataFrame) -> DataFrame:
+    """Median pay per programming language and role family, and how far it lies above that of the whole family.
+
+    A respondent counts once under each language named in the multi-select
+    answer and under none without an answer. The premium is in percent of the
+    family's median, which takes in everyone.
+    """
+    named = F.filter(F.transform(F.split("LanguageHaveWorkedWith", ";"), unicode_trim), lambda name: name != "")
+    spoken = snapshot.select(surrogate_key("ResponseId").alias("response_id"), F.array_distinct(named).alias("languages"))
+    users = fact.join(spoken, "response_id").select(F.explode("languages").alias("language"), "role_family", "comp_yearly_usd")
+    families = median_pay(fact, ["role_family"], min_rows=1).select("role_family", F.col("median_salary_usd").alias("family_median"))
+    return median_pay(users, ["language", "role_family"]).join(families, "role_family").select(
+        "language", "role_family", "respondent_count", "median_salary_usd",
+        (100 * (F.col("median_salary_usd") / F.col("family_median") - 1)).alias("premium_pct"),
+    )
+
+
 def country_frequency(snapshot: DataFrame) -> DataFrame:
     """Respondents per non-NULL survey country label and their share, largest first.
 

@@ -13,6 +13,7 @@ from pyspark.sql import types as T
 from wagescope import schemas
 from wagescope.operators import pages as page_parser
 from wagescope.operators.dedup import latest_per_key
+from wagescope.operators.lookup import sized_lookup
 
 DEFAULT_BASE_URL = "https://jobboard.example"
 MAX_PAGES = 10
@@ -93,17 +94,25 @@ def within_cap(result_pages: DataFrame, max_pages: int = MAX_PAGES) -> DataFrame
     return result_pages.where(F.col("page_num") <= max_pages)
 
 
-def distinct_pages(parsed: DataFrame) -> DataFrame:
+def distinct_pages(parsed: DataFrame, result_pages: DataFrame) -> DataFrame:
     """One parsed copy per (batch, page number) when a page was stored more than once.
 
-    Copies are told apart by their page hash (then card count), which keeps
-    the choice deterministic without shuffling HTML.
+    If the copies differ, the one whose HTML comes first by code point counts.
+    Only pages with differing copies have their HTML compared; all others are
+    told apart by their hashes.
     """
-    return latest_per_key(parsed, ["_scraped_at", "page_num"], "_scraped_at", ["page_hash", "n_cards"])
+    page = ["_scraped_at", "page_num"]
+    stored = result_pages.select(*page, F.xxhash64("html").alias("page_hash"), "html")
+    differing = stored.groupBy(*page).agg(F.min("page_hash").alias("a"), F.max("page_hash").alias("b")).where("a <> b")
+    first = stored.join(sized_lookup(differing.select(*page)), page, "left_semi").groupBy(*page).agg(
+        F.min_by("page_hash", "html").alias("first_hash")
+    )
+    marked = parsed.join(first, page, "left").withColumn("_other", F.coalesce(F.col("page_hash") != F.col("first_hash"), F.lit(False)))
+    return latest_per_key(marked, page, "_scraped_at", ["_other", "page_hash"]).select(*parsed.columns)
 
 
-def reached_pages(parsed: DataFrame, max_pages: int = MAX_PAGES) -> DataFrame:
-    """Parsed pages a crawl of each batch would have reached.
+def walked_pages(parsed: DataFrame, max_pages: int = MAX_PAGES) -> DataFrame:
+    """Parsed pages up to the cap, and whether a crawl of their batch would have ``reached`` each.
 
     A crawl walks pages 1, 2, ... and stops before a missing page, before a
     page past ``max_pages`` and before a page without cards, and stops after a
@@ -111,28 +120,33 @@ def reached_pages(parsed: DataFrame, max_pages: int = MAX_PAGES) -> DataFrame:
     reached; the smallest bound of the batch is where the walk ends. The
     window spans at most ``max_pages`` pages per batch.
     """
-    capped = parsed.where(F.col("page_num") <= max_pages)
     in_batch = Window.partitionBy("_scraped_at")
-    ordered = in_batch.orderBy("page_num")
-    seq = F.row_number().over(ordered)
-    with_seq = capped.withColumn("_seq", seq)
+    with_seq = within_cap(parsed, max_pages).withColumn("_seq", F.row_number().over(in_batch.orderBy("page_num")))
     bound = (
         F.when(F.col("page_num") != F.col("_seq"), F.col("_seq") - 1)
         .when(F.col("n_cards") == 0, F.col("page_num") - 1)
         .when(~F.col("has_next"), F.col("page_num"))
         .otherwise(F.lit(max_pages))
     )
-    return (
-        with_seq.withColumn("_last", F.min(bound).over(in_batch))
-        .where((F.col("page_num") == F.col("_seq")) & (F.col("page_num") <= F.col("_last")))
-        .drop("_seq", "_last")
-    )
+    with_last = with_seq.withColumn("_last", F.min(bound).over(in_batch))
+    reached = (F.col("page_num") == F.col("_seq")) & (F.col("page_num") <= F.col("_last"))
+    return with_last.withColumn("reached", reached).drop("_seq", "_last")
+
+
+def reached_pages(parsed: DataFrame, max_pages: int = MAX_PAGES) -> DataFrame:
+    """Parsed pages a crawl of each batch would have reached."""
+    return walked_pages(parsed, max_pages).where("reached").drop("reached")
+
+
+def crawlable_pages(result_pages: DataFrame, max_pages: int = MAX_PAGES) -> DataFrame:
+    """One parsed copy of each stored page up to the cap."""
+    capped = within_cap(result_pages, max_pages)
+    return distinct_pages(parse_result_pages(capped), capped)
 
 
 def trim_page_chain(result_pages: DataFrame, max_pages: int = MAX_PAGES) -> DataFrame:
     """Kept pages of each batch with their card counts and next-link flags."""
-    parsed = distinct_pages(parse_result_pages(within_cap(result_pages, max_pages)))
-    return reached_pages(parsed, max_pages).select("_scraped_at", "page_num", "n_cards", "has_next")
+    return reached_pages(crawlable_pages(result_pages, max_pages), max_pages).select("_scraped_at", "page_num", "n_cards", "has_next")
 
 
 def attach_contacts(cards: DataFrame, contacts: DataFrame) -> DataFrame:
@@ -145,8 +159,8 @@ def attach_contacts(cards: DataFrame, contacts: DataFrame) -> DataFrame:
 
 def kept_cards(result_pages: DataFrame, base: str = DEFAULT_BASE_URL, max_pages: int = MAX_PAGES) -> DataFrame:
     """Cards of the pages a crawl reached, with canonical URLs."""
-    parsed = distinct_pages(parse_result_pages(within_cap(result_pages, max_pages)))
-    return explode_cards(reached_pages(parsed, max_pages)).withColumn("url", canonical_url("href", base))
+    reached = reached_pages(crawlable_pages(result_pages, max_pages), max_pages)
+    return explode_cards(reached).withColumn("url", canonical_url("href", base))
 
 
 def cards_with_contacts(result_pages: DataFrame, detail_pages: DataFrame, base: str = DEFAULT_BASE_URL,
@@ -161,3 +175,40 @@ def ingest_rows(result_pages: DataFrame, detail_pages: DataFrame, base: str = DE
     return cards_with_contacts(result_pages, detail_pages, base, max_pages).select(
         *schemas.LISTING_RAW.fieldNames()
     )
+
+
+def scrape_batch_report(result_pages: DataFrame, detail_pages: DataFrame, base: str = DEFAULT_BASE_URL,
+                        max_pages: int = MAX_PAGES) -> DataFrame:
+    """What each stored scrape batch adds to the raw listing log, and why its crawl ended.
+
+    Per batch, those that add nothing included: pages kept, listing rows, rows
+    with a recruiter's name, rows whose linked detail page is missing, and the
+    reason to stop: the last page had no next link, the page cap, an empty page
+    or a missing one.
+    """
+    page = F.explode_outer(F.when(F.col("reached"), F.col("cards")))
+    cards = walked_pages(crawlable_pages(result_pages, max_pages), max_pages).select(
+        "_scraped_at", "page_num", "has_next", "reached", page.alias("card")
+    ).withColumn("url", canonical_url("card.href", base))
+    stored = extract_contact_names(detail_pages).withColumn("has_detail", F.lit(True))
+    per_batch = cards.join(stored, ["_scraped_at", "url"], "left").groupBy("_scraped_at").agg(
+        F.max(F.when(F.col("reached"), F.col("page_num"))).alias("last"),
+        F.bool_and(F.when(F.col("reached"), F.col("has_next"))).alias("more"),
+        F.collect_set("page_num").alias("pages"),
+        F.count("card").alias("rows_appended"),
+        F.count("contact_name").alias("rows_with_contact"),
+        F.count_if(F.col("url").isNotNull() & F.col("has_detail").isNull()).alias("rows_without_detail"),
+    )
+    batches = result_pages.select("_scraped_at").distinct().join(per_batch, "_scraped_at", "left")
+    last = F.coalesce("last", F.lit(0))
+    reason = (
+        F.when(~F.col("more"), "last page")
+        .when(last == max_pages, "page cap")
+        .when(F.array_contains("pages", last + 1), "empty page")
+        .otherwise("missing page")
+    )
+    counts = ["rows_appended", "rows_with_contact", "rows_without_detail"]
+    return batches.select(
+        "_scraped_at", last.cast("long").alias("pages_kept"), *[F.coalesce(c, F.lit(0)).alias(c) for c in counts],
+        reason.alias("stop_reason"),
+    )

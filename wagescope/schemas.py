@@ -20,6 +20,12 @@ SURVEY_RAW = T.StructType(
     ]
 )
 
+# Answers of earlier survey years carry their year and the remote-work answer.
+SURVEY_ARCHIVE = T.StructType(
+    [T.StructField("SurveyYear", T.LongType()), *SURVEY_RAW.fields[:-1], T.StructField("RemoteWork", T.StringType()),
+     SURVEY_RAW.fields[-1]]
+)
+
 LISTING_RAW = T.StructType(
     [
         T.StructField("offer_id", T.StringType()),

@@ -14,6 +14,7 @@ from wagescope import schemas
 
 RAW_SCHEMAS = {
     "survey_responses": schemas.SURVEY_RAW,
+    "survey_archive": schemas.SURVEY_ARCHIVE,
     "listing_scrapes": schemas.LISTING_RAW,
     "listing_pages": schemas.LISTING_PAGES,
     "detail_pages": schemas.DETAIL_PAGES,
@@ -35,6 +36,10 @@ def survey_responses(spark, data_dir):
     return read_raw(spark, data_dir, "survey_responses")
 
 
+def survey_archive(spark, data_dir):
+    return read_raw(spark, data_dir, "survey_archive")
+
+
 def listing_scrapes(spark, data_dir):
     return read_raw(spark, data_dir, "listing_scrapes")
 
