@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from wagescope.llm.stored import stored
-from wagescope.llm.text_bytes import mixed
+from wagescope.llm.text_bytes import BASE, mixed
 
 #: A run repeats its period at least TIMES times and has at least SHORTEST words.
 TIMES, SHORTEST = 3, 24
@@ -23,33 +23,39 @@ RUNS = "array<struct<start: bigint, period: bigint, length: bigint>>"
 
 
 def numbered_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray, np.ndarray]:
-    """The words of each text, a number for every word, equal for equal words, and where each text's words begin.
+    """The words of each text, a well-spread number for every word, and where each text's words begin.
 
-    The words of all texts lie in one array; the last of the beginnings is its end.
+    Within one call, equal words have equal numbers and no others do. The numbers of all texts lie in one array; the last
+    of the beginnings is its end.
     """
     words = pc.ascii_split_whitespace(pc.ascii_trim_whitespace(texts.cast(pa.large_string()).fill_null("")))
     numbers = words.flatten().dictionary_encode().indices.to_numpy()
-    return words, numbers, np.append(0, np.cumsum(pc.list_value_length(words).to_numpy()))
+    return words, mixed(numbers.astype(np.uint64)), np.append(0, np.cumsum(pc.list_value_length(words).to_numpy()))
+
+
+def joined_blocks(blocks: np.ndarray, size: int) -> np.ndarray:
+    """Hashes of all blocks of twice that size, from those of all blocks of that size."""
+    return blocks[:-size] * np.uint64(BASE + 2 * size) + blocks[size:]
 
 
 def boundaries(words: np.ndarray) -> Iterator[tuple[int, int]]:
     """Octave and boundary of all places where a run may be: (first period, word number).
 
-    Boundaries lie one octave's first period apart. A run of the octave has one near its start from which that many
-    words return within two such steps; hashes of blocks of that length tell. The sizes of blocks double with octaves.
+    Boundaries lie one octave's first period apart. A run of the octave has one near its start, and the block of that
+    many words after it returns one of the octave's periods later; hashes of the blocks tell. Blocks double with octaves.
     """
-    octave, blocks = FIRST, mixed(words.astype(np.uint64))
-    for step in (1 << bit for bit in range(FIRST.bit_length() - 1)):
-        blocks = mixed(blocks[:-step]) + blocks[step:]
-    while len(words) >= TIMES * octave:
-        grid = np.zeros((len(blocks) // octave + 2, octave), np.uint64)
-        grid.ravel()[: len(blocks)] = blocks
-        begins = grid[:-1, :1]
-        found = (grid[:-1, 1:] == begins).any(1) | (grid[1:] == begins).any(1)
-        for place in np.flatnonzero(found[: len(blocks) // octave + 1]).tolist():
-            yield octave, place * octave
-        blocks = mixed(blocks[:-octave]) + blocks[octave:]
-        octave *= 2
+    octave, blocks = 1, words
+    while len(words) >= TIMES * max(octave, FIRST):
+        if octave >= FIRST:
+            grid = np.zeros((len(blocks) // octave + 2, octave), np.uint64)
+            grid.ravel()[: len(blocks)] = blocks
+            begins = grid[:-1, :1]
+            found = (grid[1:] == begins).any(1)
+            if octave == FIRST:
+                found |= (grid[:-1, 1:] == begins).any(1)
+            for place in np.flatnonzero(found).tolist():
+                yield octave, place * octave
+        blocks, octave = joined_blocks(blocks, octave), 2 * octave
 
 
 def z_values(words: list) -> list[int]:
@@ -73,15 +79,17 @@ def fragments(words: list[int], boundary: int, octave: int) -> Iterator[tuple[in
     left out: a stretch in which one whole period has a smaller period dividing it has that period throughout.
     """
     after = z_values(words[boundary:])
-    end = min(len(words), boundary + 2 * octave)
-    before = words[:boundary][::-1]
-    back = z_values([*before, None, *words[:end][::-1]])[len(before) + 1 :]
-    smallest = 1
+    smallest, periods = 1, []
     for period in range(1, min(2 * octave, len(after))):
         while smallest + after[smallest] < period:
             smallest += 1
         known = smallest < period and period % smallest == 0
         if after[period] >= octave and not known and (period >= octave or octave == FIRST):
+            periods.append(period)
+    if periods:
+        end, before = min(len(words), boundary + periods[-1]), words[:boundary][::-1]
+        back = z_values([*before, None, *words[:end][::-1]])[len(before) + 1 :]
+        for period in periods:
             yield period, boundary - back[end - boundary - period], boundary + after[period]
 
 
@@ -103,7 +111,7 @@ def tiles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             words, found = numbers[a:b], []
             for octave, at in boundaries(words):
                 first = max(0, at - octave)
-                found.append((row, octave, first, at - first, words[first : at + 4 * octave]))
+                found.append((row, octave, first, at - first, words[first : at + 4 * octave].view(np.int64)))
                 if len(found) == 4096:
                     yield pa.RecordBatch.from_arrays(list(map(pa.array, zip(*found))), names)
                     found = []
@@ -114,10 +122,13 @@ def tiles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def solved(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """The fragments of every tile, by word numbers of the document."""
     for batch in batches:
+        *numbers, words = batch.columns
+        begins = np.append(0, np.cumsum(pc.list_value_length(words).to_numpy()))
+        words = np.split(words.flatten().to_numpy(), begins[1:-1])
         found = [
             (row, period, first + low, first + high)
-            for row, octave, first, boundary, words in zip(*(column.to_pylist() for column in batch.columns))
-            for period, low, high in fragments(words, boundary, octave)
+            for row, octave, first, boundary, tile in zip(*(column.to_numpy().tolist() for column in numbers), words)
+            for period, low, high in fragments(tile.tolist(), boundary, octave)
         ]
         if found:
             yield pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in zip(*found)], ["row", "period", "low", "high"])
@@ -163,7 +174,7 @@ def periodic_runs(docs: DataFrame) -> DataFrame:
     """
     searched = docs.select("doc_id", "text").mapInArrow(marked, "doc_id bigint, text string, may_repeat boolean")
     doubtful = stored(searched.where("may_repeat").select(F.monotonically_increasing_id().alias("row"), "doc_id", "text"))
-    spread = doubtful.select("row", "text").mapInArrow(tiles, "row bigint, octave bigint, first bigint, boundary bigint, words array<int>")
+    spread = doubtful.select("row", "text").mapInArrow(tiles, "row bigint, octave bigint, first bigint, boundary bigint, words array<bigint>")
     found = spread.repartition("row", "octave", "first").mapInArrow(solved, "row bigint, period bigint, low bigint, high bigint")
     runs = doubtful.join(stitched(found), "row", "left").select("doc_id", "text", F.coalesce("runs", F.array().cast(RUNS)).alias("runs"))
     without = searched.where("NOT may_repeat").select("doc_id", F.array().cast(RUNS).alias("runs"), F.col("text").alias("collapsed"))
