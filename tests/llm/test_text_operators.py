@@ -108,6 +108,15 @@ def test_copies_with_blank_lines_leave_no_empty_documents(spark):
     assert {i: row.text for i, row in by_id(line_dedup.without_repeated_lines(docs)).items()} == {1: text, 3: "\n\n"}
 
 
+def test_texts_of_many_lines_are_cut_once(spark):
+    # Made-up texts of 100,000 lines, of which the second repeats every other line of the first.
+    lines = [f"{n} is followed by {n + 1}" for n in range(100_000)]
+    repeating = [line if n % 2 else f"not {n}" for n, line in enumerate(lines)]
+    docs = spark.createDataFrame([(1, "\n".join(lines), 5), (2, "\n".join(repeating), 5)], "doc_id bigint, text string, removed int")
+    found = by_id(line_dedup.without_repeated_lines(docs))
+    assert found[1].text == "\n".join(lines) and found[2].text == "\n".join(repeating[::2]) and found[2].removed == 5
+
+
 @pytest.mark.parametrize("size", [20, 260])
 def test_line_dedup_of_lines_that_drift_apart(spark, size):
     # Made-up lines: each changes a few words of the one before, so that late ones resemble each other but not the first.

@@ -8,18 +8,25 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from wagescope.llm.stored import stored
+from wagescope.operators.lookup import sized_lookup
 
 #: Words share this many hashed counters, which order them by rarity.
 COUNTERS = 1 << 16
 #: Lines of up to this many distinct words carry their words into a join; for longer ones, that would cost too much.
 SHORT_LINE = 200
 KEY = ["doc_id", "line"]
+#: Bitmaps of the words of a line: 128 bits for all lines, and 512 more for those that are hard to tell apart.
+BITS, MORE_BITS = ("low_bits", "high_bits"), tuple(f"bits_{n}" for n in range(8))
 
 
 def numbered_lines(docs: DataFrame) -> DataFrame:
-    """doc_id, line (from 0) and the white-space separated words of every line."""
-    lines = docs.select("doc_id", F.posexplode(F.split("text", "\n")).alias("line", "said"))
-    return lines.select("doc_id", "line", F.array_remove(F.split("said", r"[\x20\x09-\x0D]+"), "").alias("words"))
+    """doc_id, line (from 0) and text of every line."""
+    return docs.select("doc_id", F.posexplode(F.split("text", "\n")).alias("line", "said"))
+
+
+def word_hashes(said: str) -> Column:
+    """The white-space separated words of a line as 64-bit hashes."""
+    return F.transform(F.array_remove(F.split(said, r"[\x20\x09-\x0D]+"), ""), lambda word: F.xxhash64(word))
 
 
 def rarity_table(docs: DataFrame) -> Column:
@@ -39,14 +46,14 @@ def bits(half: int) -> Column:
 
 
 def outlines(docs: DataFrame, similarity: float) -> DataFrame:
-    """Every line that has words: its size, rarest words, a bitmap of all words, and two hashes that name its word set.
+    """Every line that has words: its size, rarest words, a bitmap of all words and a hash, which together name its word set.
 
     Similar lines share one of their rarest words: with similarity t, one of the first n - ceil(t n) + 1 of n.
     """
     rarity, counter = rarity_table(docs), COUNTERS - 1
-    hashes = F.transform("words", lambda word: F.xxhash64(word))
-    ranked = F.transform(hashes, lambda h: F.get(rarity, h.bitwiseAND(counter).cast("int")).bitwiseOR(F.shiftrightunsigned(h, 8)))
-    lines = numbered_lines(docs).where("size(words) > 0").select(*KEY, F.sort_array(F.array_distinct(ranked)).alias("ranked"))
+    level = lambda h: F.coalesce(F.get(rarity, h.bitwiseAND(counter).cast("int")), F.lit(0))
+    ranked = F.transform(word_hashes("said"), lambda h: level(h).bitwiseOR(F.shiftrightunsigned(h, 8)))
+    lines = numbered_lines(docs).select(*KEY, F.sort_array(F.array_distinct(ranked)).alias("ranked")).where("size(ranked) > 0")
     size = F.size("ranked")
     return lines.select(
         *KEY,
@@ -54,8 +61,7 @@ def outlines(docs: DataFrame, similarity: float) -> DataFrame:
         bits(0).alias("low_bits"),
         bits(64).alias("high_bits"),
         F.slice("ranked", F.lit(1), (size - F.ceil(size * similarity - 1e-9) + 1).cast("int")).alias("rarest"),
-        F.xxhash64("ranked").alias("set_a"),
-        F.xxhash64(F.lit(1), "ranked").alias("set_b"),
+        F.xxhash64("ranked").alias("hash"),
     )
 
 
@@ -64,7 +70,7 @@ def rare_words(lines: DataFrame, *more: str) -> DataFrame:
     return lines.select(*KEY, "size", "low_bits", "high_bits", *more, F.posexplode("rarest").alias("place", "word"))
 
 
-def may_repeat(similarity: float) -> Column:
+def may_repeat(similarity: float, maps: tuple[str, ...] = BITS) -> Column:
     """Filters on two lines `late` and `early` that share a rare word; no similar pair fails them.
 
     The lines' sizes, the shared word's places, and the bits in which the bitmaps differ each bound the overlap.
@@ -73,15 +79,24 @@ def may_repeat(similarity: float) -> Column:
     shared = F.ceil((size + other) * (similarity / (1 + similarity)) - 1e-9)
     possible = F.least(place, other_place) + F.least(size - place, other - other_place)
     earlier = F.struct("early.doc_id", "early.line") < F.struct("late.doc_id", "late.line")
-    differing = sum(F.bit_count(F.col(f"late.{half}").bitwiseXOR(F.col(f"early.{half}"))) for half in ("low_bits", "high_bits"))
+    differing = sum(F.bit_count(F.col(f"late.{half}").bitwiseXOR(F.col(f"early.{half}"))) for half in maps)
     return (F.col("late.word") == F.col("early.word")) & earlier & (possible >= shared) & (differing <= size + other - 2 * shared)
 
 
-def word_sets(docs: DataFrame, wanted: DataFrame) -> DataFrame:
-    """The distinct words of the `wanted` lines, as 64-bit hashes."""
+def line_texts(docs: DataFrame, wanted: DataFrame) -> DataFrame:
+    """The texts of the `wanted` lines, which take less room than hashes of their words."""
     texts = docs.join(wanted.select("doc_id").distinct(), "doc_id", "left_semi")
-    words = F.array_distinct(F.transform("words", lambda word: F.xxhash64(word)))
-    return numbered_lines(texts).join(wanted, KEY, "left_semi").select(*KEY, words.alias("words"))
+    return numbered_lines(texts).join(wanted, KEY, "left_semi")
+
+
+def with_more_bits(lines: DataFrame, texts: DataFrame) -> DataFrame:
+    """`lines` with larger bitmaps of their words."""
+    def bits(n: int) -> Column:
+        bit = f"if(shiftright(word, 6) & 7 = {n}, shiftleft(1L, cast(word & 63 AS int)), 0L)"
+        return F.expr(f"aggregate(words, 0L, (bits, word) -> bits | {bit})")
+
+    words = texts.select(*KEY, word_hashes("said").alias("words"))
+    return lines.join(words.select(*KEY, *(bits(n).alias(name) for n, name in enumerate(MORE_BITS))), KEY)
 
 
 def alike(similarity: float) -> Column:
@@ -96,35 +111,47 @@ def candidates(late: DataFrame, early: DataFrame, similarity: float) -> DataFram
     return rare_words(late).alias("late").join(rare_words(early).alias("early"), may_repeat(similarity)).select(*ends).distinct()
 
 
-def confirmed(pairs: DataFrame, words: DataFrame, similarity: float) -> DataFrame:
+def confirmed(pairs: DataFrame, texts: DataFrame, similarity: float) -> DataFrame:
     """The late lines of those pairs whose words really are similar."""
     for end in ("late", "early"):
-        pairs = pairs.join(words.select(F.struct(*KEY).alias(end), F.col("words").alias(f"{end}_words")), end)
-    ends = [F.struct(f"{end}.*", F.col(f"{end}_words").alias("words")).alias(end) for end in ("late", "early")]
+        pairs = pairs.join(texts.select(F.struct(*KEY).alias(end), F.col("said").alias(f"{end}_said")), end)
+    ends = [F.struct(f"{end}.*", F.array_distinct(word_hashes(f"{end}_said")).alias("words")).alias(end) for end in ("late", "early")]
     return pairs.select(*ends).where(alike(similarity)).select("late.doc_id", "late.line").distinct()
 
 
-def first_lines(docs: DataFrame, lines: DataFrame, similarity: float) -> DataFrame:
-    """The (doc_id, line) of every line without an equal or similar earlier one.
+def numbered_copies(lines: DataFrame) -> DataFrame:
+    """`lines` with their place among all lines with the same words, from 1; only the first keeps its rarest words."""
+    same = Window.partitionBy("hash", "low_bits", "high_bits", "size").orderBy(*KEY)
+    placed = lines.withColumn("place", F.row_number().over(same))
+    return placed.select(*KEY, "place", "size", "low_bits", "high_bits", F.when(F.col("place") == 1, F.col("rarest")).alias("rarest"))
+
+
+def repeats(docs: DataFrame, firsts: DataFrame, similarity: float) -> DataFrame:
+    """The (doc_id, line) of every line in `firsts` that is similar to an earlier one.
 
     A semi-join finds the doubtful lines, those with any possible earlier match. They are compared with the lines that
-    have none. What is left over is compared with all doubtful lines: short lines in a semi-join that ends at a line's
-    first match, so a large group of near copies makes no more rows than it has lines; long lines pair by pair.
+    have none. What is left over is compared with the doubtful lines that it may repeat: short lines in a semi-join that
+    ends at a line's first match, so a large group of near copies makes no more rows than it has lines; long lines pair
+    by pair.
     """
-    in_order = F.row_number().over(Window.partitionBy("set_a", "set_b").orderBy(*KEY))
-    firsts = stored(lines.withColumn("place", in_order).where("place = 1").select(*KEY, "size", "low_bits", "high_bits", "rarest"))
     late, early = rare_words(firsts).alias("late"), rare_words(firsts).alias("early")
     found = stored(late.join(early, may_repeat(similarity), "left_semi").select(*KEY).distinct())
     doubtful = stored(firsts.join(found, KEY, "left_semi"))
     pairs = stored(candidates(doubtful, firsts.join(found, KEY, "left_anti"), similarity))
-    words = stored(word_sets(docs, found.union(pairs.select("early.*")).distinct()))
-    repeats = stored(confirmed(pairs, words, similarity))
-    left = stored(doubtful.join(repeats, KEY, "left_anti"))
-    long = candidates(left.where(F.col("size") > SHORT_LINE), doubtful, similarity)
+    texts = stored(line_texts(docs, found.union(pairs.select("early.*")).distinct()))
+    similar = stored(confirmed(pairs, texts, similarity))
+    doubtful, close = stored(with_more_bits(doubtful, texts)), may_repeat(similarity, MORE_BITS)
+    late, early = rare_words(doubtful.join(similar, KEY, "left_anti"), *MORE_BITS).alias("late"), rare_words(doubtful, *MORE_BITS).alias("early")
+    left = stored(doubtful.join(late.join(early, close, "left_semi").select(*KEY).distinct(), KEY, "left_semi"))
+    late = rare_words(left, *MORE_BITS).alias("late")
+    sources = stored(doubtful.join(early.join(late, close, "left_semi").select(*KEY).distinct(), KEY, "left_semi"))
+    texts = stored(texts.join(sized_lookup(left.union(sources).select(*KEY).distinct()), KEY, "left_semi"))
+    words = texts.select(*KEY, F.array_distinct(word_hashes("said")).alias("words"))
+    long = candidates(left.where(F.col("size") > SHORT_LINE), sources, similarity)
     late = rare_words(left.where(F.col("size") <= SHORT_LINE).join(words, KEY), "words").alias("late")
-    early = rare_words(doubtful.where(F.col("size") * similarity <= SHORT_LINE + 1e-6).join(words, KEY), "words").alias("early")
+    early = rare_words(sources.where(F.col("size") * similarity <= SHORT_LINE + 1e-6).join(words, KEY), "words").alias("early")
     short = late.join(early, may_repeat(similarity) & alike(similarity), "left_semi").select(*KEY)
-    return firsts.join(repeats.union(short).union(confirmed(long, words, similarity)), KEY, "left_anti").select(*KEY)
+    return similar.union(short).union(confirmed(long, texts, similarity)).distinct()
 
 
 def repeated_lines(docs: DataFrame, similarity: float = 0.8) -> DataFrame:
@@ -135,8 +162,10 @@ def repeated_lines(docs: DataFrame, similarity: float = 0.8) -> DataFrame:
     lines; rows that repeat a doc_id count as one document; other columns are ignored.
     """
     docs = docs.select("doc_id", "text")
-    lines = stored(outlines(docs, similarity))
-    removed = lines.join(first_lines(docs, lines, similarity), KEY, "left_anti").groupBy("doc_id").agg(F.array_sort(F.collect_set("line")).alias("removed"))
+    lines = stored(numbered_copies(outlines(docs, similarity)))
+    copies = lines.where("place > 1").select(*KEY)
+    removed = copies.union(repeats(docs, lines.where("place = 1").drop("place"), similarity))
+    removed = removed.groupBy("doc_id").agg(F.array_sort(F.collect_set("line")).alias("removed"))
     n_lines = F.coalesce(F.size(F.split("text", "\n")), F.lit(0)).cast("long")
     counted = docs.select("doc_id", n_lines.alias("n_lines")).join(removed, "doc_id", "left")
     removed = F.coalesce("removed", F.array().cast("array<int>"))
@@ -149,11 +178,17 @@ def without_repeated_lines(docs: DataFrame, similarity: float = 0.8, key: str =
     Keeps every column of `docs`. Documents that had no words before stay as they are. `key` is the column that tells
     documents apart and gives their order.
     """
-    repeated = repeated_lines(docs.select(F.col(key).alias("doc_id"), "text"), similarity).where("n_removed > 0").select("doc_id", "n_lines", "removed")
-    repeated = repeated.select(F.col("doc_id").alias("repeated_id"), "n_lines", "removed").dropDuplicates(["repeated_id"])
-    staying = F.array_except(F.sequence(F.lit(0), F.size(F.split("text", "\n")) - 1), "removed")
-    cut = F.array_join(F.transform(staying, lambda line: F.get(F.split("text", "\n"), line)), "\n")
-    joined = docs.join(repeated, docs[key] == repeated.repeated_id, "left")
-    text = F.when(F.col("removed").isNull(), F.col("text")).otherwise(cut)
-    joined = joined.withColumn("text", text).where(F.col("removed").isNull() | F.col("text").rlike(r"[^\x20\x09-\x0D]"))
-    return joined.select(*docs.columns)
+    found = repeated_lines(docs.select(F.col(key).alias("doc_id"), "text"), similarity).where("n_removed > 0")
+    found = found.select(F.col("doc_id").alias("key"), "removed").dropDuplicates(["key"])
+    rows = docs.select(F.struct(*docs.columns).alias("row"))  # so that no column of `docs` clashes with those found
+    joined = rows.join(found, F.col(f"row.{key}") == F.col("key"), "left")
+
+    def staying(lines: Column) -> Column:
+        places = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), "removed")
+        return F.array_join(F.transform(places, lambda place: F.get(lines, place)), "\n")
+
+    # The lines are an argument of the inner function, so that a text is split once and not for each of its lines.
+    cut = F.transform(F.array(F.split("row.text", "\n")), staying)[0]
+    text = F.when(F.col("removed").isNull(), F.col("row.text")).otherwise(cut)
+    kept = joined.withColumn("text", text).where(F.col("removed").isNull() | F.col("text").rlike(r"[^\x20\x09-\x0D]"))
+    return kept.select(*(F.col("text") if name == "text" else F.col(f"row.`{name}`") for name in docs.columns))
