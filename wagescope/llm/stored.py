@@ -17,8 +17,20 @@ def shared_folder(spark: SparkSession) -> str:
     return folder.rstrip("/")
 
 
+#: Spark's switch that deletes a query's shuffle files when it ends, instead of when its plan is garbage collected.
+SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
+
 def stored(table: DataFrame) -> DataFrame:
-    """`table`, written to the shared folder and read back."""
-    path = f"{shared_folder(table.sparkSession)}/step-{uuid4().hex}"
-    table.write.parquet(path)
-    return table.sparkSession.read.schema(table.schema).parquet(path)
+    """`table`, written to the shared folder and read back.
+
+    What it was computed from is shuffled for this once, so the shuffle files go as soon as it is written.
+    """
+    spark = table.sparkSession
+    path, before = f"{shared_folder(spark)}/step-{uuid4().hex}", spark.conf.get(SHUFFLE_CLEANUP, "false")
+    spark.conf.set(SHUFFLE_CLEANUP, "true")
+    try:
+        table.write.parquet(path)
+    finally:
+        spark.conf.set(SHUFFLE_CLEANUP, before)
+    return spark.read.schema(table.schema).parquet(path)
