@@ -30,13 +30,13 @@ def word_hashes(said: str) -> Column:
 
 
 def rarity_table(docs: DataFrame) -> Column:
-    """For each counter, the number of its words in all of `docs` on a logarithmic scale, in the top byte of a long."""
+    """For each counter, the number of its words in all of `docs` on a logarithmic scale, from 0 to 127."""
     words = docs.select(F.explode(F.split("text", r"[\x20\x09-\x0D]+")).alias("word"))
     counts = words.groupBy(F.xxhash64("word").bitwiseAND(COUNTERS - 1).cast("int").alias("counter")).count()
     levels = [0] * COUNTERS
     for row in counts.collect():
-        levels[row.counter] = min(127, int(3 * math.log2(row["count"])) + 1) << 56
-    return F.split(F.lit(",".join(map(str, levels))), ",").cast("array<bigint>")
+        levels[row.counter] = min(127, int(3 * math.log2(row["count"])) + 1)
+    return F.split(F.lit(",".join(map(str, levels))), ",").cast("array<tinyint>")
 
 
 def bits(half: int) -> Column:
@@ -51,8 +51,8 @@ def outlines(docs: DataFrame, similarity: float) -> DataFrame:
     Similar lines share one of their rarest words: with similarity t, one of the first n - ceil(t n) + 1 of n.
     """
     rarity, counter = rarity_table(docs), COUNTERS - 1
-    level = lambda h: F.coalesce(F.get(rarity, h.bitwiseAND(counter).cast("int")), F.lit(0))
-    ranked = F.transform(word_hashes("said"), lambda h: level(h).bitwiseOR(F.shiftrightunsigned(h, 8)))
+    level = lambda h: F.coalesce(F.get(rarity, h.bitwiseAND(counter).cast("int")), F.lit(0)).cast("bigint")
+    ranked = F.transform(word_hashes("said"), lambda h: F.shiftleft(level(h), 56).bitwiseOR(F.shiftrightunsigned(h, 8)))
     lines = numbered_lines(docs).select(*KEY, F.sort_array(F.array_distinct(ranked)).alias("ranked")).where("size(ranked) > 0")
     size = F.size("ranked")
     return lines.select(
