@@ -57,14 +57,13 @@ def fitted(segments, wanted) -> np.ndarray:
     pull = np.diag([0.0] + [float(PRIOR)] * len(names))
     effects = np.linalg.solve(known.T @ (known * n[:, None]) + pull, known.T @ log_pay)
     own = (log_pay - n * (known @ effects)) / (n + PRIOR)
-    rest = {}
-    for segment, value in zip(segments, own):
-        rest[tuple(segment[:3])] = value
-    logs = design(wanted) @ effects + np.array([rest.get(tuple(key), 0.0) for key in wanted])
+    rest = {segment[:3]: value for segment, value in zip(segments, own)}
+    logs = design(wanted) @ effects + np.array([rest.get(key, 0.0) for key in wanted])
     return np.clip(np.exp(logs), PAY_LO, PAY_HI)
 
 
 def _summed(rows):
+    """One row per segment from those of its parts."""
     totals = {}
     for *segment, n, log_pay in rows:
         before = totals.get(tuple(segment), (0, 0.0))
@@ -74,9 +73,8 @@ def _summed(rows):
 
 def segment_pay_estimates(spark: SparkSession, fact: DataFrame, countries_dim: DataFrame, roles_dim: DataFrame) -> DataFrame:
     """``expected_salary_usd`` for every country, role family and tier, with the respondents it has."""
-    rows = segment_logs(fact).collect()
-    counts = {tuple(s[:3]): s[3] for s in _summed([(*r[:3], r.n, r.log_pay) for r in rows])}
-    segments = [(*key, n, log_pay) for *key, n, log_pay in _summed([(*r[:3], r.n, r.log_pay) for r in rows])]
+    segments = _summed([(*row[:3], row.n, row.log_pay) for row in segment_logs(fact).collect()])
+    counts = {segment[:3]: segment[3] for segment in segments}
     countries = [row[0] for row in countries_dim.select("country_name").collect()]
     roles = [row[0] for row in roles_dim.select("role_family").collect()]
     wanted = [(country, role, tier) for country in countries for role in roles for tier in TIER_ORDER]
