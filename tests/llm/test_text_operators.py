@@ -66,6 +66,17 @@ def test_encoding_equals_the_library_and_decodes(spark, docs):
         assert found[i].decoded_sha256 == hashlib.sha256((text or "").encode()).hexdigest()
 
 
+def test_very_long_runs_are_encoded(spark):
+    # Made-up runs without a break: random letters, one letter and characters of several bytes.
+    random = np.random.RandomState(4)
+    texts = ["".join(random.choice(list(letters), 100_000)) for letters in ("abcdefghijklmnopqrstuvwxyz", "a", "日本語中国人é")]
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
+    library = tiktoken.Encoding("own", pat_str=SPLIT_PATTERN, mergeable_ranks=load_tiktoken_bpe(path), special_tokens={})
+    found = by_id(byte_bpe.encode_and_decode(spark, spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string"), path))
+    for i, text in enumerate(texts):
+        assert found[i].token_ids == library.encode_ordinary(text) and found[i].decoded == text
+
+
 def shingles(text, size):
     words = re.findall("[^ \t-\r]+", low(text))
     return {tuple(words[i : i + size]) for i in range(max(1, len(words) - size + 1))} if words else set()
@@ -150,6 +161,15 @@ def test_personal_data(docs):
     assert found[4].spans == "" and found[10].n_card == 0
 
 
+def test_personal_data_among_many_numbers(spark):
+    # A made-up text of 100,000 numbers with an address after every thousandth.
+    parts = [f"{n} no" if n % 1000 else f"{n} u{n}@example.org" for n in range(100_000)]
+    text = "\n".join(parts)
+    row = personal_data.personal_data(spark.createDataFrame([(1, text)], "doc_id bigint, text string")).first()
+    expected = ",".join(f"email:{m.start()}:{m.end()}" for m in re.finditer(r"u\d+@example\.org", text))
+    assert row.spans == expected and row.n_email == 100 and row.n_card == 0
+
+
 def test_top_k_equals_brute_force(spark):
     random = np.random.RandomState(3)
     vectors = random.normal(size=(500, 16)).round(1)
@@ -209,6 +229,8 @@ def test_empty_tables(spark, docs):
     assert near_duplicates.near_duplicates(none).count() == 0
     assert line_dedup.repeated_lines(none).count() == 0
     assert personal_data.personal_data(none).count() == 0
+    ranks = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
+    assert byte_bpe.encode_and_decode(spark, none, ranks).count() == 0
     assert decontaminate.benchmark_overlap(docs, items).where("contaminated").count() == 0
     assert quality.quality_scores(docs, labels).where("score = 0.5").count() == len(TEXTS)
     assert toxicity.toxicity_scores(docs, labels).where("score = 0").count() == len(TEXTS)

@@ -15,7 +15,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from wagescope.llm.pretokens import PieceMemory, split_pieces
 
-#: Texts encoded together, pieces merged by one query, and bytes from which a piece counts as long.
+#: Texts encoded together, pieces merged by one query, and bytes from which a piece counts as long. Pieces end wherever
+#: no token of the vocabulary holds the two bytes around, so that only repetitive runs such as "aaaa" stay long.
 TEXTS_AT_ONCE, PIECES_AT_ONCE, LONG_PIECE = 512, 50_000, 200
 
 #: `symbols` holds each piece's tokens with their position and the token after them, -1 at the end. Each step finds
@@ -40,9 +41,8 @@ WITH RECURSIVE merged(step, piece, pos, token, next) AS (
     )
     WHERE pos <> spot
 )
-SELECT piece, token FROM merged
+SELECT piece + pos AS place, token FROM merged
 JOIN (SELECT piece, max(step) AS step FROM merged GROUP BY piece) USING (piece, step)
-ORDER BY piece, pos
 """
 
 #: The same for long pieces, such as runs of one letter: a step joins every occurrence of the lowest pair (every second
@@ -75,9 +75,8 @@ WITH RECURSIVE merged(step, piece, pos, token, next) AS (
     WHERE joins IS NULL
     WINDOW w AS (PARTITION BY piece ORDER BY pos)
 )
-SELECT piece, token FROM merged
+SELECT piece + pos AS place, token FROM merged
 JOIN (SELECT piece, max(step) AS step FROM merged GROUP BY piece) USING (piece, step)
-ORDER BY piece, pos
 """
 
 #: Spellings hold one character per byte, so that joined spellings read back as bytes.
@@ -95,7 +94,9 @@ class ByteBpe:
         with open(rank_file, "rb") as file:
             ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, file)}
         pairs, joined, unsettled = [], [], set()
+        self.meet = np.zeros((256, 256), bool)
         for token, rank in ranks.items():
+            self.meet[list(token[:-1]), list(token[1:])] = True
             for cut in range(1, len(token)):
                 left, right = ranks.get(token[:cut]), ranks.get(token[cut:])
                 if left is not None and right is not None:
@@ -120,28 +121,25 @@ class ByteBpe:
     def merge(self, pieces: list[str]) -> list[bytes]:
         """Token ids of each piece, as little-endian unsigned 32-bit integers."""
         encoded = [piece.encode() for piece in pieces]
-        merged = [b""] * len(pieces)
-        short = [i for i, piece in enumerate(encoded) if len(piece) < LONG_PIECE]
-        long = [i for i, piece in enumerate(encoded) if len(piece) >= LONG_PIECE]
+        text, ends = np.frombuffer(b"".join(encoded), np.uint8), np.cumsum([len(piece) for piece in encoded])
+        begins = np.union1d(np.append(0, ends[:-1]), np.flatnonzero(~self.meet[text[:-1], text[1:]]) + 1)
+        lengths = np.diff(begins, append=len(text))
+        short, long = np.flatnonzero(lengths < LONG_PIECE), np.flatnonzero(lengths >= LONG_PIECE)
         blocks = [(MERGE_SQL, short[i : i + PIECES_AT_ONCE]) for i in range(0, len(short), PIECES_AT_ONCE)]
-        for sql, block in blocks + [(LONG_MERGE_SQL, [i]) for i in long]:
-            lengths = np.array([len(encoded[i]) for i in block])
-            tokens = self.byte_tokens[np.frombuffer(b"".join(encoded[i] for i in block), np.uint8)]
-            ends = np.cumsum(lengths)
+        merged = np.full(len(text), -1)
+        for sql, block in blocks + [(LONG_MERGE_SQL, long[i : i + 1]) for i in range(len(long))]:
+            size = lengths[block]
+            piece, last = np.repeat(begins[block], size), np.cumsum(size) - 1
+            pos = np.arange(len(piece)) - np.repeat(last + 1 - size, size)
+            tokens = self.byte_tokens[text[piece + pos]]
             following = np.append(tokens[1:], -1)
-            following[ends - 1] = -1
-            symbols = {
-                "piece": np.repeat(np.arange(len(block)), lengths),
-                "pos": np.arange(len(tokens)) - np.repeat(ends - lengths, lengths),
-                "token": tokens,
-                "next": following,
-            }
-            self.query.register("symbols", pa.table(symbols))
+            following[last] = -1
+            self.query.register("symbols", pa.table({"piece": piece, "pos": pos, "token": tokens, "next": following}))
             found = self.query.execute(sql).fetchnumpy()
-            ids, cuts = found["token"].astype("<u4").tobytes(), np.cumsum(np.bincount(found["piece"])) * 4
-            for i, start, end in zip(block, [0, *cuts[:-1].tolist()], cuts.tolist(), strict=True):
-                merged[i] = ids[start:end]
-        return merged
+            merged[found["place"]] = found["token"]
+        kept = merged >= 0
+        ids, cuts = merged[kept].astype("<u4").tobytes(), (np.cumsum(kept)[ends - 1] * 4).tolist()
+        return [ids[start:end] for start, end in zip([0, *cuts[:-1]], cuts, strict=True)]
 
     def encode(self, texts: list[str]) -> list[bytes]:
         """Token ids of each text, as little-endian unsigned 32-bit integers."""
@@ -168,8 +166,9 @@ def encode_and_decode(spark: SparkSession, docs: DataFrame, rank_file: str) -> D
     rank_file is the path of a byte-level BPE rank file, which the session sends to the executors. The ids equal
     those of ordinary encoding with the same ranks: strings of special tokens are ordinary text. ids_sha256 is the
     digest of the ids as little-endian unsigned 32-bit integers, decoded_sha256 that of the decoded bytes. A null or
-    empty text has no tokens and decodes to the empty text; repeated rows are encoded each; columns other than doc_id
-    and text are ignored.
+    empty text has no tokens and decodes to the empty text; an empty table gives no rows; repeated rows are encoded
+    each; columns other than doc_id and text are ignored. Long texts take time in proportion to their length, but for
+    unbroken runs of thousands of letters drawn from very few, such as gene sequences, which take longer.
     """
     spark.sparkContext.addFile(rank_file)
     name = rank_file.rstrip("/").rsplit("/", 1)[-1]

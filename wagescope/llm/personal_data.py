@@ -31,20 +31,38 @@ BEFORE_KEYS, BEFORE_OTHERS = r"(?i)(?:token|secret|passw(?:or)?d|api.?key|auth|c
 LABELERS = ["shape", "gazetteer", "context"]
 
 
+def running_ends(pairs: Column, begin: Column) -> Column:
+    """Where each match ends, if the text before the first pair starts at `begin`."""
+    return F.aggregate(
+        pairs,
+        F.array(begin),
+        lambda ends, pair: F.concat(ends, F.array(F.element_at(ends, -1) + F.length(pair["before"]) + F.length(pair["found"]))),
+    )
+
+
 def matches(text: Column, pattern: str) -> Column:
-    """Every match as (start, end, found, before): code points, end exclusive, and the text since the last match."""
+    """Every match as (start, end, found, before): code points, end exclusive, and the text since the last match.
+
+    Matches are added up in groups of about the square root of their number, since adding to an array copies it.
+    """
     found = F.regexp_extract_all(text, F.lit(pattern), F.lit(0))
     pairs = F.arrays_zip(found.alias("found"), F.split(text, pattern, -1).alias("before"))
-    none = F.lit(None).cast("array<struct<start:int,end:int,found:string,before:string>>")
-    begin = F.struct(F.lit(0).alias("end"), F.coalesce(none, F.array()).cast("array<struct<start:int,end:int,found:string,before:string>>").alias("spans"))
-
-    def add(seen: Column, pair: Column) -> Column:
-        start = seen["end"] + F.length(pair["before"])
-        end = start + F.length(pair["found"])
-        span = F.struct(start.alias("start"), end.alias("end"), pair["found"].alias("found"), pair["before"].alias("before"))
-        return F.struct(end.alias("end"), F.concat(seen["spans"], F.array(span)).alias("spans"))
 
-    return F.aggregate(F.slice(pairs, 1, F.size(found)), begin, add, lambda seen: seen["spans"])
+    def place(pairs: Column) -> Column:
+        size = F.ceil(F.sqrt(F.size(pairs))).cast("int")
+        groups = F.transform(F.sequence(F.lit(1), F.size(pairs), size), lambda first: F.slice(pairs, first, size))
+        lengths = F.transform(groups, lambda g: F.aggregate(g, F.lit(0), lambda n, pair: n + F.length(pair["before"]) + F.length(pair["found"])))
+        begins = F.aggregate(lengths, F.array(F.lit(0)), lambda seen, n: F.concat(seen, F.array(F.element_at(seen, -1) + n)))
+        ends = F.flatten(F.zip_with(groups, F.slice(begins, 1, F.size(groups)), lambda g, begin: F.slice(running_ends(g, begin), 2, F.size(g))))
+        return F.zip_with(
+            pairs,
+            ends,
+            lambda pair, end: F.struct((end - F.length(pair["found"])).alias("start"), end.alias("end"), pair["found"].alias("found"), pair["before"].alias("before")),
+        )
+
+    none = F.array().cast("array<struct<start:int,end:int,found:string,before:string>>")
+    held = F.slice(pairs, 1, F.size(found))
+    return F.when(F.size(found) > 0, F.element_at(F.transform(F.array(held), place), 1)).otherwise(none)
 
 
 def passes_luhn(digits: Column) -> Column:
