@@ -70,6 +70,9 @@ CASES = {
     "listing_history": (jobs.listing_history, ref.LISTING_HISTORY_SQL),
     "listing_time_online": (jobs.listing_time_online, ref.LISTING_TIME_ONLINE_SQL),
     "language_pay_premium": (jobs.language_pay_premium, ref.LANGUAGE_PAY_PREMIUM_SQL),
+    "remote_work_pay": (jobs.remote_work_pay, ref.REMOTE_WORK_PAY_SQL),
+    "employer_benchmark_gap": (jobs.employer_benchmark_gap, ref.EMPLOYER_BENCHMARK_GAP_SQL),
+    "scrape_fill_drift": (jobs.scrape_fill_drift, ref.SCRAPE_FILL_DRIFT_SQL),
     "listing_pay_trend": (jobs.listing_pay_trend, ref.LISTING_PAY_TREND_SQL),
 }
 

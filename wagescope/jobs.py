@@ -301,6 +301,21 @@ def multi_year_pay_trend(spark, data_dir, years=None):
     return survey_years.pay_trend(survey_years.refresh_years(spark, answers, countries, rates, target, years))
 
 
+def remote_work_pay(spark, data_dir):
+    """Median pay by place of work in earlier survey years."""
+    return survey_years.remote_work_pay(tables.survey_archive(spark, data_dir), tables.countries(spark, data_dir))
+
+
+def employer_benchmark_gap(spark, data_dir):
+    """How far each employer's advertised pay lies from the European benchmark for the same roles."""
+    return reports.employer_benchmark_gap(listings_vs_benchmark(spark, data_dir))
+
+
+def scrape_fill_drift(spark, data_dir):
+    """Share of filled values per scrape batch and column, with an alert where it drops."""
+    return scrape.scrape_fill_drift(tables.listing_scrapes(spark, data_dir))
+
+
 def segment_pay_estimates(spark, data_dir):
     """Estimated median pay of every country, role family and tier; publishes how far the estimates are off."""
     fact = build_fact_compensation(spark, data_dir)

@@ -705,3 +705,50 @@ medians AS (
   SELECT language, role_family, count(*) AS respondent_count, {_rank_median("comp_yearly_usd", "rn", "n")} AS median_salary_usd
   FROM ranked GROUP BY language, role_family HAVING count(*) >= 5)
 SELECT m.*, 100 * (median_salary_usd / family_median - 1) AS premium_pct FROM medians m JOIN families USING (role_family)"""
+
+
+def _archive_year(year):
+    deliveries = f"FROM (SELECT * EXCLUDE (SurveyYear) FROM survey_archive WHERE SurveyYear = {year})) WHERE rn = 1)"
+    ctes = SURVEY_CTES.replace("CAST(2025 AS BIGINT)", f"CAST({year} AS BIGINT)").replace(
+        "LanguageHaveWorkedWith ASC NULLS LAST)", "LanguageHaveWorkedWith ASC NULLS LAST, RemoteWork ASC NULLS LAST)")
+    return suffixed(ctes, _SURVEY_NAMES, f"_{year}", "FROM survey_responses) WHERE rn = 1)", deliveries)
+
+
+# Each earlier survey year by itself, with the place of work of the current answer.
+_ARCHIVE_YEARS = [2022, 2023, 2024]
+REMOTE_WORK_PAY_SQL = with_ctes(*map(_archive_year, _ARCHIVE_YEARS)) + f""",
+placed AS ({" UNION ALL ".join(f"""
+  SELECT f.work_year, f.role_family, s.RemoteWork AS remote_work, f.comp_yearly_usd
+  FROM salary_filtered_{year} f JOIN survey_snapshot_{year} s ON f.response_id = md5(CAST(s.ResponseId AS VARCHAR))"""
+  for year in _ARCHIVE_YEARS)}),
+ranked AS (
+  SELECT *, count(*) OVER same AS n, row_number() OVER (same ORDER BY comp_yearly_usd) AS rn FROM placed
+  WINDOW same AS (PARTITION BY work_year, role_family, remote_work)),
+medians AS (
+  SELECT work_year, role_family, remote_work, count(*) AS respondent_count, {_rank_median("comp_yearly_usd", "rn", "n")} AS median_salary_usd
+  FROM ranked GROUP BY ALL HAVING count(*) >= 5)
+SELECT m.*, 100 * (m.median_salary_usd / p.median_salary_usd - 1) AS premium_pct
+FROM medians m LEFT JOIN medians p ON p.work_year = m.work_year AND p.role_family = m.role_family AND p.remote_work = 'In person'"""
+
+
+EMPLOYER_BENCHMARK_GAP_SQL = f"""
+WITH compared AS ({LISTINGS_VS_BENCHMARK_SQL}),
+gaps AS (
+  SELECT company_name, 100 * (salary_yearly_usd_min / eu_avg_salary_usd - 1) AS gap FROM compared
+  WHERE company_name IS NOT NULL AND salary_yearly_usd_min IS NOT NULL AND eu_avg_salary_usd IS NOT NULL)
+SELECT company_name, count(*) AS listings, count(*) FILTER (gap < 0) AS below_benchmark,
+  list_sort(list(gap))[CAST(ceil(count(*) / 2.0) AS BIGINT)] AS median_gap_pct
+FROM gaps GROUP BY company_name"""
+
+
+_TEXT_COLUMNS = ["offer_id", "title", "company", "location", "salary_text", "posted_relative", "url", "contact_name"]
+SCRAPE_FILL_DRIFT_SQL = f"""
+WITH scrapes AS (SELECT DISTINCT * FROM listing_scrapes),
+shares AS ({" UNION ALL ".join(f"""
+  SELECT _scraped_at, '{c}' AS column_name, count(*) AS row_count,
+    100.0::DOUBLE * count(*) FILTER (regexp_replace({c}, '{_SPACE}+', '', 'g') <> '') / count(*) AS fill_pct
+  FROM scrapes GROUP BY _scraped_at""" for c in _TEXT_COLUMNS)}),
+compared AS (
+  SELECT *, avg(fill_pct) OVER (PARTITION BY column_name ORDER BY _scraped_at ROWS BETWEEN 10 PRECEDING AND 1 PRECEDING) AS usual_pct
+  FROM shares)
+SELECT *, coalesce(usual_pct - fill_pct > 20 + 1e-9, false) AS alert FROM compared"""

@@ -271,3 +271,19 @@ def listing_pay_trend(raw: DataFrame, rates: DataFrame, min_rows: int = MIN_GROU
         F.col("paid_offers").cast("long").alias("paid_offers"),
         F.round("median_yearly_eur_min", 0).alias("median_yearly_eur_min"),
     )
+
+
+def employer_benchmark_gap(compared: DataFrame) -> DataFrame:
+    """Per employer: listings with pay, those below the European benchmark, and the median gap in percent.
+
+    ``compared`` holds listings beside their benchmark; those without an
+    employer, USD pay or a benchmark are left out. Employers are told apart by
+    their exact name.
+    """
+    gap = 100 * (F.col("salary_yearly_usd_min") / F.col("eu_avg_salary_usd") - 1)
+    gaps = compared.select("company_name", gap.alias("gap_pct")).where("company_name IS NOT NULL AND gap_pct IS NOT NULL")
+    below = gaps.groupBy("company_name").agg(F.count_if(F.col("gap_pct") < 0).alias("below_benchmark"))
+    medians = discrete_quantiles(gaps, ["company_name"], "gap_pct", {"median_gap_pct": 0.5})
+    return medians.join(below, "company_name").select(
+        "company_name", F.col("_count").cast("long").alias("listings"), "below_benchmark", "median_gap_pct"
+    )

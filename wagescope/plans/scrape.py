@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from wagescope import schemas
+from wagescope.functions.text import unicode_trim
 from wagescope.operators import pages as page_parser
 from wagescope.operators.dedup import latest_per_key
 from wagescope.operators.lookup import sized_lookup
@@ -212,3 +213,24 @@ def scrape_batch_report(result_pages: DataFrame, detail_pages: DataFrame, base:
         "_scraped_at", last.cast("long").alias("pages_kept"), *[F.coalesce(c, F.lit(0)).alias(c) for c in counts],
         reason.alias("stop_reason"),
     )
+
+
+def scrape_fill_drift(raw: DataFrame, batches: int = 10, points: float = 20) -> DataFrame:
+    """Per scrape batch and text column, the share of rows with a value beside that of the batches before.
+
+    ``usual_pct`` is the mean share over up to ``batches`` batches before, by
+    stamp; ``alert`` marks a share more than ``points`` percentage points
+    below it, as when a changed page layout empties a field. Blank texts are no
+    value, and exact copies of a row count once. Only one row per batch and
+    column reaches the window.
+    """
+    columns = [c for c in schemas.LISTING_RAW.fieldNames() if c != "_scraped_at"]
+    filled = raw.select(*schemas.LISTING_RAW.fieldNames()).distinct().groupBy("_scraped_at").agg(
+        F.count("*").alias("row_count"), *[F.count_if(unicode_trim(c) != "").alias(c) for c in columns]
+    )
+    shares = filled.unpivot(["_scraped_at", "row_count"], columns, "column_name", "n_filled")
+    before = Window.partitionBy("column_name").orderBy("_scraped_at").rowsBetween(-batches, -1)
+    compared = shares.withColumn("fill_pct", 100 * F.col("n_filled") / F.col("row_count"))
+    compared = compared.withColumn("usual_pct", F.avg("fill_pct").over(before))
+    alert = F.coalesce(F.col("usual_pct") - F.col("fill_pct") > points + 1e-9, F.lit(False))
+    return compared.select("_scraped_at", "column_name", "row_count", "fill_pct", "usual_pct", alert.alias("alert"))

@@ -9,7 +9,8 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from wagescope import schemas
-from wagescope.plans import marts, survey
+from wagescope.operators.dedup import latest_per_key
+from wagescope.plans import marts, reports, survey
 from wagescope.sources.published import publish_part, read_parts
 
 MEDIAN = {"median": 0.5}
@@ -56,3 +57,23 @@ def pay_trend(fact: DataFrame, min_rows: int = marts.MIN_SEGMENT_SIZE) -> DataFr
     by_year = Window.partitionBy("role_family").orderBy("work_year")
     before = F.when(F.lag("work_year").over(by_year) == F.col("work_year") - 1, F.lag("median_salary_usd").over(by_year))
     return rows.withColumn("usd_change_pct", 100 * (F.col("median_salary_usd") / before - 1))
+
+
+def remote_work_pay(archive: DataFrame, countries: DataFrame, min_rows: int = marts.MIN_SEGMENT_SIZE) -> DataFrame:
+    """Median pay per survey year, role family and place of work, and how far it lies above work in person.
+
+    All survey years are staged and trimmed side by side in one plan, each by
+    its own percentiles. Respondents who don't say where they work form a group
+    of their own; groups under ``min_rows`` are left out. The premium is in
+    percent, NULL where nobody else's pay in person was published.
+    """
+    by = ["SurveyYear", "RemoteWork"]
+    current = latest_per_key(archive, ["ResponseId", "SurveyYear"], "_bq_loaded_at", [*survey.SURVEY_TIE_COLUMNS, "RemoteWork"])
+    classified = survey.roles_classified(survey.stg_survey(current, by=by), countries, by)
+    kept = survey.trim_outliers(classified, ["country_code", "SurveyYear"]).select(
+        F.col("SurveyYear").alias("work_year"), "role_family", F.col("RemoteWork").alias("remote_work"), "comp_yearly_usd"
+    )
+    medians = reports.median_pay(kept, ["work_year", "role_family", "remote_work"], min_rows)
+    in_person = F.max(F.when(F.col("remote_work") == "In person", F.col("median_salary_usd")))
+    base = in_person.over(Window.partitionBy("work_year", "role_family"))
+    return medians.withColumn("premium_pct", 100 * (F.col("median_salary_usd") / base - 1))
