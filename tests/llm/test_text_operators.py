@@ -151,6 +151,27 @@ def test_benchmark_passages_are_found(spark, docs):
     assert not found[4].contaminated and found[4].n_words == 0 and not found[9].contaminated
 
 
+def test_benchmark_overlap_equals_brute_force(spark):
+    # Made-up texts of few different words, so that passages repeat, overlap and return with the same smallest hash.
+    random = np.random.RandomState(5)
+    texts = [" ".join(f"w{n}" for n in random.randint(0, 3, size)) for size in random.randint(0, 80, 60)] + [None, "", "W1 w2"]
+    tests = [" ".join(f"w{n}" for n in random.randint(0, 3, size)) for size in (1, 4, 9, 10, 11, 14, 30)] + [None, "..."]
+    split = [re.findall("[a-z0-9]+", low(text or "")) for text in texts]
+    passages = {}
+    for item, test in enumerate(tests[1:], 1):
+        parts = low(test or "").split() if test != "..." else []
+        for start in range(max(len(parts) - 9, min(len(parts), 1))):
+            passages.setdefault(tuple(parts[start : start + 10]), set()).add(item)
+    docs = spark.createDataFrame([(i, t, 1, 2) for i, t in enumerate(texts)], "doc_id bigint, text string, start int, span int")
+    found = by_id(decontaminate.benchmark_overlap(docs, spark.createDataFrame(list(enumerate(tests))[1:], "item_id bigint, text string")))
+    for i, parts in enumerate(split):
+        hits = [(a, b) for a in range(len(parts)) for b in range(a + 1, min(a + 10, len(parts)) + 1) if tuple(parts[a:b]) in passages]
+        items = sorted({str(item) for a, b in hits for item in passages[tuple(parts[a:b])]})
+        assert (found[i].n_words, found[i].n_hit) == (len(parts), len({n for a, b in hits for n in range(a, b)}))
+        assert found[i].items_sha256 == hashlib.sha256(",".join(items).encode()).hexdigest()
+    assert any(row.contaminated for row in found.values()) and not all(row.contaminated for row in found.values())
+
+
 def test_personal_data(docs):
     found = by_id(personal_data.personal_data(docs))
     text, row = TEXTS[11], found[11]
