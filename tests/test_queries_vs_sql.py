@@ -73,6 +73,10 @@ CASES = {
     "remote_work_pay": (jobs.remote_work_pay, ref.REMOTE_WORK_PAY_SQL),
     "employer_benchmark_gap": (jobs.employer_benchmark_gap, ref.EMPLOYER_BENCHMARK_GAP_SQL),
     "scrape_fill_drift": (jobs.scrape_fill_drift, ref.SCRAPE_FILL_DRIFT_SQL),
+    "distinct_vacancies": (jobs.distinct_vacancies, ref.DISTINCT_VACANCIES_SQL),
+    "role_rule_audit": (jobs.role_rule_audit, ref.ROLE_RULE_AUDIT_SQL),
+    "published_pay_changes": (jobs.published_pay_changes, ref.PUBLISHED_PAY_CHANGES_SQL),
+    "world_pay_index": (jobs.world_pay_index, ref.WORLD_PAY_INDEX_SQL),
     "listing_pay_trend": (jobs.listing_pay_trend, ref.LISTING_PAY_TREND_SQL),
 }
 

@@ -316,6 +316,29 @@ def scrape_fill_drift(spark, data_dir):
     return scrape.scrape_fill_drift(tables.listing_scrapes(spark, data_dir))
 
 
+def role_rule_audit(spark, data_dir):
+    """Which role rules decide, never match, or are overruled, on survey answers and on listing titles."""
+    answers = survey_current_snapshot(spark, data_dir).select(F.lit("survey").alias("source"), F.col("DevType").alias("title"))
+    offered = latest_scrape_per_offer(spark, data_dir).select(F.lit("listings").alias("source"), "title")
+    return reports.role_rule_audit(answers.unionByName(offered), ["survey", "listings"])
+
+
+def published_pay_changes(spark, data_dir):
+    """What the newest survey load changes in the regional pay statistics."""
+    raw, countries, rates = (read(spark, data_dir) for read in (tables.survey_responses, tables.countries, tables.fx_rates))
+    newest = raw.agg(F.max("_bq_loaded_at")).scalar()
+    old, new = (
+        marts.salary_by_region(survey.survey_pipeline(log, countries, rates)["fact_compensation_source"])
+        for log in (raw.where(F.col("_bq_loaded_at") < newest), raw)
+    )
+    return reports.published_pay_changes(old, new)
+
+
+def world_pay_index(spark, data_dir):
+    """Pay level of every country worldwide beside Europe's for the same roles and tiers."""
+    return reports.world_pay_index(_stg(spark, data_dir), tables.countries(spark, data_dir))
+
+
 def segment_pay_estimates(spark, data_dir):
     """Estimated median pay of every country, role family and tier; publishes how far the estimates are off."""
     fact = build_fact_compensation(spark, data_dir)
@@ -354,6 +377,11 @@ def listing_time_online(spark, data_dir):
     return offers.time_online(tables.listing_scrapes(spark, data_dir), kpis)
 
 
+def distinct_vacancies(spark, data_dir):
+    """Real vacancies, with offers that an employer posts again under new ids joined."""
+    return offers.distinct_vacancies(tables.listing_scrapes(spark, data_dir))
+
+
 def latest_scrape_per_offer(spark, data_dir):
     """Newest scrape of every raw offer id, before any filter."""
     return listings.latest_scrape_per_offer(tables.listing_scrapes(spark, data_dir))

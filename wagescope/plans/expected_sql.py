@@ -15,6 +15,7 @@ from wagescope.functions.rules import (
     ROLE_FAMILY_RULES,
     SENIORITY_DIMENSION,
     TITLE_SENIORITY_RULES,
+    flat_rules,
     sql_any_match,
     sql_first_match,
     sql_literal,
@@ -752,3 +753,63 @@ compared AS (
   SELECT *, avg(fill_pct) OVER (PARTITION BY column_name ORDER BY _scraped_at ROWS BETWEEN 10 PRECEDING AND 1 PRECEDING) AS usual_pct
   FROM shares)
 SELECT *, coalesce(usual_pct - fill_pct > 20 + 1e-9, false) AS alert FROM compared"""
+
+
+DISTINCT_VACANCIES_SQL = _LISTINGS + """,
+spans AS (
+  SELECT md5(offer_id) AS listing_id, min(_scraped_at) AS first_seen, max(_scraped_at) AS last_seen
+  FROM listing_scrapes WHERE offer_id IS NOT NULL GROUP BY offer_id),
+runs AS (
+  SELECT company_name, job_title_raw, location_city, role_family, seniority, first_seen, last_seen,
+    max(last_seen) OVER (PARTITION BY company_name, job_title_raw, location_city ORDER BY first_seen, listing_id
+      ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS seen_before, listing_id
+  FROM stg_listings JOIN spans USING (listing_id) WHERE company_name IS NOT NULL),
+numbered AS (
+  SELECT *, count(*) FILTER (epoch_us(first_seen) - epoch_us(seen_before) > 30 * 86400000000) OVER (
+    PARTITION BY company_name, job_title_raw, location_city ORDER BY first_seen, listing_id) AS vacancy
+  FROM runs)
+SELECT company_name, job_title_raw, location_city, role_family, seniority, min(first_seen) AS first_seen,
+  max(last_seen) AS last_seen, count(*) AS n_offers
+FROM numbered GROUP BY company_name, job_title_raw, location_city, role_family, seniority, vacancy"""
+
+
+_RULES = ", ".join(f"({n}, {sql_literal(s)}, {sql_literal(role)})" for n, (s, role) in enumerate(flat_rules(ROLE_FAMILY_RULES), 1))
+ROLE_RULE_AUDIT_SQL = with_ctes(SURVEY_CTES, LISTING_CTES) + f""",
+rules(rule_no, substring, role_family) AS (VALUES {_RULES}),
+titles AS (
+  SELECT 'survey' AS source, DevType AS title, row_number() OVER () AS id FROM survey_snapshot
+  UNION ALL SELECT 'listings', title, row_number() OVER () FROM latest_scrape),
+matches AS (
+  SELECT source, rule_no, first_value(rule_no) OVER in_order AS first_no, role_family <> first_value(role_family) OVER in_order AS overruled
+  FROM titles JOIN rules ON contains(lower(title), substring) WINDOW in_order AS (PARTITION BY source, id ORDER BY rule_no))
+SELECT source, rule_no, substring, role_family, count(first_no) AS matched, count(*) FILTER (first_no = rule_no) AS decided,
+  count(*) FILTER (overruled) AS overruled
+FROM (SELECT DISTINCT source FROM titles) CROSS JOIN rules LEFT JOIN matches USING (source, rule_no) GROUP BY ALL"""
+
+
+# The regional statistics once over all loads and once without the newest.
+PUBLISHED_PAY_CHANGES_SQL = with_ctes(
+    SURVEY_CTES, MART_CTES,
+    suffixed(SURVEY_CTES + "," + MART_CTES, [*_SURVEY_NAMES, "fact_ranked", "salary_by_region", "job_market_kpis", "role_benchmark"], "_old",
+             "FROM survey_responses)", "FROM survey_responses WHERE _bq_loaded_at < (SELECT max(_bq_loaded_at) FROM survey_responses))"),
+) + f"""
+SELECT {_SEG}, CASE WHEN o.respondent_count IS NULL THEN 'added' WHEN n.respondent_count IS NULL THEN 'withdrawn' ELSE 'changed' END AS change,
+  o.respondent_count AS old_respondents, n.respondent_count AS new_respondents, o.median_salary_usd AS old_median_usd,
+  n.median_salary_usd AS new_median_usd, 100 * (n.median_salary_usd / o.median_salary_usd - 1) AS median_change_pct
+FROM salary_by_region_old o FULL JOIN salary_by_region n USING ({_SEG}) WHERE o IS DISTINCT FROM n"""
+
+
+WORLD_PAY_INDEX_SQL = _SURVEY + f""",
+worldwide AS (
+  SELECT *, {_role("job_title_raw")} AS role_family, {_TIER} AS seniority_tier FROM stg_survey WHERE country_name IS NOT NULL),
+world_bounds AS (
+  SELECT country_name, quantile_cont(comp_yearly_usd, 0.01) AS lo, quantile_cont(comp_yearly_usd, 0.99) AS hi
+  FROM worldwide WHERE role_family <> 'Other' GROUP BY country_name),
+kept AS (
+  SELECT w.*, c.eu_region, c.country_name IS NOT NULL AS european
+  FROM worldwide w JOIN world_bounds USING (country_name) LEFT JOIN countries c USING (country_name)
+  WHERE role_family <> 'Other' AND comp_yearly_usd BETWEEN lo * (1 - 1e-9) AND hi * (1 + 1e-9)),
+usual AS (SELECT role_family, seniority_tier, avg(comp_yearly_usd) AS reference FROM kept WHERE european GROUP BY ALL)
+SELECT country_name, eu_region, count(*) AS respondent_count, avg(comp_yearly_usd) AS avg_salary_usd,
+  100 * sum(comp_yearly_usd) / sum(reference) AS pay_index
+FROM kept JOIN usual USING (role_family, seniority_tier) GROUP BY country_name, eu_region HAVING count(*) >= 5"""

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from wagescope.operators.dedup import latest_per_key
-from wagescope.operators.lookup import sized_lookup
+from wagescope.operators.lookup import MAX_BROADCAST_ROWS
 from wagescope.plans import listings, survey
 
 
@@ -74,15 +74,16 @@ def incremental_compensation_fact(raw: DataFrame, countries: DataFrame, rates: D
     * per respondent the row of the last run that applied it wins.
 
     The replay holds one row per respondent and run (load waves are whole
-    survey deliveries, a handful); the wave and mark tables have one row per
-    wave and are broadcast behind the lookup size check.
+    survey deliveries, a handful); the wave and mark tables have at most one
+    row per wave, so one count of the waves tells whether both are broadcast.
     """
     stamps = raw.select("_bq_loaded_at").distinct()
     waves = stamps.select("_bq_loaded_at", F.dense_rank().over(Window.orderBy("_bq_loaded_at")).alias("_wave"))
     last_wave = waves.agg(F.max("_wave")).scalar()
+    lookup = F.broadcast if waves.count() <= MAX_BROADCAST_ROWS else (lambda table: table)
     per_load = latest_per_key(
         raw, ["ResponseId", "_bq_loaded_at"], "_bq_loaded_at", survey.SURVEY_TIE_COLUMNS
-    ).join(sized_lookup(waves), "_bq_loaded_at")
+    ).join(lookup(waves), "_bq_loaded_at")
     next_wave = F.lead("_wave").over(Window.partitionBy("ResponseId").orderBy("_wave"))
     current = (
         per_load.withColumn("_until", F.coalesce(next_wave - 1, last_wave))
@@ -99,7 +100,7 @@ def incremental_compensation_fact(raw: DataFrame, countries: DataFrame, rates: D
         .agg(F.max("_bq_loaded_at").alias("_newest"))
         .select("_run", F.max("_newest").over(earlier).alias("_mark"))
     )
-    applied = source.join(sized_lookup(marks), "_run").where(
+    applied = source.join(lookup(marks), "_run").where(
         F.col("_mark").isNull() | (F.col("_bq_loaded_at") > F.col("_mark"))
     )
     return latest_per_key(applied, ["response_id"], "_run", []).drop("_run", "_mark")

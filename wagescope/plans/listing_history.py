@@ -95,3 +95,32 @@ def time_online(raw: DataFrame, kpis: DataFrame) -> DataFrame:
     return marts.with_benchmark(groups.join(medians, keys), kpis).select(
         *keys, "offers", "still_listed", "avg_days_online", "median_days_online", "eu_avg_salary_usd"
     )
+
+
+def distinct_vacancies(raw: DataFrame, gap_days: int = 30) -> DataFrame:
+    """Real vacancies: offers that an employer posts again or in parallel under new ids count as one.
+
+    Staged offers with equal employer, title and city (NULL equals NULL) belong
+    together if their times online overlap or lie at most ``gap_days`` apart,
+    also through other offers. Offers without an employer are left out.
+
+    Offers that start within one stretch of ``gap_days`` always belong
+    together. They are combined before the shuffle, so an agency with any
+    number of equal offers leaves one row per stretch to put in order.
+    """
+    texts = ["company_name", "job_title_raw", "location_city"]
+    gap = gap_days * SECONDS_PER_DAY * 1_000_000
+    spans = raw.where(F.col("offer_id").isNotNull()).groupBy("offer_id").agg(
+        F.min("_scraped_at").alias("first_seen"), F.max("_scraped_at").alias("last_seen")
+    )
+    offers = listings.stg_listings(raw).where("company_name IS NOT NULL").select("listing_id", *texts, "role_family", "seniority")
+    online = offers.join(spans.withColumn("listing_id", surrogate_key("offer_id")), "listing_id")
+    whole = [F.min("first_seen").alias("first_seen"), F.max("last_seen").alias("last_seen")]
+    stretch = F.floor(F.unix_micros("first_seen") / max(gap, 1)).alias("_stretch")
+    runs = online.groupBy(*texts, "role_family", "seniority", stretch).agg(*whole, F.count("*").alias("n_offers"))
+    in_time = Window.partitionBy(*texts).orderBy("_stretch")
+    seen_before = F.max("last_seen").over(in_time.rowsBetween(Window.unboundedPreceding, -1))
+    apart = (F.unix_micros("first_seen") - F.unix_micros(seen_before) > gap).cast("long")
+    numbered = runs.withColumn("_apart", F.coalesce(apart, F.lit(0))).withColumn("_vacancy", F.sum("_apart").over(in_time))
+    vacancies = numbered.groupBy(*texts, "role_family", "seniority", "_vacancy").agg(*whole, F.sum("n_offers").alias("n_offers"))
+    return vacancies.drop("_vacancy")

@@ -14,11 +14,17 @@ from wagescope.functions.rules import (
     DATA_SCIENCE,
     DATABASE_ADMINISTRATION,
     ML_AI_ENGINEERING,
+    OTHER_ROLE,
+    ROLE_FAMILY_RULES,
+    flat_rules,
 )
+from wagescope.functions.classify import role_family, tier_from_code
 from wagescope.operators.dedup import latest_per_key
 from wagescope.operators.lookup import sized_lookup
 from wagescope.operators.ranks import discrete_quantiles, join_on_keys
 from wagescope.functions.text import normalize_country, surrogate_key, unicode_trim
+from wagescope.plans import survey
+from wagescope.schemas import SALARY_BY_REGION_COLUMNS, SEGMENT_KEYS
 
 MIN_GROUP_SIZE = 5
 
@@ -287,3 +293,72 @@ def employer_benchmark_gap(compared: DataFrame) -> DataFrame:
     return medians.join(below, "company_name").select(
         "company_name", F.col("_count").cast("long").alias("listings"), "below_benchmark", "median_gap_pct"
     )
+
+
+def role_rule_audit(titles: DataFrame, sources, rules=ROLE_FAMILY_RULES) -> DataFrame:
+    """How often each role rule matches, decides, and is overruled by an earlier rule with another role family.
+
+    ``titles`` has source and title, one row per title to classify. Every rule
+    has a row for each of ``sources``, with zeros if it never matches.
+    """
+    numbered = [(number, *rule) for number, rule in enumerate(flat_rules(rules), 1)]
+    title = F.lower("title")
+    as_rule = [F.struct(F.lit(number).cast("long").alias("rule_no"), F.lit(substring).alias("substring"), F.lit(role).alias("role_family"))
+               for number, substring, role in numbered]
+    every = titles.sparkSession.createDataFrame(
+        [(source, *rule) for source in sources for rule in numbered], "source string, rule_no long, substring string, role_family string"
+    )
+    tried = titles.select("source", F.array_compact(F.array(
+        *[F.when(title.contains(substring), rule) for (_, substring, _), rule in zip(numbered, as_rule, strict=True)]
+    )).alias("matching"))
+    matches = tried.select("source", F.get("matching", F.lit(0)).alias("first"), F.inline("matching"))
+    counts = matches.groupBy("source", "rule_no").agg(
+        F.count("*").alias("matched"),
+        F.count_if(F.col("first.rule_no") == F.col("rule_no")).alias("decided"),
+        F.count_if(F.col("first.role_family") != F.col("role_family")).alias("overruled"),
+    )
+    return every.join(counts, ["source", "rule_no"], "left").na.fill(0, ["matched", "decided", "overruled"])
+
+
+def published_pay_changes(old: DataFrame, new: DataFrame) -> DataFrame:
+    """Segments that only one of two builds of the regional pay statistics holds, or whose figures differ.
+
+    The median's change is in percent, unrounded, and NULL unless both builds have the segment.
+    """
+    def build(table, name):
+        return table.select(*SEGMENT_KEYS, F.struct(*SALARY_BY_REGION_COLUMNS).alias(name))
+
+    both = build(old, "old").join(build(new, "new"), SEGMENT_KEYS, "full_outer").where(~F.col("old").eqNullSafe(F.col("new")))
+    change = F.when(F.col("old").isNull(), "added").when(F.col("new").isNull(), "withdrawn").otherwise("changed")
+    return both.select(
+        *SEGMENT_KEYS,
+        change.alias("change"),
+        F.col("old.respondent_count").alias("old_respondents"),
+        F.col("new.respondent_count").alias("new_respondents"),
+        F.col("old.median_salary_usd").alias("old_median_usd"),
+        F.col("new.median_salary_usd").alias("new_median_usd"),
+        (100 * (F.col("new.median_salary_usd") / F.col("old.median_salary_usd") - 1)).alias("median_change_pct"),
+    )
+
+
+def world_pay_index(staged: DataFrame, countries: DataFrame, min_rows: int = MIN_GROUP_SIZE) -> DataFrame:
+    """Pay level of every country worldwide, where 100 is what Europeans earn in the same roles and tiers.
+
+    ``staged`` holds staged survey answers. Each country's pay outliers are
+    dropped first. Answers whose role and tier no European has are left out,
+    as are countries with fewer than ``min_rows`` answers then.
+    """
+    mix = ["role_family", "seniority_tier"]
+    lookup = countries.select("country_name", "eu_region", F.lit(True).alias("european"))
+    classified = staged.where("country_name IS NOT NULL").select(
+        "country_name", "comp_yearly_usd", role_family("job_title_raw").alias("role_family"),
+        tier_from_code("experience_level_code").alias("seniority_tier"),
+    ).where(F.col("role_family") != OTHER_ROLE)
+    kept = survey.trim_outliers(classified, ["country_name"]).join(sized_lookup(lookup), "country_name", "left")
+    usual = kept.where("european").groupBy(*mix).agg(F.avg("comp_yearly_usd").alias("reference"))
+    compared = kept.join(F.broadcast(usual), mix)  # at most one row per role family and tier
+    return compared.groupBy("country_name", "eu_region").agg(
+        F.count("*").alias("respondent_count"),
+        F.avg("comp_yearly_usd").alias("avg_salary_usd"),
+        (100 * F.sum("comp_yearly_usd") / F.sum("reference")).alias("pay_index"),
+    ).where(F.col("respondent_count") >= min_rows)
