@@ -10,7 +10,7 @@ from tests.compare import rows_equal
 from tests.test_pages import render
 from wagescope import jobs, schemas
 from wagescope.operators.pages import parse_result_page
-from wagescope.plans import listing_history, pay_estimates, scrape, survey_years
+from wagescope.plans import listing_history, pay_estimates, reports, scrape, survey, survey_years
 from wagescope.sources import tables
 from wagescope.sources.published import commits
 
@@ -128,3 +128,33 @@ def test_of_differing_copies_of_a_page_the_first_text_counts(spark):
         rows = [(T0, 1, render([card | {"title": t}] * (1 + (t == "A")), False)) for t in titles]
         kept = scrape.trim_page_chain(spark.createDataFrame(rows, schemas.LISTING_PAGES)).collect()
         assert [r.n_cards for r in kept] == [2]
+
+
+def test_vacancies_posted_again(spark):
+    # Made-up offers: employer, city, first and last day online. A chain with gaps of 25, 30 and 31 days, then a long run.
+    shown = [("A", "X", 0, 10), ("A", "X", 35, 36), ("A", "X", 66, 66), ("A", "X", 97, 97), ("A", None, 5, 5), ("A", None, 6, 6),
+             ("B", "X", 0, 200), ("B", "X", 50, 60), ("B", "X", 230, 231), ("B", "X", 262, 262), (None, "X", 0, 1)]
+    rows = [(str(n), "Data Engineer", company, city, None, "dnes", "u", None, day(at))
+            for n, (company, city, *days) in enumerate(shown, 1) for at in days]
+    found = listing_history.distinct_vacancies(spark.createDataFrame(rows, schemas.LISTING_RAW)).collect()
+    got = {(r.company_name, r.location_city, r.first_seen.timestamp(), r.last_seen.timestamp(), r.n_offers) for r in found}
+    expected = [("A", "X", 0, 66, 3), ("A", "X", 97, 97, 1), ("A", None, 5, 6, 2), ("B", "X", 0, 231, 3), ("B", "X", 262, 262, 1)]
+    assert got == {(company, city, day(a).timestamp(), day(b).timestamp(), n) for company, city, a, b, n in expected}
+    assert len(found) == len(expected)
+
+
+def test_rules_that_overrule_others(spark):
+    titles = ["Data Engineer, ETL", "ETL and database", "DBA", "Gardener", None]
+    rows = spark.createDataFrame([("made-up", title) for title in titles], "source string, title string")
+    found = {(r.source, r.substring): (r.matched, r.decided, r.overruled) for r in reports.role_rule_audit(rows, ["made-up", "none"]).collect()}
+    hits = {"data engineer": (1, 1, 0), "etl": (2, 1, 0), "database": (1, 0, 1), "dba": (1, 1, 0)}
+    assert {rule: counts for (source, rule), counts in found.items() if any(counts)} == hits
+    assert len(found) == 2 * 47
+
+
+def test_europe_as_a_whole_has_pay_index_100(spark, sf001):
+    staged = survey.stg_survey(survey.survey_snapshot(tables.survey_responses(spark, sf001)))
+    found = reports.world_pay_index(staged, tables.countries(spark, sf001), min_rows=1)
+    earned = F.col("avg_salary_usd") * F.col("respondent_count")
+    total, usual = found.where("eu_region IS NOT NULL").agg(F.sum(earned), F.sum(100 * earned / F.col("pay_index"))).first()
+    assert abs(total / usual - 1) < 1e-9
