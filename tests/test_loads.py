@@ -8,6 +8,7 @@ import pytest
 
 from wagescope import schemas
 from wagescope.sources import loads, published
+from wagescope.sources.csv_records import csv_records
 
 # A made-up two-record export: a two-line note with quotes and NA pay, then a stray quote and a comma.
 CSV = ('\ufeff"ResponseId","Note","ConvertedCompYearly","Country",'
@@ -36,6 +37,29 @@ def test_survey_csv(spark):
     assert table.columns == schemas.SURVEY_RAW.fieldNames()
 
 
+def test_large_survey_export_is_read_in_parts(spark):
+    """Records cut by the blocks of a file, with line breaks, quotes and commas in their texts, stay whole."""
+    d = _dir()
+    names = [name for name in schemas.SURVEY_RAW.fieldNames() if name != "_bq_loaded_at"]
+    # Made-up answers; the fourth kind is longer than several blocks, the fifth has a stray quote in a bare field.
+    texts = ['a\nb', '",\n"', '\r\n""\n\n1,2,"x",', 'long\n' * 400, '5" disk', '']
+    rows = [(i, texts[i % len(texts)]) for i in range(60)]
+    with open(os.path.join(d, "export.csv"), "w", encoding="utf-8", newline="") as f:
+        f.write("\ufeff" + ",".join(f'"{name}"' for name in names) + "\r\n")
+        for i, text in rows:
+            quoted = text if text.startswith("5") else '"' + text.replace('"', '""') + '"'
+            f.write(",".join([str(i), *([quoted] * (len(names) - 1))]) + "\r\n")
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "3000")
+    try:
+        assert csv_records(spark, d).count() == len(rows)
+        assert spark.read.text(d).rdd.getNumPartitions() > 20
+        found = loads.read_survey_csv(spark, d).select("ResponseId", "DevType", "LanguageHaveWorkedWith").collect()
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", before)
+    assert sorted(map(tuple, found)) == [(i, text or None, text or None) for i, text in rows]
+
+
 def test_survey_export_without_its_id_column_is_refused(spark):
     d = _dir()
     with open(os.path.join(d, "export.csv"), "w", encoding="utf-8") as f:

@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wagescope import schemas
+from wagescope.sources.csv_records import csv_records
 from wagescope.sources.published import append_batches, publish_snapshot
 
 # Field texts that stand for a missing value in a survey export.
@@ -44,25 +45,21 @@ def read_survey_csv(spark: SparkSession, path: str) -> DataFrame:
     """The survey columns of a CSV export, typed, with null tokens mapped.
 
     Columns are picked by header name, so their order in the file and any
-    extra columns do not matter; an export without one of them is refused. Multi-line records cannot be split inside a
-    file, so each file is read by one task; loading converts it to Parquet
-    once so that everything downstream reads splittable columns.
+    extra columns do not matter; an export without one of them is refused.
+    Large files are read by many tasks, though fields may hold line breaks.
     """
-    raw = (
-        spark.read.option("header", True)
-        .option("multiLine", True)
-        .option("quote", '"')
-        .option("escape", '"')
-        .option("encoding", "UTF-8")
-        .option("unescapedQuoteHandling", "STOP_AT_CLOSING_QUOTE")
-        .option("nullValue", None)
-        .option("emptyValue", "")
-        .csv(path)
-    )
+    options = {
+        "multiLine": "true", "quote": '"', "escape": '"', "encoding": "UTF-8",
+        "unescapedQuoteHandling": "STOP_AT_CLOSING_QUOTE", "emptyValue": "",
+    }
+    # Only the header is read this way.
+    names = spark.read.options(header=True, **options).csv(path).columns
     wanted = [name for name in schemas.SURVEY_RAW.fieldNames() if name != "_bq_loaded_at"]
-    missing = [name for name in wanted if name not in raw.columns]
+    missing = [name for name in wanted if name not in names]
     if missing:
         raise ValueError(f"the survey export {path} lacks the columns {', '.join(missing)}")
+    layout = ", ".join("`{}` string".format(name.replace("`", "``")) for name in names)
+    raw = csv_records(spark, path).select(F.from_csv("record", layout, options).alias("fields")).select("fields.*")
     cols = []
     for field in schemas.SURVEY_RAW.fields:
         if field.name == "_bq_loaded_at":
