@@ -7,8 +7,9 @@ import re
 from pyspark.sql import functions as F
 
 from wagescope import jobs
+from wagescope.functions import classify
 from wagescope.operators.incremental import watermark_filter
-from wagescope.plans import scrape
+from wagescope.plans import listings, scrape
 from wagescope.sources import tables
 
 PYTHON_NODES = ("BatchEvalPython", "ArrowEvalPython", "MapInArrow", "MapInPandas", "FlatMapGroupsInPandas")
@@ -99,3 +100,13 @@ def test_outliers_are_trimmed_without_shuffling_answers_by_country(spark, sf001)
     assert by_country > 0
     # The histogram and the exact values share the counts of one shuffle.
     assert "ReusedExchange" in text
+
+
+def test_staging_filters_lower_case_a_title_once_each(spark):
+    # Made-up titles.
+    titles = ["Senior DATA Engineer", "Dátový analytik", "Vodič", "Java developer", "", None]
+    rows = spark.createDataFrame([(str(i), t) for i, t in enumerate(titles)], "offer_id string, title string")
+    kept = listings.staging_keep(rows)
+    expected = rows.select("offer_id", (classify.is_it_job("title") & (classify.role_family("title") != "Other")).alias("keep"))
+    assert {r.offer_id for r in kept.collect()} == {r.offer_id for r in expected.collect() if r.keep} != set()
+    assert kept._jdf.queryExecution().optimizedPlan().toString().count("lower(title") == 2

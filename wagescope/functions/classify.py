@@ -25,9 +25,18 @@ def _col(c) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+def lowered_once(text, condition) -> Column:
+    """``condition`` on ``lower(text)``, for filters: they would lower-case a text again for every substring looked for."""
+    return F.exists(F.array(F.lower(_col(text))), condition)
+
+
 def first_match(text, rules, default) -> Column:
     """Label of the first (label, substrings) rule whose substring occurs in ``lower(text)``."""
-    lowered = F.lower(_col(text))
+    return first_match_lowered(F.lower(_col(text)), rules, default)
+
+
+def first_match_lowered(lowered, rules, default) -> Column:
+    """``first_match`` on a text that is lower-cased already."""
     expr = None
     for sub, label in flat_rules(rules):
         cond = lowered.contains(sub)
@@ -40,6 +49,11 @@ def role_family(title) -> Column:
     return first_match(title, ROLE_FAMILY_RULES, OTHER_ROLE)
 
 
+def has_role_family(title) -> Column:
+    """True when the title has a role family other than Other; meant for filters."""
+    return lowered_once(title, lambda lowered: first_match_lowered(lowered, ROLE_FAMILY_RULES, OTHER_ROLE) != OTHER_ROLE)
+
+
 def seniority_from_title(title) -> Column:
     """Seniority of a listing title; NULL or no match gives Mid, never Unknown."""
     return first_match(title, TITLE_SENIORITY_RULES, TITLE_SENIORITY_DEFAULT)
@@ -47,7 +61,11 @@ def seniority_from_title(title) -> Column:
 
 def is_it_job(title) -> Column:
     """True when the lower-cased title contains any IT keyword; NULL gives false."""
-    lowered = F.lower(_col(title))
+    return has_it_keyword(F.lower(_col(title)))
+
+
+def has_it_keyword(lowered) -> Column:
+    """``is_it_job`` on a title that is lower-cased already."""
     cond = None
     for kw in IT_JOB_KEYWORDS:
         c = lowered.contains(kw)

@@ -31,13 +31,12 @@ def valid_offer_filter(df: DataFrame, offer: str = "offer_id") -> DataFrame:
 
 def it_job_filter(df: DataFrame, title: str = "title") -> DataFrame:
     """Keep rows whose lower-cased title contains an IT keyword; NULL titles drop out."""
-    return df.where(classify.is_it_job(title))
+    return df.where(classify.lowered_once(title, classify.has_it_keyword))
 
 
 def data_role_filter(df: DataFrame, role=None, title: str = "title") -> DataFrame:
     """Drop rows of role family Other (from ``role`` or, without it, classified from ``title``)."""
-    family = F.col(role) if role else classify.role_family(title)
-    return df.where(family != OTHER_ROLE)
+    return df.where(F.col(role) != OTHER_ROLE if role else classify.has_role_family(title))
 
 
 def staging_keep(df: DataFrame, title: str = "title", offer: str = "offer_id") -> DataFrame:

@@ -65,11 +65,22 @@ def _write_entries(spark, path, entries):
     spark.createDataFrame(entries, COMMIT_SCHEMA).coalesce(1).write.json(folder)
 
 
-def _publish(df, path, kind, tag=None, key=None, at=None):
-    """Write ``df`` to a new folder and commit it, dated ``at`` (seconds since the epoch, by default now)."""
+def _delete(spark, folder):
+    data = spark._jvm.org.apache.hadoop.fs.Path(folder)
+    data.getFileSystem(spark._jsc.hadoopConfiguration()).delete(data, True)
+
+
+def _publish(df, path, kind, tag=None, key=None, at=None, allow_empty=True):
+    """Write ``df`` to a new folder and commit it, dated ``at`` (seconds since the epoch, by default now).
+
+    Unless ``allow_empty``, rows are committed only if there are any.
+    """
     spark = df.sparkSession
     data_dir = _new_dir(path, kind)
     df.write.parquet(data_dir)
+    if not allow_empty and not _has_rows(spark, data_dir):
+        _delete(spark, data_dir)
+        return
     _written.add(data_dir)
     seq = _next_seq(commits(spark, path))
     _write_entries(spark, path, [(seq, kind, data_dir, tag, None, time.time() if at is None else float(at), key)])
@@ -82,14 +93,17 @@ def publish_snapshot(df: DataFrame, path: str, tag: str = None, at: float = None
     return df.sparkSession.read.schema(df.schema).parquet(data_dir)
 
 
-def publish_changes(df: DataFrame, path: str, key: str, at: float = None, compact_after: int = COMPACT_AFTER) -> DataFrame:
+def publish_changes(df: DataFrame, path: str, key: str, at: float = None, compact_after: int = COMPACT_AFTER,
+                    allow_empty: bool = True) -> DataFrame:
     """Replace the table's rows whose ``key`` is in ``df``, add the rest, and return the table.
 
     ``df`` holds one row per key. Only its rows are written, but for every
-    ``compact_after``-th time, when the merged table is written whole.
+    ``compact_after``-th time, when the merged table is written whole. Without
+    rows a version equal to the one before is committed, or none unless
+    ``allow_empty``.
     """
     spark = df.sparkSession
-    _publish(df, path, "changes", key=key, at=at)
+    _publish(df, path, "changes", key=key, at=at, allow_empty=allow_empty)
     versions = table_versions(spark, path)
     merged = _read_version(spark, versions, df.schema)
     return publish_snapshot(merged, path, at=at) if len(_parts(versions)) > compact_after else merged
@@ -158,8 +172,7 @@ def remove_old_versions(spark: SparkSession, path: str, as_of: float, keep_days:
     staying = [i for i, v in enumerate(versions) if v.dir not in old | retired]
     needed = {part.dir for i in staying for part in _parts(versions[: i + 1])}
     for folder in ((old | retired) - needed) & _written:
-        data = spark._jvm.org.apache.hadoop.fs.Path(folder)
-        data.getFileSystem(spark._jsc.hadoopConfiguration()).delete(data, True)
+        _delete(spark, folder)
         _written.discard(folder)
 
 

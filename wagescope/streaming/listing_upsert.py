@@ -25,16 +25,14 @@ from wagescope.sources.published import publish_changes, publish_snapshot, read_
 
 def apply_listing_batch(batch: DataFrame, rates: DataFrame, target_path: str) -> None:
     """Merge one micro-batch of raw listing rows into the fact at ``target_path``."""
-    spark = batch.sparkSession
-    changes = incremental_listing_fact(batch, rates)
-    current = read_snapshot(spark, target_path, changes.schema)
+    current = read_snapshot(batch.sparkSession, target_path)
     mark = None if current is None else newest_stamp_micros(current, "_scraped_at")
+    # Rows up to the mark can't change the fact, so they are left out before any are staged.
+    changes = incremental_listing_fact(after_mark(batch, "_scraped_at", mark), rates)
     if mark is None:
         publish_snapshot(changes, target_path)
-        return
-    changes = after_mark(changes, "_scraped_at", mark)
-    if not changes.isEmpty():
-        publish_changes(changes, target_path, "listing_id")
+    else:
+        publish_changes(changes, target_path, "listing_id", allow_empty=False)
 
 
 def start_listing_upsert(
