@@ -142,6 +142,28 @@ def test_line_dedup_of_lines_that_drift_apart(spark, size):
     assert {row.doc_id for row in line_dedup.repeated_lines(docs).where("n_removed > 0").collect()} == expected
 
 
+def test_possible_repeats_are_found_in_one_shuffle_of_words(spark):
+    # Made-up lines: near copies of one line, each with a word of its own, and as many lines like no other.
+    copies = [(i, " ".join([f"own{i}", *(f"w{n}" for n in range(30))])) for i in range(60)]
+    docs = spark.createDataFrame(copies + [(100 + i, f"a{i} b{i} c{i} d{i}") for i in range(60)], "doc_id long, text string")
+    held = {"spark.sql.adaptive.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": "-1"}
+    before = {name: spark.conf.get(name) for name in held}
+    try:
+        for name, value in held.items():
+            spark.conf.set(name, value)
+        lines = line_dedup.outlines(line_dedup.numbered_lines(docs), line_dedup.rarity_table(docs), 0.8)
+        found = line_dedup.first_candidates(lines, 0.8)
+        plan = found._jdf.queryExecution().executedPlan().toString()
+        pairs = found.collect()
+    finally:
+        for name, value in before.items():
+            spark.conf.set(name, value)
+    shuffles = [line for line in plan.splitlines() if "Exchange hashpartitioning(word" in line and "ReusedExchange" not in line]
+    assert len(shuffles) == 1
+    assert {row.late.doc_id for row in pairs} == set(range(1, 60))
+    assert len(pairs) < 3 * 60 and all(row.early.doc_id < row.late.doc_id for row in pairs if row.early)
+
+
 def test_benchmark_passages_are_found(spark, docs):
     items = [(1, SENTENCE), (2, "Lazy, DOG"), (3, None), (4, ""), (10, SENTENCE + " and more")]
     found = by_id(decontaminate.benchmark_overlap(docs, spark.createDataFrame(items, "item_id bigint, text string")))
