@@ -5,6 +5,7 @@ import os
 import re
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -143,6 +144,14 @@ def test_a_very_long_loop_is_searched_in_tiles(spark):
     assert [tuple(run) for run in runs if run.period == 1] == [(i * 20_040, 1, 40) for i in range(10)]
 
 
+def test_tiles_of_a_long_loop_are_handed_on_in_small_batches():
+    # A made-up menu that repeats all through a long text, so that every boundary of every octave has a tile.
+    text = "home news shop " * 20_000
+    batch = pa.RecordBatch.from_arrays([pa.array([1]), pa.array([text])], ["row", "text"])
+    sizes = [len(tiles.column(4).flatten()) for tiles in periodic_runs.tiles(iter([batch]))]
+    assert sum(sizes) > 3_000_000 and max(sizes) < periodic_runs.TILE_WORDS + 60_000
+
+
 def test_clusters_equal_brute_force(spark):
     # Made-up vectors with few different components, so that many distances tie, and rows that take no part.
     vectors = (random.randint(-3, 4, (400, 64)) / 8).tolist()

@@ -18,6 +18,8 @@ from wagescope.llm.text_bytes import BASE, mixed
 TIMES, SHORTEST = 3, 24
 #: The first octave holds the periods below 2 * FIRST, each later one those from its first period to twice that.
 FIRST = SHORTEST // TIMES
+#: Tiles are handed on once they hold this many words, so that a long text takes little more memory than short ones.
+TILE_WORDS = 1 << 20
 
 RUNS = "array<struct<start: bigint, period: bigint, length: bigint>>"
 
@@ -108,13 +110,14 @@ def tiles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         _, numbers, begins = numbered_words(batch.column(1))
         for row, a, b in zip(batch.column(0).to_pylist(), begins, begins[1:]):
-            words, found = numbers[a:b], []
+            words, found, held = numbers[a:b], [], 0
             for octave, at in boundaries(words):
                 first = max(0, at - octave)
                 found.append((row, octave, first, at - first, words[first : at + 4 * octave].view(np.int64)))
-                if len(found) == 4096:
+                held += len(found[-1][-1])
+                if held >= TILE_WORDS:
                     yield pa.RecordBatch.from_arrays(list(map(pa.array, zip(*found))), names)
-                    found = []
+                    found, held = [], 0
             if found:
                 yield pa.RecordBatch.from_arrays(list(map(pa.array, zip(*found))), names)
 
